@@ -40,13 +40,13 @@ def lookup_version(
 ) -> DataFrame:
     """Add the `values` of the version with start_dt <= `at` < end_dt, or nulls if there is none.
 
-    The versions of a key must not overlap.
+    A version also ends when the next one of its key starts, so end_dt may be null.
     """
-    openings = _with_keys(versions, keys).where("start_dt < end_dt")
+    openings = _with_keys(versions, keys).where("end_dt IS NULL OR start_dt < end_dt")
     openings = openings.selectExpr(*keys, "start_dt AS _at", f"struct(end_dt, {', '.join(values)}) AS _opens")
     timeline = rows.selectExpr("*", f"{at} AS _at").unionByName(openings, allowMissingColumns=True)
     walked = ordered_groups(timeline, keys, ["_at", "_opens IS NULL"]).add(_version=last_known("_opens")).rows()
-    found = [f"if(_at < _version.end_dt, _version.{name}, NULL) AS {name}" for name in values]
+    found = [f"if(_at >= _version.end_dt, NULL, _version.{name}) AS {name}" for name in values]
     return walked.where("_opens IS NULL").selectExpr("* EXCEPT (_at, _opens, _version)", *found)
 
 

@@ -98,6 +98,14 @@ def backfill(
         run_warehouse(sources.seen_at(moment), warehouse, moment.date(), only)
 
 
+def load_in_two_runs(
+    sources: Sources, warehouse: Warehouse, earlier_run: datetime, as_of: date, only: Collection[TableSpec] = ()
+) -> None:
+    """Make up for the run at `earlier_run`, then run with all data."""
+    backfill(sources, warehouse, [earlier_run], only)
+    run_warehouse(sources, warehouse, as_of, only)
+
+
 def steps_for(only: Collection[TableSpec]) -> list[Step]:
     """The steps that fill the given tables and all they depend on, in order; all steps if none is given."""
     wanted = set(only or (step.table for step in STEPS))

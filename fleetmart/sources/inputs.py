@@ -35,8 +35,7 @@ class Sources:
 
     def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         """The table, or its increment: the rows stamped strictly after a high-water mark."""
-        newer = "true" if after is None else f"{table.stamp} > {timestamp(after)}"
-        return self.tables.read(table, f"{newer} AND {self._landed}")
+        return self.tables.read(table, after).where(self._landed)
 
     def check(self, table: SourceTable) -> None:
         """Raise `SchemaMismatch` unless the table has its declared columns and types."""

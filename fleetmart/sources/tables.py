@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.columns import ddl
+from fleetmart.functions.times import timestamp
 
 
 @dataclass(frozen=True, eq=False)
 class SourceTable:
-    """`stamp` is the time at which a row came about; `landed_dt` says when it became readable."""
+    """`stamp` is the time at which a row came about, landed_dt when it became readable. `row_id` is unique."""
 
     name: str
     stamp: str
     columns: Mapping[str, str]
+    row_id: str | None = None
 
 
 CAR_POOL = SourceTable(
@@ -51,6 +54,7 @@ DRIVERS = SourceTable(
 ORDERS = SourceTable(
     "rides",
     stamp="dt",
+    row_id="ride_id",
     columns={
         "ride_id": "bigint",
         "dt": "timestamp_ntz",
@@ -66,6 +70,7 @@ ORDERS = SourceTable(
 MOVEMENT = SourceTable(
     "movement",
     stamp="dt",
+    row_id="movement_id",
     columns={
         "movement_id": "bigint",
         "ride": "bigint",
@@ -85,8 +90,8 @@ class SchemaMismatch(ValueError):
 class TableReader(Protocol):
     """A place from which the operational tables can be read."""
 
-    def read(self, table: SourceTable, condition: str) -> DataFrame:
-        """The rows that meet the SQL `condition`, with the declared columns."""
+    def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
+        """The declared columns of all rows, or of those stamped strictly after `after`."""
 
     def column_types(self, table: SourceTable) -> dict[str, str]:
         """The columns as the source really holds them."""
@@ -99,8 +104,9 @@ class ParquetTables:
     spark: SparkSession
     folder: str
 
-    def read(self, table: SourceTable, condition: str) -> DataFrame:
-        return self.spark.read.schema(ddl(table.columns)).parquet(self._path(table)).where(condition)
+    def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(self._path(table))
+        return rows if after is None else rows.where(f"{table.stamp} > {timestamp(after)}")
 
     def column_types(self, table: SourceTable) -> dict[str, str]:
         return dict(self.spark.read.parquet(self._path(table)).dtypes)

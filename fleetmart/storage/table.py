@@ -20,6 +20,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ddl
 from fleetmart.storage.files import Folder
@@ -37,7 +38,7 @@ class TableSpec:
     """A table's name and layout.
 
     `audit` columns are stored for the loads' own use and left out of published results.
-    `partition_by` is an expression with few values, such as the week of a time column.
+    `partition_by` is a column or an expression with few values, such as the week of a time.
     """
 
     name: str
@@ -49,6 +50,11 @@ class TableSpec:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.audit}
 
+    @property
+    def partition_name(self) -> str:
+        """What partition folders are called: after the column, or "part" for an expression."""
+        return self.partition_by if self.partition_by in self.stored_columns else "part"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -56,6 +62,12 @@ class _Version:
     partition_of_folder: dict[str, str] = field(default_factory=dict)
     last_batch_of_writer: dict[str, int] = field(default_factory=dict)
 
+    def followed_by(self, written: dict[str, str], replaced: Collection[str], batch: Batch | None) -> _Version:
+        gone = set(replaced)
+        kept = {folder: partition for folder, partition in self.partition_of_folder.items() if partition not in gone}
+        progress = {} if batch is None else {batch.writer: batch.number}
+        return _Version(self.number + 1, kept | written, self.last_batch_of_writer | progress)
+
 
 class Table:
     """One stored table. Every call works on the version that is current at that moment."""
@@ -73,10 +85,14 @@ class Table:
             for folder, partition in self._current().partition_of_folder.items()
             if partitions is None or partition in partitions
         ]
-        if paths:
-            return self.spark.read.schema(ddl(columns)).parquet(*paths)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        if not paths:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        reader = self.spark.read.schema(ddl(columns))
+        if self.spec.partition_by not in columns:
+            return reader.parquet(*paths)
+        reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths).selectExpr(*columns)
 
     def is_new(self) -> bool:
         """Whether no data has been stored, so that a load has nothing to compare with."""
@@ -96,7 +112,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` belong."""
-        return [row.part for row in rows.selectExpr(self._partition_column).distinct().collect()]
+        values = rows.selectExpr(f"CAST({self.spec.partition_by} AS string)").distinct()
+        return [value for (value,) in values.collect()]
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that `writer` has applied."""
@@ -119,37 +136,42 @@ class Table:
         if batch is not None and self.has_applied(batch):
             return
         base = self._current()
-        kept = {
-            folder: partition
-            for folder, partition in base.partition_of_folder.items()
-            if partitions is not None and partition not in partitions
-        }
-        progress = {batch.writer: batch.number} if batch is not None else {}
-        version = _Version(base.number + 1, kept | self._write_files(rows), base.last_batch_of_writer | progress)
-        self._folder.publish_text(f"version-{version.number:010d}.json", json.dumps(asdict(version)))
+        replaced = base.partition_of_folder.values() if partitions is None else partitions
+        self._publish(base.followed_by(self._write_files(rows), replaced, batch))
+
+    def replace_own_partitions(self, rows: DataFrame) -> None:
+        """Put `rows` in place of the partitions in which they belong, leaving the others alone."""
+        base = self._current()
+        written = self._write_files(rows)
+        self._publish(base.followed_by(written, written.values(), None))
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, batch: Batch, partitions: Collection[str] | None = None) -> None:
+        """Put `rows` in place of the stored rows that match `keys`, all of which lie in `partitions`."""
+        others = self.read(partitions).join(keys, keys.columns, "left_anti")
+        self.replace(others.unionByName(rows.selectExpr(*others.columns)), batch, partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for the operator to expire."""
         used = {folder.split("/")[1] for folder in self._current().partition_of_folder}
         return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data/*") if name not in used]
 
-    @property
-    def _partition_column(self) -> str:
-        return f"CAST({self.spec.partition_by or repr('all')} AS string) AS part"
-
     def _current(self) -> _Version:
         name = self._folder.last_name("version-*.json")
         return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
+        """Write `rows` where no reader looks yet. Returns the partition of each new folder."""
         folder = f"data/{uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.stored_columns.items()]
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.stored_columns.items()))
         if self.spec.partition_by is None:
-            rows.selectExpr(*typed).write.parquet(path)
-            return {folder: "all"}
+            rows.write.parquet(path)
+            return {folder: ""}
+        column = self.spec.partition_name
         # Unlike a repartition, the hint lets Spark spread one large partition over many tasks.
-        rows.selectExpr(*typed, self._partition_column).hint("rebalance", "part").write.parquet(
-            path, partitionBy="part"
-        )
-        return {f"{folder}/{name}": name.removeprefix("part=") for name in self._folder.names(f"{folder}/part=*")}
+        rows = rows.withColumn(column, F.expr(self.spec.partition_by)).hint("rebalance", column)
+        rows.write.parquet(path, partitionBy=column)
+        return {f"{folder}/{name}": name.split("=")[1] for name in self._folder.names(f"{folder}/{column}=*")}
+
+    def _publish(self, version: _Version) -> None:
+        self._folder.publish_text(f"version-{version.number:010d}.json", json.dumps(asdict(version)))

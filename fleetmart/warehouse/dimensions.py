@@ -65,15 +65,14 @@ class Dimension:
         """The whole dimension of `source_rows`."""
         return self.chain(self.versions(source_rows)).drop(*self.table.audit)
 
-    def merge(self, table: Table, versions: DataFrame, partitions: Collection[str], batch: Batch) -> None:
+    def merge(self, table: Table, versions: DataFrame, partitions: Collection[str], batch: Batch | None = None) -> None:
         """Chain new `versions` into the stored ones.
 
         Only `partitions` are read and rewritten. They must hold all stored versions that end at or
         after the earliest new start, since no other version can be affected.
         """
-        if partitions:
-            versions = table.read(partitions).drop(*self.validity).unionByName(versions)
-        table.replace(self.chain(versions), batch, partitions)
+        stored = table.read(partitions).drop(*self.validity)
+        table.replace(self.chain(stored.unionByName(versions, allowMissingColumns=True)), batch, partitions)
 
 
 # A car's flag is the register's own. Only states in service ('N') close each other: a write-off
@@ -133,6 +132,7 @@ CLIENT_HISTORY = Dimension(
         "client_phone AS phone_num",
         "dt AS start_dt",
         f"{lone_space_as_empty('card_num')} AS card_num",
+        "landed_dt",
         "ride_id AS order_id",
     ),
     chain_by=("phone_num",),

@@ -38,17 +38,15 @@ FUEL_PRICE_PER_LITRE = Decimal("47.26")
 LITRES_PER_100_KM = 7
 WEAR_PER_KM = 5
 
-
-def speeding_rides(rides: DataFrame) -> DataFrame:
-    """The rides whose average `speed` is above the limit. Whole days in a ride's length are ignored."""
-    seconds = f"{seconds_between('ride_start_dt', 'ride_end_dt')} % {DAY_SECONDS}"
-    return rides.selectExpr("*", f"{speed_kmh('distance_val', seconds)} AS speed").where(f"speed > {SPEED_LIMIT_KMH}")
+# A ride's average speed. Whole days in its length are ignored: 25 hours count as one.
+_SPEED = speed_kmh("distance_val", f"{seconds_between('ride_start_dt', 'ride_end_dt')} % {DAY_SECONDS}")
+IS_SPEEDING = f"{_SPEED} > {SPEED_LIMIT_KMH}"
 
 
 def violations(rides: DataFrame, reported: DataFrame | None = None) -> DataFrame:
     """Speeding rides, each with its driver's number of earlier violations, counting on from `reported`."""
-    entries = speeding_rides(rides).selectExpr(
-        "driver_pers_num AS personnel_num", "ride_id AS ride", "round(speed, 2) AS speed", "1L AS count"
+    entries = rides.where(IS_SPEEDING).selectExpr(
+        "driver_pers_num AS personnel_num", "ride_id AS ride", f"round({_SPEED}, 2) AS speed", "1L AS count"
     )
     if reported is not None:
         entries = entries.unionByName(reported.groupBy("personnel_num").count(), allowMissingColumns=True)
@@ -111,7 +109,7 @@ def overtime(waybills: DataFrame, as_of: date) -> DataFrame:
     """Shifts that, with the driver's next shift, exceed the limit within 24 hours that are over by `as_of`.
 
     Only one following shift counts, and a shift without one is not reported however long it is.
-    `fleetmart.analytics.shifts.rolling_overtime` counts all time worked.
+    `fleetmart.fleet.working_time.rolling_overtime` counts all time worked.
     """
     order = ["work_start_dt", "waybill_num", "work_end_dt"]
     day_end = "work_start_dt + INTERVAL 24 HOURS"

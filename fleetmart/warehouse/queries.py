@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.defaults import AS_OF, EARLIER_RUN
 from fleetmart.plans.marts import Marts
-from fleetmart.plans.nightly import backfill, run_warehouse, table_summary
+from fleetmart.plans.nightly import load_in_two_runs, run_warehouse, table_summary
 from fleetmart.sources.inputs import Sources
 from fleetmart.storage.table import TableSpec
 from fleetmart.storage.warehouse import Warehouse
@@ -194,7 +194,6 @@ def _one_run(spark: SparkSession, data_dir: str, table: TableSpec, as_of: date =
 def _two_runs(
     spark: SparkSession, data_dir: str, table: TableSpec, earlier_run: datetime, as_of: date = AS_OF
 ) -> DataFrame:
-    sources, warehouse = Sources.from_archive(spark, data_dir), Warehouse(spark)
-    backfill(sources, warehouse, [earlier_run], only=[table])
-    run_warehouse(sources, warehouse, as_of, only=[table])
+    warehouse = Warehouse(spark)
+    load_in_two_runs(Sources.from_archive(spark, data_dir), warehouse, earlier_run, as_of, only=[table])
     return warehouse.read(table, "run_no")

@@ -13,6 +13,7 @@ from fleetmart.operators.numbering import number_rows
 from fleetmart.operators.ordered import following, last_known, ordered_groups, previous
 from fleetmart.operators.skew import lookup_join
 from fleetmart.sources.tables import MOVEMENT, ORDERS
+from fleetmart.warehouse.orders import OrderSet
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_RIDES, FACT_WAYBILLS
 from fleetmart.warehouse.waybills import with_driver, with_waybill_candidates
@@ -113,17 +114,7 @@ def load_rides(run: Run) -> None:
         return
 
     orders = run.sources.read(ORDERS, after=mark - ORDER_OVERLAP)
-    candidates = candidate_rides(events_of(events, orders.selectExpr("ride_id AS ride")), orders, last_id)
+    candidates = candidate_rides(OrderSet.of(orders, "ride_id").narrow(events, "ride"), orders, last_id)
     rides = finish_rides(candidates, waybills.where(f"work_start_dt > {timestamp(mark - SHIFT_OVERLAP)}"))
     stored = table.read(table.partitions_of(candidates)).alias("stored")
     run.append(FACT_RIDES, rides.alias("new").join(stored, same_values("new", "stored", RIDE_IDENTITY), "left_anti"))
-
-
-def events_of(rows: DataFrame, rides: DataFrame) -> DataFrame:
-    """The `rows` whose `ride` is among the distinct `rides`.
-
-    Order ids rise over time, so the range of the wanted ids lets the scan skip most of the history.
-    """
-    low, high = rides.selectExpr("min(ride)", "max(ride)").first()
-    in_range = rows.where("false" if low is None else f"ride BETWEEN {low} AND {high}")
-    return lookup_join(in_range, rides, ["ride"], "left_semi")

@@ -8,6 +8,9 @@ from fleetmart.storage.table import TableSpec
 # The warehouse run that added a row.
 _RUN = {"run_no": "int"}
 
+# When a version's source row landed, and the run or the merge of late rows that added it.
+_VERSION_ORIGIN = {"landed_dt": "timestamp_ntz", **_RUN, "merge_no": "bigint"}
+
 # Dimensions are partitioned by the end of validity. That keeps the open versions together, and
 # they are all that a nightly load rewrites.
 DIM_CARS = TableSpec(
@@ -20,7 +23,7 @@ DIM_CARS = TableSpec(
         "deleted_flag": "string",
         "end_dt": "timestamp_ntz",
     },
-    audit={"landed_dt": "timestamp_ntz", **_RUN},
+    audit=_VERSION_ORIGIN,
     partition_by=month_of("end_dt"),
 )
 DIM_DRIVERS = TableSpec(
@@ -38,7 +41,7 @@ DIM_DRIVERS = TableSpec(
         "deleted_flag": "string",
         "end_dt": "timestamp_ntz",
     },
-    audit={"landed_dt": "timestamp_ntz", "source_card_num": "string", **_RUN},
+    audit={"source_card_num": "string", **_VERSION_ORIGIN},
     partition_by=month_of("end_dt"),
 )
 DIM_CLIENTS = TableSpec(
@@ -50,7 +53,7 @@ DIM_CLIENTS = TableSpec(
         "deleted_flag": "string",
         "end_dt": "timestamp_ntz",
     },
-    audit={"order_id": "bigint", **_RUN},
+    audit={"order_id": "bigint", **_VERSION_ORIGIN},
     partition_by=week_of("end_dt"),
 )
 

@@ -12,9 +12,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-WAYBILL_FILES_SCHEMA = "file_name string, xml_text string, landed_dt timestamp_ntz"
-PAYMENT_FILES_SCHEMA = "file_name string, header_text string, landed_dt timestamp_ntz"
-PAYMENT_LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
+from fleetmart.functions.columns import ddl
+
+WAYBILL_FILE_COLUMNS = {"file_name": "string", "xml_text": "string", "landed_dt": "timestamp_ntz"}
+PAYMENT_FILE_COLUMNS = {"file_name": "string", "header_text": "string", "landed_dt": "timestamp_ntz"}
+PAYMENT_LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 
 # Up to this many new files are opened by name. Beyond it the folder is scanned and filtered.
 MAX_NAMED_FILES = 50_000
@@ -45,7 +47,7 @@ class WaybillArchive:
         return self.contents("true").drop("xml_text")
 
     def contents(self, condition: str, only: DataFrame | None = None) -> DataFrame:
-        files = self.spark.read.schema(WAYBILL_FILES_SCHEMA).parquet(f"{self.folder}/waybill_files.parquet")
+        files = self.spark.read.schema(ddl(WAYBILL_FILE_COLUMNS)).parquet(f"{self.folder}/waybill_files.parquet")
         return _named_in(files.where(condition), only)
 
 
@@ -57,11 +59,11 @@ class PaymentArchive:
     folder: str
 
     def listing(self) -> DataFrame:
-        files = self.spark.read.schema(PAYMENT_FILES_SCHEMA).parquet(f"{self.folder}/payment_files.parquet")
+        files = self.spark.read.schema(ddl(PAYMENT_FILE_COLUMNS)).parquet(f"{self.folder}/payment_files.parquet")
         return files.drop("header_text")
 
     def contents(self, condition: str, only: DataFrame | None = None) -> DataFrame:
-        lines = self.spark.read.schema(PAYMENT_LINES_SCHEMA).parquet(f"{self.folder}/payment_lines.parquet")
+        lines = self.spark.read.schema(ddl(PAYMENT_LINE_COLUMNS)).parquet(f"{self.folder}/payment_lines.parquet")
         return _named_in(lines, _named_in(self.listing().where(condition), only))
 
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("car_pool", "drivers", "rides", "movement", "waybill_files", "payment_files", "payment_lines")
+from tests.builders import INPUT_COLUMNS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per input table."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in INPUT_COLUMNS:
         path = Path(data_dir, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
@@ -54,6 +57,16 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def run_cases_together(request: pytest.FixtureRequest, check: Callable[..., None]) -> dict[str, Future]:
+    """Call `check` with the parameters of every selected test that uses this fixture; outcomes by test id.
+
+    Small Spark jobs leave most cores idle, so running a few at a time saves minutes.
+    """
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases if case.module is request.module}
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(found) and math.isnan(wanted)

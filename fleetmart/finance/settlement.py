@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import money
 from fleetmart.functions.times import day_of, timestamp
-from fleetmart.operators.ordered import earlier_max, ordered_groups, running_sum
+from fleetmart.operators.ordered import earlier_max, ordered_groups, running_sum, timeline
 from fleetmart.warehouse.orders import completed_orders
 
 
@@ -25,9 +25,8 @@ def settle_orders(orders: DataFrame, events: DataFrame, payments: DataFrame) ->
     paid = payments.where("card_num IS NOT NULL").selectExpr(
         "card_num", "transaction_amt AS price", "transaction_dt AS dt", "transaction_id"
     )
-    timeline = owed.unionByName(paid, allowMissingColumns=True)
     queued = (
-        ordered_groups(timeline, ["card_num", "price"], ["dt", "ride_id NULLS FIRST", "transaction_id"])
+        ordered_groups(timeline(owed, paid), ["card_num", "price"], ["dt", "ride_id NULLS FIRST", "transaction_id"])
         .add(order_no=running_sum("int(ride_id IS NOT NULL)"), payment_no=running_sum("int(ride_id IS NULL)"))
         .add(highest_surplus=earlier_max("payment_no - order_no"))
         .rows()

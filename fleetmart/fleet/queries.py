@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.defaults import AS_OF, FIRST_DAY
 from fleetmart.fleet.performance import utilisation, weekly_scorecard
 from fleetmart.fleet.registers import attribute_changes, compliance_findings, daily_fleet
+from fleetmart.fleet.sessions import unbooked_sessions
 from fleetmart.fleet.working_time import double_bookings, duty_days, rolling_overtime
 from fleetmart.plans.marts import Marts
 from fleetmart.sources.inputs import Sources
@@ -50,6 +51,12 @@ def driver_duty_days(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return duty_days(Marts.open(spark, data_dir, warehouse_dir).waybills)
 
 
+def unbooked_car_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The working spells in which a car sent events for longer than its waybills allow."""
+    marts = Marts.open(spark, data_dir, warehouse_dir)
+    return unbooked_sessions(marts.events, marts.waybills)
+
+
 def shift_utilisation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every shift's rides, fares and share of time spent carrying passengers."""
     marts = Marts.open(spark, data_dir, warehouse_dir)

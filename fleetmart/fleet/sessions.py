@@ -6,10 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from fleetmart.fleet.working_time import real_shifts
 from fleetmart.functions.columns import named
 from fleetmart.functions.text import trimmed
-from fleetmart.functions.times import hour_start
+from fleetmart.functions.times import hour_start, whole_seconds_between
+from fleetmart.operators.intervals import Span, covered_seconds
 from fleetmart.operators.ordered import earlier_max, ordered_groups, running_sum
+from fleetmart.warehouse.waybills import SHIFT
 
 # A silence of more than this ends a session. `hourly_spells` needs it to be an hour or more.
 SESSION_GAP = timedelta(hours=1)
@@ -54,3 +57,12 @@ def unite_spells(spells: DataFrame) -> DataFrame:
         )
         .drop("session_no")
     )
+
+
+def unbooked_sessions(events: DataFrame, waybills: DataFrame) -> DataFrame:
+    """The sessions that waybills don't cover in full, with their `booked_seconds` and `unbooked_seconds`."""
+    sessions, length = unite_spells(hourly_spells(events)), whole_seconds_between("start_dt", "end_dt")
+    booked = covered_seconds(
+        sessions, Span("start_dt", "end_dt"), real_shifts(waybills), SHIFT, ["car_plate_num"], "booked_seconds"
+    )
+    return booked.selectExpr("*", f"{length} - booked_seconds AS unbooked_seconds").where("unbooked_seconds > 0")

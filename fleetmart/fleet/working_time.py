@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.columns import named
 from fleetmart.functions.times import timestamp, whole_seconds_between
 from fleetmart.operators.graph import follow_pointers
-from fleetmart.operators.intervals import lookup_version
+from fleetmart.operators.intervals import Span, covered_seconds, lookup_version
 from fleetmart.operators.numbering import expand_ranges
-from fleetmart.operators.ordered import earlier_max, ordered_groups, previous, running_max, running_sum
+from fleetmart.operators.ordered import ordered_groups, previous, running_sum
 from fleetmart.storage.scratch import reusable
 from fleetmart.warehouse.driver_reports import WORK_LIMIT_SECONDS
+from fleetmart.warehouse.waybills import SHIFT
 
 SHIFT_SECONDS = whole_seconds_between("work_start_dt", "work_end_dt")
 
@@ -54,26 +55,13 @@ def double_bookings(waybills: DataFrame) -> DataFrame:
 def rolling_overtime(waybills: DataFrame, as_of: date) -> DataFrame:
     """Shift starts after which the driver is on duty for over eight of the next 24 hours.
 
-    Overlapping shifts count once. A clock of time on duty runs along each driver's timeline and is
-    read at both ends of every period. Only periods that are over by `as_of` are reported.
+    Overlapping shifts count once. Only periods that are over by `as_of` are reported.
     """
-    marks = (
-        real_shifts(waybills)
-        .groupBy(*named(personnel_num="driver_pers_num", start_dt="work_start_dt"))
-        .agg(*named(last_end_dt="max(work_end_dt)"))
-        .selectExpr("* EXCEPT (last_end_dt)", f"stack(2, start_dt, last_end_dt, start_dt + {_DAY}, NULL) AS (at, end_dt)")
-    )
-    newly_booked = f"greatest({whole_seconds_between('greatest(at, booked_before)', 'end_dt')}, 0)"
-    clock = f"(booked_seconds - greatest({whole_seconds_between('at', 'booked_until')}, 0))"
-    return (
-        ordered_groups(marks, ["personnel_num"], ["at", "start_dt"])
-        .add(booked_before=earlier_max("end_dt"), booked_until=running_max("end_dt"))
-        .add(booked_seconds=running_sum(newly_booked))
-        .rows()
-        .groupBy("personnel_num", "start_dt")
-        .agg(*named(work_seconds=f"sum(if(at = start_dt, -{clock}, {clock}))"))
-        .where(f"work_seconds > {WORK_LIMIT_SECONDS} AND start_dt + {_DAY} < {timestamp(as_of)}")
-    )
+    shifts = real_shifts(waybills).withColumnRenamed("driver_pers_num", "personnel_num")
+    day = Span("start_dt", f"start_dt + {_DAY}")
+    periods = shifts.selectExpr("personnel_num", "work_start_dt AS start_dt").where(f"{day.end} < {timestamp(as_of)}")
+    worked = covered_seconds(periods.distinct(), day, shifts, SHIFT, ["personnel_num"], "work_seconds")
+    return worked.where(f"work_seconds > {WORK_LIMIT_SECONDS}")
 
 
 def duty_days(waybills: DataFrame) -> DataFrame:

@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
+from fleetmart.functions.times import seconds_between
 from fleetmart.operators.numbering import expand_ranges
-from fleetmart.operators.ordered import last_known, ordered_groups, running_sum
-from fleetmart.storage.scratch import reusable
+from fleetmart.operators.ordered import earlier_max, last_known, ordered_groups, running_sum, timeline
+from fleetmart.operators.skew import keys_larger_than
+from fleetmart.storage.scratch import reusable, stage
+
+# From about this many rows of a key on, sorting them costs less than comparing them in pairs.
+CROWDED_KEY_SETTING = "spark.fleetmart.crowdedKeyRows"
+CROWDED_KEY_ROWS = 5_000
 
 # Points meet intervals in blocks of this many; an interval sees at most two partly covered blocks.
 _BLOCK_POINTS = 64
@@ -44,8 +50,8 @@ def lookup_version(
     """
     openings = _with_keys(versions, keys).where("end_dt IS NULL OR start_dt < end_dt")
     openings = openings.selectExpr(*keys, "start_dt AS _at", f"struct(end_dt, {', '.join(values)}) AS _opens")
-    timeline = rows.selectExpr("*", f"{at} AS _at").unionByName(openings, allowMissingColumns=True)
-    walked = ordered_groups(timeline, keys, ["_at", "_opens IS NULL"]).add(_version=last_known("_opens")).rows()
+    both = timeline(rows.selectExpr("*", f"{at} AS _at"), openings)
+    walked = ordered_groups(both, keys, ["_at", "_opens IS NULL"]).add(_version=last_known("_opens")).rows()
     found = [f"if(_at >= _version.end_dt, NULL, _version.{name}) AS {name}" for name in values]
     return walked.where("_opens IS NULL").selectExpr("* EXCEPT (_at, _opens, _version)", *found)
 
@@ -55,9 +61,8 @@ def count_covering(
 ) -> DataFrame:
     """Add to every point the column `name`: the number of intervals of its key that contain it."""
     bounds = _bounds(_with_keys(intervals, keys), span).selectExpr(*keys, "_at", "_turn", "_sign")
-    timeline = points.selectExpr("*", f"{at} AS _at", "0 AS _turn", "0 AS _sign")
-    timeline = timeline.unionByName(bounds, allowMissingColumns=True)
-    walked = ordered_groups(timeline, keys, ["_at NULLS LAST", "_turn"]).add(**{name: running_sum("-_sign")})
+    both = timeline(points.selectExpr("*", f"{at} AS _at", "0 AS _turn", "0 AS _sign"), bounds)
+    walked = ordered_groups(both, keys, ["_at NULLS LAST", "_turn"]).add(**{name: running_sum("-_sign")})
     return walked.rows().where("_sign = 0").drop("_at", "_turn", "_sign")
 
 
@@ -71,29 +76,69 @@ def total_within(
     amounts = _with_keys(points, keys).selectExpr(
         *keys, f"{at} AS _at", "0 AS _turn", *(f"{value} AS _add_{name}" for name, value in sums.items())
     )
-    timeline = _bounds(intervals, span).unionByName(amounts, allowMissingColumns=True)
-    walked = ordered_groups(timeline, keys, ["_at NULLS LAST", "_turn"])
+    both = timeline(_bounds(intervals, span), amounts)
+    walked = ordered_groups(both, keys, ["_at NULLS LAST", "_turn"])
     walked = walked.add(**{name: running_sum(f"coalesce(_add_{name}, 0)") for name in sums})
     differences = {name: f"sum(if(_sign > 0, {name}, -{name}))" for name in sums}
     return walked.rows().where("_turn <> 0").groupBy(*intervals.columns).agg(*named(**differences))
 
 
+def covered_seconds(
+    periods: DataFrame, period: Span, intervals: DataFrame, span: Span, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add to each of the distinct `periods` the whole seconds of it that at least one interval covers.
+
+    A clock that runs only while some interval is open is read at both ends of every period.
+    """
+    openings = _with_keys(intervals, keys).selectExpr(*keys, f"{span.start} AS _at", f"{span.end} AS _until")
+    newly_booked = f"greatest({seconds_between('greatest(_at, _open_until)', '_until')}, 0)"
+    clock = f"(_booked - greatest({seconds_between('_at', '_open_until')}, 0))"
+    return (
+        ordered_groups(timeline(_bounds(periods, period), openings), keys, ["_at", "_until"])
+        .add(_open_until=earlier_max("_until"))
+        .add(_booked=running_sum(newly_booked))
+        .where("_sign IS NOT NULL")
+        .rows()
+        .groupBy(*periods.columns)
+        .agg(*named(**{name: f"bigint(sum(if(_sign > 0, {clock}, -{clock})))"}))
+    )
+
+
 def join_within(
     intervals: DataFrame, points: DataFrame, keys: Sequence[str], span: Span, at: str, how: str = "inner"
 ) -> DataFrame:
     """Pair each of the distinct `intervals` with the points within it; "left" also keeps the empty ones.
 
-    The points of a key are ranked by time, which turns an interval into a range of ranks. The join
-    is then on blocks of ranks, so a hot key is spread over as many tasks as it has blocks.
+    A key with few rows is cheapest to join and filter. Crowded keys are found from a sample and
+    joined by rank instead. Their list is staged, so Spark broadcasts it only if it is small.
     """
-    point_columns = [name for name in points.columns if name not in keys]
-    marks = _with_keys(points, keys).selectExpr(
-        *keys, f"{at} AS _at", "0 AS _turn", f"struct({', '.join(point_columns)}) AS _point"
-    )
-    timeline = _bounds(intervals, span).unionByName(marks, allowMissingColumns=True)
-    walked = ordered_groups(timeline, keys, ["_at NULLS LAST", "_turn", "_point"])
-    ranked = reusable(walked.add(_rank=running_sum("int(_turn = 0)")).rows())
+    intervals, points, keys = reusable(intervals), reusable(_with_keys(points, keys)), list(keys)
+    threshold = int(intervals.sparkSession.conf.get(CROWDED_KEY_SETTING, str(CROWDED_KEY_ROWS)))
+    crowded = keys_larger_than(_with_keys(intervals, keys).selectExpr(*keys).union(points.selectExpr(*keys)), threshold)
+    if crowded.isEmpty():
+        return _join_and_filter(intervals, points, keys, span, at, how)
+    crowded = stage(crowded)
+    sparse_sides = (side.join(crowded, keys, "left_anti") for side in (intervals, points))
+    crowded_sides = (side.join(crowded, keys, "left_semi") for side in (intervals, points))
+    pairs = _join_and_filter(*sparse_sides, keys, span, at, how).union(_join_by_rank(*crowded_sides, keys, span, at, how))
+    return pairs.selectExpr(*intervals.columns, *points.drop(*keys).columns)
+
+
+def _join_and_filter(
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], span: Span, at: str, how: str
+) -> DataFrame:
+    has_begun = f"{span.start} {'<=' if span.includes_start else '<'} _at"
+    not_over = f"({span.end} IS NULL OR _at {'<=' if span.includes_end else '<'} {span.end})"
+    return _pair(intervals, _marks(points, keys, at), keys, f"{has_begun} AND {not_over}", how)
+
 
+def _join_by_rank(
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], span: Span, at: str, how: str
+) -> DataFrame:
+    """Rank a key's points by time, which turns an interval into a range of ranks, and join on blocks of ranks."""
+    both = timeline(_bounds(intervals, span), _marks(points, keys, at))
+    walked = ordered_groups(both, keys, ["_at NULLS LAST", "_turn", "_point"])
+    ranked = reusable(walked.add(_rank=running_sum("int(_turn = 0)")).rows())
     ranges = (
         ranked.where("_turn <> 0")
         .groupBy(*intervals.columns)
@@ -102,10 +147,21 @@ def join_within(
     if how == "inner":
         ranges = ranges.where("_low <= _high")
     blocks = expand_ranges(ranges, f"_low div {_BLOCK_POINTS}", f"greatest(_low, _high) div {_BLOCK_POINTS}", "_block")
-    ranked_points = ranked.where("_turn = 0").selectExpr(*(f"{key} AS _of_{key}" for key in keys), "_rank", "_point")
+    within = f"_block = _rank div {_BLOCK_POINTS} AND _rank >= _low AND _rank <= _high"
+    return _pair(blocks, ranked.where("_turn = 0"), keys, within, how).drop("_low", "_high", "_block")
+
+
+def _marks(points: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """One timeline row per point, with the point's other columns packed into `_point`."""
+    packed = f"struct({', '.join(name for name in points.columns if name not in keys)}) AS _point"
+    return points.selectExpr(*keys, f"{at} AS _at", "0 AS _turn", packed)
+
+
+def _pair(intervals: DataFrame, marks: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
+    own = [name for name in marks.columns if name.startswith("_")]
+    marks = marks.selectExpr(*(f"{key} AS _of_{key}" for key in keys), *own)
     same_key = " AND ".join(f"{key} = _of_{key}" for key in keys)
-    within = F.expr(f"{same_key} AND _block = _rank div {_BLOCK_POINTS} AND _rank >= _low AND _rank <= _high")
-    return blocks.join(ranked_points, within, how).selectExpr(*intervals.columns, "_point.*")
+    return intervals.join(marks, F.expr(f"{same_key} AND {condition}"), how).selectExpr(*intervals.columns, "_point.*")
 
 
 def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,40 +10,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
-from fleetmart.storage.scratch import is_small, stage
+from fleetmart.operators.skew import shuffle_partitions
+from fleetmart.storage.scratch import stage
 
 _RANGE_STRIDE = 16_384
 
 
-def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort `rows` across the cluster into at most one slice per shuffle partition.
+def sort_with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort `rows` across the cluster into at most one `_part` per shuffle partition.
 
-    Adds `_slice`, which rises with the order, and `_position`, which is consecutive within a slice.
-    Spark samples the slice bounds anew for every evaluation, so the result is staged to freeze it.
+    Adds `_position`, which rises with the order and is consecutive within a part. Spark samples the
+    bounds of the parts anew for every evaluation, so the result is staged to freeze it.
     """
     # Rows that tie in `order` are told apart by their input partition, so they too can be split.
     tagged = rows.selectExpr("*", "spark_partition_id() AS _origin")
     ordered = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {', '.join(order)}, _origin", rows=tagged)
     return stage(
         ordered.selectExpr(
-            "* EXCEPT (_origin)", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
+            "* EXCEPT (_origin)", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _position"
         )
     )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add the column `name`, numbering all rows by `order` from `after` + 1 without gaps."""
-    sliced = sort_into_slices(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(*named(size="count(*)", first="min(_position)")).collect())
-    starts = accumulate((piece.size for piece in slices), initial=after + 1)
-    shifts = pa.table(
+    """Add the column `name`, numbering all rows by `order` from `after` + 1 without gaps.
+
+    Only the size of each sorted part is collected, and only its offset is broadcast.
+    """
+    placed = sort_with_positions(rows, order)
+    parts = sorted(placed.groupBy("_part").agg(*named(size="count(*)", first="min(_position)")).collect())
+    starts = accumulate((part.size for part in parts), initial=after + 1)
+    offsets = pa.table(
         {
-            "_slice": pa.array([piece["_slice"] for piece in slices], pa.int32()),
-            "_shift": pa.array([start - piece.first for piece, start in zip(slices, starts)], pa.int64()),
+            "_part": pa.array([part["_part"] for part in parts], pa.int32()),
+            "_offset": pa.array([start - part.first for part, start in zip(parts, starts)], pa.int64()),
         }
     )
-    return sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice").selectExpr(
-        f"_position + _shift AS {name}", "* EXCEPT (_slice, _position, _shift)"
+    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_part").selectExpr(
+        f"_position + _offset AS {name}", "* EXCEPT (_part, _position, _offset)"
     )
 
 
@@ -53,7 +57,7 @@ def expand_ranges(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     Ranges are cut into strides that are shuffled apart, so no task expands a very long one alone.
     """
     strides = rows.selectExpr("*", f"explode(sequence(bigint({first}), bigint({last}), {_RANGE_STRIDE})) AS _from")
-    if not is_small(rows):
-        strides = strides.repartition(*strides.columns)
+    # The number is given so that Spark doesn't merge partitions that are small now but about to grow.
+    strides = strides.repartition(shuffle_partitions(rows), *strides.columns)
     numbers = f"explode(sequence(_from, least(_from + {_RANGE_STRIDE - 1}, {last}))) AS {name}"
     return strides.selectExpr("* EXCEPT (_from)", numbers)

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
-from fleetmart.operators.numbering import sort_into_slices
-from fleetmart.operators.skew import find_hot_keys
+from fleetmart.operators.numbering import sort_with_positions
+from fleetmart.operators.skew import find_hot_keys, shuffle_partitions
 from fleetmart.storage.scratch import reusable
 
+# Slices go to tasks by hash, so each task needs several for the load to even out.
+_SLICES_PER_TASK = 8
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ADD = "coalesce({own} + {carried}, {own}, {carried})"
-_GREATEST = "greatest({own}, {carried})"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def following(value: str) -> WindowValue:
 
 def running_sum(value: str) -> WindowValue:
     """The sum of `value` up to and including this row."""
-    return WindowValue(value, "sum({})", "sum({})", _ADD, _SO_FAR, _BEFORE)
+    return WindowValue(value, "sum({})", "sum({})", "coalesce({own} + {carried}, {own}, {carried})", _SO_FAR, _BEFORE)
 
 
 def row_number() -> WindowValue:
@@ -61,14 +62,9 @@ def row_number() -> WindowValue:
     return running_sum("1")
 
 
-def running_max(value: str) -> WindowValue:
-    """The largest `value` up to and including this row."""
-    return WindowValue(value, "max({})", "max({})", _GREATEST, _SO_FAR, _BEFORE)
-
-
 def earlier_max(value: str) -> WindowValue:
     """The largest `value` before this row."""
-    return WindowValue(value, "max({})", "max({})", _GREATEST, _BEFORE, _BEFORE)
+    return WindowValue(value, "max({})", "max({})", "greatest({own}, {carried})", _BEFORE, _BEFORE)
 
 
 def last_known(value: str) -> WindowValue:
@@ -85,7 +81,6 @@ class OrderedGroups:
     _keys: Sequence[str]
     _order: Sequence[str]
     _sliced: bool = False
-    _backwards: bool = False
 
     def add(self, **columns: WindowValue) -> OrderedGroups:
         """Add window columns. They may use the columns of earlier calls."""
@@ -99,7 +94,7 @@ class OrderedGroups:
                 f"{column.merge.format(own=name, carried=f'_carried_{name}')} AS {name}"
                 for name, column in columns.items()
             ]
-            rows = rows.join(F.broadcast(self._carried(columns)), "_slice", "left")
+            rows = rows.join(F.broadcast(self._carried(columns)), ["_hot", "_slice"], "left")
             rows = rows.selectExpr(*self._rows.columns, *merged)
         return replace(self, _rows=rows)
 
@@ -107,14 +102,9 @@ class OrderedGroups:
         """Keep some rows; later window columns see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def reversed(self) -> OrderedGroups:
-        """The same groups, last row first."""
-        rows = self._rows.withColumn("_position", F.expr(f"-row_number() OVER ({self._window})"))
-        return replace(self, _rows=rows, _order=["_position"], _backwards=not self._backwards)
-
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self._rows.drop("_slice", "_position")
+        return self._rows.drop("_hot", "_slice", "_position")
 
     @property
     def _window(self) -> str:
@@ -122,19 +112,19 @@ class OrderedGroups:
         return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self._order)}"
 
     def _carried(self, columns: dict[str, WindowValue]) -> DataFrame:
-        """One row per slice of a hot key: at most three per shuffle partition."""
+        """One row per slice of a hot key: about a dozen per shuffle partition at most."""
         summaries = {name: column.summary.format(column.value) for name, column in columns.items()}
         slices = (
             self._rows.where("_slice IS NOT NULL")
-            .groupBy(*self._keys, "_slice")
+            .groupBy("_hot", "_slice")
             .agg(*named(_first="min(_position)", _last="max(_position)", **summaries))
         )
-        window = f"PARTITION BY {', '.join(self._keys)} ORDER BY _slice {'DESC' if self._backwards else 'ASC'}"
+        window = "PARTITION BY _hot ORDER BY _slice"
         carried = [
             f"{column.function.format(name)} OVER ({window} {column.slice_frame}) AS _carried_{name}"
             for name, column in columns.items()
         ]
-        return slices.selectExpr("_slice", "_first", "_last", *carried)
+        return slices.selectExpr("_hot", "_slice", "_first", "_last", *carried)
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -147,7 +137,14 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if hot is None:
         return OrderedGroups(rows, keys, order)
     marked = hot.mark(rows).drop("_tasks")
-    sliced = sort_into_slices(marked.where("_hot IS NOT NULL"), ["_hot", *order])
-    sliced = sliced.selectExpr("* EXCEPT (_hot, _slice)", "shiftleft(_hot, 32) + _slice AS _slice")
+    sliced = sort_with_positions(marked.where("_hot IS NOT NULL"), ["_hot", *order])
+    slice_rows = 1 + hot.estimated_rows // (_SLICES_PER_TASK * shuffle_partitions(rows))
+    sliced = sliced.selectExpr("* EXCEPT (_part)", f"_position div {slice_rows} AS _slice")
     others = marked.where("_hot IS NULL").drop("_hot")
     return OrderedGroups(others.unionByName(sliced, allowMissingColumns=True), keys, [*order, "_position"], True)
+
+
+def timeline(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two kinds of rows in one frame for `ordered_groups`, each with nulls in the other's columns."""
+    # Staging the sides one by one, and not their union, avoids copying one that is a plain scan.
+    return reusable(first).unionByName(reusable(second), allowMissingColumns=True)

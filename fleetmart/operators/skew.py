@@ -9,13 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.storage.scratch import is_small, reusable
+from fleetmart.functions.columns import named
+from fleetmart.storage.scratch import input_bytes, is_small, reusable
 
 HOT_KEY_SETTING = "spark.fleetmart.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
 # A key at the threshold is expected this often in the sample, so its size is known to about 10%.
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_AT_THRESHOLD = 100
+
+# This much compressed text is worth a task of its own to parse.
+_SPREAD_BYTES = 200_000
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,7 @@ class HotKeys:
 
     keys: Sequence[str]
     values: DataFrame
+    estimated_rows: int
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add `_hot`, the number of the row's hot key, and `_tasks`, its fair share. Else both are null."""
@@ -33,6 +38,24 @@ class HotKeys:
         return rows.join(values, F.expr(same_key), "left").drop(*renamed)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a small input before costly work on each row; Spark would give it all to one task."""
+    tasks = min(input_bytes(rows) // _SPREAD_BYTES, shuffle_partitions(rows))
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+
+
+def keys_larger_than(keys: DataFrame, threshold: int) -> DataFrame:
+    """The rows of `keys` that seem to occur over `threshold` times, with their estimated `size`."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
+    sampled = keys.sample(fraction=fraction, seed=0).groupBy(*keys.columns)
+    return sampled.agg(*named(size=f"bigint(count(*) / {fraction}D)")).where(f"size >= {threshold}")
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate from a sample which keys need several tasks; None if no key does.
 
@@ -43,20 +66,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         return None
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.selectExpr(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    largest = sizes.where(f"count >= {threshold * fraction}").orderBy(F.desc("count")).limit(shares).toArrow()
-    counts = largest["count"].to_pylist()
-    if not counts:
+    shares = 2 * shuffle_partitions(rows)
+    largest = keys_larger_than(rows.selectExpr(*keys), threshold).orderBy(F.desc("size")).limit(shares)
+    found = largest.toArrow()
+    if not found.num_rows:
         return None
-    total = sum(counts)
-    values = (
-        largest.drop_columns("count")
-        .append_column("_hot", pa.array(range(len(counts))))
-        .append_column("_tasks", pa.array([1 + shares * count // total for count in counts]))
-    )
-    return HotKeys(keys, spark.createDataFrame(values))
+    total = sum(found["size"].to_pylist())
+    numbered = found.append_column("_hot", pa.array(range(found.num_rows)))
+    values = spark.createDataFrame(numbered, f"{largest.schema.toDDL()}, _hot bigint")
+    return HotKeys(keys, values.selectExpr(*keys, "_hot", f"1 + {shares} * size div {total} AS _tasks"), total)
 
 
 def lookup_join(

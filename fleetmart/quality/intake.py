@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import money
-from fleetmart.functions.times import timestamp
+from fleetmart.functions.times import DAY_SECONDS, HOUR_SECONDS, day_of, timestamp, whole_seconds_between
 from fleetmart.sources.inputs import Sources
 from fleetmart.sources.payment_lines import payment_file_name
 from fleetmart.sources.tables import SourceTable
@@ -35,6 +35,20 @@ def overlap_costs(table: SourceTable, rows: DataFrame, last_run: datetime, overl
     return overlaps.selectExpr(f"'{table.name}' AS source_name", "inline(overlaps)")
 
 
+def landing_delays(table: SourceTable, rows: DataFrame) -> DataFrame:
+    """Per day of their own stamps: how many rows landed over a minute, an hour and a day late."""
+    delay = whole_seconds_between(table.stamp, "landed_dt")
+    return rows.groupBy(*named(source_name=f"'{table.name}'", stamp_date=day_of(table.stamp))).agg(
+        *named(
+            row_cnt="count(*)",
+            over_minute_cnt=f"count_if({delay} > 60)",
+            over_hour_cnt=f"count_if({delay} > {HOUR_SECONDS})",
+            over_day_cnt=f"count_if({delay} > {DAY_SECONDS})",
+            max_delay_seconds=f"max({delay})",
+        )
+    )
+
+
 def files_to_fetch(sources: Sources, waybills: DataFrame, payments: DataFrame, last_run: datetime) -> DataFrame:
     """The files of both drops that the stored facts don't show as loaded, and whether `last_run` saw them."""
     waybill_files = sources.new_files(sources.waybill_drop, loaded_waybill_files(waybills))

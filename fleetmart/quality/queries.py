@@ -13,7 +13,7 @@ from fleetmart.functions.text import trimmed, without_white_space
 from fleetmart.plans.marts import Marts
 from fleetmart.plans.nightly import run_warehouse
 from fleetmart.quality.audits import column_profile, interval_faults, lifecycle_patterns, orphan_counts
-from fleetmart.quality.intake import bank_file_totals, files_to_fetch, overlap_costs
+from fleetmart.quality.intake import bank_file_totals, files_to_fetch, landing_delays, overlap_costs
 from fleetmart.sources.inputs import Sources
 from fleetmart.sources.payment_lines import IS_PAYMENT_FILE, parse_payment_lines
 from fleetmart.sources.tables import DRIVERS, SOURCE_TABLES
@@ -31,6 +31,12 @@ def source_increment_extract(
     return reduce(DataFrame.union, costs)
 
 
+def source_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each source's rows landed, day by day: the days that need a repair, and the overlap to choose."""
+    sources = Sources.from_archive(spark, data_dir)
+    return reduce(DataFrame.union, [landing_delays(table, sources.read(table)) for table in SOURCE_TABLES])
+
+
 def new_drop_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:

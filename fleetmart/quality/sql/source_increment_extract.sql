@@ -1,11 +1,6 @@
-WITH stamps AS (
-    SELECT 'car_pool' AS source_name, update_dt AS stamp, landed_dt FROM car_pool
-    UNION ALL SELECT 'drivers', update_dt, landed_dt FROM drivers
-    UNION ALL SELECT 'rides', dt, landed_dt FROM rides
-    UNION ALL SELECT 'movement', dt, landed_dt FROM movement
-), marked AS (
+WITH marked AS (
     SELECT *, max(stamp) FILTER (was_loaded) OVER (PARTITION BY source_name) AS high_mark
-    FROM (SELECT *, landed_dt <= ${earlier_run} AS was_loaded FROM stamps)
+    FROM (SELECT *, landed_dt <= ${earlier_run} AS was_loaded FROM ${source_stamps})
 ), tried AS (
     SELECT *, coalesce(stamp > high_mark - to_hours(overlap_hours), true) AS is_taken
     FROM (SELECT unnest(['car_pool', 'drivers', 'rides', 'movement']) AS source_name)

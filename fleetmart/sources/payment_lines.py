@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.times import half_hour_slot, parse_day_first
+from fleetmart.operators.skew import spread
 
 # The fields of a line, in order.
 PAYMENT_FIELDS = {"transaction_dt": "timestamp_ntz", "card_num": "string", "transaction_amt": "decimal(12,2)"}
@@ -24,7 +25,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     """
     text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     time, card, amount = (f"get(fields, {place})" for place in range(len(PAYMENT_FIELDS)))
-    typed = lines.selectExpr("*", rf"split({text}, '\t') AS fields").selectExpr(
+    typed = spread(lines).selectExpr("*", rf"split({text}, '\t') AS fields").selectExpr(
         "* EXCEPT (fields)",
         # Filters aren't pushed through `inline`, so each line is split and parsed only once.
         f"""inline(array(struct(

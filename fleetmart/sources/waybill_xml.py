@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from fleetmart.functions.text import trimmed, without_white_space
 from fleetmart.functions.times import parse_year_first
+from fleetmart.operators.skew import spread
 
 # The elements that are read from a waybill. All others are ignored.
 WAYBILL_SCHEMA = StructType(
@@ -46,7 +47,7 @@ def parse_waybill_files(files: DataFrame) -> DataFrame:
         shift -> shift.car_plate_num <> '' AND shift.driver_pers_num <> '' AND shift.issue_dt IS NOT NULL
             AND shift.work_start_dt IS NOT NULL AND shift.work_end_dt IS NOT NULL
     )"""
-    read = files.withColumn("waybills", _element_reader("waybill", WAYBILL_SCHEMA)("xml_text"))
+    read = spread(files).withColumn("waybills", _element_reader("waybill", WAYBILL_SCHEMA)("xml_text"))
     return read.selectExpr("*", f"{shifts} AS shifts", "array_size(waybills) AS waybill_cnt").selectExpr(
         "file_name",
         "landed_dt",

@@ -15,7 +15,9 @@ from fleetmart.storage.files import TemporaryFolder
 SMALL_INPUT_SETTING = "spark.fleetmart.smallInputBytes"
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
-_COSTLY_STEP = re.compile("Exchange|EvalPython")
+# How a shuffle and a Python function appear in a physical plan.
+_COSTLY_STEP = re.compile(r"\bExchange\b|EvalPython")
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -65,11 +67,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` add up to a fraction of one task's input. Runs no job."""
-    budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files behind `rows`, or a huge number if Spark doesn't know it. Runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) < budget
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything behind `rows` is a fraction of one task's input, as in many increments."""
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

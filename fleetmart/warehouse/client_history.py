@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import money
 from fleetmart.functions.times import OPEN_END, timestamp
 from fleetmart.operators.intervals import Span, join_within
 from fleetmart.operators.numbering import number_rows
-from fleetmart.operators.ordered import following, last_known, ordered_groups, row_number, running_sum
-from fleetmart.storage.scratch import stage
+from fleetmart.operators.ordered import following, ordered_groups, running_sum, timeline
+from fleetmart.storage.scratch import reusable, stage
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import DIM_CLIENTS, FACT_PAYMENTS, FACT_RIDES, REP_CLIENTS_HIST
 
 _RIDE_COLUMNS = ("ride_id", "client_phone_num", "price_amt", "ride_arrival_dt", "ride_start_dt", "ride_end_dt")
 
 # Cancelled rides have no start, and so come after all others.
-_START_ORDER = ("ride_start_dt NULLS LAST", "ride_id", "transaction_id NULLS LAST")
+_START_ORDER = ("ride_start_dt NULLS LAST", "ride_id NULLS FIRST", "transaction_id NULLS LAST")
 _ARRIVAL_ORDER = ("start_dt", "ride_id", "transaction_id NULLS LAST")
 
 
@@ -52,8 +53,8 @@ def payment_matches(rides: DataFrame, client_payments: DataFrame) -> DataFrame:
 
 def client_history(matches: DataFrame) -> DataFrame:
     """One version of a client per match, with running counts, money spent and debt."""
-    totals = _running_totals(_flag_second_claims(stage(matches.drop("ride_end_dt", "card_num"))))
-    numbered = number_rows(totals, _ARRIVAL_ORDER, "client_id").drop("ride_id", "transaction_id")
+    flagged = reusable(_flag_second_claims(stage(matches.drop("ride_end_dt", "card_num"))))
+    numbered = number_rows(_running_totals(flagged), _ARRIVAL_ORDER, "client_id").drop("ride_id", "transaction_id")
     linked = ordered_groups(numbered, ["phone_num"], ["client_id"]).add(next_start_dt=following("start_dt")).rows()
     return linked.selectExpr(
         "* EXCEPT (next_start_dt)", f"coalesce(next_start_dt, {timestamp(OPEN_END)}) AS end_dt", "'N' AS deleted_flag"
@@ -87,28 +88,40 @@ def _flag_second_claims(matches: DataFrame) -> DataFrame:
 
 
 def _running_totals(flagged: DataFrame) -> DataFrame:
-    """Count a client's rows, drop those left out, and total the rest. Equal starts share their totals."""
+    """Count a client's rows, drop those left out, and total the rest.
+
+    Rows with the same start share their totals. So their amounts are summed first, and the sum
+    enters the client's timeline as a row of its own, just ahead of them.
+    """
     paid = "if(ride_start_dt IS NULL, 0, coalesce(transaction_amt, 0))"
-    ends_tie = "next_row IS NULL OR NOT next_row.ride_start_dt <=> ride_start_dt"
+    sums = (
+        flagged.where("NOT is_left_out")
+        .groupBy("client_phone_num", "ride_start_dt")
+        .agg(
+            *named(
+                cancelled="count_if(ride_start_dt IS NULL)",
+                spent=f"sum({paid})",
+                debt=f"sum(if(ride_start_dt IS NOT NULL AND {paid} = 0, price_amt, 0))",
+            )
+        )
+    )
+    entries = timeline(flagged.drop("price_amt", "transaction_dt", "transaction_amt"), sums)
     return (
-        ordered_groups(flagged, ["client_phone_num"], _START_ORDER)
-        .add(rides_cnt=row_number())
-        .where("NOT is_left_out")
+        ordered_groups(entries, ["client_phone_num"], _START_ORDER)
         .add(
-            cancelled=running_sum("int(ride_start_dt IS NULL)"),
-            spent=running_sum(paid),
-            debt=running_sum(f"if(ride_start_dt IS NOT NULL AND {paid} = 0, price_amt, 0)"),
-            next_row=following("struct(ride_start_dt)"),
+            rides_cnt=running_sum("int(ride_id IS NOT NULL)"),
+            cancelled_cnt=running_sum("cancelled"),
+            spent_so_far=running_sum("spent"),
+            debt_so_far=running_sum("debt"),
         )
-        .reversed()
-        .add(totals=last_known(f"if({ends_tie}, struct(cancelled, spent, debt), NULL)"))
+        .where("ride_id IS NOT NULL AND NOT is_left_out")
         .rows()
         .selectExpr(
             "client_phone_num AS phone_num",
             "rides_cnt",
-            "totals.cancelled AS cancelled_cnt",
-            f"{money('totals.spent')} AS spent_amt",
-            f"{money('totals.debt')} AS debt_amt",
+            "cancelled_cnt",
+            f"{money('spent_so_far')} AS spent_amt",
+            f"{money('debt_so_far')} AS debt_amt",
             "ride_arrival_dt AS start_dt",
             "ride_id",
             "transaction_id",

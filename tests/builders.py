@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.functions.columns import ddl
 from fleetmart.sources.drops import PAYMENT_FILE_COLUMNS, PAYMENT_LINE_COLUMNS, WAYBILL_FILE_COLUMNS
 from fleetmart.sources.tables import SOURCE_TABLES
 
@@ -43,7 +44,7 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[tuple | dict]) -> pa.
 
 
 def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[tuple | dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def write_sources(folder: Path, **tables: Iterable[tuple | dict]) -> str:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetmart.operators.intervals import CROWDED_KEY_SETTING
 from fleetmart.operators.skew import HOT_KEY_SETTING
 from fleetmart.session import build_session
 from fleetmart.storage.scratch import SMALL_INPUT_SETTING
@@ -35,6 +36,7 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set(HOT_KEY_SETTING, "2")
+    session.conf.set(CROWDED_KEY_SETTING, "30")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -21,7 +21,12 @@ CARDS = ["11 11", "11 11", "11 11", "1111", "22", "33", " ", "", None]
 PRICES = [Decimal(text) for text in ("100", "100", "100", "250.5", "0", "-100", "0.01")]
 DISTANCES = [5.0, 42.5, 42.501, 85.0, 300.0, 0.0005, 0.0, -60.0, math.nan, math.inf, None]
 DAYS = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 14), None]
-PERIODS = [*[(datetime(2024, 1, 29), 5)] * 4, *[(datetime(2024, 2, 13), 3)] * 2, (datetime(2024, 1, 15), 2)]
+PERIODS = [
+    (datetime(2024, 1, 15), 2),
+    *[(datetime(2024, 1, 29), 5)] * 4,
+    (datetime(2024, 2, 4), 2),
+    *[(datetime(2024, 2, 13), 3)] * 2,
+]
 EVENT_PATTERNS = [
     *["READY BEGIN END"] * 6,
     *["READY CANCEL"] * 2,

@@ -1,22 +1,34 @@
-"""The queries by name: the public functions of each package's `queries` module."""
+"""The library's queries and tables by name, for the command line."""
 
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("warehouse", "quality", "corrections", "clients", "fleet", "finance", "demand", "models")
+import fleetmart
+from fleetmart.storage.table import TableSpec
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query. Each takes a session and a folder of Parquet sources, then optional settings."""
-    modules = [import_module(f"fleetmart.{package}.queries") for package in PACKAGES]
+    """The public functions of the `queries` modules. Each takes a session and a folder of Parquet sources."""
     return {
         name: function
-        for module in modules
+        for module in _modules()
+        if module.__name__.endswith(".queries")
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_tables() -> dict[str, TableSpec]:
+    """Every table that a job can store."""
+    return {spec.name: spec for module in _modules() for spec in vars(module).values() if isinstance(spec, TableSpec)}
+
+
+def _modules() -> list[ModuleType]:
+    return [import_module(found.name) for found in pkgutil.walk_packages(fleetmart.__path__, "fleetmart.")]

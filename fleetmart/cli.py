@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from fleetmart.catalog import all_queries
+from fleetmart.catalog import all_queries, all_tables
 from fleetmart.plans.nightly import STEPS, run_warehouse, table_summary
 from fleetmart.plans.publishing import publish_tables
 from fleetmart.session import build_session
@@ -60,14 +60,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show each core table's size and latest date, and the folders that it no longer uses."""
+    """Show each core table's size and latest date, and the folders that no table uses any more."""
     warehouse = Warehouse(spark, args.warehouse)
     table_summary(warehouse).orderBy("step_no").show(truncate=False)
-    for spec in CORE_TABLES.values():
+    for spec in all_tables().values():
         for folder in warehouse.table(spec).unused_folders():
             print(f"unused: {folder}")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table's small files as large ones. Its writer must be stopped meanwhile."""
+    Warehouse(spark, args.warehouse).table(all_tables()[args.table]).compact()
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the core tables into a reporting database."""
     specs = [CORE_TABLES[name] for name in args.only or CORE_TABLES]
@@ -132,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--warehouse", required=command is not _query, help="the warehouse's folder")
         return sub
 
-    load, _, publish, query, stream = map(add, (_load, _status, _publish, _query, _stream))
+    load, query, stream, publish, compact, _ = map(add, (_load, _query, _stream, _publish, _compact, _status))
     for sub in (load, query, stream):
         sub.add_argument("--data", required=sub is query, help="the folder of Parquet sources")
     for sub in (load, query):
@@ -156,4 +161,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--model-dir", help="the new folder in which to store the fitted model")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    compact.add_argument("table", choices=all_tables(), metavar="TABLE", help="%(choices)s")
     return parser

@@ -43,8 +43,10 @@ def frequent_routes(orders: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy("lot")
         .agg(*named(sketch=f"approx_top_k_accumulate(route, {tracked})", order_cnt="count(*)"))
     )
+    # Without a grouping key, `approx_top_k_combine` fails in a task that has no sketch to combine.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(order_cnt) AS total_cnt")
+        sketches.groupBy(*named(lot="'all'"))
+        .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_cnt="sum(order_cnt)"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (route, order_est)", "total_cnt")
         .where(f"order_est >= {min_share} * total_cnt")
         .selectExpr("from_json(route, 'array<string>') AS ends", "order_est", "total_cnt")

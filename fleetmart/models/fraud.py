@@ -7,15 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.fleet.working_time import SHIFT_SECONDS, double_bookings
+from fleetmart.fleet.working_time import SHIFT_SECONDS
 from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import finite
 from fleetmart.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from fleetmart.models.order_models import MAX_DISTANCE_KM
+from fleetmart.operators.ordered import earlier_max, ordered_groups
 from fleetmart.storage.scratch import reusable
 from fleetmart.warehouse.driver_reports import IS_SPEEDING
 
-# An honest driver reaches this score by chance about once in a thousand.
+# A driver with the fleet's own rates reaches this score by chance roughly once in a thousand.
 REVIEW_SCORE = 4.0
 
 _LONGEST_SHIFT_SECONDS = 16 * HOUR_SECONDS
@@ -30,7 +31,7 @@ RIDE_SIGNALS = {
 }
 SHIFT_SIGNALS = {
     "odd_shift": f"{SHIFT_SECONDS} <= 0 OR {SHIFT_SECONDS} > {_LONGEST_SHIFT_SECONDS}",
-    "double_shift": "coalesce(same_driver_cnt, 0) > 0",
+    "double_shift": "coalesce(work_start_dt < busy_until, false)",
 }
 
 
@@ -41,9 +42,9 @@ def fraud_scores(rides: DataFrame, waybills: DataFrame) -> DataFrame:
     the fleet's, counted only where the driver's is higher. Unlike a bare rate, it stays low for a
     driver with few rides. The score is the root of the summed evidence, and reads like a z-score.
     """
-    shifts = waybills.groupBy("driver_pers_num", "car_plate_num", "work_start_dt", "work_end_dt")
-    shifts = reusable(shifts.agg(*named(waybill_num="min(waybill_num)")))
-    shifts = shifts.join(double_bookings(shifts), shifts.columns, "left")
+    times = ["work_start_dt", "work_end_dt"]
+    shifts = ordered_groups(waybills.selectExpr("driver_pers_num", *times).distinct(), ["driver_pers_num"], times)
+    shifts = shifts.add(busy_until=earlier_max("work_end_dt")).rows()
     tallies = reusable(_tally(rides, RIDE_SIGNALS).unionByName(_tally(shifts, SHIFT_SIGNALS)))
     fleet_rates = tallies.groupBy("signal").agg(*named(rate="try_divide(sum(hits), sum(cases))"))
 

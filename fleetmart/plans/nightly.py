@@ -12,6 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from fleetmart.sources.inputs import Sources
+from fleetmart.sources.tables import CAR_POOL, DRIVERS, MOVEMENT, ORDERS, SourceTable
 from fleetmart.storage.scratch import scratch_scope
 from fleetmart.storage.table import TableSpec
 from fleetmart.storage.warehouse import Warehouse
@@ -29,20 +30,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """`load` fills `table` from the sources and the tables it `needs`. `dated_by` tells how fresh it is."""
+    """`load` fills `table` from the source tables it `reads` and the stored ones it `needs`.
+
+    The largest value of the column `dated_by` tells how fresh the table is.
+    """
 
     table: TableSpec
     load: Callable[[Run], None]
     dated_by: str | None
+    reads: tuple[SourceTable, ...] = ()
     needs: tuple[TableSpec, ...] = ()
 
 
 STEPS = (
-    Step(tables.DIM_CARS, partial(load_dimension, CAR_HISTORY), "start_dt"),
-    Step(tables.DIM_CLIENTS, partial(load_dimension, CLIENT_HISTORY), "start_dt"),
-    Step(tables.DIM_DRIVERS, partial(load_dimension, DRIVER_HISTORY), "start_dt"),
+    Step(tables.DIM_CARS, partial(load_dimension, CAR_HISTORY), "start_dt", reads=(CAR_POOL,)),
+    Step(tables.DIM_CLIENTS, partial(load_dimension, CLIENT_HISTORY), "start_dt", reads=(ORDERS,)),
+    Step(tables.DIM_DRIVERS, partial(load_dimension, DRIVER_HISTORY), "start_dt", reads=(DRIVERS,)),
     Step(tables.FACT_WAYBILLS, load_waybills, "work_start_dt"),
-    Step(tables.FACT_RIDES, load_rides, "ride_arrival_dt", needs=(tables.FACT_WAYBILLS,)),
+    Step(tables.FACT_RIDES, load_rides, "ride_arrival_dt", reads=(ORDERS, MOVEMENT), needs=(tables.FACT_WAYBILLS,)),
     Step(tables.FACT_PAYMENTS, load_payments, "transaction_dt"),
     Step(tables.REP_DRIVERS_VIOLATIONS, load_violations, None, needs=(tables.FACT_RIDES,)),
     Step(tables.REP_DRIVERS_PAYMENTS, load_payouts, "report_dt", needs=(tables.FACT_RIDES, tables.DIM_DRIVERS)),
@@ -80,6 +85,8 @@ def run_warehouse(
             statuses[name] = "already done"
         else:
             try:
+                for source in step.reads:
+                    sources.check(source)
                 with scratch_scope():
                     step.load(run)
             except Exception as error:

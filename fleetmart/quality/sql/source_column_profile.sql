@@ -8,9 +8,10 @@ WITH cells AS (
     UNION ALL SELECT 'movement', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM movement) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_cnt, count(*) - count(value) AS null_cnt,
+SELECT table_name, column_name, count(cells.table_name) AS row_cnt, row_cnt - count(value) AS null_cnt,
        count(DISTINCT value) AS distinct_cnt,
        count(*) FILTER (regexp_full_match(value, '[\pZ\t-\r\x85]*')) AS blank_cnt,
        count(*) FILTER (regexp_matches(value, '^[\pZ\t-\r\x85]|[\pZ\t-\r\x85]\z|^\z')) - blank_cnt AS padded_cnt
-FROM cells
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('car_pool', 'drivers', 'rides', 'movement')
 GROUP BY table_name, column_name

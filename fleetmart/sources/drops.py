@@ -89,7 +89,7 @@ class _FolderDrop:
 
 
 class WaybillFolder(_FolderDrop):
-    """A folder of XML files in UTF-8."""
+    """A folder of XML files."""
 
     def contents(self, condition: str, only: DataFrame | None = None) -> DataFrame:
         files = decode_files(self._open(self.spark.read.format("binaryFile"), only))
@@ -105,13 +105,15 @@ class PaymentFolder(_FolderDrop):
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Turn a `binaryFile` scan into waybill drop rows. A file that isn't UTF-8 gets no text."""
-    return files.selectExpr(_FILE_NAME, "try_validate_utf8(CAST(content AS string)) AS xml_text", _LANDED)
+    """Turn a `binaryFile` scan into waybill drop rows. The bytes are kept as they are."""
+    return files.selectExpr(_FILE_NAME, "CAST(content AS string) AS xml_text", _LANDED)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Add to a `text` scan the file and the part of it that each line came from."""
-    return text.selectExpr(_FILE_NAME, _LANDED, "_metadata.file_block_start AS block_start", "value AS line_text")
+    return text.selectExpr(
+        _FILE_NAME, _LANDED, "_metadata.file_block_start AS block_start", "make_valid_utf8(value) AS line_text"
+    )
 
 
 def lines_below_header(located: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.columns import ddl
 from fleetmart.functions.times import timestamp
+from fleetmart.storage.scratch import is_small
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,7 +95,7 @@ class TableReader(Protocol):
         """The declared columns of all rows, or of those stamped strictly after `after`."""
 
     def column_types(self, table: SourceTable) -> dict[str, str]:
-        """The columns as the source really holds them."""
+        """The columns that the source can really deliver. Parquet would read a missing one as nulls."""
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,14 @@ class ParquetTables:
 
     def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         rows = self.spark.read.schema(ddl(table.columns)).parquet(self._path(table))
-        return rows if after is None else rows.where(f"{table.stamp} > {timestamp(after)}")
+        if after is None:
+            return rows
+        newer = rows.where(f"{table.stamp} > {timestamp(after)}")
+        if table.row_id is None or is_small(rows):
+            return newer
+        # Spark can't skip files by a zoneless timestamp, but it can by the id, which rises with time.
+        (first_id,) = newer.selectExpr(f"min({table.row_id})").first()
+        return newer.where("false" if first_id is None else f"{table.row_id} >= {first_id}")
 
     def column_types(self, table: SourceTable) -> dict[str, str]:
         return dict(self.spark.read.parquet(self._path(table)).dtypes)

@@ -47,7 +47,8 @@ def parse_waybill_files(files: DataFrame) -> DataFrame:
         shift -> shift.car_plate_num <> '' AND shift.driver_pers_num <> '' AND shift.issue_dt IS NOT NULL
             AND shift.work_start_dt IS NOT NULL AND shift.work_end_dt IS NOT NULL
     )"""
-    read = spread(files).withColumn("waybills", _element_reader("waybill", WAYBILL_SCHEMA)("xml_text"))
+    read_waybills = _element_reader("waybill", WAYBILL_SCHEMA)
+    read = spread(files).withColumn("waybills", read_waybills(F.expr("binary(xml_text)")))
     return read.selectExpr("*", f"{shifts} AS shifts", "array_size(waybills) AS waybill_cnt").selectExpr(
         "file_name",
         "landed_dt",
@@ -57,7 +58,7 @@ def parse_waybill_files(files: DataFrame) -> DataFrame:
         """CASE WHEN waybill_cnt IS NULL THEN 'unreadable'
                 WHEN waybill_cnt = 0 THEN 'no_waybill'
                 WHEN invalid_cnt > 0 THEN 'invalid_waybill' END AS reason""",
-        "if(reason IS NULL, NULL, xml_text) AS xml_text",
+        "if(reason IS NULL, NULL, make_valid_utf8(xml_text)) AS xml_text",
     )
 
 
@@ -74,8 +75,8 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("shifts")
 
 
-def _element_reader(tag: str, schema: StructType) -> Callable[[str], Column]:
-    """A function from XML text to its `tag` elements, shaped as `schema`; null if not well-formed.
+def _element_reader(tag: str, schema: StructType) -> Callable[[Column], Column]:
+    """A function from an XML file to its `tag` elements, shaped as `schema`; null if not well-formed.
 
     `from_xml` isn't used because it accepts text after the root element, keeps the last of repeated
     children and finds elements at one depth only. The helpers are nested so that they travel to the
@@ -91,14 +92,22 @@ def _element_reader(tag: str, schema: StructType) -> Callable[[str], Column]:
             return {field.name: shape(element.find(field.name), field.dataType) for field in kind.fields}
         return "".join(element.itertext())
 
-    def read(text: str | None) -> list | None:
+    def decode(content: bytes) -> str | bytes:
+        """Text if the content is UTF-8. Otherwise the parser goes by the declared encoding."""
         try:
-            return [shape(element, schema) for element in ElementTree.fromstring(text or "").iter(tag)]
-        except ElementTree.ParseError:
+            return content.decode()
+        except UnicodeDecodeError:
+            return content
+
+    def read(content: bytes | None) -> list | None:
+        try:
+            root = ElementTree.fromstring(decode(content or b""))
+        except (ElementTree.ParseError, LookupError, ValueError):
             return None
+        return [shape(element, schema) for element in root.iter(tag)]
 
     @F.arrow_udf(result_type)
-    def read_elements(texts: pa.Array) -> pa.Array:
-        return pa.array([read(text) for text in texts.to_pylist()], arrow_type)
+    def read_elements(files: pa.Array) -> pa.Array:
+        return pa.array([read(content) for content in files.to_pylist()], arrow_type)
 
     return read_elements

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ddl
+from fleetmart.functions.times import day_of, timestamp
 from fleetmart.storage.files import Folder
 
 
@@ -39,12 +40,14 @@ class TableSpec:
 
     `audit` columns are stored for the loads' own use and left out of published results.
     `partition_by` is a column or an expression with few values, such as the week of a time.
+    `searched_by` names the time columns that `Table.read_since` may be asked about.
     """
 
     name: str
     columns: Mapping[str, str]
     audit: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    searched_by: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -79,20 +82,17 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Later changes don't affect the frame."""
-        columns = self.spec.stored_columns
-        paths = [
-            f"{self._folder.path}/{folder}"
-            for folder, partition in self._current().partition_of_folder.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        reader = self.spark.read.schema(ddl(columns))
-        if self.spec.partition_by not in columns:
-            return reader.parquet(*paths)
-        reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
-        return reader.parquet(*paths).selectExpr(*columns)
+        return self._scan(self.spec.stored_columns, partitions)
+
+    def read_since(self, column: str, moment: date) -> DataFrame:
+        """The stored rows whose `column` is at or after `moment`, skipping the files that have none.
+
+        Spark doesn't check Parquet statistics for zoneless timestamps, but it does for dates. So the
+        date of each `searched_by` column is stored beside it.
+        """
+        day, since = f"day_of_{column}", timestamp(moment)
+        rows = self._scan({**self.spec.stored_columns, day: "date"})
+        return rows.where(f"({day} >= {day_of(since)} OR {day} IS NULL) AND {column} >= {since}").drop(day)
 
     def is_new(self) -> bool:
         """Whether no data has been stored, so that a load has nothing to compare with."""
@@ -150,6 +150,11 @@ class Table:
         others = self.read(partitions).join(keys, keys.columns, "left_anti")
         self.replace(others.unionByName(rows.selectExpr(*others.columns)), batch, partitions)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave behind as few large ones."""
+        rows = self.read()
+        self.replace(rows if self.spec.partition_by else rows.hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for the operator to expire."""
         used = {folder.split("/")[1] for folder in self._current().partition_of_folder}
@@ -159,11 +164,29 @@ class Table:
         name = self._folder.last_name("version-*.json")
         return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
 
+    def _scan(self, columns: Mapping[str, str], partitions: Collection[str] | None = None) -> DataFrame:
+        paths = [
+            f"{self._folder.path}/{folder}"
+            for folder, partition in self._current().partition_of_folder.items()
+            if partitions is None or partition in partitions
+        ]
+        if not paths:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        reader = self.spark.read.schema(ddl(columns))
+        if self.spec.partition_by not in columns:
+            return reader.parquet(*paths)
+        reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths).selectExpr(*columns)
+
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         """Write `rows` where no reader looks yet. Returns the partition of each new folder."""
         folder = f"data/{uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.stored_columns.items()))
+        rows = rows.selectExpr(
+            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.stored_columns.items()),
+            *(f"{day_of(name)} AS day_of_{name}" for name in self.spec.searched_by),
+        )
         if self.spec.partition_by is None:
             rows.write.parquet(path)
             return {folder: ""}

@@ -24,7 +24,9 @@ from fleetmart.warehouse.tables import FACT_WAYBILLS, PAYMENT_REJECTS, WAYBILL_R
 
 LIVE_PAYMENTS = TableSpec("live_payments", {"file_name": "string", **PAYMENT_FIELDS})
 LIVE_PAYMENT_REJECTS = TableSpec("live_payment_rejects", PAYMENT_REJECTS.columns)
-LIVE_WAYBILLS = TableSpec("live_waybills", {"file_name": "string", **FACT_WAYBILLS.columns})
+LIVE_WAYBILLS = TableSpec(
+    "live_waybills", {"file_name": "string", **FACT_WAYBILLS.columns}, searched_by=FACT_WAYBILLS.searched_by
+)
 LIVE_WAYBILL_REJECTS = TableSpec("live_waybill_rejects", WAYBILL_REJECTS.columns, audit={"xml_text": "string"})
 PAYMENT_TOTALS = TableSpec(
     "payment_totals",

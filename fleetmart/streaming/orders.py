@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import speed_kmh
-from fleetmart.functions.times import seconds_between, timestamp, week_of, whole_seconds_between
+from fleetmart.functions.times import seconds_between, week_of, whole_seconds_between
 from fleetmart.operators.skew import lookup_join
 from fleetmart.sources.inputs import Sources
 from fleetmart.sources.tables import MOVEMENT, ORDERS
@@ -88,7 +88,7 @@ def assemble_rides(
             (earliest,) = history.selectExpr("min(dt)").first()
             if earliest is None:
                 return
-            shifts = warehouse.read(waybills).where(f"work_end_dt >= {timestamp(earliest)}")
+            shifts = warehouse.table(waybills).read_since("work_end_dt", earliest)
             rides = ride_times(event_sequences(history, orders, "order_dt", *ORDER_DETAILS))
             table.upsert(with_driver(rides, shifts, "ride_arrival_dt"), touched.ids, batch, table.partitions_of(orders))
 

@@ -23,11 +23,11 @@ from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import (
     DIM_DRIVERS,
     FACT_RIDES,
-    FACT_WAYBILLS,
     REP_DRIVERS_OVERTIME,
     REP_DRIVERS_PAYMENTS,
     REP_DRIVERS_VIOLATIONS,
 )
+from fleetmart.warehouse.waybills import waybills_after
 
 SPEED_LIMIT_KMH = 85
 WORK_LIMIT_SECONDS = 8 * HOUR_SECONDS
@@ -99,9 +99,8 @@ def payouts(rides: DataFrame, drivers: DataFrame, as_of: date) -> DataFrame:
 def load_payouts(run: Run) -> None:
     """Append the days completed since the last report. A paid day is never restated here."""
     (last_day,) = run.warehouse.table(REP_DRIVERS_PAYMENTS).largest("report_dt")
-    rides = run.warehouse.read(FACT_RIDES)
-    if last_day is not None:
-        rides = rides.where(f"ride_start_dt >= {timestamp(last_day + timedelta(days=1))}")
+    fact = run.warehouse.table(FACT_RIDES)
+    rides = fact.read() if last_day is None else fact.read_since("ride_start_dt", last_day + timedelta(days=1))
     run.append(REP_DRIVERS_PAYMENTS, payouts(rides, run.warehouse.read(DIM_DRIVERS), run.as_of))
 
 
@@ -135,7 +134,4 @@ def overtime(waybills: DataFrame, as_of: date) -> DataFrame:
 def load_overtime(run: Run) -> None:
     """Append the overtime in the shifts that started after the last reported one."""
     (mark,) = run.warehouse.table(REP_DRIVERS_OVERTIME).largest("start_dt")
-    waybills = run.warehouse.read(FACT_WAYBILLS)
-    if mark is not None:
-        waybills = waybills.where(f"work_start_dt > {timestamp(mark)}")
-    run.append(REP_DRIVERS_OVERTIME, overtime(waybills, run.as_of))
+    run.append(REP_DRIVERS_OVERTIME, overtime(waybills_after(run.warehouse, mark), run.as_of))

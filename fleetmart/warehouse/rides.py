@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.columns import same_values
 from fleetmart.functions.text import trimmed
-from fleetmart.functions.times import timestamp
 from fleetmart.operators.numbering import number_rows
 from fleetmart.operators.ordered import following, last_known, ordered_groups, previous
 from fleetmart.operators.skew import lookup_join
@@ -108,13 +107,13 @@ def load_rides(run: Run) -> None:
     table = run.warehouse.table(FACT_RIDES)
     mark, last_id = table.largest("ride_arrival_dt", "ride_id")
     events = run.sources.read(MOVEMENT)
-    waybills = run.warehouse.read(FACT_WAYBILLS)
     if mark is None:
-        run.append(FACT_RIDES, finish_rides(candidate_rides(events, run.sources.read(ORDERS)), waybills))
+        candidates = candidate_rides(events, run.sources.read(ORDERS))
+        run.append(FACT_RIDES, finish_rides(candidates, run.warehouse.read(FACT_WAYBILLS)))
         return
 
     orders = run.sources.read(ORDERS, after=mark - ORDER_OVERLAP)
     candidates = candidate_rides(OrderSet.of(orders, "ride_id").narrow(events, "ride"), orders, last_id)
-    rides = finish_rides(candidates, waybills.where(f"work_start_dt > {timestamp(mark - SHIFT_OVERLAP)}"))
+    rides = finish_rides(candidates, waybills_after(run.warehouse, mark - SHIFT_OVERLAP))
     stored = table.read(table.partitions_of(candidates)).alias("stored")
     run.append(FACT_RIDES, rides.alias("new").join(stored, same_values("new", "stored", RIDE_IDENTITY), "left_anti"))

@@ -68,6 +68,7 @@ FACT_WAYBILLS = TableSpec(
         "driver_pers_num": "string",
     },
     audit=_RUN,
+    searched_by=("work_start_dt", "work_end_dt"),
 )
 FACT_RIDES = TableSpec(
     "fact_rides",
@@ -86,6 +87,7 @@ FACT_RIDES = TableSpec(
     },
     audit=_RUN,
     partition_by=week_of("ride_arrival_dt"),
+    searched_by=("ride_start_dt",),
 )
 FACT_PAYMENTS = TableSpec("fact_payments", {"transaction_id": "bigint", **PAYMENT_FIELDS}, audit=_RUN)
 

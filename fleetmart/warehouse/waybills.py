@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from fleetmart.functions.times import timestamp
 from fleetmart.operators.intervals import Span, count_covering, lookup_version
 from fleetmart.operators.ordered import earlier_max, ordered_groups
 from fleetmart.sources.waybill_xml import accepted_waybills, parse_waybill_files, rejected_files
 from fleetmart.storage.scratch import cached
+from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_WAYBILLS, WAYBILL_REJECTS
 
@@ -31,6 +35,14 @@ def load_waybills(run: Run) -> None:
         run.append(FACT_WAYBILLS, accepted_waybills(parsed))
 
 
+def waybills_after(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
+    """The stored waybills that start strictly after `mark`; all of them if there is none."""
+    table = warehouse.table(FACT_WAYBILLS)
+    if mark is None:
+        return table.read()
+    return table.read_since("work_start_dt", mark).where(f"work_start_dt > {timestamp(mark)}")
+
+
 def car_custody(waybills: DataFrame) -> DataFrame:
     """Cut each car's shifts into intervals [start_dt, end_dt) that don't overlap.
 

@@ -118,6 +118,17 @@ def test_drop_folders_are_loaded_file_by_file_over_several_runs(spark, warehouse
     assert rows_of(quarantined) == [(2, "cut.xml", "<a>"), (3, "cut.xml", "<a>")]
 
 
+def test_a_waybill_file_is_read_in_its_declared_encoding(spark, tmp_path):
+    for name, encoding in (("known.xml", "windows-1251"), ("unknown.xml", "no-such-encoding")):
+        text = f"<?xml version='1.0' encoding='{encoding}'?>{WAYBILL.replace('A1', 'Х1')}"
+        (tmp_path / name).write_bytes(text.encode("windows-1251"))
+    parsed = parse_waybill_files(drops.WaybillFolder(spark, str(tmp_path)).contents("true"))
+    assert rows_of(parsed.select("file_name", "shifts.car_plate_num", "reason")) == [
+        ("known.xml", ["Х1"], None),
+        ("unknown.xml", None, "unreadable"),
+    ]
+
+
 def test_a_bank_file_read_by_many_tasks_keeps_its_line_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")

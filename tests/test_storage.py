@@ -10,7 +10,7 @@ from fleetmart.functions.times import month_of
 from fleetmart.storage.files import Folder
 from fleetmart.storage.scratch import reusable, scratch_folder, scratch_scope
 from fleetmart.storage.table import Batch, TableSpec
-from tests.builders import frame
+from tests.builders import at, frame
 from tests.support import rows_of
 
 COLUMNS = {"id": "bigint", "day": "date"}
@@ -68,6 +68,17 @@ def test_writing_a_date_again_replaces_only_that_date(spark, warehouse):
     assert sorted(Path(file).parent.name for file in table.read().inputFiles()) == ["day=2024-01-09", "day=2024-02-09"]
 
 
+def test_rows_are_read_from_a_moment_on_before_and_after_compaction(spark, warehouse):
+    table = warehouse.table(TableSpec("timed", {"dt": "timestamp_ntz"}, searched_by=("dt",)))
+    for number, moment in enumerate([at("01-31 12:00"), at("09:59"), at("10:00"), None]):
+        table.append(frame(spark, table.spec.columns, [(moment,)]), Batch("a", number))
+    assert rows_of(table.read_since("dt", at("10:00"))) == [(at("10:00"),)]
+
+    table.compact()
+    assert rows_of(table.read_since("dt", at("10:00"))) == [(at("10:00"),)]
+    assert (table.read().count(), len(table.read().inputFiles()), table.last_batch("a")) == (4, 1, 3)
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("version", "first")

@@ -8,7 +8,9 @@ from fleetmart.functions.columns import named
 from fleetmart.functions.times import day_of, month_of, week_of
 from fleetmart.storage.table import TableSpec
 
-DAILY_CLIENT_SKETCHES = TableSpec("daily_client_sketches", {"day_dt": "date", "order_cnt": "bigint", "phones": "binary"})
+DAILY_CLIENT_SKETCHES = TableSpec(
+    "daily_client_sketches", {"day_dt": "date", "order_cnt": "bigint", "phones": "binary"}
+)
 
 # 2^16 HyperLogLog registers: at most 64 KB per day, for a standard error of 0.4%.
 _SKETCH_BITS = 16

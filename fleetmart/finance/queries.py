@@ -48,7 +48,8 @@ def client_debt_ageing(
 def rides_star_asof(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish, one folder per date, the rides with the car, driver and client as they were at the time."""
     marts, warehouse = Marts.open(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-    warehouse.table(RIDES_STAR).replace_own_partitions(wide_rides(marts.rides, marts.cars, marts.drivers, marts.clients))
+    rides = wide_rides(marts.rides, marts.cars, marts.drivers, marts.clients)
+    warehouse.table(RIDES_STAR).replace_own_partitions(rides)
     return warehouse.read(RIDES_STAR)
 
 

@@ -69,7 +69,8 @@ def fraud_scores(rides: DataFrame, waybills: DataFrame) -> DataFrame:
 def _tally(rows: DataFrame, signals: Mapping[str, str]) -> DataFrame:
     """Per driver and signal: the `cases` to which it applied, and the `hits` among them."""
     tallies = ", ".join(
-        f"struct('{name}' AS signal, count_if({test}) AS hits, count({test}) AS cases)" for name, test in signals.items()
+        f"struct('{name}' AS signal, count_if({test}) AS hits, count({test}) AS cases)"
+        for name, test in signals.items()
     )
     drivers = rows.where("driver_pers_num IS NOT NULL").groupBy("driver_pers_num")
     return drivers.agg(*named(tallies=f"array({tallies})")).selectExpr("driver_pers_num", "inline(tallies)")

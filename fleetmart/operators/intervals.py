@@ -120,7 +120,8 @@ def join_within(
     crowded = stage(crowded)
     sparse_sides = (side.join(crowded, keys, "left_anti") for side in (intervals, points))
     crowded_sides = (side.join(crowded, keys, "left_semi") for side in (intervals, points))
-    pairs = _join_and_filter(*sparse_sides, keys, span, at, how).union(_join_by_rank(*crowded_sides, keys, span, at, how))
+    sparse_pairs = _join_and_filter(*sparse_sides, keys, span, at, how)
+    pairs = sparse_pairs.unionByName(_join_by_rank(*crowded_sides, keys, span, at, how))
     return pairs.selectExpr(*intervals.columns, *points.drop(*keys).columns)
 
 

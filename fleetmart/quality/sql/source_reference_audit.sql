@@ -6,7 +6,8 @@ lookups AS (
     UNION ALL SELECT 'event_car', car_plate_num, car_plate_num IN (SELECT plate_num FROM car_pool)
     FROM ${trimmed_movement}
     UNION ALL SELECT 'waybill_car', car_plate_num, car_plate_num IN (SELECT plate_num FROM car_pool) FROM shifts
-    UNION ALL SELECT 'waybill_driver', driver_pers_num, driver_pers_num IN (SELECT personnel_num FROM ${dim_drivers_load})
+    UNION ALL
+    SELECT 'waybill_driver', driver_pers_num, driver_pers_num IN (SELECT personnel_num FROM ${dim_drivers_load})
     FROM shifts
 )
 SELECT check_name, count(lookups.check_name) AS row_cnt, count(lookups.check_name) - count(value) AS null_cnt,

@@ -25,7 +25,9 @@ class OrderSet:
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` within the range. Enough where a join with these orders follows."""
-        return rows.where("false" if self.lowest is None else f"{column} >= {self.lowest} AND {column} <= {self.highest}")
+        if self.lowest is None:
+            return rows.where("false")
+        return rows.where(f"{column} >= {self.lowest} AND {column} <= {self.highest}")
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the `rows` of these orders."""

@@ -15,7 +15,7 @@ from fleetmart.sources.tables import MOVEMENT, ORDERS
 from fleetmart.warehouse.orders import OrderSet
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_RIDES, FACT_WAYBILLS
-from fleetmart.warehouse.waybills import with_driver, with_waybill_candidates
+from fleetmart.warehouse.waybills import waybills_after, with_driver, with_waybill_candidates
 
 # Rows that agree in these columns, nulls included, describe the same ride.
 RIDE_IDENTITY = ("car_plate_num", "ride_arrival_dt", "ride_end_dt")

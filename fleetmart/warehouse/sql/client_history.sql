@@ -1,7 +1,8 @@
 -- Reads fact_rides, fact_payments and dim_clients.
 WITH kept AS (
     SELECT *, if(ride_start_dt IS NULL, 0, coalesce(transaction_amt, 0)) AS paid,
-           row_number() OVER (PARTITION BY client_phone_num ORDER BY ride_start_dt, ride_id, transaction_id) AS rides_cnt
+           row_number() OVER (PARTITION BY client_phone_num ORDER BY ride_start_dt, ride_id, transaction_id)
+               AS rides_cnt
     FROM ${payment_matches}
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ride_start_dt, ride_id) <> 2
         OR transaction_dt >= ride_arrival_dt + INTERVAL 1 HOUR

@@ -10,7 +10,8 @@ recent_orders AS (FROM rides WHERE dt > (FROM mark) - INTERVAL 1 HOUR),
 fact_waybills AS (FROM ${fact_waybills_load} WHERE work_start_dt > (FROM mark) - INTERVAL 1 DAY),
 second_run AS (
     WITH rides AS (FROM recent_orders)
-    SELECT * EXCLUDE (movement_id, ride) REPLACE (ride_id + (SELECT coalesce(max(ride_id), 0) FROM first_run) AS ride_id),
+    SELECT * EXCLUDE (movement_id, ride)
+             REPLACE (ride_id + (SELECT coalesce(max(ride_id), 0) FROM first_run) AS ride_id),
            2 AS run_no
     FROM ${driven_rides}
 )

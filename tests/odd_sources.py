@@ -81,7 +81,8 @@ def _driver(random: Random) -> tuple:
     updated = _moment(random, timedelta(hours=18))
     names = random.choices(["O'Neil", "O'Neil", "Ли", "", None], k=3)
     valid_to, born = random.choices(DAYS, k=2)
-    return random.choice(LICENCES[:-1]), *names, valid_to, random.choice(CARDS), updated, born, _landing(random, updated)
+    licence, card = random.choice(LICENCES[:-1]), random.choice(CARDS)
+    return licence, *names, valid_to, card, updated, born, _landing(random, updated)
 
 
 def _order(random: Random, ride_id: int) -> tuple:
@@ -125,5 +126,6 @@ def _bank_files(random: Random, line_count: int) -> tuple[list[tuple], list[tupl
         name = f"payment_{slot:%Y-%m-%d_%H-%M}" + random.choice([".csv"] * 12 + ["_resend.csv", ".csv.tmp"])
         files.setdefault(name, _landing(random, slot))
         text = f"{paid:%d.%m.%Y %H:%M:%S}\t{random.choice([*CARDS, '99']) or ''}\t{random.choice([*PRICES, 7])}"
-        lines.append((line_id, name, random.choice([text] * 20 + [f"{text}\r", f"{text}\t", f"{text},5", text[1:], ""])))
+        damaged = [f"{text}\r", f"{text}\t", f"{text},5", text[1:], ""]
+        lines.append((line_id, name, random.choice([text] * 20 + damaged)))
     return [(name, "time\tcard\tamount", landed) for name, landed in files.items()], lines

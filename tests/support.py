@@ -62,9 +62,10 @@ def run_cases_together(request: pytest.FixtureRequest, check: Callable[..., None
 
     Small Spark jobs leave most cores idle, so running a few at a time saves minutes.
     """
-    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item for item in selected if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases if case.module is request.module}
+        return {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases}
 
 
 def _same(found, wanted) -> bool:

@@ -22,7 +22,8 @@ def test_streams_pick_up_files_from_drop_folders(warehouse, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
     for name in ("a", "b"):
-        (drop / f"{name}.csv").write_text(f"01.02.2024 09:00:00\theader\t1\n01.02.2024 10:00:00\t{name}\t5\nbad {name}\n")
+        lines = ["01.02.2024 09:00:00\theader\t1", f"01.02.2024 10:00:00\t{name}\t5", f"bad {name}"]
+        (drop / f"{name}.csv").write_text("\n".join(lines))
         (drop / f"{name}.xml").write_text(waybill_xml(name, "007", at("08:00"), at("16:00")))
         (drop / f"cut {name}.xml").write_text("<waybill>")
         for job in ("payments", "waybills"):

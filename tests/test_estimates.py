@@ -61,11 +61,16 @@ def test_frequent_routes_stand_out_among_more_rare_ones_than_the_sketch_holds(sp
     assert all(total == 100_000 and 0 <= estimate - exact[start, end] <= 50 for start, end, estimate, total in found)
 
 
+def test_no_route_is_frequent_among_no_orders(spark):
+    assert frequent_routes(frame(spark, ROUTE, [(None, None)]).repartition(2)).collect() == []
+
+
 def test_address_scores_add_up_to_one_beside_exact_counts(cluster_like, odd_dir):
-    routes = connect(odd_dir).sql("SELECT point_from, point_to FROM rides WHERE point_from || point_to NOTNULL").fetchall()
+    routes = connect(odd_dir).sql("SELECT point_from, point_to FROM rides").fetchall()
+    routes = [route for route in routes if None not in route]
     pickups, dropoffs = (Counter(ends) for ends in zip(*routes))
     ranked = rows_of(address_rank(cluster_like, odd_dir))
-    assert {row[:3] for row in ranked} == {(address, pickups[address], dropoffs[address]) for address in pickups | dropoffs}
+    assert {row[:3] for row in ranked} == {(place, pickups[place], dropoffs[place]) for place in pickups | dropoffs}
     assert sum(row[3] for row in ranked) == pytest.approx(1)
 
 

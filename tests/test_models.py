@@ -51,7 +51,8 @@ def test_fares_are_predicted_far_better_than_by_the_median(spark, data_dir):
 
 
 def test_durations_are_predicted_better_than_by_the_median(spark, data_dir):
-    seconds = f"SELECT median(epoch(end_dt - begin_dt)) FROM ({definition('order_milestones')}) WHERE dt < '{TRAINING_END}'"
+    training = f"({definition('order_milestones')}) WHERE dt < '{TRAINING_END}'"
+    seconds = f"SELECT median(epoch(end_dt - begin_dt)) FROM {training}"
     [(median,)] = connect(data_dir).sql(seconds).fetchall()
     scored = queries.ride_duration_model(spark, data_dir).toPandas()
     assert error_ratio(scored.ride_seconds, scored.predicted_seconds, median) < 0.65
@@ -70,7 +71,8 @@ def test_unpaid_rides_are_ranked_better_than_by_chance(spark, data_dir):
 def test_the_forecast_beats_each_points_flat_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     history = f"dt >= DATE '{TRAINING_END}' - 28 AND dt < '{TRAINING_END}'"
-    means = dict(connect(data_dir).sql(f"SELECT point_from, count(*) / 672 FROM rides WHERE {history} GROUP BY 1").fetchall())
+    hourly_means = f"SELECT point_from, count(*) / (28 * 24) FROM rides WHERE {history} GROUP BY point_from"
+    means = dict(connect(data_dir).sql(hourly_means).fetchall())
     week = queries.demand_forecast(spark, data_dir).toPandas()
     assert set(week.groupby("point_from").size()) == {168}
     assert error_ratio(week.order_cnt, week.forecast, week.point_from.map(means)) < 0.9
@@ -97,7 +99,10 @@ def test_outcomes_of_scored_orders_are_in_no_clients_record(spark, odd_dir):
     all_paid_later = settled.selectExpr(
         "* EXCEPT (transaction_id)", f"if(order_dt < '{TRAINING_END}', transaction_id, 0) AS transaction_id"
     )
-    real, altered = (order_models.nonpayment_examples(orders, rows, TRAINING_END, AS_OF + timedelta(days=9)) for rows in (settled, all_paid_later))
+    real, altered = (
+        order_models.nonpayment_examples(orders, rows, TRAINING_END, AS_OF + timedelta(days=9))
+        for rows in (settled, all_paid_later)
+    )
     assert rows_of(real) != rows_of(altered)
     assert rows_of(real.drop("unpaid")) == rows_of(altered.drop("unpaid"))
 
@@ -115,7 +120,8 @@ def test_a_driver_who_cancels_far_more_than_the_fleet_is_picked_but_a_newcomer_i
         for number in range(total)
     ]
     scores = fraud_scores(frame(spark, FACT_RIDES.columns, rides), frame(spark, FACT_WAYBILLS.columns, []))
-    assert rows_of(scores.where("needs_review").select("driver_pers_num", "main_signal")) == [("canceller", "cancelled")]
+    picked = scores.where("needs_review").select("driver_pers_num", "main_signal")
+    assert rows_of(picked) == [("canceller", "cancelled")]
 
 
 @pytest.fixture(scope="module")

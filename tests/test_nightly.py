@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetmart.clients.registers import CURRENT_CLIENTS, upsert_clients
@@ -11,12 +12,15 @@ from fleetmart.corrections.ride_repair import repair_rides
 from fleetmart.defaults import AS_OF, EARLIER_RUN
 from fleetmart.definitions import definition
 from fleetmart.plans.marts import Marts
-from fleetmart.plans.nightly import STEPS, StepFailed, backfill, run_warehouse
+from fleetmart.plans.nightly import STEPS, StepFailed, backfill, run_warehouse, table_summary
 from fleetmart.sources.drops import PaymentArchive
+from fleetmart.sources.inputs import Sources
+from fleetmart.sources.tables import SchemaMismatch
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse import tables
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY
 from fleetmart.warehouse.driver_reports import payouts
+from tests.builders import arrow_table, write_sources
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -58,6 +62,18 @@ def test_the_failure_leaves_no_trace(restarted, odd_dir, spec):
     assert_matches_sql(restarted[0].read(spec, "run_no"), definition(name), odd_dir)
 
 
+def test_empty_sources_give_ten_empty_tables(spark, warehouse, tmp_path):
+    run_warehouse(Sources.from_archive(spark, write_sources(tmp_path / "empty")), warehouse, AS_OF)
+    assert [row[2:] for row in rows_of(table_summary(warehouse))] == [(0, None)] * 10
+
+
+def test_a_source_that_lost_a_column_is_not_loaded_as_nulls(spark, warehouse, tmp_path):
+    pq.write_table(arrow_table({"plate_num": "string"}, [("A1",)]), tmp_path / "car_pool.parquet")
+    with pytest.raises(StepFailed) as failure:
+        run_warehouse(Sources.from_archive(spark, str(tmp_path)), warehouse, AS_OF)
+    assert isinstance(failure.value.__cause__, SchemaMismatch)
+
+
 def test_a_further_run_without_new_rows_changes_no_dimension(complete, warehouse, copy_of):
     dimensions = [tables.DIM_CARS, tables.DIM_DRIVERS, tables.DIM_CLIENTS]
     before = [rows_of(copy_of(spec).read()) for spec in dimensions]

@@ -28,7 +28,10 @@ def random_points(count=200):
 def random_intervals(count=60):
     random = Random(2)
     starts = [random.randrange(30) for _ in range(count)]
-    return [(random.choice(KEYS), i, start, random.choice([start, start + 1, start + 9, None])) for i, start in enumerate(starts)]
+    return [
+        (random.choice(KEYS), interval_id, start, random.choice([start, start + 1, start + 9, None]))
+        for interval_id, start in enumerate(starts)
+    ]
 
 
 def contains(interval, point, closed=True):
@@ -107,7 +110,8 @@ def test_a_salted_join_equals_a_plain_one(cluster_like, how):
 def test_join_within_finds_exactly_the_contained_points(each_session, closed, how):
     points, intervals = random_points(), random_intervals()
     span = Span("start_dt", "end_dt", closed, closed)
-    pairs = join_within(frame(each_session, INTERVAL, intervals), frame(each_session, POINT, points), ["k"], span, "t", how)
+    point_rows, interval_rows = frame(each_session, POINT, points), frame(each_session, INTERVAL, intervals)
+    pairs = join_within(interval_rows, point_rows, ["k"], span, "t", how)
 
     unmatched = [(None, None)] if how == "left" else []
     expected = [
@@ -152,8 +156,10 @@ def test_pointers_are_followed_to_the_end_of_a_long_chain(spark):
 
 def test_page_rank_matches_the_solved_linear_system(spark):
     random = Random(4)
-    weights = {(random.randrange(17), random.choice([0, random.randrange(20)])): random.randint(1, 9) for _ in range(150)}
-    links = frame(spark, {"source": "int", "target": "int", "weight": "bigint"}, [(*ends, w) for ends, w in weights.items()])
+    routes = [(random.randrange(17), random.choice([0, random.randrange(20)])) for _ in range(150)]
+    weights = {route: random.randint(1, 9) for route in routes}
+    columns = {"source": "int", "target": "int", "weight": "bigint"}
+    links = frame(spark, columns, [(*route, weight) for route, weight in weights.items()])
     scores = {node: score for node, _, _, score in rows_of(page_rank(links))}
 
     nodes = sorted(scores)

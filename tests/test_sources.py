@@ -23,6 +23,7 @@ WAYBILL = waybill_xml("A1", "00 7", at("08:00"), at("16:00"))
 
 
 def test_every_bank_line_gets_the_first_verdict_that_applies(spark):
+    bad_amounts = ("", "5,1", "5.", ".5", "+5", "5.123", "1e3", "\N{ARABIC-INDIC DIGIT FIVE}", "1" * 11)
     verdicts = {
         f"{TIME}\t1\t-9999999999.99": "loaded",
         f"{TIME}\t\t5\r": "loaded",
@@ -39,7 +40,7 @@ def test_every_bank_line_gets_the_first_verdict_that_applies(spark):
         "01.02.2024 23:59:60\t1\t5": "bad_time",
         f"{TIME} \t1\t5": "bad_time",
         f"{TIME}\t1\t5\r\r": "bad_amount",
-        **{f"{TIME}\t1\t{amount}": "bad_amount" for amount in ("", "5,1", "5.", ".5", "+5", "5.123", "1e3", "٥", "1" * 11)},
+        **{f"{TIME}\t1\t{amount}": "bad_amount" for amount in bad_amounts},
     }
     parsed = parse_payment_lines(frame(spark, {"line_text": "string"}, [(line,) for line in verdicts]))
     assert dict(rows_of(parsed.select("line_text", "verdict"))) == verdicts
@@ -48,7 +49,9 @@ def test_every_bank_line_gets_the_first_verdict_that_applies(spark):
 def test_fields_are_kept_as_written_even_in_an_hour_that_the_session_zone_skips(cluster_like):
     lines = frame(cluster_like, {"line_text": "string"}, [('10.03.2024 02:15:00\t "1 2" \t-0.5',)])
     parsed = parse_payment_lines(lines).selectExpr("* EXCEPT (line_text)", payment_file_name("transaction_dt"))
-    assert rows_of(parsed) == [(at("03-10 02:15"), ' "1 2" ', Decimal("-0.5"), "loaded", "payment_2024-03-10_02-30.csv")]
+    assert rows_of(parsed) == [
+        (at("03-10 02:15"), ' "1 2" ', Decimal("-0.5"), "loaded", "payment_2024-03-10_02-30.csv")
+    ]
 
 
 def test_a_payment_belongs_to_the_file_of_the_next_full_or_half_hour(spark):
@@ -63,9 +66,10 @@ def test_a_payment_belongs_to_the_file_of_the_next_full_or_half_hour(spark):
 
 
 def test_waybill_files_are_judged_as_xml(spark):
+    prolog = "\N{BYTE ORDER MARK}<?xml version='1.0' encoding='windows-1251'?>"
     outcomes = {
         WAYBILL: (None, 1, 0),
-        f"﻿<?xml version='1.0' encoding='windows-1251'?><a><b>{WAYBILL}</b>{WAYBILL}</a>": (None, 2, 0),
+        f"{prolog}<a><b>{WAYBILL}</b>{WAYBILL}</a>": (None, 2, 0),
         f"<a><!-- {WAYBILL} --></a>": ("no_waybill", 0, 0),
         f"<a>{WAYBILL}<waybill/></a>": ("invalid_waybill", 1, 1),
         WAYBILL.replace("A1", "&#160; "): ("invalid_waybill", 0, 1),
@@ -100,10 +104,19 @@ def test_drop_folders_are_loaded_file_by_file_over_several_runs(spark, warehouse
     monkeypatch.setattr(drops, "MAX_NAMED_FILES", named_files)
     drop = tmp_path / "drop"
     drop.mkdir()
-    sources = Sources(ParquetTables(spark, ""), drops.WaybillFolder(spark, str(drop)), drops.PaymentFolder(spark, str(drop)))
+    folders = drops.WaybillFolder(spark, str(drop)), drops.PaymentFolder(spark, str(drop))
+    sources = Sources(ParquetTables(spark, str(tmp_path)), *folders)
     deliveries = [
-        {"one.xml": WAYBILL, "payment_2024-02-01_10-00.csv": f"{TIME}\theader\t9\r\n{TIME}\ta\t1\r\n\nbad\n{TIME}\tb\t2"},
-        {"[two] +%.xml": WAYBILL, "cut.xml": "<a>", "x.xml.tmp": WAYBILL, "payment_2024-02-01_09-00.csv": "\n01.02.2024 09:00:00\tc\t3\n"},
+        {
+            "one.xml": WAYBILL,
+            "payment_2024-02-01_10-00.csv": f"{TIME}\theader\t9\r\n{TIME}\ta\t1\r\n\nbad\n{TIME}\tb\t2",
+        },
+        {
+            "[two] +%.xml": WAYBILL,
+            "cut.xml": "<a>",
+            "unfinished.xml.tmp": WAYBILL,
+            "payment_2024-02-01_09-00.csv": "\n01.02.2024 09:00:00\tc\t3\n",
+        },
         {},
     ]
     for files in deliveries:
@@ -111,7 +124,8 @@ def test_drop_folders_are_loaded_file_by_file_over_several_runs(spark, warehouse
             (drop / name).write_bytes(text.encode())
         run_warehouse(sources, warehouse, AS_OF, only=[FACT_WAYBILLS, FACT_PAYMENTS])
 
-    assert rows_of(warehouse.read(FACT_WAYBILLS, "run_no").select("run_no", "waybill_num")) == [(1, "one"), (2, "[two] +%")]
+    waybills = warehouse.read(FACT_WAYBILLS, "run_no").select("run_no", "waybill_num")
+    assert rows_of(waybills) == [(1, "one"), (2, "[two] +%")]
     assert rows_of(warehouse.read(FACT_PAYMENTS).select("transaction_id", "card_num")) == [(1, "a"), (2, "b"), (3, "c")]
     assert rows_of(warehouse.read(PAYMENT_REJECTS).select("line_text", "reason")) == [("bad", "field_count")]
     quarantined = warehouse.read(WAYBILL_REJECTS, "xml_text", "run_no").select("run_no", "file_name", "xml_text")
@@ -141,5 +155,6 @@ def test_a_bank_file_read_by_many_tasks_keeps_its_line_order(spark, tmp_path):
 def test_schema_drift_is_reported_by_column(spark, tmp_path):
     folder = write_sources(tmp_path)
     pq.write_table(arrow_table({"movement_id": "string", "ride": "bigint"}, []), tmp_path / "movement.parquet")
-    with pytest.raises(SchemaMismatch, match="movement: movement_id is string, expected bigint; car_plate_num is missing"):
+    faults = "movement: movement_id is string, expected bigint; car_plate_num is missing"
+    with pytest.raises(SchemaMismatch, match=faults):
         source_column_profile(spark, folder)

@@ -63,7 +63,9 @@ def outcomes(request, spark, odd_dir, tmp_path_factory):
                 lose_confirmation(folder / spec.name, batch)
 
         result = warehouse.read(spec)
-        assert_matches_sql(result.drop("movement_id") if spec is cars.DISTINCT_EVENTS else result, definition(expected), odd_dir)
+        if spec is cars.DISTINCT_EVENTS:
+            result = result.drop("movement_id")
+        assert_matches_sql(result, definition(expected), odd_dir)
 
     return run_cases_together(request, check)
 

@@ -21,13 +21,15 @@ def shift(driver, start, end, number="w"):
 
 
 def ride(ride_id, start, end=None, km=None, price=None, driver="d", phone="p", arrival="08:00"):
-    return ride_id, None, None, km, price and Decimal(price), phone, driver, "A1", at(arrival), start and at(start), end and at(end)
+    times = at(arrival), start and at(start), end and at(end)
+    return ride_id, None, None, km, price and Decimal(price), phone, driver, "A1", *times
 
 
 def test_a_write_off_neither_closes_nor_is_closed(spark):
     states = [("A1", "M", at(time), None, flag) for time, flag in (("08:00", "N"), ("09:00", "Y"), ("10:00", "N"))]
     cars = CAR_HISTORY.build(frame(spark, CAR_POOL.columns, states)).select("start_dt", "deleted_flag", "end_dt")
-    assert_same_rows(rows_of(cars), [(at("08:00"), "N", at("10:00")), (at("09:00"), "Y", OPEN_END), (at("10:00"), "N", OPEN_END)])
+    expected = [(at("08:00"), "N", at("10:00")), (at("09:00"), "Y", OPEN_END), (at("10:00"), "N", OPEN_END)]
+    assert_same_rows(rows_of(cars), expected)
 
 
 def test_spellings_of_a_licence_are_one_driver(spark):
@@ -53,9 +55,11 @@ def test_which_event_sequences_become_rides(spark):
         99: "READY 07:00, CANCEL 07:10",
     }
     steps = [(order, *step.split()) for order, life in lives.items() for step in life.split(", ")]
-    events = frame(spark, MOVEMENT.columns, [(i, order, " A1\t", event, at(time)) for i, (order, event, time) in enumerate(steps)])
+    sent = [(number, order, " A1\t", event, at(time)) for number, (order, event, time) in enumerate(steps)]
+    events = frame(spark, MOVEMENT.columns, sent)
     orders = frame(spark, ORDERS.columns, [(order,) for order in range(1, 8)])
-    rides = finish_rides(candidate_rides(events, orders), frame(spark, FACT_WAYBILLS.columns, [shift("d", "00:00", "02:00")]))
+    waybills = frame(spark, FACT_WAYBILLS.columns, [shift("d", "00:00", "02:00")])
+    rides = finish_rides(candidate_rides(events, orders), waybills)
     assert rows_of(rides.select("ride_id", "driver_pers_num", "ride_arrival_dt", "ride_start_dt", "ride_end_dt")) == [
         (1, "d", at("01:00"), at("01:10"), at("01:20")),
         (2, "d", at("02:00"), None, at("02:10")),
@@ -67,7 +71,14 @@ def test_which_event_sequences_become_rides(spark):
 
 def test_the_earliest_shift_keeps_the_car_up_to_and_including_its_end(spark):
     shifts = [shift("first", "08:00", "12:00"), shift("inside", "09:00", "10:00"), shift("next", "11:00", "14:00")]
-    drivers = {"07:59:59": None, "08:00": "first", "09:30": "first", "12:00": "first", "12:00:00.000001": "next", "14:00": "next"}
+    drivers = {
+        "07:59:59": None,
+        "08:00": "first",
+        "09:30": "first",
+        "12:00": "first",
+        "12:00:00.000001": "next",
+        "14:00": "next",
+    }
     arrivals = frame(spark, {"car_plate_num": "string", "dt": "timestamp_ntz"}, [("A1", at(time)) for time in drivers])
     found = with_driver(arrivals, frame(spark, FACT_WAYBILLS.columns, shifts), "dt")
     assert_same_rows(rows_of(found), [("A1", at(time), driver) for time, driver in drivers.items()])
@@ -93,8 +104,12 @@ def test_payouts_take_half_a_cent_to_the_even_cent_and_leave_out_today(spark):
         ride(3, "02-01 00:00", km=1.0, price="1000"),
         ride(4, None, km=1.0, price="1000"),
     ]
-    versions = [{"personnel_num": "d", "card_num": card, "deleted_flag": flag} for card, flag in (("old", "Y"), ("new", "N"))]
-    paid = payouts(frame(spark, FACT_RIDES.columns, rides), frame(spark, DIM_DRIVERS.columns, versions), date(2024, 2, 1))
+    versions = [
+        {"personnel_num": "d", "card_num": "old", "deleted_flag": "Y"},
+        {"personnel_num": "d", "card_num": "new", "deleted_flag": "N"},
+    ]
+    drivers = frame(spark, DIM_DRIVERS.columns, versions)
+    paid = payouts(frame(spark, FACT_RIDES.columns, rides), drivers, as_of=date(2024, 2, 1))
     # The exact amounts are 592.295 and 176.885.
     assert rows_of(paid.select("driver_pers_num", "card_num", "amount")) == [
         ("d", "new", Decimal("592.30")),
@@ -116,7 +131,8 @@ def test_overtime_needs_a_second_shift_within_a_day(spark):
 
 def test_client_history_from_rides_cards_and_payments(spark):
     clients = frame(spark, DIM_CLIENTS.columns, [("p", at("07:00"), "card", "N", OPEN_END)])
-    payments = frame(spark, FACT_PAYMENTS.columns, [(1, at("09:30"), "card", Decimal(100)), (2, at("07:00"), "card", Decimal(7))])
+    charges = [(1, at("09:30"), "card", Decimal(100)), (2, at("07:00"), "card", Decimal(7))]
+    payments = frame(spark, FACT_PAYMENTS.columns, charges)
     rides = [
         ride(1, "06:10", price="7", arrival="06:00"),  # Unpaid: its payment falls on the card's first instant.
         ride(2, "08:10", price="100", arrival="08:00"),

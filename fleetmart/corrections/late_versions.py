@@ -26,7 +26,7 @@ def merge_late_rows(dimension: Dimension, warehouse: Warehouse, source_rows: Dat
     (earliest,) = missing.selectExpr("min(start_dt)").first()
     merge_no = (table.largest("merge_no")[0] or 0) + 1
     if earliest is not None:
-        dimension.merge(table, missing.selectExpr("*", f"{merge_no} AS merge_no"), table.partitions_since(earliest))
+        dimension.merge(table, missing.selectExpr("*", f"{merge_no} AS merge_no"), ending_from=earliest)
 
     after = table.read()
     changed = after.exceptAll(before).selectExpr("*", f"if(merge_no = {merge_no}, 'inserted', 'updated') AS action")

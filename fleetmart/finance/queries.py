@@ -12,13 +12,12 @@ from fleetmart.finance.revenue import RIDES_STAR, revenue_totals, wide_rides, wi
 from fleetmart.finance.settlement import age_debts, settle_orders
 from fleetmart.plans.marts import Marts
 from fleetmart.storage.warehouse import Warehouse
-from fleetmart.warehouse.client_history import card_payments
 
 
 def daily_cash_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fares earned against money received, day by day, with the running balance."""
     marts = Marts.open(spark, data_dir, warehouse_dir)
-    return daily_balance(marts.rides, marts.payments)
+    return daily_balance(marts.rides_without_drivers, marts.payments_without_ids)
 
 
 def payment_repeats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def payment_repeats(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def unmatched_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The money received that the client history cannot tie to any ride, and why."""
     marts = Marts.open(spark, data_dir, warehouse_dir)
-    return unexplained_payments(marts.payments, card_payments(marts.clients, marts.payments), marts.rides)
+    return unexplained_payments(marts.rides_without_drivers, marts.clients, marts.payments)
 
 
 def ride_payment_settlement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -56,4 +55,4 @@ def rides_star_asof(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def revenue_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rides, fares and clients by day and car model, with subtotals and a grand total."""
     marts = Marts.open(spark, data_dir, warehouse_dir)
-    return revenue_totals(with_car(marts.rides, marts.cars))
+    return revenue_totals(with_car(marts.rides_without_drivers, marts.cars))

@@ -9,6 +9,7 @@ from fleetmart.functions.numbers import money
 from fleetmart.functions.times import day_of, whole_seconds_between
 from fleetmart.operators.ordered import ordered_groups, previous
 from fleetmart.operators.skew import lookup_join
+from fleetmart.warehouse.matching import first_rides, payer_candidates, with_holder_count
 
 REPEAT_WITHIN_SECONDS = 300
 
@@ -16,7 +17,7 @@ REPEAT_WITHIN_SECONDS = 300
 def daily_balance(rides: DataFrame, payments: DataFrame) -> DataFrame:
     """Fares of started rides against payments, day by day, with the running gap between them."""
     fares = rides.where("ride_start_dt IS NOT NULL").selectExpr("ride_start_dt AS dt", "ride_id", "price_amt")
-    receipts = payments.selectExpr("transaction_dt AS dt", "transaction_id", "transaction_amt")
+    receipts = payments.selectExpr("transaction_dt AS dt", "transaction_amt")
     days = (
         fares.unionByName(receipts, allowMissingColumns=True)
         .groupBy(*named(report_dt=day_of("dt")))
@@ -24,7 +25,7 @@ def daily_balance(rides: DataFrame, payments: DataFrame) -> DataFrame:
             *named(
                 ride_cnt="count(ride_id)",
                 fare_amt=money("sum(price_amt)"),
-                payment_cnt="count(transaction_id)",
+                payment_cnt="count(transaction_amt)",
                 paid_amt=money("sum(transaction_amt)"),
             )
         )
@@ -46,28 +47,18 @@ def double_charges(payments: DataFrame) -> DataFrame:
     )
 
 
-def unexplained_payments(payments: DataFrame, client_payments: DataFrame, rides: DataFrame) -> DataFrame:
+def unexplained_payments(rides: DataFrame, clients: DataFrame, payments: DataFrame) -> DataFrame:
     """The payments that the client history ties to no ride, with the step at which the trail ends.
 
-    A payment has a match if its holder's first ride of that price came before it, so the matches
+    A payment has a match if a holder's first ride of that price came before it, so the matches
     themselves are never listed.
     """
-    first_rides = rides.groupBy(*named(phone_num="client_phone_num", transaction_amt="price_amt")).agg(
-        *named(first_arrival_dt="min(ride_arrival_dt)")
-    )
-    holders = (
-        lookup_join(client_payments, first_rides, ["phone_num", "transaction_amt"], "left")
-        .groupBy("transaction_id")
-        .agg(*named(holders="count(*)", riders="count_if(first_arrival_dt < transaction_dt)"))
-    )
-    return (
-        payments.join(holders, "transaction_id", "left")
-        .where("coalesce(riders, 0) = 0")
-        .selectExpr(
-            "* EXCEPT (holders, riders)",
-            "coalesce(holders, 0) AS holder_cnt",
-            """CASE WHEN card_num IS NULL THEN 'no_card'
-                    WHEN holders IS NULL THEN 'no_client'
-                    ELSE 'no_ride' END AS reason""",
-        )
+    payers = payer_candidates(rides, clients, payments)
+    matched = lookup_join(payers, first_rides(rides), ["phone_num", "transaction_amt"])
+    matched = matched.where("ride_arrival_dt < transaction_dt").select("transaction_id").distinct()
+    return with_holder_count(payments.join(matched, "transaction_id", "left_anti"), clients).selectExpr(
+        "*",
+        """CASE WHEN card_num IS NULL THEN 'no_card'
+                WHEN holder_cnt = 0 THEN 'no_client'
+                ELSE 'no_ride' END AS reason""",
     )

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SORT_ITEM = re.compile("(.+?)(?: (ASC|DESC))?(?: NULLS (FIRST|LAST))?")
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, as in `agg(*named(ride_cnt="count(*)"))`."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def sort_column(item: str) -> Column:
+    """The column for one item of an ORDER BY clause, such as "start_dt DESC NULLS LAST"."""
+    expression, direction, nulls = _SORT_ITEM.fullmatch(item).groups()
+    method = (direction or "ASC") + (f"_NULLS_{nulls}" if nulls else "")
+    return getattr(F.expr(expression), method.lower())()
+
+
 def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
     """True where the frames aliased `left` and `right` agree in `columns`, with nulls equal."""
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -46,8 +46,8 @@ class OrderModel:
     """Predicts `label` as the column `prediction`.
 
     `numbers` are numeric features and must never be null. `traits` are text features, which may be
-    null or new. A yes/no label gets a logistic model. An amount is modelled by its logarithm, as
-    rush hours and surcharges multiply it.
+    new and, except for the first, null. A yes/no label gets a logistic model. An amount is modelled
+    by its logarithm, as rush hours and surcharges multiply it.
     """
 
     name: str
@@ -61,9 +61,12 @@ class OrderModel:
         """Fit the model and store it in the new folder `model_dir`. False if there are no examples."""
         target = f"double({self.label})" if self.is_yes_no else f"ln({self.label})"
         with cached(self._features(examples, f"{target} AS label")) as rows:
-            if not rows.count():
+            # Ties are broken by name, so the same examples always give the same model.
+            uses = rows.selectExpr("explode(traits) AS trait").groupBy("trait").count()
+            vocabulary = [row.trait for row in uses.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
+            if not vocabulary:
                 return False
-            self._pipeline().fit(rows).save(model_dir)
+            self._pipeline(vocabulary).fit(rows).save(model_dir)
         return True
 
     def score(self, examples: DataFrame, model_dir: str) -> DataFrame:
@@ -86,8 +89,8 @@ class OrderModel:
         numbers = (f"double({number}) AS number_{place}" for place, number in enumerate(self.numbers))
         return examples.selectExpr(*others, *numbers, f"array_compact(array({', '.join(self.traits)})) AS traits")
 
-    def _pipeline(self) -> Pipeline:
-        traits = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_MAX_TRAITS, binary=True)
+    def _pipeline(self, vocabulary: list[str]) -> Pipeline:
+        traits = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="trait_flags")
         numbers = [f"number_{place}" for place in range(len(self.numbers))]
         assembler = VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features")
         if self.is_yes_no:

@@ -9,31 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.columns import named
+from fleetmart.functions.columns import named, sort_column
 from fleetmart.operators.skew import shuffle_partitions
 from fleetmart.storage.scratch import stage
 
 _RANGE_STRIDE = 16_384
 
 
-def sort_with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort `rows` across the cluster into at most one `_part` per shuffle partition.
+def sort_with_positions(rows: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Sort `rows` across the cluster into `parts`, or as many of the shuffle partitions as their size needs.
 
-    Adds `_position`, which rises with the order and is consecutive within a part. Spark samples the
-    bounds of the parts anew for every evaluation, so the result is staged to freeze it.
+    Adds `_part`, and `_position`, which rises with the order and is consecutive within a part. Spark
+    samples the bounds of the parts anew for every evaluation, so the result is staged to freeze it.
     """
-    # Rows that tie in `order` are told apart by their input partition, so they too can be split.
-    tagged = rows.selectExpr("*", "spark_partition_id() AS _origin")
-    ordered = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {', '.join(order)}, _origin", rows=tagged)
-    return stage(
-        ordered.selectExpr(
-            "* EXCEPT (_origin)", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _position"
-        )
-    )
+    columns = [sort_column(item) for item in order]
+    ranged = rows.repartitionByRange(*columns) if parts is None else rows.repartitionByRange(parts, *columns)
+    ordered = ranged.sortWithinPartitions(*columns)
+    return stage(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _position"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add the column `name`, numbering all rows by `order` from `after` + 1 without gaps.
+    """Add the column `name`, numbering all rows by the unique `order` from `after` + 1 without gaps.
 
     Only the size of each sorted part is collected, and only its offset is broadcast.
     """

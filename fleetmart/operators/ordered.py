@@ -137,9 +137,12 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if hot is None:
         return OrderedGroups(rows, keys, order)
     marked = hot.mark(rows).drop("_tasks")
-    sliced = sort_with_positions(marked.where("_hot IS NOT NULL"), ["_hot", *order])
-    slice_rows = 1 + hot.estimated_rows // (_SLICES_PER_TASK * shuffle_partitions(rows))
-    sliced = sliced.selectExpr("* EXCEPT (_part)", f"_position div {slice_rows} AS _slice")
+    # Reading order splits even identical rows. No shuffle comes before it, so a retry repeats it exactly.
+    hot_rows = marked.where("_hot IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS _read_order")
+    tasks = shuffle_partitions(rows)
+    sliced = sort_with_positions(hot_rows, ["_hot", *order, "_read_order"], parts=tasks)
+    slice_rows = 1 + hot.estimated_rows // (_SLICES_PER_TASK * tasks)
+    sliced = sliced.selectExpr("* EXCEPT (_part, _read_order)", f"_position div {slice_rows} AS _slice")
     others = marked.where("_hot IS NULL").drop("_hot")
     return OrderedGroups(others.unionByName(sliced, allowMissingColumns=True), keys, [*order, "_position"], True)
 

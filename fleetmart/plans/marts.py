@@ -7,14 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.sources.inputs import Sources
-from fleetmart.sources.payment_lines import parse_payment_lines
+from fleetmart.sources.payment_lines import accepted_lines, parse_payment_lines
 from fleetmart.sources.tables import CAR_POOL, MOVEMENT, ORDERS
 from fleetmart.sources.waybill_xml import accepted_waybills, parse_waybill_files
 from fleetmart.storage.scratch import reusable, stage
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
 from fleetmart.warehouse.payments import number_payments
-from fleetmart.warehouse.rides import candidate_rides, finish_rides
+from fleetmart.warehouse.rides import candidate_rides, distinct_rides, finish_rides
 from fleetmart.warehouse.tables import FACT_PAYMENTS, FACT_RIDES, FACT_WAYBILLS
 
 
@@ -66,12 +66,26 @@ class Marts:
             return self._warehouse.read(FACT_RIDES)
         return reusable(finish_rides(candidate_rides(self.events, self.orders), self.waybills))
 
+    @cached_property
+    def rides_without_drivers(self) -> DataFrame:
+        """Cheaper to compute than `rides`, as it needs no waybills."""
+        if self._warehouse:
+            return self.rides.drop("driver_pers_num")
+        return reusable(distinct_rides(candidate_rides(self.events, self.orders)))
+
     @cached_property
     def payments(self) -> DataFrame:
         if self._warehouse:
             return self._warehouse.read(FACT_PAYMENTS)
         return number_payments(parse_payment_lines(self.sources.payment_lines()))
 
+    @cached_property
+    def payments_without_ids(self) -> DataFrame:
+        """Cheaper to compute than `payments`, as it needs no sort."""
+        if self._warehouse:
+            return self.payments.drop("transaction_id")
+        return accepted_lines(parse_payment_lines(self.sources.payment_lines())).drop("file_name", "line_id")
+
     def _dimension(self, dimension: Dimension) -> DataFrame:
         if self._warehouse:
             return self._warehouse.read(dimension.table)

@@ -43,7 +43,7 @@ def new_drop_files(
     """The files of both drops that the next run has to fetch, judged by the facts of the earlier run."""
     sources = Sources.from_archive(spark, data_dir)
     stored = Marts(sources.seen_at(earlier_run), Warehouse(spark, warehouse_dir) if warehouse_dir else None)
-    return files_to_fetch(sources, stored.waybills, stored.payments, earlier_run)
+    return files_to_fetch(sources, stored.waybills, stored.payments_without_ids, earlier_run)
 
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def track_clients(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         (earliest,) = rows.selectExpr("min(dt)").first()
         if earliest is not None:
             versions = CLIENT_HISTORY.versions(rows).selectExpr("*", f"{batch.number} AS merge_no")
-            CLIENT_HISTORY.merge(table, versions, table.partitions_since(earliest), batch)
+            CLIENT_HISTORY.merge(table, versions, ending_from=earliest, batch=batch)
 
     return maintain(orders, warehouse, LIVE_CLIENTS, apply)
 

@@ -1,8 +1,4 @@
-"""The client history report.
-
-A bank line names a card but no ride. So payments are first attributed to the phones that held the
-card at that moment, and then paired with those phones' earlier rides of the same price.
-"""
+"""The client history report: what each client had ridden, cancelled, spent and owed after every ride."""
 
 from __future__ import annotations
 
@@ -12,45 +8,18 @@ from pyspark.sql import functions as F
 from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import money
 from fleetmart.functions.times import OPEN_END, timestamp
-from fleetmart.operators.intervals import Span, join_within
 from fleetmart.operators.numbering import number_rows
 from fleetmart.operators.ordered import following, ordered_groups, running_sum, timeline
 from fleetmart.storage.scratch import reusable, stage
+from fleetmart.warehouse.matching import payment_matches
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import DIM_CLIENTS, FACT_PAYMENTS, FACT_RIDES, REP_CLIENTS_HIST
 
-_RIDE_COLUMNS = ("ride_id", "client_phone_num", "price_amt", "ride_arrival_dt", "ride_start_dt", "ride_end_dt")
-
 # Cancelled rides have no start, and so come after all others.
 _START_ORDER = ("ride_start_dt NULLS LAST", "ride_id NULLS FIRST", "transaction_id NULLS LAST")
 _ARRIVAL_ORDER = ("start_dt", "ride_id", "transaction_id NULLS LAST")
 
 
-def card_payments(clients: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per payment and client version that held its card strictly around that moment."""
-    versions = clients.where("start_dt < end_dt AND card_num IS NOT NULL").drop("deleted_flag")
-    held = Span("start_dt", "end_dt", includes_start=False, includes_end=False)
-    pairs = join_within(versions, payments, ["card_num"], held, "transaction_dt")
-    return pairs.selectExpr(*FACT_PAYMENTS.columns, "phone_num", "start_dt", "end_dt")
-
-
-def payment_matches(rides: DataFrame, client_payments: DataFrame) -> DataFrame:
-    """Each ride with every later payment of its price by its client.
-
-    A ride that is cancelled or has no such payment also gets one row without a payment. Matching
-    is many to many; `fleetmart.finance.settlement` pairs orders and payments one to one.
-    """
-    rides = rides.selectExpr(*_RIDE_COLUMNS)
-    offers = client_payments.selectExpr(
-        "phone_num AS client_phone_num", "transaction_amt AS price_amt", *FACT_PAYMENTS.columns
-    )
-    after_arrival = Span("ride_arrival_dt", "CAST(NULL AS timestamp_ntz)", includes_start=False)
-    pairs = join_within(rides, offers, ["client_phone_num", "price_amt"], after_arrival, "transaction_dt", "left")
-    return pairs.where("transaction_id IS NOT NULL OR ride_start_dt IS NOT NULL").unionByName(
-        rides.where("ride_start_dt IS NULL"), allowMissingColumns=True
-    )
-
-
 def client_history(matches: DataFrame) -> DataFrame:
     """One version of a client per match, with running counts, money spent and debt."""
     flagged = reusable(_flag_second_claims(stage(matches.drop("ride_end_dt", "card_num"))))
@@ -64,9 +33,8 @@ def client_history(matches: DataFrame) -> DataFrame:
 def load_client_history(run: Run) -> None:
     """Replace the whole report, since a new payment can settle a ride of any age."""
     warehouse = run.warehouse
-    payments = card_payments(warehouse.read(DIM_CLIENTS), warehouse.read(FACT_PAYMENTS))
-    history = client_history(payment_matches(warehouse.read(FACT_RIDES), payments))
-    warehouse.table(REP_CLIENTS_HIST).replace(history, run.batch)
+    matches = payment_matches(warehouse.read(FACT_RIDES), warehouse.read(DIM_CLIENTS), warehouse.read(FACT_PAYMENTS))
+    warehouse.table(REP_CLIENTS_HIST).replace(client_history(matches), run.batch)
 
 
 def _flag_second_claims(matches: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ start of the next version of its key; the last one stays open until `OPEN_END`.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -65,12 +65,13 @@ class Dimension:
         """The whole dimension of `source_rows`."""
         return self.chain(self.versions(source_rows)).drop(*self.table.audit)
 
-    def merge(self, table: Table, versions: DataFrame, partitions: Collection[str], batch: Batch | None = None) -> None:
-        """Chain new `versions` into the stored ones.
+    def merge(self, table: Table, versions: DataFrame, ending_from: datetime, batch: Batch | None = None) -> None:
+        """Chain new `versions` into the stored ones that end at or after `ending_from`.
 
-        Only `partitions` are read and rewritten. They must hold all stored versions that end at or
-        after the earliest new start, since no other version can be affected.
+        Only the partitions of those are read and rewritten. A version that ends before the earliest
+        new start cannot be affected.
         """
+        partitions = table.partitions_since(min(ending_from, OPEN_END))
         stored = table.read(partitions).drop(*self.validity)
         table.replace(self.chain(stored.unionByName(versions, allowMissingColumns=True)), batch, partitions)
 
@@ -149,4 +150,4 @@ def load_dimension(dimension: Dimension, run: Run) -> None:
     table = run.warehouse.table(dimension.table)
     (mark,) = table.largest("start_dt")
     versions = run.stamp(dimension.versions(run.sources.read(dimension.source, after=mark)))
-    dimension.merge(table, versions, table.partitions_since(OPEN_END), run.batch)
+    dimension.merge(table, versions, ending_from=OPEN_END, batch=run.batch)

@@ -17,8 +17,8 @@ from fleetmart.sources.inputs import Sources
 from fleetmart.storage.table import TableSpec
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse import tables
-from fleetmart.warehouse.client_history import card_payments, payment_matches
 from fleetmart.warehouse.driver_reports import daily_totals
+from fleetmart.warehouse.matching import card_payments, payment_matches
 from fleetmart.warehouse.rides import arrival_drivers, candidate_rides, duplicate_rides, event_sequences
 
 
@@ -182,7 +182,7 @@ def client_card_payments(spark: SparkSession, data_dir: str, warehouse_dir: str
 def ride_payment_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rides with their client's later payments of the same amount, cancelled and unpaid rides included."""
     marts = Marts.open(spark, data_dir, warehouse_dir)
-    return payment_matches(marts.rides, card_payments(marts.clients, marts.payments))
+    return payment_matches(marts.rides_without_drivers, marts.clients, marts.payments)
 
 
 def _one_run(spark: SparkSession, data_dir: str, table: TableSpec, as_of: date = AS_OF) -> DataFrame:

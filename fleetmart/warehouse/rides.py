@@ -72,18 +72,20 @@ def candidate_rides(events: DataFrame, orders: DataFrame, after_id: int = 0) ->
     return number_rows(rides, ["ride", "movement_id"], "ride_id", after_id).drop("movement_id")
 
 
-def finish_rides(candidates: DataFrame, waybills: DataFrame) -> DataFrame:
-    """Find each candidate's driver, and keep the one with the smallest ride_id among duplicates."""
-    rides = with_driver(candidates.drop("ride"), waybills, "ride_arrival_dt")
+def distinct_rides(candidates: DataFrame) -> DataFrame:
+    """Keep the candidate with the smallest ride_id among those that describe the same ride."""
     # Spark applies this rank limit before the shuffle too, so many copies never meet in one task.
-    ranked = rides.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY {', '.join(RIDE_IDENTITY)} ORDER BY ride_id) AS copy_no"
-    )
-    return ranked.where("copy_no = 1").drop("copy_no")
+    copy_no = f"row_number() OVER (PARTITION BY {', '.join(RIDE_IDENTITY)} ORDER BY ride_id) AS copy_no"
+    return candidates.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no", "ride")
+
+
+def finish_rides(candidates: DataFrame, waybills: DataFrame) -> DataFrame:
+    """The distinct rides with their drivers. Drivers come first, as their shuffle by plate serves both steps."""
+    return distinct_rides(with_driver(candidates, waybills, "ride_arrival_dt"))
 
 
 def duplicate_rides(candidates: DataFrame) -> DataFrame:
-    """The candidates that `finish_rides` drops, each with the one kept in its place."""
+    """The candidates that `distinct_rides` drops, each with the one kept in its place."""
     return (
         ordered_groups(candidates.selectExpr("ride_id", "ride", *RIDE_IDENTITY), RIDE_IDENTITY, ["ride_id"])
         .add(previous_id=previous("ride_id"))

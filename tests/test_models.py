@@ -87,6 +87,16 @@ def test_segments_explain_most_of_the_spread_between_clients(spark, data_dir):
     assert (within**2).to_numpy().sum() < 0.45 * (points**2).to_numpy().sum()
 
 
+def test_prices_of_scored_orders_change_no_prediction(spark, data_dir, tmp_path):
+    orders = Marts.open(spark, data_dir).orders
+    dearer = orders.selectExpr("* EXCEPT (price)", f"if(dt < '{TRAINING_END}', price, 3 * price) AS price")
+    real, altered = (
+        order_models.FARE.train_and_score(order_models.fare_examples(rows), TRAINING_END, str(tmp_path / name))
+        for name, rows in (("real", orders), ("altered", dearer.repartition(5)))
+    )
+    assert dict(rows_of(real.drop("price"))) == pytest.approx(dict(rows_of(altered.drop("price"))))
+
+
 def test_later_orders_change_no_forecast(spark, odd_dir):
     orders = Marts.open(spark, odd_dir).orders
     first_day = date(2024, 2, 1)

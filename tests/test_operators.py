@@ -9,7 +9,7 @@ import pytest
 from fleetmart.operators import ordered
 from fleetmart.operators.graph import connected_components, follow_pointers, page_rank
 from fleetmart.operators.intervals import Span, count_covering, join_within, lookup_version, total_within
-from fleetmart.operators.numbering import expand_ranges, number_rows, sort_with_positions
+from fleetmart.operators.numbering import expand_ranges, number_rows
 from fleetmart.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup_join
 from fleetmart.storage.scratch import SMALL_INPUT_SETTING
 from tests.builders import frame
@@ -81,9 +81,11 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark):
     assert sorted(tasks[tasks.k == -1].place) == list(range(1, 10_001))
 
 
-def test_identical_rows_are_sorted_into_several_parts(cluster_like):
-    copies = cluster_like.range(0, 1000, numPartitions=8).selectExpr("'same' AS k")
-    assert sort_with_positions(copies, ["k"]).select("_part").distinct().count() > 1
+def test_identical_rows_from_one_partition_are_sorted_by_several_tasks(cluster_like):
+    copies = cluster_like.range(0, 1000, numPartitions=1).selectExpr("id div 1000 AS k", "id div 1000 AS t")
+    numbered = ordered.ordered_groups(copies, ["k"], ["t"]).add(place=ordered.row_number()).rows()
+    assert len(numbered.inputFiles()) > 1
+    assert sorted(row.place for row in numbered.collect()) == list(range(1, 1001))
 
 
 def test_rows_are_numbered_without_gaps(each_session):

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 from fleetmart.functions.times import OPEN_END
 from fleetmart.sources.tables import CAR_POOL, DRIVERS, MOVEMENT, ORDERS
-from fleetmart.warehouse.client_history import card_payments, client_history, payment_matches
+from fleetmart.warehouse.client_history import client_history
 from fleetmart.warehouse.dimensions import CAR_HISTORY, DRIVER_HISTORY
 from fleetmart.warehouse.driver_reports import overtime, payouts, violations
+from fleetmart.warehouse.matching import payment_matches
 from fleetmart.warehouse.rides import candidate_rides, finish_rides
 from fleetmart.warehouse.tables import DIM_CLIENTS, DIM_DRIVERS, FACT_PAYMENTS, FACT_RIDES, FACT_WAYBILLS
 from fleetmart.warehouse.waybills import with_driver
@@ -142,7 +143,7 @@ def test_client_history_from_rides_cards_and_payments(spark):
         ride(6, "11:10", price="40", arrival="11:05"),
         ride(7, None, price="50", arrival="05:00"),
     ]
-    history = client_history(payment_matches(frame(spark, FACT_RIDES.columns, rides), card_payments(clients, payments)))
+    history = client_history(payment_matches(frame(spark, FACT_RIDES.columns, rides), clients, payments))
     assert rows_of(history.drop("phone_num", "deleted_flag")) == [
         (1, 7, 1, 100, 77, at("05:00"), at("06:00")),
         (2, 1, 0, 0, 7, at("06:00"), at("08:00")),

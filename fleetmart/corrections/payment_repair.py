@@ -1,0 +1,42 @@
+"""Bringing the stored payment fact in line with the bank's files.
+
+The nightly load takes a file for loaded once any payment of its half hour is stored. So it skips a
+late file whose half hour another file has touched, and reloads files sent under other names.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fleetmart.functions.columns import named
+from fleetmart.operators.numbering import expand_ranges, number_rows
+from fleetmart.operators.ordered import following, ordered_groups, running_sum, timeline
+from fleetmart.sources.payment_lines import PAYMENT_FIELDS
+from fleetmart.storage.scratch import stage
+from fleetmart.storage.table import Table
+
+
+def repair_payments(table: Table, wanted: DataFrame) -> DataFrame:
+    """Make `table` hold every payment as often as `wanted` does, in one change. Returns the changed rows.
+
+    Of equal payments stored too often, those with the highest ids go. Missing ones get ids above
+    the stored ones, and no run_no. Only the weeks that have a difference are rewritten.
+    """
+    fields = list(PAYMENT_FIELDS)
+    # Each payment's wanted count comes first, and every stored copy uses up one of it.
+    quotas = wanted.groupBy(*fields).agg(*named(quota="count(*)"))
+    differences = stage(
+        ordered_groups(timeline(table.read(), quotas), fields, ["transaction_id NULLS FIRST"])
+        .add(unused=running_sum("coalesce(quota, -1)"), next_id=following("transaction_id"))
+        .where("unused < 0 OR unused > 0 AND next_id IS NULL")
+        .rows()
+    )
+    (last_id,) = table.largest("transaction_id")
+    deleted = differences.where("unused < 0").select("transaction_id", *fields)
+    missing = expand_ranges(differences.where("unused > 0"), "1", "unused", "copy_no").select(*fields, "copy_no")
+    inserted = number_rows(missing, missing.columns, "transaction_id", last_id or 0).drop("copy_no")
+
+    if partitions := table.partitions_of(differences):
+        kept = table.read(partitions).join(deleted, "transaction_id", "left_anti")
+        table.replace(kept.unionByName(inserted, allowMissingColumns=True), partitions=partitions)
+    return inserted.selectExpr("*", "'insert' AS action").union(deleted.selectExpr("*", "'delete'"))

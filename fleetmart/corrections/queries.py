@@ -11,17 +11,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.corrections.late_versions import merge_late_rows
+from fleetmart.corrections.payment_repair import repair_payments
 from fleetmart.corrections.payout_corrections import PAYOUT_CORRECTIONS, book_corrections
 from fleetmart.corrections.ride_repair import repair_rides
 from fleetmart.defaults import AS_OF, EARLIER_RUN
 from fleetmart.plans.marts import Marts
 from fleetmart.plans.nightly import backfill, load_in_two_runs
 from fleetmart.sources.inputs import Sources
-from fleetmart.sources.tables import DRIVERS
 from fleetmart.storage.warehouse import Warehouse
-from fleetmart.warehouse.dimensions import DRIVER_HISTORY
+from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
 from fleetmart.warehouse.driver_reports import payouts
-from fleetmart.warehouse.tables import DIM_DRIVERS, FACT_RIDES, REP_DRIVERS_PAYMENTS
+from fleetmart.warehouse.tables import FACT_PAYMENTS, FACT_RIDES, REP_DRIVERS_PAYMENTS
 
 
 def fact_rides_repair(
@@ -34,6 +34,16 @@ def fact_rides_repair(
     return repair_rides(warehouse.table(FACT_RIDES), complete.rides)
 
 
+def fact_payments_repair(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+) -> DataFrame:
+    """Add the payments that nightly runs skipped and remove those they loaded twice, and list both."""
+    complete, warehouse = Marts.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        load_in_two_runs(complete.sources, warehouse, earlier_run, AS_OF, only=[FACT_PAYMENTS])
+    return repair_payments(warehouse.table(FACT_PAYMENTS), complete.payments_without_ids)
+
+
 def payout_restatement(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +63,27 @@ def dim_drivers_late_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Merge all driver changes that landed after the earlier run, and show what became of each version."""
+    return _late_merge(DRIVER_HISTORY, spark, data_dir, warehouse_dir, earlier_run)
+
+
+def dim_cars_late_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+) -> DataFrame:
+    """Merge all car states that landed after the earlier run, and show what became of each version."""
+    return _late_merge(CAR_HISTORY, spark, data_dir, warehouse_dir, earlier_run)
+
+
+def dim_clients_late_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+) -> DataFrame:
+    """Merge all orders that landed after the earlier run, and show what became of each client version."""
+    return _late_merge(CLIENT_HISTORY, spark, data_dir, warehouse_dir, earlier_run)
+
+
+def _late_merge(
+    dimension: Dimension, spark: SparkSession, data_dir: str, warehouse_dir: str | None, earlier_run: datetime
+) -> DataFrame:
     sources, warehouse = Sources.from_archive(spark, data_dir), Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
-        backfill(sources, warehouse, [earlier_run], only=[DIM_DRIVERS])
-    return merge_late_rows(DRIVER_HISTORY, warehouse, sources.read(DRIVERS), since=earlier_run)
+        backfill(sources, warehouse, [earlier_run], only=[dimension.table])
+    return merge_late_rows(dimension, warehouse, sources.read(dimension.source), since=earlier_run)

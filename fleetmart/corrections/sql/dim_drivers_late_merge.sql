@@ -1,12 +1,4 @@
-WITH early_drivers AS (FROM drivers WHERE landed_dt <= ${earlier_run}),
-stored AS (WITH drivers AS (FROM early_drivers) FROM ${driver_versions}),
-merged AS (
-    SELECT *, if(was_stored, row_number() OVER (PARTITION BY personnel_num, was_stored ORDER BY version_no), NULL)
-              AS stored_no
-    FROM (SELECT *, landed_dt <= ${earlier_run} AS was_stored FROM ${driver_versions})
-)
-SELECT m.* EXCLUDE (version_no, landed_dt, was_stored, stored_no),
-       CASE WHEN NOT was_stored THEN 'inserted'
-            WHEN m.end_dt = s.end_dt AND m.deleted_flag = s.deleted_flag THEN 'kept'
-            ELSE 'updated' END AS action
-FROM merged m LEFT JOIN stored s ON m.personnel_num = s.personnel_num AND m.stored_no = s.version_no
+WITH early AS (FROM drivers WHERE landed_dt <= ${earlier_run}),
+stored AS (WITH drivers AS (FROM early) SELECT *, personnel_num AS chain FROM ${driver_versions}),
+merged AS (SELECT *, personnel_num AS chain FROM ${driver_versions})
+SELECT * FROM ${merge_actions}

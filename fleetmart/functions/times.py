@@ -58,6 +58,11 @@ def month_of(moment: str) -> str:
     return f"trunc({day_of(moment)}, 'month')"
 
 
+def year_of(moment: str) -> str:
+    """The first day of the year of `moment`."""
+    return f"trunc({day_of(moment)}, 'year')"
+
+
 def hour_start(moment: str) -> str:
     """The full hour at or before `moment`."""
     return f"(CAST({day_of(moment)} AS timestamp_ntz) + make_dt_interval(0, hour({moment})))"

@@ -96,7 +96,7 @@ def salted_join(
     if hot is None:
         return rows.join(table, list(keys), how)
     # A retried task gives every row the same salt again. The partition id separates identical rows.
-    salt = f"pmod(xxhash64({', '.join(rows.columns)}, spark_partition_id()), coalesce(_tasks, 1))"
+    salt = f"if(_hot IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}, spark_partition_id()), _tasks))"
     salted = hot.mark(rows).selectExpr(*rows.columns, f"{salt} AS _salt")
     copies = hot.mark(table).selectExpr(*table.columns, "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from fleetmart.sources.inputs import Sources
 from fleetmart.sources.payment_lines import accepted_lines, parse_payment_lines
 from fleetmart.sources.tables import CAR_POOL, MOVEMENT, ORDERS
 from fleetmart.sources.waybill_xml import accepted_waybills, parse_waybill_files
-from fleetmart.storage.scratch import reusable, stage
+from fleetmart.storage.scratch import stage
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
 from fleetmart.warehouse.payments import number_payments
@@ -64,14 +64,14 @@ class Marts:
     def rides(self) -> DataFrame:
         if self._warehouse:
             return self._warehouse.read(FACT_RIDES)
-        return reusable(finish_rides(candidate_rides(self.events, self.orders), self.waybills))
+        return finish_rides(candidate_rides(self.events, self.orders), self.waybills)
 
     @cached_property
     def rides_without_drivers(self) -> DataFrame:
         """Cheaper to compute than `rides`, as it needs no waybills."""
         if self._warehouse:
             return self.rides.drop("driver_pers_num")
-        return reusable(distinct_rides(candidate_rides(self.events, self.orders)))
+        return distinct_rides(candidate_rides(self.events, self.orders))
 
     @cached_property
     def payments(self) -> DataFrame:

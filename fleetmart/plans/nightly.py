@@ -91,6 +91,7 @@ def run_warehouse(
                     step.load(run)
             except Exception as error:
                 statuses[name] = "failed"
+                log.error("run %d stopped: %s", run.number, statuses)
                 raise StepFailed(name, statuses) from error
             statuses[name] = "done"
         log.info("run %d, %s: %s in %.1f s", run.number, name, statuses[name], time.monotonic() - started)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.times import half_hour_slot, parse_day_first
 from fleetmart.operators.skew import spread
 
-# The fields of a line, in order.
+# The declared schema of a line: its fields in order. The header is ignored, whatever it says.
 PAYMENT_FIELDS = {"transaction_dt": "timestamp_ntz", "card_num": "string", "transaction_amt": "decimal(12,2)"}
 
 # Unfinished uploads carry another ending.
@@ -24,17 +24,15 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     for money: they read the amount '12,50' as 1250.
     """
     text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    time, card, amount = (f"get(fields, {place})" for place in range(len(PAYMENT_FIELDS)))
-    typed = spread(lines).selectExpr("*", rf"split({text}, '\t') AS fields").selectExpr(
+    values = (
+        f"{_parse_field(f'get(fields, {place})', kind)} AS {name}"
+        for place, (name, kind) in enumerate(PAYMENT_FIELDS.items())
+    )
+    # Filters aren't pushed through `inline`, so each line is split and parsed only once.
+    typed = spread(lines).selectExpr("*", rf"split({text}, '\t') AS fields")
+    typed = typed.selectExpr(
         "* EXCEPT (fields)",
-        # Filters aren't pushed through `inline`, so each line is split and parsed only once.
-        f"""inline(array(struct(
-            {parse_day_first(time)} AS transaction_dt,
-            if({card} = '', NULL, {card}) AS card_num,
-            if({amount} RLIKE r'{_AMOUNT}', try_cast({amount} AS {PAYMENT_FIELDS["transaction_amt"]}), NULL)
-                AS transaction_amt,
-            if(fields = array(''), 0, size(fields)) AS field_cnt
-        )))""",
+        f"inline(array(struct({', '.join(values)}, if(fields = array(''), 0, size(fields)) AS field_cnt)))",
     )
     return typed.selectExpr(
         "* EXCEPT (field_cnt)",
@@ -61,3 +59,12 @@ def payment_file_name(moment: str) -> str:
     """The name of the bank file in which a payment made at `moment` belongs."""
     slot = f"left(CAST({half_hour_slot(moment)} AS string), 16)"
     return f"concat('payment_', translate({slot}, ' :', '_-'), '.csv')"
+
+
+def _parse_field(text: str, kind: str) -> str:
+    """The value of type `kind` that `text` spells in the bank's notation, else null."""
+    if kind == "timestamp_ntz":
+        return parse_day_first(text)
+    if kind == "string":
+        return f"if({text} = '', NULL, {text})"
+    return f"if({text} RLIKE r'{_AMOUNT}', try_cast({text} AS {kind}), NULL)"

@@ -66,7 +66,7 @@ def payment_matches(rides: DataFrame, clients: DataFrame, payments: DataFrame) -
     A ride that is cancelled or has no such payment also gets one row without a payment. Matching
     is many to many; `fleetmart.finance.settlement` pairs orders and payments one to one.
     """
-    rides = rides.selectExpr(*_RIDE_COLUMNS)
+    rides = reusable(rides.selectExpr(*_RIDE_COLUMNS))
     offers = payer_candidates(rides, clients, payments).selectExpr(
         "phone_num AS client_phone_num", "transaction_amt AS price_amt", *FACT_PAYMENTS.columns
     )

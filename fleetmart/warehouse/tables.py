@@ -1,7 +1,7 @@
 """Layout of the core tables and their quarantines."""
 
 from fleetmart.functions.numbers import MONEY_TOTAL
-from fleetmart.functions.times import month_of, week_of
+from fleetmart.functions.times import week_of, year_of
 from fleetmart.sources.payment_lines import PAYMENT_FIELDS
 from fleetmart.storage.table import TableSpec
 
@@ -24,7 +24,7 @@ DIM_CARS = TableSpec(
         "end_dt": "timestamp_ntz",
     },
     audit=_VERSION_ORIGIN,
-    partition_by=month_of("end_dt"),
+    partition_by=year_of("end_dt"),
 )
 DIM_DRIVERS = TableSpec(
     "dim_drivers",
@@ -42,7 +42,7 @@ DIM_DRIVERS = TableSpec(
         "end_dt": "timestamp_ntz",
     },
     audit={"source_card_num": "string", **_VERSION_ORIGIN},
-    partition_by=month_of("end_dt"),
+    partition_by=year_of("end_dt"),
 )
 DIM_CLIENTS = TableSpec(
     "dim_clients",
@@ -89,7 +89,12 @@ FACT_RIDES = TableSpec(
     partition_by=week_of("ride_arrival_dt"),
     searched_by=("ride_start_dt",),
 )
-FACT_PAYMENTS = TableSpec("fact_payments", {"transaction_id": "bigint", **PAYMENT_FIELDS}, audit=_RUN)
+FACT_PAYMENTS = TableSpec(
+    "fact_payments",
+    {"transaction_id": "bigint", **PAYMENT_FIELDS},
+    audit=_RUN,
+    partition_by=week_of("transaction_dt"),
+)
 
 REP_DRIVERS_VIOLATIONS = TableSpec(
     "rep_drivers_violations",

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from fleetmart.operators.intervals import CROWDED_KEY_SETTING
 from fleetmart.operators.skew import HOT_KEY_SETTING
 from fleetmart.session import build_session
+from fleetmart.sources.database import Database
 from fleetmart.storage.scratch import SMALL_INPUT_SETTING
 from fleetmart.storage.warehouse import Warehouse
 from tests.odd_sources import write_odd_sources
@@ -61,3 +63,10 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An in-memory Derby database inside the test's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)

@@ -4,6 +4,7 @@ import pytest
 
 from fleetmart.cli import main
 from fleetmart.definitions import definition
+from fleetmart.sources.tables import CAR_POOL, ParquetTables
 from fleetmart.streaming.ingestion import LIVE_PAYMENT_REJECTS, LIVE_PAYMENTS, LIVE_WAYBILL_REJECTS, LIVE_WAYBILLS
 from tests.builders import at, waybill_xml
 from tests.support import assert_matches_sql, rows_of
@@ -18,6 +19,15 @@ def test_a_report_is_drawn_from_a_loaded_warehouse(spark, warehouse, odd_dir, tm
     assert "fact_waybills" in capsys.readouterr().out
 
 
+def test_a_table_goes_from_a_database_through_the_warehouse_and_back(spark, database, warehouse, odd_dir):
+    database.append(CAR_POOL.name, ParquetTables(spark, odd_dir).read(CAR_POOL))
+    cars = ["--warehouse", warehouse.root, "--only", "dim_cars"]
+    main(["load", "--source-url", database.url, "--data", odd_dir, "--as-of", "2024-02-15", *cars])
+    main(["compact", "dim_cars", "--warehouse", warehouse.root])
+    main(["publish", "--url", database.url, *cars])
+    assert_matches_sql(database.read("dim_cars"), definition("dim_cars_load"), odd_dir)
+
+
 def test_streams_pick_up_files_from_drop_folders(warehouse, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()

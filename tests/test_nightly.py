@@ -7,6 +7,7 @@ import pytest
 
 from fleetmart.clients.registers import CURRENT_CLIENTS, upsert_clients
 from fleetmart.corrections.late_versions import merge_late_rows
+from fleetmart.corrections.payment_repair import repair_payments
 from fleetmart.corrections.payout_corrections import PAYOUT_CORRECTIONS, book_corrections
 from fleetmart.corrections.ride_repair import repair_rides
 from fleetmart.defaults import AS_OF, EARLIER_RUN
@@ -96,6 +97,14 @@ def test_a_repair_matches_a_full_load_keeps_ids_and_leaves_nothing_for_the_next(
     assert repair_rides(table, complete.rides).isEmpty()
 
 
+def test_a_payment_repair_leaves_each_bank_line_once(complete, copy_of):
+    table = copy_of(tables.FACT_PAYMENTS)
+    assert {row.action for row in repair_payments(table, complete.payments).collect()} == {"insert", "delete"}
+    assert rows_of(table.read().drop("transaction_id", "run_no")) == rows_of(complete.payments_without_ids)
+    assert table.read().select("transaction_id").distinct().count() == complete.payments.count()
+    assert repair_payments(table, complete.payments).isEmpty()
+
+
 @pytest.mark.parametrize("dimension", [CAR_HISTORY, DRIVER_HISTORY, CLIENT_HISTORY], ids=lambda d: d.table.name)
 def test_a_late_merge_completes_a_dimension_and_can_be_repeated(complete, odd_dir, warehouse, copy_of, dimension):
     copy_of(dimension.table)

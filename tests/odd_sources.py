@@ -119,7 +119,13 @@ def _waybill_file(random: Random, number: int) -> tuple:
 
 
 def _bank_files(random: Random, line_count: int) -> tuple[list[tuple], list[tuple]]:
-    files, lines = {"payment_without_lines.csv": _moment(random)}, [(-1, "unlisted.csv", "01.02.2024 10:00:00\t22\t5")]
+    early, late = "payment_2024-01-20_10-00.csv", "payment_2024-01-20_09-30.csv"
+    files = {"payment_without_lines.csv": _moment(random), early: datetime(2024, 1, 21), late: datetime(2024, 2, 9)}
+    lines = [
+        (-3, "unlisted.csv", "01.02.2024 10:00:00\t22\t5"),
+        (-2, early, "20.01.2024 09:20:00\t22\t5"),  # Makes the late file look loaded.
+        (-1, late, "20.01.2024 09:10:00\t22\t5"),
+    ]
     for line_id in random.sample(range(10 * line_count), line_count):
         slot = _moment(random, timedelta(hours=1))
         paid = slot + timedelta(seconds=random.choice([0, 0, 59, 60, -300, -301, -1741]))

@@ -38,4 +38,4 @@ def payout_differences(paid: DataFrame, due: DataFrame) -> DataFrame:
 
 def book_corrections(warehouse: Warehouse, due: DataFrame) -> None:
     """Store all corrections to the paid report in place of the earlier ones, so none is booked twice."""
-    warehouse.table(PAYOUT_CORRECTIONS).replace(payout_differences(warehouse.read(REP_DRIVERS_PAYMENTS), due))
+    warehouse.table(PAYOUT_CORRECTIONS).replace(payout_differences(warehouse.require(REP_DRIVERS_PAYMENTS), due))

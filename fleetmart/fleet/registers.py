@@ -56,7 +56,7 @@ def daily_fleet(car_pool: DataFrame, first_day: date, last_day: date) -> DataFra
 
 
 def compliance_findings(rides: DataFrame, drivers: DataFrame, car_pool: DataFrame) -> DataFrame:
-    """One row per started ride and rule it breaks, judged by the registers at the car's arrival."""
+    """One row per started ride and rule it breaks, going by the registers at the car's arrival."""
     licences = drivers.selectExpr("*", "personnel_num AS driver_pers_num", "true AS is_known_driver")
     car_states = (
         car_pool.groupBy(*named(car_plate_num="plate_num", start_dt="update_dt"))
@@ -65,9 +65,9 @@ def compliance_findings(rides: DataFrame, drivers: DataFrame, car_pool: DataFram
     )
     described = ("ride_arrival_dt", "driver_pers_num", "car_plate_num")
     started = rides.where("ride_start_dt IS NOT NULL").selectExpr("ride_id", *described)
-    judged = lookup_version(started, car_states, ["car_plate_num"], "ride_arrival_dt", ["is_retired"])
-    judged = lookup_version(
-        judged, licences, ["driver_pers_num"], "ride_arrival_dt", ["is_known_driver", "driver_license_dt"]
+    checked = lookup_version(started, car_states, ["car_plate_num"], "ride_arrival_dt", ["is_retired"])
+    checked = lookup_version(
+        checked, licences, ["driver_pers_num"], "ride_arrival_dt", ["is_known_driver", "driver_license_dt"]
     )
     findings = f"""array(
         CASE WHEN driver_pers_num IS NULL THEN 'no_waybill'
@@ -75,4 +75,4 @@ def compliance_findings(rides: DataFrame, drivers: DataFrame, car_pool: DataFram
              WHEN driver_license_dt < {day_of("ride_arrival_dt")} THEN 'expired_license' END,
         CASE WHEN is_retired IS NULL THEN 'unknown_car'
              WHEN is_retired THEN 'retired_car' END)"""
-    return judged.selectExpr("ride_id", f"explode({findings}) AS finding", *described).where("finding IS NOT NULL")
+    return checked.selectExpr("ride_id", f"explode({findings}) AS finding", *described).where("finding IS NOT NULL")

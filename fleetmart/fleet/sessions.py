@@ -1,4 +1,4 @@
-"""When cars really worked, judged by their events rather than by the waybills."""
+"""When cars really worked, going by their events rather than by the waybills."""
 
 from __future__ import annotations
 

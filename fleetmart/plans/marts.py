@@ -57,13 +57,13 @@ class Marts:
     @cached_property
     def waybills(self) -> DataFrame:
         if self._warehouse:
-            return self._warehouse.read(FACT_WAYBILLS)
+            return self._warehouse.require(FACT_WAYBILLS)
         return stage(accepted_waybills(parse_waybill_files(self.sources.waybill_files())).drop("file_name"))
 
     @cached_property
     def rides(self) -> DataFrame:
         if self._warehouse:
-            return self._warehouse.read(FACT_RIDES)
+            return self._warehouse.require(FACT_RIDES)
         return finish_rides(candidate_rides(self.events, self.orders), self.waybills)
 
     @cached_property
@@ -76,7 +76,7 @@ class Marts:
     @cached_property
     def payments(self) -> DataFrame:
         if self._warehouse:
-            return self._warehouse.read(FACT_PAYMENTS)
+            return self._warehouse.require(FACT_PAYMENTS)
         return number_payments(parse_payment_lines(self.sources.payment_lines()))
 
     @cached_property
@@ -88,5 +88,5 @@ class Marts:
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
         if self._warehouse:
-            return self._warehouse.read(dimension.table)
+            return self._warehouse.require(dimension.table)
         return dimension.build(self.sources.read(dimension.source))

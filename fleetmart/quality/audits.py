@@ -64,8 +64,10 @@ def lifecycle_patterns(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
     pieces = steps.groupBy("ride_id", *named(piece_no=f"step_no div {_EVENTS_PER_PIECE}")).agg(*combined)
     return (
-        orders.join(pieces.groupBy("ride_id").agg(*combined), "ride_id", "left")
-        .groupBy(*named(pattern="coalesce(pattern, '')"))
+        orders.join(pieces, "ride_id", "left")
+        .groupBy("ride_id")
+        .agg(*combined)
+        .groupBy("pattern")
         .agg(
             *named(
                 order_cnt="count(*)",

@@ -62,12 +62,12 @@ def files_to_fetch(sources: Sources, waybills: DataFrame, payments: DataFrame, l
 
 def bank_file_totals(listing: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Control totals for every listed bank file. `off_slot_cnt` counts payments of another half hour."""
-    loaded = "verdict = 'loaded'"
+    loaded = "outcome = 'loaded'"
     totals = parsed_lines.groupBy("file_name").agg(
         *named(
             lines="count(*)",
             loaded=f"count_if({loaded})",
-            empty="count_if(verdict = 'empty')",
+            empty="count_if(outcome = 'empty')",
             amount=f"sum(transaction_amt) FILTER (WHERE {loaded})",
             first_dt=f"min(transaction_dt) FILTER (WHERE {loaded})",
             last_dt=f"max(transaction_dt) FILTER (WHERE {loaded})",

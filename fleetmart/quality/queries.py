@@ -40,7 +40,7 @@ def source_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_drop_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """The files of both drops that the next run has to fetch, judged by the facts of the earlier run."""
+    """The files of both drops that the next run has to fetch, going by the facts of the earlier run."""
     sources = Sources.from_archive(spark, data_dir)
     stored = Marts(sources.seen_at(earlier_run), Warehouse(spark, warehouse_dir) if warehouse_dir else None)
     return files_to_fetch(sources, stored.waybills, stored.payments_without_ids, earlier_run)

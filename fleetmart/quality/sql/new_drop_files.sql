@@ -5,4 +5,4 @@ UNION ALL
 SELECT 'payments', file_name, landed_dt, landed_dt <= ${earlier_run}
 FROM payment_files
 WHERE file_name NOT IN (
-    SELECT slot_file_name FROM ${judged_payment_lines} WHERE verdict = 'loaded' AND landed_dt <= ${earlier_run})
+    SELECT slot_file_name FROM ${parsed_payment_lines} WHERE outcome = 'loaded' AND landed_dt <= ${earlier_run})

@@ -1,3 +1,3 @@
-SELECT line_id, file_name, line_text, verdict AS reason
-FROM ${judged_payment_lines}
-WHERE verdict NOT IN ('loaded', 'empty')
+SELECT line_id, file_name, line_text, outcome AS reason
+FROM ${parsed_payment_lines}
+WHERE outcome NOT IN ('loaded', 'empty')

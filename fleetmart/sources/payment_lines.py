@@ -17,9 +17,9 @@ _AMOUNT = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 
 def parse_payment_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed `PAYMENT_FIELDS` and a `verdict` to every line.
+    """Add the typed `PAYMENT_FIELDS` and an `outcome` to every line.
 
-    The verdict is 'loaded', 'empty', or the first fault of 'field_count', 'bad_time' and
+    The outcome is 'loaded', 'empty', or the first fault of 'field_count', 'bad_time' and
     'bad_amount'. Fields are neither quoted nor trimmed. Spark's CSV types would be too forgiving
     for money: they read the amount '12,50' as 1250.
     """
@@ -40,19 +40,19 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
                  WHEN field_cnt <> {len(PAYMENT_FIELDS)} THEN 'field_count'
                  WHEN transaction_dt IS NULL THEN 'bad_time'
                  WHEN transaction_amt IS NULL THEN 'bad_amount'
-                 ELSE 'loaded' END AS verdict""",
+                 ELSE 'loaded' END AS outcome""",
     )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are payments."""
-    return parsed.where("verdict = 'loaded'").drop("line_text", "verdict")
+    return parsed.where("outcome = 'loaded'").drop("line_text", "outcome")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that cannot be loaded, each with its `reason`."""
-    rejected = parsed.where("verdict NOT IN ('loaded', 'empty')")
-    return rejected.selectExpr("line_id", "file_name", "line_text", "verdict AS reason")
+    rejected = parsed.where("outcome NOT IN ('loaded', 'empty')")
+    return rejected.selectExpr("line_id", "file_name", "line_text", "outcome AS reason")
 
 
 def payment_file_name(moment: str) -> str:

@@ -1,4 +1,4 @@
--- Every line of the listed bank files, with its fields, its verdict and the half hour it belongs to.
+-- Every line of the listed bank files, with its fields, its outcome and the half hour it belongs to.
 WITH split AS (
     SELECT line_id, file_name, line_text, landed_dt,
            string_split(regexp_replace(line_text, '\r\z', ''), chr(9)) AS fields
@@ -18,7 +18,7 @@ SELECT * EXCLUDE (fields),
             WHEN len(fields) <> 3 THEN 'field_count'
             WHEN transaction_dt IS NULL THEN 'bad_time'
             WHEN transaction_amt IS NULL THEN 'bad_amount'
-            ELSE 'loaded' END AS verdict,
+            ELSE 'loaded' END AS outcome,
        time_bucket(INTERVAL 30 MINUTE, transaction_dt + INTERVAL 29 MINUTE) AS slot_dt,
        strftime(slot_dt, 'payment_%Y-%m-%d_%H-%M.csv') AS slot_file_name
 FROM typed

@@ -94,13 +94,13 @@ class Table:
         rows = self._scan({**self.spec.stored_columns, day: "date"})
         return rows.where(f"({day} >= {day_of(since)} OR {day} IS NULL) AND {column} >= {since}").drop(day)
 
-    def is_new(self) -> bool:
-        """Whether no data has been stored, so that a load has nothing to compare with."""
-        return not self._current().partition_of_folder
+    def exists(self) -> bool:
+        """Whether anything has been written, be it zero rows."""
+        return self._current().number > 0
 
     def largest(self, *columns: str) -> tuple:
         """The largest stored value of each column, None where there is none."""
-        if self.is_new():
+        if not self.exists():
             return (None,) * len(columns)
         return tuple(self.read().selectExpr(*(f"max({name})" for name in columns)).first())
 

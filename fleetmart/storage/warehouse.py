@@ -22,3 +22,9 @@ class Warehouse:
     def read(self, spec: TableSpec, *audit: str) -> DataFrame:
         """The table's published columns, followed by the `audit` columns asked for."""
         return self.table(spec).read().drop(*(name for name in spec.audit if name not in audit))
+
+    def require(self, spec: TableSpec) -> DataFrame:
+        """Like `read`, but a table that was never loaded is an error instead of being empty."""
+        if not self.table(spec).exists():
+            raise FileNotFoundError(f"{spec.name} has not been loaded into {self.root}")
+        return self.read(spec)

@@ -37,8 +37,8 @@ ORDER_DETAILS = (
 def event_sequences(events: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
     """Each event of a known order with the two received after it, where these make up a finished ride.
 
-    Two events without a third don't if they are READY, BEGIN (still under way) or BEGIN, END (the
-    tail of a ride that its READY already stands for). `order_columns` are added from the order.
+    Left out are an order's last event, and its last two if they are READY, BEGIN (still under way) or
+    BEGIN, END (the tail of a ride that its READY stands for). `order_columns` are added from the order.
     """
     firsts = events.selectExpr("movement_id", "ride", "car_plate_num", "event AS first_event", "dt AS first_dt")
     sequences = (

@@ -1,4 +1,4 @@
-WITH accepted AS (FROM ${judged_payment_lines} WHERE verdict = 'loaded'),
+WITH accepted AS (FROM ${parsed_payment_lines} WHERE outcome = 'loaded'),
 first_run AS (FROM accepted WHERE landed_dt <= ${earlier_run}),
 both_runs AS (
     SELECT *, 1 AS run_no FROM first_run

@@ -29,7 +29,7 @@ def loaded_waybill_files(waybills: DataFrame) -> DataFrame:
 def load_waybills(run: Run) -> None:
     """Append the waybills of the files not loaded yet. Faulty files go to quarantine and are tried again."""
     table = run.warehouse.table(FACT_WAYBILLS)
-    loaded = None if table.is_new() else loaded_waybill_files(table.read())
+    loaded = loaded_waybill_files(table.read()) if table.exists() else None
     with cached(parse_waybill_files(run.sources.waybill_files(loaded))) as parsed:
         run.quarantine(WAYBILL_REJECTS, rejected_files(parsed))
         run.append(FACT_WAYBILLS, accepted_waybills(parsed))

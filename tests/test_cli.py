@@ -45,6 +45,12 @@ def test_streams_pick_up_files_from_drop_folders(warehouse, tmp_path):
     assert rows_of(warehouse.read(LIVE_WAYBILL_REJECTS).select("file_name")) == [("cut a.xml",), ("cut b.xml",)]
 
 
+def test_a_table_that_was_never_loaded_is_neither_reported_on_nor_published(database, warehouse, odd_dir):
+    for command in (["query", "shift_overlaps", "--data", odd_dir], ["publish", "--url", database.url]):
+        with pytest.raises(FileNotFoundError, match="has not been loaded"):
+            main([*command, "--warehouse", warehouse.root])
+
+
 def test_an_option_that_a_query_does_not_take_is_refused(spark, odd_dir):
     with pytest.raises(SystemExit, match="top_routes doesn't take as_of"):
         main(["query", "top_routes", "--data", odd_dir, "--as-of", "2024-02-15"])

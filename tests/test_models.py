@@ -1,4 +1,4 @@
-"""Models are judged on orders that they haven't seen, and must cope with odd and missing input."""
+"""Models are measured on orders that they haven't seen, and must cope with odd and missing input."""
 
 from datetime import date, datetime, timedelta
 

@@ -22,9 +22,9 @@ TIME = "01.02.2024 10:00:00"
 WAYBILL = waybill_xml("A1", "00 7", at("08:00"), at("16:00"))
 
 
-def test_every_bank_line_gets_the_first_verdict_that_applies(spark):
+def test_every_bank_line_gets_the_first_outcome_that_applies(spark):
     bad_amounts = ("", "5,1", "5.", ".5", "+5", "5.123", "1e3", "\N{ARABIC-INDIC DIGIT FIVE}", "1" * 11)
-    verdicts = {
+    outcomes = {
         f"{TIME}\t1\t-9999999999.99": "loaded",
         f"{TIME}\t\t5\r": "loaded",
         "29.02.2024 23:59:59\t1\t5.1": "loaded",
@@ -42,8 +42,8 @@ def test_every_bank_line_gets_the_first_verdict_that_applies(spark):
         f"{TIME}\t1\t5\r\r": "bad_amount",
         **{f"{TIME}\t1\t{amount}": "bad_amount" for amount in bad_amounts},
     }
-    parsed = parse_payment_lines(frame(spark, {"line_text": "string"}, [(line,) for line in verdicts]))
-    assert dict(rows_of(parsed.select("line_text", "verdict"))) == verdicts
+    parsed = parse_payment_lines(frame(spark, {"line_text": "string"}, [(line,) for line in outcomes]))
+    assert dict(rows_of(parsed.select("line_text", "outcome"))) == outcomes
 
 
 def test_fields_are_kept_as_written_even_in_an_hour_that_the_session_zone_skips(cluster_like):
@@ -65,7 +65,7 @@ def test_a_payment_belongs_to_the_file_of_the_next_full_or_half_hour(spark):
     assert dict(rows_of(times.selectExpr("dt", payment_file_name("dt")))) == names
 
 
-def test_waybill_files_are_judged_as_xml(spark):
+def test_waybill_files_are_parsed_as_xml(spark):
     prolog = "\N{BYTE ORDER MARK}<?xml version='1.0' encoding='windows-1251'?>"
     outcomes = {
         WAYBILL: (None, 1, 0),

@@ -1,4 +1,4 @@
-"""The library's queries and tables by name, for the command line."""
+"""The warehouse's queries and tables by name, for the command line."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import fleetmart
 from fleetmart.storage.table import TableSpec
 
+_PACKAGES = "clients corrections demand finance fleet models plans quality streaming warehouse".split()
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the `queries` modules. Each takes a session and a folder of Parquet sources."""
@@ -31,4 +32,9 @@ def all_tables() -> dict[str, TableSpec]:
 
 
 def _modules() -> list[ModuleType]:
-    return [import_module(found.name) for found in pkgutil.walk_packages(fleetmart.__path__, "fleetmart.")]
+    packages = [import_module(f"fleetmart.{name}") for name in _PACKAGES]
+    return [
+        import_module(f"{package.__name__}.{module.name}")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__)
+    ]

@@ -22,6 +22,15 @@ class Folder:
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(conf)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._root)
+
     def names(self, pattern: str) -> list[str]:
         """The last path parts of the entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._glob(pattern)]
@@ -62,7 +71,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/fleetmart-{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._root)
+        self.create()
         self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:

@@ -126,6 +126,7 @@ def _read_markup(html: str) -> tuple[list[_Element], list[tuple[_Element, str |
         name = tag["name"].lower()
         if name in _BLOCK and (name in _VOID or tag["end"] and not open_count[name]):
             flow.append((root, None))
+            stack[-1].block.blocks += stack[-1].block.name in _LAYOUT
         if tag["end"]:
             close(name)
         elif name not in _VOID and (name in _BLOCK or name == "a" or not tag["attributes"].endswith("/")):
@@ -209,5 +210,8 @@ def _line_of(pieces: list[tuple[_Element, str]]) -> list[Line]:
     block = pieces[0][0].block
     container = block if block.name in _LAYOUT and block.blocks or not block.parent else block.parent.block
     is_title = block.name == "h1" and (block.in_content or not linked)
-    is_menu = 2 * linked > len(text) and not is_title and not (block.in_article and block.name == "p")
-    return [Line(text, 0 if is_menu else max(len(text) - linked, 1), is_title, container.frame)]
+    weight = max(len(text) - linked, 1)
+    if block.in_article:
+        # A list of links within the article is stripped, so that the text doesn't dive there.
+        return [] if 5 * linked > 4 * len(text) and block.name in ("li", "div") else [Line(text, weight, is_title)]
+    return [Line(text, 0 if 2 * linked > len(text) and not is_title else weight, is_title, container.frame)]

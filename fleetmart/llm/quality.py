@@ -78,8 +78,8 @@ def jensen_shannon(first: str, second: str) -> str:
 
 
 def _frequent_words(texts: DataFrame, count: int) -> list[str]:
-    """The `count` words of each language that most documents use. A sketch proposes them; profiles count exactly."""
-    used = texts.selectExpr("lang", f"explode(array_distinct({_WORDS})) AS word")
+    """The `count` most used words of each language. A sketch proposes them, and the profiles count them exactly."""
+    used = texts.selectExpr("lang", f"explode({_WORDS}) AS word")
     frequent = used.groupBy("lang").agg(*named(top=f"approx_top_k(word, {count}, {max(10_000, 100 * count)})"))
     words = frequent.selectExpr(r"filter(top.item, word -> word RLIKE r'\A[\p{L}\p{M}]{1,40}\z') AS words")
     return sorted({word for row in collect_languages(words) for word in row.words})

@@ -9,58 +9,62 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.times import HOUR_SECONDS, seconds_between, timestamp
+from fleetmart.storage.scratch import stage
 
 WEEK_HOURS = 168
 
 # A point is busy if it has one in this many orders, so there are at most this many busy points.
 BUSY_ONE_IN = 100
 
-# The weeks before the forecast from which levels and weekly rhythms are taken.
-HISTORY_WEEKS = 4
+# An order counts half as much as one that is this many weeks younger.
+HALF_LIFE_WEEKS = 6
 
 # A point's own rhythm and the city's count equally in an hour for which this many orders are expected.
 _POOLING_ORDERS = 200
 
 
-def forecast_week(orders: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(orders: DataFrame, first_day: date, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Actual and forecast orders per busy point and hour of the week that begins on `first_day`.
 
-    The forecast uses earlier orders only. It is the point's share of the city's mean demand in that
-    hour of the week, drawn towards the point's own mean as far as its history can support.
+    The forecast uses all earlier orders, weighted by age, and no later ones. It is the point's share
+    of the city's mean demand in that hour of the week, drawn towards the point's own mean as far as
+    its history can support. Days without any order in the city are gaps in the data, not quiet days.
     """
     hours = orders.where("point_from IS NOT NULL").selectExpr(
-        "point_from", f"bigint(floor({seconds_between(timestamp(first_day), 'dt')} / {HOUR_SECONDS})) AS hour_no"
+        "point_from",
+        f"bigint(floor({seconds_between(timestamp(first_day), 'dt')} / {HOUR_SECONDS})) AS hour_no",
+        f"int(pmod(hour_no, {WEEK_HOURS})) AS slot",
     )
-    past = hours.where("hour_no < 0")
-    is_recent = f"hour_no >= {-HISTORY_WEEKS * WEEK_HOURS}"
-    past_cnt, recent_cnt, known_hours = past.selectExpr(
-        "count(*)", f"count_if({is_recent})", f"least(-min(hour_no), {HISTORY_WEEKS * WEEK_HOURS})"
-    ).first()
-    busy = past.groupBy("point_from").agg(*named(past_cnt="count(*)", recent_cnt=f"count_if({is_recent})"))
-    busy = busy.where(f"past_cnt * {BUSY_ONE_IN} >= {past_cnt}").selectExpr(
-        "point_from", f"recent_cnt / {max(recent_cnt, 1)} AS share"
-    )
-    busy = orders.sparkSession.createDataFrame(busy.toArrow())
+    city_hours = stage(hours.where("hour_no < 0").groupBy("hour_no", "slot").count())
+    past_cnt, latest = city_hours.selectExpr("coalesce(sum(count), 0)", "coalesce(max(hour_no), 0)").first()
+    # Decimal weights add up to the same in any order.
+    weight = f"CAST(pow(0.5, ({latest // 24} - floor(hour_no / 24)) / {7 * half_life_weeks}) AS decimal(25, 24))"
+    own_weight = named(own=f"double(sum(if(hour_no < 0, {weight}, NULL)))")
+    city = city_hours.groupBy("slot").agg(*named(city=f"double(sum({weight} * count))"))
+    (city_weight,) = city_hours.selectExpr(f"double(sum({weight} * count))").first()
+    days = city_hours.groupBy(*named(day_no="floor(hour_no / 24)", weekday="slot div 24"))
+    weekdays = days.agg(*named(day=f"max({weight})")).groupBy("weekday").agg(*named(days="double(sum(day))"))
 
-    slot = named(slot=f"int(pmod(hour_no, {WEEK_HOURS}))")
-    city = past.where(is_recent).groupBy(*slot).agg(*named(city_cnt="count(*)"))
+    busy = hours.where("hour_no < 0").groupBy("point_from").agg(*named(past_cnt="count(*)"), *own_weight)
+    busy = busy.where(f"past_cnt * {BUSY_ONE_IN} >= {past_cnt}")
+    busy = stage(busy.selectExpr("point_from", f"own / {city_weight or 1}D AS share"))
     own = (
-        hours.where(f"{is_recent} AND hour_no < {WEEK_HOURS}")
+        hours.where(f"hour_no < {WEEK_HOURS}")
         .join(F.broadcast(busy), "point_from", "left_semi")
-        .groupBy("point_from", *slot)
-        .agg(*named(own_cnt="count_if(hour_no < 0)", order_cnt="count_if(hour_no >= 0)"))
+        .groupBy("point_from", "slot")
+        .agg(*own_weight, *named(order_cnt="count_if(hour_no >= 0)"))
     )
-    expected = "share * city_cnt"
-    weeks_seen = f"greatest(({known_hours} + slot) div {WEEK_HOURS}, 1)"
+    pooled = f"share * city * (own + {_POOLING_ORDERS}) / (share * city + {_POOLING_ORDERS})"
     return (
         busy.selectExpr("*", f"explode(sequence(0, {WEEK_HOURS - 1})) AS slot")
         .join(city, "slot", "left")
+        .join(weekdays, F.expr("weekday = slot div 24"), "left")
         .join(own, ["point_from", "slot"], "left")
         .fillna(0)
         .selectExpr(
             "point_from",
             f"{timestamp(first_day)} + make_dt_interval(0, slot) AS hour_dt",
             "order_cnt",
-            f"{expected} * (own_cnt + {_POOLING_ORDERS}) / ({expected} + {_POOLING_ORDERS}) / {weeks_seen} AS forecast",
+            f"coalesce(try_divide({pooled}, days), 0) AS forecast",
         )
     )

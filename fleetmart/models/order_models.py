@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -26,47 +27,60 @@ MAX_DISTANCE_KM = 200
 # An order younger than this may still be paid, so it is neither learnt from nor scored.
 PAYMENT_GRACE = timedelta(days=3)
 
-# Only the most frequent traits get a weight. That bounds the model, however many addresses there are.
-_MAX_TRAITS = 128
 _PENALTY = 1e-4
 _MAX_ITERATIONS = 25
 
-# exp() of a prediction is capped at this power so that it stays finite.
-_MAX_LOG_PREDICTION = 30
+# An address's effect is drawn towards none as if by this many ordinary orders.
+_ORDINARY_ORDERS = 2
+
+# Any higher power of e would overflow a double.
+_LARGEST_POWER = 709
 
 _HAS_PLAUSIBLE_DISTANCE = f"distance > 0 AND distance <= {MAX_DISTANCE_KM}"
 _DISTANCE_CURVE = ("ln(1 + distance)", "pow(ln(1 + distance), 2)", "pow(ln(1 + distance), 3)")
-_HOUR = "'hour ' || hour(dt)"
-_TRIP_TRAITS = (_HOUR, "'weekday ' || weekday(dt)", "'from ' || point_from", "'to ' || point_to")
+_HOUR = {"hour(dt)": 24}
+_WEEKDAY = {"weekday(dt)": 7}
+_ADDRESSES = ("point_from", "point_to")
+_CARD_LAYOUT = {
+    r"""CASE WHEN card_num IS NULL THEN 0 WHEN trim(card_num) = '' THEN 1 WHEN card_num RLIKE r'^\d+\z' THEN 2
+             WHEN card_num RLIKE r'^[\d ]+\z' THEN 3 ELSE 4 END""": 5
+}
 _WAIT_MINUTES = f"greatest(double({seconds_between('dt', 'ready_dt')}) / 60, 0)"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class OrderModel:
     """Predicts `label` as the column `prediction`.
 
-    `numbers` are numeric features and must never be null. `traits` are text features, which may be
-    new and, except for the first, null. A yes/no label gets a logistic model. An amount is modelled
-    by its logarithm, as rush hours and surcharges multiply it.
+    `numbers` are numeric features and must never be null. `traits` map an expression with the values
+    0, 1, ... to how many values it has. A yes/no label gets a logistic model. An amount is modelled by
+    its logarithm, as rush hours and surcharges multiply it. It also gets an effect for every value of
+    the `addresses` columns, however rare; those are stored as tables beside the model and joined.
     """
 
     name: str
     label: str
     prediction: str
     numbers: tuple[str, ...]
-    traits: tuple[str, ...]
+    traits: Mapping[str, int]
+    addresses: tuple[str, ...] = ()
     is_yes_no: bool = False
 
     def train(self, examples: DataFrame, model_dir: str) -> bool:
         """Fit the model and store it in the new folder `model_dir`. False if there are no examples."""
         target = f"double({self.label})" if self.is_yes_no else f"ln({self.label})"
         with cached(self._features(examples, f"{target} AS label")) as rows:
-            # Ties are broken by name, so the same examples always give the same model.
-            uses = rows.selectExpr("explode(traits) AS trait").groupBy("trait").count()
-            vocabulary = [row.trait for row in uses.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
-            if not vocabulary:
+            if rows.isEmpty():
                 return False
-            self._pipeline(vocabulary).fit(rows).save(model_dir)
+            fitted = self._pipeline().fit(rows)
+            # The first fit credits part of a surcharge to distance, so both parts are fitted once more.
+            if effects := self._fit_effects(fitted, rows):
+                plain = _with_effects(rows, effects).selectExpr("* EXCEPT (label)", "label - effect AS label")
+                fitted = self._pipeline().fit(stage(plain))
+                effects = self._fit_effects(fitted, rows)
+            fitted.save(model_dir)
+            for address, table in effects.items():
+                table.write.parquet(f"{model_dir}/effects/{address}")
         return True
 
     def score(self, examples: DataFrame, model_dir: str) -> DataFrame:
@@ -75,7 +89,10 @@ class OrderModel:
         if self.is_yes_no:
             estimate = vector_to_array(F.col("probability"))[1]
         else:
-            estimate = F.expr(f"exp(least(prediction, {_MAX_LOG_PREDICTION}))")
+            spark = examples.sparkSession
+            effects = {address: spark.read.parquet(f"{model_dir}/effects/{address}") for address in self.addresses}
+            scored = _with_effects(scored.select("ride_id", self.label, *self.addresses, "prediction"), effects)
+            estimate = F.expr(f"exp(least(prediction + effect, {_LARGEST_POWER}))")
         return scored.select("ride_id", self.label, estimate.alias(self.prediction))
 
     def train_and_score(self, examples: DataFrame, training_end: date, model_dir: str) -> DataFrame:
@@ -87,9 +104,21 @@ class OrderModel:
 
     def _features(self, examples: DataFrame, *others: str) -> DataFrame:
         numbers = (f"double({number}) AS number_{place}" for place, number in enumerate(self.numbers))
-        return examples.selectExpr(*others, *numbers, f"array_compact(array({', '.join(self.traits)})) AS traits")
-
-    def _pipeline(self, vocabulary: list[str]) -> Pipeline:
+        traits = ", ".join(f"'{place}=' || ({trait})" for place, trait in enumerate(self.traits))
+        return examples.selectExpr(*others, *self.addresses, *numbers, f"array({traits}) AS traits")
+
+    def _fit_effects(self, fitted: PipelineModel, rows: DataFrame) -> dict[str, DataFrame]:
+        """Per address column: each value's smoothed mean of what the model and the earlier columns leave over."""
+        effects: dict[str, DataFrame] = {}
+        residuals = fitted.transform(rows).selectExpr(*self.addresses, "label - prediction AS residual")
+        for address in self.addresses:
+            known = _with_effects(residuals, effects).where(f"{address} IS NOT NULL").groupBy(address)
+            mean = f"sum(residual - effect) / (count(*) + {_ORDINARY_ORDERS})"
+            effects[address] = stage(known.agg(*named(**{f"effect_of_{address}": mean})))
+        return effects
+
+    def _pipeline(self) -> Pipeline:
+        vocabulary = [f"{place}={value}" for place, count in enumerate(self.traits.values()) for value in range(count)]
         traits = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="trait_flags")
         numbers = [f"number_{place}" for place in range(len(self.numbers))]
         assembler = VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features")
@@ -100,8 +129,17 @@ class OrderModel:
         return Pipeline(stages=[traits, assembler, estimator])
 
 
-FARE = OrderModel("fare", "price", "predicted_price", _DISTANCE_CURVE, _TRIP_TRAITS)
-DURATION = OrderModel("duration", "ride_seconds", "predicted_seconds", _DISTANCE_CURVE, _TRIP_TRAITS)
+def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `effect`, the sum over the row's addresses. Null and new ones have none."""
+    joined = rows
+    for address, table in effects.items():
+        joined = lookup_join(joined, table, [address], "left", sized_like=rows)
+    total = " + ".join(["0D", *(f"coalesce(effect_of_{address}, 0)" for address in effects)])
+    return joined.selectExpr(*rows.columns, f"{total} AS effect")
+
+
+FARE = OrderModel("fare", "price", "predicted_price", _DISTANCE_CURVE, _HOUR | _WEEKDAY, _ADDRESSES)
+DURATION = OrderModel("duration", "ride_seconds", "predicted_seconds", _DISTANCE_CURVE, _HOUR | _WEEKDAY, _ADDRESSES)
 
 # Patience runs out as the wait grows, but a wait of hours means that the order was booked ahead.
 CANCELLATION = OrderModel(
@@ -114,7 +152,7 @@ CANCELLATION = OrderModel(
         f"ln(1 + greatest({finite('distance')}, 0))",
         "ln(1 + greatest(price, 0))",
     ),
-    traits=(_HOUR,),
+    traits=_HOUR,
     is_yes_no=True,
 )
 
@@ -125,7 +163,7 @@ NONPAYMENT = OrderModel(
     "unpaid",
     "unpaid_prob",
     numbers=("ln((other_unpaid_cnt + 0.5) / (other_order_cnt - other_unpaid_cnt + 4.5))", "ln(price)"),
-    traits=("concat_ws(' ', 'card', regexp_replace(card_num, '[0-9]+', '9'))",),
+    traits=_CARD_LAYOUT,
     is_yes_no=True,
 )
 

@@ -1,6 +1,7 @@
 """Models are measured on orders that they haven't seen, and must cope with odd and missing input."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from fleetmart.definitions import definition
 from fleetmart.finance.queries import ride_payment_settlement
 from fleetmart.models import order_models, queries
 from fleetmart.models.forecast import forecast_week
-from fleetmart.models.fraud import fraud_scores
+from fleetmart.models.fraud import RIDE_SIGNALS, SHIFT_SIGNALS, fraud_scores
 from fleetmart.plans.marts import Marts
+from fleetmart.sources.tables import ORDERS
 from fleetmart.warehouse.tables import FACT_RIDES, FACT_WAYBILLS
 from tests.builders import frame
 from tests.support import connect, rows_of, run_cases_together
@@ -97,6 +99,53 @@ def test_prices_of_scored_orders_change_no_prediction(spark, data_dir, tmp_path)
     assert dict(rows_of(real.drop("price"))) == pytest.approx(dict(rows_of(altered.drop("price"))))
 
 
+@pytest.mark.parametrize(
+    ("model", "examples", "change"),
+    [
+        (order_models.DURATION, order_models.duration_examples, ("dt", "dt + INTERVAL 7 MINUTES")),
+        (order_models.CANCELLATION, order_models.cancellation_examples, ("event", "'CANCEL'")),
+    ],
+    ids=["duration", "cancellation"],
+)
+def test_the_ends_of_scored_rides_change_no_prediction(spark, data_root, tmp_path, model, examples, change):
+    marts, (column, value) = Marts.open(spark, str(data_root / "sf0.001")), change
+    scored = marts.orders.selectExpr("ride_id AS ride", f"dt >= '{TRAINING_END}' AS is_scored")
+    changed = marts.events.join(scored, "ride").selectExpr(
+        f"* EXCEPT ({column})", f"if(is_scored AND event = 'END', {value}, {column}) AS {column}"
+    )
+    real, altered = (
+        model.train_and_score(examples(marts.orders, events), TRAINING_END, str(tmp_path / name)).toPandas()
+        for name, events in (("real", marts.events), ("altered", changed))
+    )
+    both = real.merge(altered, on="ride_id")
+    assert (both[f"{model.label}_x"] != both[f"{model.label}_y"]).mean() > 0.5
+    assert np.allclose(both[f"{model.prediction}_x"], both[f"{model.prediction}_y"])
+
+
+def test_a_surcharge_is_learned_at_one_rare_address_among_many(spark, tmp_path):
+    def order(number, day, address):
+        distance = 2.0 + number % 17
+        price = Decimal(30 * distance) * (2 if address == "toll bridge" else 1)
+        return number, datetime(2024, 2, day), address, None, distance, price
+
+    addresses = [f"street {number % 1200}" for number in range(24_000)] + ["toll bridge"] * 12
+    orders = [order(number, 1, address) for number, address in enumerate(addresses)]
+    orders += [order(-number, 9, address) for number, address in enumerate(["toll bridge", "street 7", "new", None], 1)]
+    scored = order_models.FARE.train_and_score(frame(spark, ORDERS.columns, orders), TRAINING_END, str(tmp_path / "m"))
+    assert [row.predicted_price / float(row.price) for row in scored.collect()] == pytest.approx([1] * 4, abs=0.12)
+
+
+def test_orders_of_any_age_count_in_a_forecast(spark):
+    def monday_morning(*orders_by_weeks_ago):
+        monday = datetime(2024, 2, 5, 8)
+        times = [monday - timedelta(weeks=weeks) for weeks, count in orders_by_weeks_ago for _ in range(count)]
+        week = forecast_week(frame(spark, ORDERS.columns, [(0, time, "Station") for time in times]), monday.date())
+        return week.where(f"hour_dt = '{monday}'").first().forecast
+
+    assert monday_morning((30, 40)) == pytest.approx(40)
+    assert monday_morning((1, 10), (7, 40)) == pytest.approx((10 + 40 / 2) / 1.5)
+
+
 def test_later_orders_change_no_forecast(spark, odd_dir):
     orders = Marts.open(spark, odd_dir).orders
     first_day = date(2024, 2, 1)
@@ -134,6 +183,28 @@ def test_a_driver_who_cancels_far_more_than_the_fleet_is_picked_but_a_newcomer_i
     assert rows_of(picked) == [("canceller", "cancelled")]
 
 
+def test_each_signal_picks_the_driver_on_whom_it_is_planted(spark):
+    def ride(driver, start):
+        minutes = {"speeding": 2, "odd_duration": 0, "odd_distance": 600}.get(driver, 20)
+        return {
+            "driver_pers_num": driver,
+            "distance_val": 500.0 if driver == "odd_distance" else 10.0,
+            "ride_start_dt": None if driver == "cancelled" else start,
+            "ride_end_dt": start + timedelta(minutes=minutes),
+        }
+
+    def shifts(driver, start):
+        hours = {"odd_shift": [20], "double_shift": [7, 8]}.get(driver, [8])
+        return [(None, None, "A", start, start + timedelta(hours=length), driver) for length in hours]
+
+    signals = [*RIDE_SIGNALS, *SHIFT_SIGNALS]
+    days = [(driver, datetime(2024, 1, day)) for driver in [*signals, *"abcdefghij"] for day in range(1, 21)]
+    rides = frame(spark, FACT_RIDES.columns, [ride(*day) for day in days])
+    waybills = frame(spark, FACT_WAYBILLS.columns, [shift for day in days for shift in shifts(*day)])
+    picked = fraud_scores(rides, waybills).where("needs_review").select("driver_pers_num", "main_signal")
+    assert dict(rows_of(picked)) == {signal: signal for signal in signals}
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, odd_dir):
     def check(query):

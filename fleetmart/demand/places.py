@@ -1,8 +1,15 @@
 """Uniting the spellings of an address into one place.
 
-Spellings are reduced to their words: case, punctuation, spacing, notes in brackets, look-alike
-letters and abbreviations don't matter. Then a rare word that is one slip away from a much more
-common one is taken for a typo of it. Numbers are never corrected, so neighbours stay apart.
+Spellings are reduced to their words: case, punctuation, spacing, look-alike letters and abbreviations
+don't matter. Two further steps can be wrong, so each unites only on good evidence, and otherwise
+leaves the address apart with a suggestion:
+
+- Text in brackets is a note to the driver if a house number comes before it and it holds no number
+  itself. Otherwise it may tell places apart, as in "Airport (terminal A)".
+- A rare word is a typo if one slip turns it into a far more common word, and the address into one
+  that is used more often. A replaced letter, or a change in the first, often gives another real name.
+
+Numbers are never corrected or dropped, so neighbours stay apart.
 """
 
 from __future__ import annotations
@@ -10,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.columns import named
+from fleetmart.operators.graph import connected_components
 from fleetmart.operators.skew import lookup_join
-from fleetmart.storage.scratch import reusable, stage
+from fleetmart.storage.scratch import stage
 
 # Latin letters that pass for Cyrillic ones in either case, and ё, which is often typed as е.
 _LOOK_ALIKES = ("abcehkmoptxyё", "авсенкмортхуе")
@@ -32,60 +40,100 @@ _ABBREVIATIONS = {
 # A word is a typo only of one that is used at least this many times as often.
 TYPO_RATIO = 50
 
-# Shorter words are too easily one slip apart by chance; longer runs of letters aren't words.
-_CORRECTABLE = r"word RLIKE r'^\p{L}{6,64}\z'"
+# Shorter words are too easily one slip apart by chance.
+MIN_TYPO_LETTERS = 6
+
+_BRACKETS = r"r'\([^)]*\)?'"
+
 
+def match_addresses(orders: DataFrame, min_typo_letters: int = MIN_TYPO_LETTERS) -> DataFrame:
+    """Every `address` as written, with its place: an id, its most used spelling, and its size.
 
-def match_addresses(orders: DataFrame) -> DataFrame:
-    """Every `address` as written, with its place: an id, its most used spelling, and its size."""
+    `matched_by` tells what it took to get there: the 'words' alone, dropping a 'note', or correcting a
+    'typo' in a word of at least `min_typo_letters` letters. `suggested_place_id` is another place that
+    the address may mean, for a person to decide.
+    """
+    uses = orders.selectExpr("explode(array(point_from, point_to)) AS address").where("address IS NOT NULL")
+    has_note = r"address RLIKE r'^[^(\p{N}]*\p{N}[^(]*\(' AND NOT address RLIKE r'\([^()\p{N}]*\p{N}'"
     spellings = stage(
-        orders.selectExpr("explode(array(point_from, point_to)) AS address")
-        .where("address IS NOT NULL")
-        .groupBy("address")
+        uses.groupBy("address")
         .agg(*named(use_cnt="count(*)"))
-        .selectExpr("*", f"{_words('address')} AS words")
+        .selectExpr("*", f"{has_note} AS has_note", f"regexp_replace(address, {_BRACKETS}, ' ') AS outside")
+        .selectExpr("*", f"{_words('if(has_note, outside, address)')} AS words")
+        .selectExpr(
+            "* EXCEPT (outside)",
+            "md5(if(size(words) = 0, address, array_join(words, ' '))) AS wording",
+            f"md5(array_join({_words('outside')}, ' ')) AS bare_wording",
+        )
     )
-    words = spellings.selectExpr("address", "use_cnt", "explode(array_distinct(words)) AS word").where(_CORRECTABLE)
-    typos = find_typos(words.groupBy("word").agg(*named(uses="sum(use_cnt)")))
-    fixes = lookup_join(words, typos, ["word"]).groupBy("address")
-    fixes = fixes.agg(*named(fixes="map_from_entries(collect_list(struct(word, meant)))"))
-
-    corrected = "array_join(transform(words, word -> coalesce(try_element_at(fixes, word), word)), ' ')"
-    keyed = spellings.join(fixes, "address", "left").selectExpr(
-        "address", "use_cnt", f"md5(if(size(words) = 0, address, {corrected})) AS place_id"
+    wordings = stage(spellings.groupBy("wording").agg(*named(words="any_value(words)", uses="sum(use_cnt)")))
+    readings = stage(_corrected_readings(wordings, min_typo_letters))
+    united = connected_components(readings.where("is_sure").selectExpr("wording AS a", "reading AS b"))
+    place_ids = wordings.join(united.withColumnRenamed("node", "wording"), "wording", "left")
+    place_ids = stage(place_ids.selectExpr("wording", "coalesce(root, wording) AS place_id"))
+
+    placed = lookup_join(spellings.drop("words"), place_ids.join(readings, "wording", "left"), ["wording"]).selectExpr(
+        "address",
+        "use_cnt",
+        "place_id",
+        "CASE WHEN is_sure THEN 'typo' WHEN has_note THEN 'note' ELSE 'words' END AS matched_by",
+        "coalesce(reading, bare_wording) AS wording",
     )
-    keyed = reusable(keyed)
-    places = keyed.groupBy("place_id").agg(
+    placed = stage(lookup_join(placed, place_ids.withColumnRenamed("place_id", "other_id"), ["wording"], "left"))
+    places = placed.groupBy("place_id").agg(
         *named(
             place_name="min_by(address, struct(-use_cnt, length(address), address))",
             spelling_cnt="count(*)",
             place_use_cnt="sum(use_cnt)",
         )
     )
-    return lookup_join(keyed, places, ["place_id"]).selectExpr(
-        "address", "use_cnt", "place_id", "place_name", "spelling_cnt", "place_use_cnt"
+    return lookup_join(placed, places, ["place_id"]).selectExpr(
+        "address", "use_cnt", *places.columns, "matched_by", "nullif(other_id, place_id) AS suggested_place_id"
     )
 
 
+def with_place_names(orders: DataFrame) -> DataFrame:
+    """The orders with both addresses replaced by the names of their places."""
+    names, renamed = stage(match_addresses(orders).select("address", "place_name")), orders
+    for end in ("point_from", "point_to"):
+        joined = lookup_join(renamed, names.withColumnRenamed("address", end), [end], "left", sized_like=orders)
+        renamed = joined.selectExpr(*(f"place_name AS {end}" if name == end else name for name in orders.columns))
+    return renamed
+
+
 def find_typos(vocabulary: DataFrame) -> DataFrame:
-    """For distinct (word, uses): each `word` that looks like a typo, and the word `meant`.
+    """For distinct (word, uses): each `word` that looks like a typo, the word `meant`, and whether that `is_sure`.
 
     Words that differ by one missing, extra, wrong or swapped letter share a form with at most one
     letter left out. Each such form elects its most used word, so words are never compared in pairs.
     """
-    without_one_letter = "transform(sequence(1, length(word) + 1), at -> left(word, at - 1) || substr(word, at + 1))"
-    forms = reusable(vocabulary).selectExpr("*", f"explode(array_distinct({without_one_letter})) AS form")
+    form_hashes = "transform(sequence(1, length(word) + 1), at -> xxhash64(left(word, at - 1) || substr(word, at + 1)))"
+    forms = stage(vocabulary).selectExpr("*", f"explode(array_distinct({form_hashes})) AS form")
     favourites = forms.groupBy("form").agg(*named(favourite="max(struct(uses, word))"))
+    is_swap = "sort_array(split(word, '')) = sort_array(split(meant, ''))"
     return (
         lookup_join(forms, favourites, ["form"])
-        .where(f"favourite.uses >= {TYPO_RATIO} * uses")
+        .where(f"favourite.uses >= {TYPO_RATIO} * uses AND levenshtein(word, favourite.word, 2) > 0")
         .groupBy("word")
         .agg(*named(meant="max(favourite).word"))
+        .selectExpr("*", f"left(word, 1) = left(meant, 1) AND (length(word) <> length(meant) OR {is_swap}) AS is_sure")
     )
 
 
+def _corrected_readings(wordings: DataFrame, min_letters: int) -> DataFrame:
+    """Each `wording` that becomes a more used one, its `reading`, when its typos are corrected."""
+    words = wordings.selectExpr("wording", "uses", "explode(array_distinct(words)) AS word")
+    words = words.where(rf"length(word) >= {min_letters} AND word RLIKE r'^\p{{L}}'")
+    typos = find_typos(words.groupBy("word").agg(*named(uses="sum(uses)")))
+    fixes = lookup_join(words, typos, ["word"]).groupBy("wording")
+    fixes = fixes.agg(*named(fixes="map_from_entries(collect_list(struct(word, meant)))", is_sure="every(is_sure)"))
+    corrected = "array_join(transform(words, word -> coalesce(try_element_at(fixes, word), word)), ' ')"
+    readings = wordings.join(fixes, "wording").selectExpr("wording", "uses", "is_sure", f"md5({corrected}) AS reading")
+    known = lookup_join(readings, wordings.selectExpr("wording AS reading", "uses AS reading_uses"), ["reading"])
+    return known.where("reading_uses > uses").select("wording", "reading", "is_sure")
+
+
 def _words(address: str) -> str:
-    without_notes = rf"regexp_replace({address}, r'\([^)]*\)?', ' ')"
-    folded = f"translate(lower({without_notes}), '{_LOOK_ALIKES[0]}', '{_LOOK_ALIKES[1]}')"
+    folded = f"translate(lower({address}), '{_LOOK_ALIKES[0]}', '{_LOOK_ALIKES[1]}')"
     short = " ".join(f"WHEN '{word}' THEN '{abbreviation}'" for word, abbreviation in _ABBREVIATIONS.items())
     return rf"transform(regexp_extract_all({folded}, r'\p{{L}}+|\p{{N}}+', 0), word -> CASE word {short} ELSE word END)"

@@ -7,7 +7,7 @@ import pytest
 
 from fleetmart.clients.queries import active_clients_approx
 from fleetmart.definitions import definition
-from fleetmart.demand.places import match_addresses
+from fleetmart.demand.places import match_addresses, with_place_names
 from fleetmart.demand.queries import address_rank, ride_quantiles_approx
 from fleetmart.demand.routes import frequent_routes
 from tests.builders import frame
@@ -97,3 +97,30 @@ def test_spellings_of_a_place_are_united_and_neighbours_are_not(spark):
     assert dict(rows_of(matched.select("address", "place_name"))) == {
         address: name for name, spellings in places.items() for address in [name, *spellings]
     }
+
+
+def test_doubtful_matches_stay_apart_with_a_suggestion_whatever_their_counts(spark):
+    # The addresses are made up for the test. Each rare one has the common one that it might mean.
+    common = ["Медовая ул., д. 12", "Аэропорт", "Садовая ул. (у арки, д. 12"]
+    rare = {
+        "Ледовая ул., д. 12": "Медовая ул., д. 12",
+        "Медовая ул., д. 12 (корпус 2)": "Медовая ул., д. 12",
+        "Медовя ул., д. 99": None,
+        "Аэропорт (терминал A)": "Аэропорт",
+        "Аэропорт (терминал D)": "Аэропорт",
+        "Садовая ул. (двор, д. 90": None,
+    }
+    long_name = "Длинно" * 20
+    united = {"Медоавя ул., д. 12": "typo", "Медовая ул., д. 12 (ждать": "note", long_name[:-1]: "typo"}
+    uses = [*[*common, long_name] * 60, *rare, *united]
+    matched = {row.address: row for row in match_addresses(frame(spark, ROUTE, [(one,) for one in uses])).collect()}
+    names = {row.place_id: row.place_name for row in matched.values()}
+    assert sorted(names.values()) == sorted([*common, long_name, *rare])
+    assert {address: names.get(matched[address].suggested_place_id) for address in rare} == rare
+    assert {address: matched[address].matched_by for address in united} == united
+
+
+def test_orders_can_be_counted_by_place(spark):
+    routes = [("Вокзал", "Парк"), ("Вокзал", "Парк"), ("ВОКЗАЛ ", None), (None, "парк")]
+    expected = [("Вокзал", "Парк"), ("Вокзал", "Парк"), ("Вокзал", None), (None, "Парк")]
+    assert Counter(rows_of(with_place_names(frame(spark, ROUTE, routes)))) == Counter(expected)

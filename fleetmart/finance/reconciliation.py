@@ -8,9 +8,8 @@ from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import money
 from fleetmart.functions.times import day_of, whole_seconds_between
 from fleetmart.operators.ordered import ordered_groups, previous
-from fleetmart.operators.skew import lookup_join
 from fleetmart.storage.scratch import reusable
-from fleetmart.warehouse.matching import first_rides, payer_candidates, with_holder_count
+from fleetmart.warehouse.matching import PayerSearch, with_holder_count
 
 REPEAT_WITHIN_SECONDS = 300
 
@@ -55,10 +54,7 @@ def unexplained_payments(rides: DataFrame, clients: DataFrame, payments: DataFra
     themselves are never listed.
     """
     rides = reusable(rides.select("client_phone_num", "price_amt", "ride_arrival_dt"))
-    payers = payer_candidates(rides, clients, payments)
-    matched = lookup_join(payers, first_rides(rides), ["phone_num", "transaction_amt"])
-    matched = matched.where("ride_arrival_dt < transaction_dt").select("transaction_id").distinct()
-    return with_holder_count(payments.join(matched, "transaction_id", "left_anti"), clients).selectExpr(
+    return with_holder_count(PayerSearch.plan(rides, clients, payments).unmatched(payments), clients).selectExpr(
         "*",
         """CASE WHEN card_num IS NULL THEN 'no_card'
                 WHEN holder_cnt = 0 THEN 'no_client'

@@ -6,17 +6,22 @@ that moment, and matches those phones' earlier rides of the same price.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.columns import named
-from fleetmart.operators.intervals import Span, count_covering, join_within, lookup_version
+from fleetmart.operators.intervals import Span, count_covering, join_within, total_within
+from fleetmart.operators.ordered import ordered_groups, previous, running_sum
+from fleetmart.operators.skew import lookup_join
 from fleetmart.storage.scratch import reusable, stage
 from fleetmart.warehouse.tables import FACT_PAYMENTS
 
-# A card that more phones than this have used, such as a firm's, is widely shared.
-SHARED_CARD_PHONES = 50
+# Listing this many holders for the average payment costs about as much as working out a shorter search.
+LISTED_HOLDERS_PER_PAYMENT = 8
 
 _RIDE_COLUMNS = ("ride_id", "client_phone_num", "price_amt", "ride_arrival_dt", "ride_start_dt", "ride_end_dt")
+_CARD_AND_AMOUNT = ("card_num", "transaction_amt")
 _WHILE_HELD = Span("start_dt", "end_dt", includes_start=False, includes_end=False)
 _AFTER_ARRIVAL = Span("ride_arrival_dt", "CAST(NULL AS timestamp_ntz)", includes_start=False)
 
@@ -32,32 +37,62 @@ def with_holder_count(payments: DataFrame, clients: DataFrame) -> DataFrame:
     return count_covering(payments, _holdings(clients), ["card_num"], "transaction_dt", _WHILE_HELD, "holder_cnt")
 
 
-def first_rides(rides: DataFrame) -> DataFrame:
-    """Per phone_num and price, as transaction_amt: the earliest ride_arrival_dt. Any later payment has a match."""
-    prices = rides.groupBy(*named(phone_num="client_phone_num", transaction_amt="price_amt"))
-    return prices.agg(*named(ride_arrival_dt="min(ride_arrival_dt)"))
-
-
-def payer_candidates(rides: DataFrame, clients: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments with a phone_num that held the card: a part of `card_payments` that has all that match a ride.
+@dataclass(frozen=True)
+class PayerSearch:
+    """Intervals that between them contain every payment with each phone whose ride it matches, once.
 
-    Listing all holders of a widely shared card for each of its payments would be quadratic. For such
-    cards the search starts from the other end, with the phones that had a ride of the amount paid.
+    `holdings` are searched by card, and `claims` by card and amount. Everything found in a claim is a
+    match. `fares` has each phone_num's earliest ride_arrival_dt per price, as transaction_amt.
     """
-    holdings = reusable(_holdings(clients).where("phone_num IS NOT NULL"))
-    card_users = holdings.select("card_num", "phone_num").distinct()
-    shared_cards = card_users.groupBy("card_num").count().where(f"count > {SHARED_CARD_PHONES}")
-    columns = (*FACT_PAYMENTS.columns, "phone_num")
-    if shared_cards.isEmpty():
-        return card_payments(holdings, payments).selectExpr(*columns)
-
-    shared_cards = stage(shared_cards)
-    own, shared = (holdings.join(shared_cards, "card_num", how) for how in ("left_anti", "left_semi"))
-    fares = reusable(first_rides(rides)).join(reusable(shared.select("phone_num", "card_num").distinct()), "phone_num")
-    riders = join_within(fares, payments, ["card_num", "transaction_amt"], _AFTER_ARRIVAL, "transaction_dt")
-    checked = lookup_version(riders, shared, ["phone_num", "card_num"], "transaction_dt", ["start_dt"])
-    by_amount = checked.where("start_dt < transaction_dt")
-    return card_payments(own, payments).selectExpr(*columns).union(by_amount.selectExpr(*columns))
+
+    fares: DataFrame
+    holdings: DataFrame
+    claims: DataFrame | None
+
+    @classmethod
+    def plan(cls, rides: DataFrame, clients: DataFrame, payments: DataFrame) -> PayerSearch:
+        """Choose the search so that it costs little more than its input and its result.
+
+        Listing each payment's holders is quadratic for a card that many phones hold at once, and listing
+        each holder's fares is so for a phone that keeps changing cards. So every spell of a phone with a
+        card takes the shorter list. The counting is skipped where listing all holders is surely linear.
+        """
+        prices = rides.groupBy(*named(phone_num="client_phone_num", transaction_amt="price_amt"))
+        fares = prices.agg(*named(ride_arrival_dt="min(ride_arrival_dt)"))
+        holdings = reusable(_holdings(clients).where("phone_num IS NOT NULL"))
+        if _holders_per_payment(holdings, payments) <= LISTED_HOLDERS_PER_PAYMENT:
+            return cls(fares, holdings, None)
+
+        fares = stage(fares)
+        spells = total_within(
+            _spells(holdings, payments), payments, ["card_num"], _WHILE_HELD, "transaction_dt", {"payment_cnt": "1"}
+        )
+        fare_counts = fares.groupBy("phone_num").agg(*named(fare_cnt="count(*)"))
+        spells = stage(lookup_join(spells.where("payment_cnt > 0"), fare_counts, ["phone_num"]))
+        claims = spells.where("payment_cnt > fare_cnt").join(fares, "phone_num")
+        claims = claims.where("ride_arrival_dt < end_dt").selectExpr(
+            "phone_num", "card_num", "transaction_amt", "greatest(start_dt, ride_arrival_dt) AS start_dt", "end_dt"
+        )
+        return cls(fares, spells.where("payment_cnt <= fare_cnt").drop("payment_cnt", "fare_cnt"), claims)
+
+    def payers(self, payments: DataFrame) -> DataFrame:
+        """Payments with a phone_num that held the card: a part of `card_payments` with all that match a ride."""
+        columns = (*FACT_PAYMENTS.columns, "phone_num")
+        by_card = card_payments(self.holdings, payments).selectExpr(*columns)
+        if self.claims is None:
+            return by_card
+        by_amount = join_within(self.claims, payments, _CARD_AND_AMOUNT, _WHILE_HELD, "transaction_dt")
+        return by_card.union(by_amount.selectExpr(*columns))
+
+    def unmatched(self, payments: DataFrame) -> DataFrame:
+        """The payments that match no ride. Claims are only counted, so their many matches are never listed."""
+        by_card = lookup_join(card_payments(self.holdings, payments), self.fares, ["phone_num", "transaction_amt"])
+        matched = by_card.where("ride_arrival_dt < transaction_dt").select("transaction_id").distinct()
+        others = payments.join(matched, "transaction_id", "left_anti")
+        if self.claims is None:
+            return others
+        counted = count_covering(others, self.claims, _CARD_AND_AMOUNT, "transaction_dt", _WHILE_HELD, "claim_cnt")
+        return counted.where("claim_cnt = 0").drop("claim_cnt")
 
 
 def payment_matches(rides: DataFrame, clients: DataFrame, payments: DataFrame) -> DataFrame:
@@ -67,7 +102,7 @@ def payment_matches(rides: DataFrame, clients: DataFrame, payments: DataFrame) -
     is many to many; `fleetmart.finance.settlement` pairs orders and payments one to one.
     """
     rides = reusable(rides.selectExpr(*_RIDE_COLUMNS))
-    offers = payer_candidates(rides, clients, payments).selectExpr(
+    offers = PayerSearch.plan(rides, clients, payments).payers(payments).selectExpr(
         "phone_num AS client_phone_num", "transaction_amt AS price_amt", *FACT_PAYMENTS.columns
     )
     pairs = join_within(rides, offers, ["client_phone_num", "price_amt"], _AFTER_ARRIVAL, "transaction_dt", "left")
@@ -79,3 +114,28 @@ def payment_matches(rides: DataFrame, clients: DataFrame, payments: DataFrame) -
 def _holdings(clients: DataFrame) -> DataFrame:
     """The client versions that can have a payment. A payment's card is never empty text."""
     return clients.where("start_dt < end_dt AND card_num <> ''").drop("deleted_flag")
+
+
+def _holders_per_payment(holdings: DataFrame, payments: DataFrame) -> float:
+    """An upper bound on the mean: as if every phone that ever used a card had held it all the time."""
+    phones = holdings.groupBy("card_num").agg(*named(phone_cnt="count(DISTINCT phone_num)")).where("phone_cnt > 1")
+    cards = payments.groupBy("card_num").count().join(phones, "card_num", "left")
+    return cards.selectExpr("coalesce(sum(double(count) * coalesce(phone_cnt, 1)) / sum(count), 0)").first()[0]
+
+
+def _spells(holdings: DataFrame, payments: DataFrame) -> DataFrame:
+    """A phone's consecutive versions on one card as one interval.
+
+    A payment at the very moment between two versions belongs to neither, so a spell ends there too.
+    """
+    moments = payments.selectExpr("card_num", "transaction_dt AS start_dt", "true AS is_paid_at_start").distinct()
+    marked = lookup_join(holdings, moments, ["card_num", "start_dt"], "left")
+    return (
+        ordered_groups(marked, ["phone_num", "card_num"], ["start_dt"])
+        .add(previous_end_dt=previous("end_dt"))
+        .add(spell_no=running_sum("if(previous_end_dt = start_dt AND is_paid_at_start IS NULL, 0, 1)"))
+        .rows()
+        .groupBy("phone_num", "card_num", "spell_no")
+        .agg(*named(start_dt="min(start_dt)", end_dt="max(end_dt)"))
+        .drop("spell_no")
+    )

@@ -6,20 +6,27 @@ row per line below a file's header (line_id, file_name, line_text), ordered in i
 
 from __future__ import annotations
 
-import re
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.columns import ddl
+from fleetmart.operators.skew import shuffle_partitions
+from fleetmart.storage.files import Folder
+from fleetmart.storage.scratch import stage
+from fleetmart.storage.task_files import list_files, open_folder
 
 WAYBILL_FILE_COLUMNS = {"file_name": "string", "xml_text": "string", "landed_dt": "timestamp_ntz"}
 PAYMENT_FILE_COLUMNS = {"file_name": "string", "header_text": "string", "landed_dt": "timestamp_ntz"}
 PAYMENT_LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 
-# Up to this many new files are opened by name. Beyond it the folder is scanned and filtered.
-MAX_NAMED_FILES = 50_000
+# A bank file is read in parts of this size.
+FILE_PART_BYTES = 8 * 1024 * 1024
 
 # Spark reports file names URL-encoded, except for the plus sign.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -69,39 +76,65 @@ class PaymentArchive:
 
 @dataclass(frozen=True)
 class _FolderDrop:
-    """A folder of files. Spark doesn't list files of zero bytes, so those count as not yet landed."""
+    """A folder of files. Executors list it and open just the wanted files, whatever their name, size or number."""
 
     spark: SparkSession
     folder: str
 
     def listing(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.folder).selectExpr(_FILE_NAME, _LANDED)
+        return self._files().drop("byte_cnt")
 
-    def _open(self, reader: DataFrameReader, only: DataFrame | None) -> DataFrame:
-        if only is None:
-            return reader.load(self.folder)
-        names = [row.file_name for row in only.take(MAX_NAMED_FILES + 1)]
-        if not names:
-            return reader.load(self.folder).where("false")
-        if len(names) > MAX_NAMED_FILES:
-            return reader.load(self.folder)
-        return reader.load([f"{self.folder}/{_escape_glob(name)}" for name in names])
+    def _files(self) -> DataFrame:
+        # Files keep landing, so the listing is frozen for tasks that read it again.
+        files = list_files(self.spark, self.folder)
+        return stage(files.selectExpr("file_name", "CAST(modified_at AS timestamp_ntz) AS landed_dt", "byte_cnt"))
 
 
 class WaybillFolder(_FolderDrop):
     """A folder of XML files."""
 
     def contents(self, condition: str, only: DataFrame | None = None) -> DataFrame:
-        files = decode_files(self._open(self.spark.read.format("binaryFile"), only))
-        return _named_in(files.where(condition), only)
+        uri = Folder(self.spark, self.folder).uri
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = open_folder(uri)
+            for batch in batches:
+                contents = []
+                for name in batch["file_name"].to_pylist():
+                    with folder.open_input_file(name) as file:
+                        contents.append(file.read())
+                yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+        files = _named_in(self.listing().where(condition), only)
+        files = files.repartition(shuffle_partitions(files))
+        opened = files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+        return opened.selectExpr("file_name", "CAST(content AS string) AS xml_text", "landed_dt")
 
 
 class PaymentFolder(_FolderDrop):
-    """A folder of tab-separated files with a header. Large files are read by many tasks."""
+    """A folder of tab-separated files with a header. Large files are read by many tasks; a line's id is its offset."""
 
     def contents(self, condition: str, only: DataFrame | None = None) -> DataFrame:
-        lines = locate_lines(self._open(self.spark.read.format("text").option("lineSep", "\n"), only))
-        return _named_in(lines_below_header(lines.where(condition)), only)
+        uri, part_bytes = Folder(self.spark, self.folder).uri, FILE_PART_BYTES
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = open_folder(uri)
+            for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+                with io.BufferedReader(folder.open_input_file(part["file_name"]), 2**20) as file:
+                    # The first line is the header, or the rest of one that the part before has read.
+                    offset, lines = file.seek(part["start"]) + len(file.readline()), {}
+                    while offset <= part["start"] + part_bytes and (line := file.readline()):
+                        lines[offset] = line.removesuffix(b"\n")
+                        offset += len(line)
+                if lines:
+                    names = [part["file_name"]] * len(lines)
+                    yield pa.record_batch({"line_id": list(lines), "file_name": names, "line": list(lines.values())})
+
+        files = _named_in(self._files().where(condition), only)
+        parts = files.selectExpr("file_name", f"explode(sequence(0L, byte_cnt, {part_bytes}L)) AS start")
+        parts = parts.repartition(shuffle_partitions(parts))
+        lines = parts.mapInArrow(read, "line_id bigint, file_name string, line binary")
+        return lines.selectExpr("line_id", "file_name", "make_valid_utf8(CAST(line AS string)) AS line_text")
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -132,7 +165,3 @@ def lines_below_header(located: DataFrame) -> DataFrame:
 
 def _named_in(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return rows if files is None else rows.join(files, "file_name", "left_semi")
-
-
-def _escape_glob(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)

@@ -76,7 +76,7 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 
 def _element_reader(tag: str, schema: StructType) -> Callable[[Column], Column]:
-    """A function from an XML file to its `tag` elements, shaped as `schema`; null if not well-formed.
+    """A function from an XML file to its `tag` elements, in any namespace, shaped as `schema`; null if not well-formed.
 
     `from_xml` isn't used because it accepts text after the root element, keeps the last of repeated
     children and finds elements at one depth only. The helpers are nested so that they travel to the
@@ -104,6 +104,8 @@ def _element_reader(tag: str, schema: StructType) -> Callable[[Column], Column]:
             root = ElementTree.fromstring(decode(content or b""))
         except (ElementTree.ParseError, LookupError, ValueError):
             return None
+        for element in root.iter():
+            element.tag = element.tag.rpartition("}")[2]
         return [shape(element, schema) for element in root.iter(tag)]
 
     @F.arrow_udf(result_type)

@@ -69,6 +69,7 @@ def test_waybill_files_are_parsed_as_xml(spark):
     prolog = "\N{BYTE ORDER MARK}<?xml version='1.0' encoding='windows-1251'?>"
     outcomes = {
         WAYBILL: (None, 1, 0),
+        f"<a xmlns='urn:example:waybills'>{WAYBILL}</a>": (None, 1, 0),
         f"{prolog}<a><b>{WAYBILL}</b>{WAYBILL}</a>": (None, 2, 0),
         f"<a><!-- {WAYBILL} --></a>": ("no_waybill", 0, 0),
         f"<a>{WAYBILL}<waybill/></a>": ("invalid_waybill", 1, 1),
@@ -99,9 +100,7 @@ def test_waybill_texts_are_resolved_and_trimmed_and_the_first_child_counts(spark
     ]
 
 
-@pytest.mark.parametrize("named_files", [drops.MAX_NAMED_FILES, 0])
-def test_drop_folders_are_loaded_file_by_file_over_several_runs(spark, warehouse, tmp_path, monkeypatch, named_files):
-    monkeypatch.setattr(drops, "MAX_NAMED_FILES", named_files)
+def test_drop_folders_are_loaded_file_by_file_over_several_runs(spark, warehouse, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
     folders = drops.WaybillFolder(spark, str(drop)), drops.PaymentFolder(spark, str(drop))
@@ -132,6 +131,27 @@ def test_drop_folders_are_loaded_file_by_file_over_several_runs(spark, warehouse
     assert rows_of(quarantined) == [(2, "cut.xml", "<a>"), (3, "cut.xml", "<a>")]
 
 
+def test_a_folder_gives_what_an_archive_of_it_gives_even_for_empty_and_hidden_files(spark, tmp_path):
+    files = {"empty.xml": "", "_b.xml": WAYBILL, ".c.xml": WAYBILL, "_cut.xml": "<a>", "d:e.xml": "<a/>"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    archive = drops.WaybillArchive(spark, write_sources(tmp_path / "archive", waybill_files=files.items()))
+    in_folder, in_archive = (
+        rows_of(parse_waybill_files(drop.contents("true")).select("file_name", "reason", "valid_cnt"))
+        for drop in (drops.WaybillFolder(spark, str(tmp_path)), archive)
+    )
+    assert in_folder == in_archive and ("empty.xml", "unreadable", 0) in in_folder
+
+
+def test_only_the_wanted_files_of_a_folder_are_opened(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text("header\nline")
+    only = frame(spark, {"file_name": "string"}, [("new",)])
+    reads = [kind(spark, str(tmp_path)).contents("true", only) for kind in (drops.WaybillFolder, drops.PaymentFolder)]
+    (tmp_path / "old").unlink()
+    assert [rows_of(read.select("file_name")) for read in reads] == [[("new",)]] * 2
+
+
 def test_a_waybill_file_is_read_in_its_declared_encoding(spark, tmp_path):
     for name, encoding in (("known.xml", "windows-1251"), ("unknown.xml", "no-such-encoding")):
         text = f"<?xml version='1.0' encoding='{encoding}'?>{WAYBILL.replace('A1', 'Х1')}"
@@ -143,12 +163,11 @@ def test_a_waybill_file_is_read_in_its_declared_encoding(spark, tmp_path):
     ]
 
 
-def test_a_bank_file_read_by_many_tasks_keeps_its_line_order(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+def test_a_bank_file_read_by_many_tasks_keeps_its_line_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drops, "FILE_PART_BYTES", 7)
     lines = [str(number) if number % 4 else "" for number in range(500)]
     (tmp_path / "large.csv").write_text("\n".join(["header", *lines]))
-    read = drops.PaymentFolder(session, str(tmp_path)).contents("true")
+    read = drops.PaymentFolder(spark, str(tmp_path)).contents("true")
     assert [row.line_text for row in read.orderBy("line_id").collect()] == lines
 
 

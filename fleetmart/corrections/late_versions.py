@@ -7,27 +7,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.times import timestamp
-from fleetmart.storage.scratch import reusable
+from fleetmart.operators.multisets import surplus
+from fleetmart.storage.scratch import stage
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import Dimension
 
 
-def merge_late_rows(dimension: Dimension, warehouse: Warehouse, source_rows: DataFrame, since: datetime) -> DataFrame:
-    """Add the source rows that landed after `since` and aren't stored, splitting the intervals they fall into.
+def merge_late_rows(
+    dimension: Dimension, warehouse: Warehouse, source_rows: DataFrame, since: datetime | None = None
+) -> DataFrame:
+    """Add the source rows that aren't stored, splitting the intervals they fall into.
 
-    Rows that a nightly run or an earlier merge has stored are recognised, so a merge can be repeated.
-    Returns the dimension with each row's `action`: 'inserted', 'updated' or 'kept'.
+    With `since`, only rows that landed after it are looked at. Rows that a nightly run or an earlier
+    merge has stored are recognised, so a merge can be repeated. Returns the dimension with each row's
+    `action`: 'inserted', 'updated' or 'kept'.
     """
     table = warehouse.table(dimension.table)
-    before = table.read()
-    is_recent = f"landed_dt > {timestamp(since)}"
-    offered = dimension.versions(source_rows.where(is_recent))
-    missing = reusable(offered.exceptAll(before.where(is_recent).selectExpr(*offered.columns)))
-    (earliest,) = missing.selectExpr("min(start_dt)").first()
-    merge_no = (table.largest("merge_no")[0] or 0) + 1
-    if earliest is not None:
-        dimension.merge(table, missing.selectExpr("*", f"{merge_no} AS merge_no"), ending_from=earliest)
-
-    after = table.read()
-    changed = after.exceptAll(before).selectExpr("*", f"if(merge_no = {merge_no}, 'inserted', 'updated') AS action")
-    return changed.union(after.intersectAll(before).selectExpr("*", "'kept'")).drop(*dimension.table.audit)
+    offered, stored = dimension.versions(source_rows), table.read()
+    if since is not None:
+        offered, stored = offered.where(f"landed_dt > {timestamp(since)}"), table.read_since("landed_dt", since)
+    missing = stage(surplus(offered, stored.select(offered.columns)))
+    merge_no = table.version() + 1
+    if not missing.isEmpty():
+        dimension.merge(table, missing, merge_no)
+    action = f"CASE {merge_no} WHEN merge_no THEN 'inserted' WHEN revision_no THEN 'updated' ELSE 'kept' END"
+    return table.read().selectExpr(*dimension.table.columns, f"{action} AS action")

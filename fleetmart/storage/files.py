@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import lru_cache
 from uuid import uuid4
 
@@ -33,12 +34,18 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path parts of the entries that match a glob pattern, sorted."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names(pattern)`, without fetching the others."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def last_number(self, template: str) -> int:
+        """How many of the files `template.format(1)`, `(2)`, ... exist, found by bisection instead of listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._fs.exists(self._child(template.format(number)))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -62,19 +69,28 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._root, name)
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder below `parent` that disappears with the application at the latest."""
+class NewFolder(Folder):
+    """A uniquely named folder that this object makes below `parent`. Only such a folder can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/fleetmart-{label}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.create()
-        self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.cancelDeleteOnExit(self._root)
         self._fs.delete(self._root, True)
+
+    def remove_part(self, name: str) -> None:
+        """Remove one of the folders that were written into this one."""
+        self._fs.delete(self._child(name), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that disappears with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, f"fleetmart-{label}-")
+        self._fs.deleteOnExit(self._root)

@@ -13,18 +13,23 @@ tell after a restart whether its batch took effect. A table has one writer at a
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ddl
 from fleetmart.functions.times import day_of, timestamp
-from fleetmart.storage.files import Folder
+from fleetmart.storage.files import Folder, NewFolder
+
+KEY_BUCKETS_SETTING = "spark.fleetmart.keyBuckets"
+KEY_BUCKETS = 4
+
+_VERSION_FILE = "version-{:010d}.json"
 
 
 class Batch(NamedTuple):
@@ -41,6 +46,8 @@ class TableSpec:
     `audit` columns are stored for the loads' own use and left out of published results.
     `partition_by` is a column or an expression with few values, such as the week of a time.
     `searched_by` names the time columns that `Table.read_since` may be asked about.
+    `bucket_by` is a key whose hash divides each such period further, into partitions "<period>_<bucket>".
+    The number of buckets comes from the session whenever the table is written whole.
     """
 
     name: str
@@ -48,6 +55,7 @@ class TableSpec:
     audit: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     searched_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -64,12 +72,13 @@ class _Version:
     number: int = 0
     partition_of_folder: dict[str, str] = field(default_factory=dict)
     last_batch_of_writer: dict[str, int] = field(default_factory=dict)
+    buckets: int = 1
 
     def followed_by(self, written: dict[str, str], replaced: Collection[str], batch: Batch | None) -> _Version:
         gone = set(replaced)
         kept = {folder: partition for folder, partition in self.partition_of_folder.items() if partition not in gone}
         progress = {} if batch is None else {batch.writer: batch.number}
-        return _Version(self.number + 1, kept | written, self.last_batch_of_writer | progress)
+        return _Version(self.number + 1, kept | written, self.last_batch_of_writer | progress, self.buckets)
 
 
 class Table:
@@ -79,10 +88,27 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, f"{root}/{spec.name}")
+        self._own_folders: list[NewFolder] = []
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Later changes don't affect the frame."""
-        return self._scan(self.spec.stored_columns, partitions)
+        stored = self._current().partition_of_folder
+        wanted = set(stored.values() if partitions is None else partitions)
+        return self._scan(self.spec.stored_columns, (folder for folder in stored if stored[folder] in wanted))
+
+    def read_change(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that only the version `since` has, and of those that only `until` has.
+
+        Rows that were rewritten unchanged are on both sides. Version 0 is the empty table.
+        """
+        old, new = (self._version(number).partition_of_folder.keys() for number in (since, until))
+        return self._scan(self.spec.stored_columns, old - new), self._scan(self.spec.stored_columns, new - old)
+
+    def has_only_grown(self, since: int, until: int) -> bool:
+        """Whether the version `until` still has every folder of the version `since`."""
+        if since > until:
+            return False
+        return self._version(since).partition_of_folder.keys() <= self._version(until).partition_of_folder.keys()
 
     def read_since(self, column: str, moment: date) -> DataFrame:
         """The stored rows whose `column` is at or after `moment`, skipping the files that have none.
@@ -91,12 +117,16 @@ class Table:
         date of each `searched_by` column is stored beside it.
         """
         day, since = f"day_of_{column}", timestamp(moment)
-        rows = self._scan({**self.spec.stored_columns, day: "date"})
+        rows = self._scan({**self.spec.stored_columns, day: "date"}, self._current().partition_of_folder)
         return rows.where(f"({day} >= {day_of(since)} OR {day} IS NULL) AND {column} >= {since}").drop(day)
 
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._folder.last_number(_VERSION_FILE)
+
     def exists(self) -> bool:
         """Whether anything has been written, be it zero rows."""
-        return self._current().number > 0
+        return self.version() > 0
 
     def largest(self, *columns: str) -> tuple:
         """The largest stored value of each column, None where there is none."""
@@ -106,14 +136,22 @@ class Table:
 
     def partitions_since(self, moment: date) -> list[str]:
         """For a table partitioned by period: the stored ones that can hold `moment` or later."""
-        stored = sorted(set(self._current().partition_of_folder.values()))
-        begun = sum(partition <= moment.isoformat() for partition in stored)
-        return stored[max(begun - 1, 0) :]
+        current = self._current()
+        return _periods_since(current, dict.fromkeys(range(current.buckets), moment))
+
+    def partitions_reached(self, keys: DataFrame, moment: str) -> list[str]:
+        """Like `partitions_since`, but only in the buckets of `keys`, and in each from its own earliest `moment`."""
+        current = self._current()
+        earliest = keys.groupBy(F.expr(self._bucket(current.buckets))).agg(F.min(F.expr(moment)))
+        return _periods_since(current, dict(earliest.collect()))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` belong."""
-        values = rows.selectExpr(f"CAST({self.spec.partition_by} AS string)").distinct()
-        return [value for (value,) in values.collect()]
+        return [value for (value,) in rows.selectExpr(self.partition_of_row()).distinct().collect()]
+
+    def partition_of_row(self) -> str:
+        """The expression that gives a row's partition."""
+        return f"CAST({self._partition(self._current().buckets)} AS string)"
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that `writer` has applied."""
@@ -136,13 +174,15 @@ class Table:
         if batch is not None and self.has_applied(batch):
             return
         base = self._current()
+        if self.spec.bucket_by and (partitions is None or not base.partition_of_folder):
+            base = replace(base, buckets=int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS))))
         replaced = base.partition_of_folder.values() if partitions is None else partitions
-        self._publish(base.followed_by(self._write_files(rows), replaced, batch))
+        self._publish(base.followed_by(self._write_files(rows, base.buckets), replaced, batch))
 
     def replace_own_partitions(self, rows: DataFrame) -> None:
         """Put `rows` in place of the partitions in which they belong, leaving the others alone."""
         base = self._current()
-        written = self._write_files(rows)
+        written = self._write_files(rows, base.buckets)
         self._publish(base.followed_by(written, written.values(), None))
 
     def upsert(self, rows: DataFrame, keys: DataFrame, batch: Batch, partitions: Collection[str] | None = None) -> None:
@@ -157,19 +197,37 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for the operator to expire."""
-        used = {folder.split("/")[1] for folder in self._current().partition_of_folder}
-        return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data/*") if name not in used]
+        used = self._current().partition_of_folder
+        writes = {f"data/{name}" for name in self._folder.names("data/*")}
+        partly_used = {folder.rpartition("/")[0] for folder in used} & writes
+        parts = {f"{write}/{name}" for write in partly_used for name in self._folder.names(f"{write}/*=*")}
+        return [f"{self._folder.path}/{folder}" for folder in sorted((writes - partly_used | parts) - used.keys())]
+
+    def discard_own_history(self) -> None:
+        """Remove those of the `unused_folders` that this very object has written. Frames read earlier stop working."""
+        unused = set(self.unused_folders())
+        for folder in self._own_folders:
+            for part in folder.names("*=*"):
+                if f"{folder.path}/{part}" in unused:
+                    folder.remove_part(part)
+            if folder.path in unused:
+                folder.remove()
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("version-*.json")
-        return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
-
-    def _scan(self, columns: Mapping[str, str], partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            f"{self._folder.path}/{folder}"
-            for folder, partition in self._current().partition_of_folder.items()
-            if partitions is None or partition in partitions
-        ]
+        return self._version(self.version())
+
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(self._folder.read_text(_VERSION_FILE.format(number)))) if number else _Version()
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({self.spec.bucket_by}), {buckets})"
+
+    def _partition(self, buckets: int) -> str:
+        period = self.spec.partition_by
+        return f"concat({period}, '_', {self._bucket(buckets)})" if buckets > 1 else period
+
+    def _scan(self, columns: Mapping[str, str], folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
@@ -179,22 +237,36 @@ class Table:
         reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
         return reader.parquet(*paths).selectExpr(*columns)
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame, buckets: int) -> dict[str, str]:
         """Write `rows` where no reader looks yet. Returns the partition of each new folder."""
-        folder = f"data/{uuid4().hex}"
-        path = f"{self._folder.path}/{folder}"
+        target = NewFolder(self.spark, f"{self._folder.path}/data")
+        self._own_folders.append(target)
+        folder = f"data/{target.name}"
         rows = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.stored_columns.items()),
             *(f"{day_of(name)} AS day_of_{name}" for name in self.spec.searched_by),
         )
         if self.spec.partition_by is None:
-            rows.write.parquet(path)
+            rows.write.parquet(target.path, mode="append")
             return {folder: ""}
         column = self.spec.partition_name
         # Unlike a repartition, the hint lets Spark spread one large partition over many tasks.
-        rows = rows.withColumn(column, F.expr(self.spec.partition_by)).hint("rebalance", column)
-        rows.write.parquet(path, partitionBy=column)
+        rows = rows.withColumn(column, F.expr(self._partition(buckets))).hint("rebalance", column)
+        rows.write.parquet(target.path, mode="append", partitionBy=column)
         return {f"{folder}/{name}": name.split("=")[1] for name in self._folder.names(f"{folder}/{column}=*")}
 
     def _publish(self, version: _Version) -> None:
-        self._folder.publish_text(f"version-{version.number:010d}.json", json.dumps(asdict(version)))
+        self._folder.publish_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version)))
+
+
+def _periods_since(version: _Version, moment_of_bucket: Mapping[int, date]) -> list[str]:
+    """In each of the buckets, the partition in which its moment lies and all later ones."""
+    periods = defaultdict(list)
+    for partition in sorted(set(version.partition_of_folder.values())):
+        start, _, bucket = partition.partition("_")
+        periods[int(bucket or 0)].append((start, partition))
+    found = []
+    for bucket, moment in moment_of_bucket.items():
+        begun = sum(start <= moment.isoformat() for start, _ in periods[bucket])
+        found += [partition for _, partition in periods[bucket][max(begun - 1, 0) :]]
+    return sorted(found)

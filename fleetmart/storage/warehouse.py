@@ -14,10 +14,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
+        self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         """The table laid out by `spec`. It comes into being with its first write."""
-        return Table(self.spark, self.root, spec)
+        if spec not in self._tables:
+            self._tables[spec] = Table(self.spark, self.root, spec)
+        return self._tables[spec]
 
     def read(self, spec: TableSpec, *audit: str) -> DataFrame:
         """The table's published columns, followed by the `audit` columns asked for."""

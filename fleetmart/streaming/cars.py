@@ -9,7 +9,8 @@ from fleetmart.fleet.sessions import SESSION_COLUMNS, SESSION_GAP, hourly_spells
 from fleetmart.functions.columns import named, same_values
 from fleetmart.functions.text import trimmed
 from fleetmart.functions.times import week_of
-from fleetmart.storage.scratch import cached
+from fleetmart.storage.reach import Reach
+from fleetmart.storage.scratch import cached, stage
 from fleetmart.storage.table import Batch, TableSpec
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.streaming.feeds import maintain
@@ -27,7 +28,7 @@ CAR_STATUS = TableSpec(
         "event_cnt": "bigint",
     },
 )
-CAR_SESSIONS = TableSpec("car_sessions", SESSION_COLUMNS, partition_by=week_of("end_dt"))
+CAR_SESSIONS = TableSpec("car_sessions", SESSION_COLUMNS, partition_by=week_of("end_dt"), bucket_by="car_plate_num")
 
 # What a car is doing after each event.
 STATUS_AFTER = {"READY": "waiting", "BEGIN": "driving", "END": "free", "CANCEL": "free"}
@@ -73,9 +74,11 @@ def track_car_sessions(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
     table = warehouse.table(CAR_SESSIONS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        (earliest,) = rows.selectExpr("min(dt)").first()
-        if earliest is not None:
-            reachable = table.partitions_since(earliest - SESSION_GAP)
-            table.replace(unite_spells(table.read(reachable).unionByName(hourly_spells(rows))), batch, reachable)
+        spells, gap = stage(hourly_spells(rows)), f"INTERVAL {SESSION_GAP.total_seconds()} SECONDS"
+        reach = Reach.of(table, spells, since=f"start_dt - {gap}", until=f"end_dt + {gap}")
+        nearby = stage(reach.rows())
+        partitions = table.partitions_of(nearby)
+        sessions = unite_spells(nearby.unionByName(spells))
+        table.replace(reach.other_rows(partitions).unionByName(sessions), batch, partitions)
 
     return maintain(events, warehouse, CAR_SESSIONS, apply)

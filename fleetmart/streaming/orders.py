@@ -1,8 +1,8 @@
 """Live tables with rows per order.
 
 The three ride jobs work alike: a batch is appended to a log, the orders it touches are worked out
-again from that log, and their rows replace the stored ones. Tables are partitioned by the week of
-the order, so only the weeks that a batch touches are rewritten.
+again from that log, and their rows replace the stored ones. Logs and results are partitioned
+by blocks of order ids, and a batch reads and rewrites only the blocks of its own orders.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import speed_kmh
-from fleetmart.functions.times import seconds_between, week_of, whole_seconds_between
+from fleetmart.functions.times import seconds_between, whole_seconds_between
 from fleetmart.operators.skew import lookup_join
 from fleetmart.sources.inputs import Sources
 from fleetmart.sources.tables import MOVEMENT, ORDERS
@@ -24,38 +24,37 @@ from fleetmart.storage.warehouse import Warehouse
 from fleetmart.streaming.feeds import maintain
 from fleetmart.warehouse.dimensions import CLIENT_HISTORY
 from fleetmart.warehouse.driver_reports import SPEED_LIMIT_KMH
-from fleetmart.warehouse.orders import OrderSet, order_milestones
+from fleetmart.warehouse.orders import OrderSet, order_block, order_milestones
 from fleetmart.warehouse.rides import ORDER_DETAILS, event_sequences, ride_times
 from fleetmart.warehouse.tables import DIM_CLIENTS, FACT_RIDES, FACT_WAYBILLS
 from fleetmart.warehouse.waybills import with_driver
 
-_ORDER_TIME = {"order_dt": "timestamp_ntz"}
-_ORDER_WEEK = week_of("order_dt")
-
 LIVE_CLIENTS = replace(DIM_CLIENTS, name="live_clients")
 
-RIDE_EVENT_LOG = TableSpec("live_rides_log", MOVEMENT.columns)
+RIDE_EVENT_LOG = TableSpec("live_rides_log", MOVEMENT.columns, partition_by=order_block("ride"))
 LIVE_RIDES = TableSpec(
     "live_rides",
     {"movement_id": "bigint", "ride": "bigint"}
     | {name: kind for name, kind in FACT_RIDES.columns.items() if name != "ride_id"},
-    audit=_ORDER_TIME,
-    partition_by=_ORDER_WEEK,
+    partition_by=order_block("ride"),
 )
 
-TRIP_EVENT_LOG = TableSpec("speed_alerts_log", {"ride": "bigint", "event": "string", "dt": "timestamp_ntz"})
+TRIP_EVENT_LOG = TableSpec(
+    "speed_alerts_log", {"ride": "bigint", "event": "string", "dt": "timestamp_ntz"}, partition_by=order_block("ride")
+)
 SPEED_ALERTS = TableSpec(
     "speed_alerts",
     {"ride": "bigint", "begin_dt": "timestamp_ntz", "end_dt": "timestamp_ntz", "speed": "double"},
-    audit=_ORDER_TIME,
-    partition_by=_ORDER_WEEK,
+    partition_by=order_block("ride"),
 )
 
-ARRIVAL_LOG = TableSpec("pickup_waits_log", {"ride_id": "bigint", "arrival_dt": "timestamp_ntz"})
+ARRIVAL_LOG = TableSpec(
+    "pickup_waits_log", {"ride_id": "bigint", "arrival_dt": "timestamp_ntz"}, partition_by=order_block("ride_id")
+)
 PICKUP_WAITS = TableSpec(
     "pickup_waits",
-    {"ride_id": "bigint", **_ORDER_TIME, "ready_dt": "timestamp_ntz", "wait_seconds": "bigint"},
-    partition_by=_ORDER_WEEK,
+    {"ride_id": "bigint", "order_dt": "timestamp_ntz", "ready_dt": "timestamp_ntz", "wait_seconds": "bigint"},
+    partition_by=order_block("ride_id"),
 )
 
 
@@ -64,10 +63,7 @@ def track_clients(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse.table(LIVE_CLIENTS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        (earliest,) = rows.selectExpr("min(dt)").first()
-        if earliest is not None:
-            versions = CLIENT_HISTORY.versions(rows).selectExpr("*", f"{batch.number} AS merge_no")
-            CLIENT_HISTORY.merge(table, versions, ending_from=earliest, batch=batch)
+        CLIENT_HISTORY.merge(table, CLIENT_HISTORY.versions(rows), batch.number, batch)
 
     return maintain(orders, warehouse, LIVE_CLIENTS, apply)
 
@@ -84,13 +80,14 @@ def assemble_rides(
     def apply(rows: DataFrame, batch: Batch) -> None:
         log.append(rows, batch)
         touched = OrderSet.of(rows, "ride")
-        with cached(touched.select(log.read(), "ride")) as history, cached(_orders_in(touched, sources)) as orders:
+        with cached(touched.select(log.read(touched.blocks), "ride")) as history:
             (earliest,) = history.selectExpr("min(dt)").first()
             if earliest is None:
                 return
             shifts = warehouse.table(waybills).read_since("work_end_dt", earliest)
-            rides = ride_times(event_sequences(history, orders, "order_dt", *ORDER_DETAILS))
-            table.upsert(with_driver(rides, shifts, "ride_arrival_dt"), touched.ids, batch, table.partitions_of(orders))
+            orders = touched.narrow(sources.read(ORDERS), "ride_id")
+            rides = ride_times(event_sequences(history, orders, *ORDER_DETAILS))
+            table.upsert(with_driver(rides, shifts, "ride_arrival_dt"), touched.ids, batch, touched.blocks)
 
     return maintain(events, warehouse, LIVE_RIDES, apply)
 
@@ -102,14 +99,13 @@ def alert_speeding(events: DataFrame, sources: Sources, warehouse: Warehouse) ->
     def apply(rows: DataFrame, batch: Batch) -> None:
         log.append(rows, batch)
         touched = OrderSet.of(rows, "ride")
-        with cached(_orders_in(touched, sources).selectExpr("ride_id AS ride", "order_dt", "distance")) as orders:
-            alerts = (
-                order_milestones(touched.narrow(log.read(), "ride"))
-                .join(orders, "ride")
-                .selectExpr("*", f"{speed_kmh('distance', seconds_between('begin_dt', 'end_dt'))} AS speed")
-                .where(f"begin_dt < end_dt AND speed > {SPEED_LIMIT_KMH}")
-            )
-            table.upsert(alerts, orders.select("ride"), batch, table.partitions_of(orders))
+        alerts = (
+            order_milestones(touched.select(log.read(touched.blocks), "ride"))
+            .join(touched.narrow(sources.read(ORDERS), "ride_id").selectExpr("ride_id AS ride", "distance"), "ride")
+            .selectExpr("*", f"{speed_kmh('distance', seconds_between('begin_dt', 'end_dt'))} AS speed")
+            .where(f"begin_dt < end_dt AND speed > {SPEED_LIMIT_KMH}")
+        )
+        table.upsert(alerts, touched.ids, batch, touched.blocks)
 
     return maintain(events.where("event IN ('BEGIN', 'END')"), warehouse, SPEED_ALERTS, apply)
 
@@ -123,10 +119,10 @@ def match_pickups(orders: DataFrame, events: DataFrame, warehouse: Warehouse) ->
     def apply(rows: DataFrame, batch: Batch) -> None:
         log.append(rows.where("arrival_dt IS NOT NULL"), batch)
         touched = OrderSet.of(rows, "ride_id")
-        stored = touched.select(table.read().select("ride_id", "order_dt"), "ride_id")
+        stored = touched.select(table.read(touched.blocks).select("ride_id", "order_dt"), "ride_id")
         with cached(stored.unionByName(rows.where("order_dt IS NOT NULL").drop("arrival_dt"))) as waiting:
             first_cars = (
-                lookup_join(touched.narrow(log.read(), "ride_id"), waiting, ["ride_id"])
+                lookup_join(touched.narrow(log.read(touched.blocks), "ride_id"), waiting, ["ride_id"])
                 .where("arrival_dt BETWEEN order_dt AND order_dt + INTERVAL 1 HOUR")
                 .groupBy("ride_id")
                 .agg(*named(ready_dt="min(arrival_dt)"))
@@ -134,10 +130,6 @@ def match_pickups(orders: DataFrame, events: DataFrame, warehouse: Warehouse) ->
             waits = waiting.join(first_cars, "ride_id", "left").selectExpr(
                 "*", f"{whole_seconds_between('order_dt', 'ready_dt')} AS wait_seconds"
             )
-            table.upsert(waits, waiting.select("ride_id"), batch, table.partitions_of(waiting))
+            table.upsert(waits, touched.ids, batch, touched.blocks)
 
     return maintain(placed.unionByName(arrived, allowMissingColumns=True), warehouse, PICKUP_WAITS, apply)
-
-
-def _orders_in(touched: OrderSet, sources: Sources) -> DataFrame:
-    return touched.select(sources.read(ORDERS), "ride_id").withColumnRenamed("dt", "order_dt")

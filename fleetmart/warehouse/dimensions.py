@@ -7,14 +7,16 @@ start of the next version of its key; the last one stays open until `OPEN_END`.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.functions.text import lone_space_as_empty, without_white_space
 from fleetmart.functions.times import OPEN_END, timestamp
 from fleetmart.operators.ordered import OrderedGroups, following, ordered_groups
 from fleetmart.sources.tables import CAR_POOL, DRIVERS, ORDERS, SourceTable
+from fleetmart.storage.reach import Reach
+from fleetmart.storage.scratch import stage
 from fleetmart.storage.table import Batch, Table, TableSpec
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import DIM_CARS, DIM_CLIENTS, DIM_DRIVERS
@@ -50,14 +52,14 @@ class Dimension:
         """One version per source row, without validity."""
         return source_rows.selectExpr(*self.attributes)
 
-    def in_order(self, versions: DataFrame) -> OrderedGroups:
+    def in_order(self, versions: DataFrame, *last_tie_breaks: str) -> OrderedGroups:
         """The versions in the order in which they succeed each other."""
-        order = ["start_dt", *(f"{name} NULLS LAST" for name in self.tie_breaks)]
+        order = ["start_dt", *(f"{name} NULLS LAST" for name in self.tie_breaks), *last_tie_breaks]
         return ordered_groups(versions, self.chain_by, order)
 
-    def chain(self, versions: DataFrame) -> DataFrame:
+    def chain(self, versions: DataFrame, *last_tie_breaks: str) -> DataFrame:
         """Add the validity columns."""
-        linked = self.in_order(versions).add(next_start_dt=following("start_dt")).rows()
+        linked = self.in_order(versions, *last_tie_breaks).add(next_start_dt=following("start_dt")).rows()
         validity = (f"{value} AS {name}" for name, value in self.validity.items())
         return linked.selectExpr("* EXCEPT (next_start_dt)", *validity)
 
@@ -65,16 +67,31 @@ class Dimension:
         """The whole dimension of `source_rows`."""
         return self.chain(self.versions(source_rows)).drop(*self.table.audit)
 
-    def merge(self, table: Table, versions: DataFrame, ending_from: datetime, batch: Batch | None = None) -> None:
-        """Chain new `versions` into the stored ones that end at or after `ending_from`.
-
-        Only the partitions of those are read and rewritten. A version that ends before the earliest
-        new start cannot be affected.
-        """
-        partitions = table.partitions_since(min(ending_from, OPEN_END))
+    def extend(self, table: Table, versions: DataFrame, batch: Batch) -> None:
+        """Add `versions` that are newer than all stored ones. Only the open versions are read and rewritten."""
+        partitions = table.partitions_since(OPEN_END)
         stored = table.read(partitions).drop(*self.validity)
         table.replace(self.chain(stored.unionByName(versions, allowMissingColumns=True)), batch, partitions)
 
+    def merge(self, table: Table, versions: DataFrame, merge_no: int, batch: Batch | None = None) -> None:
+        """Chain `versions` of any age into the stored ones. They get `merge_no`; those they cut get it as revision_no.
+
+        Only their own keys are chained again, each from its earliest new start on, and only the
+        partitions in which a version changes are rewritten.
+        """
+        reach = Reach.of(table, versions, f"least(start_dt, {_OPEN_END})")
+        validity = f"struct({', '.join(self.validity)})"
+        stored = reach.rows().selectExpr("*", f"{validity} AS _before", f"{table.partition_of_row()} AS _partition")
+        added = versions.selectExpr("*", f"{merge_no} AS merge_no")
+        chained = self.chain(stored.drop(*self.validity).unionByName(added, True), "_before.end_dt NULLS LAST")
+        chained = stage(chained.selectExpr("* EXCEPT (_before)", f"_before <> {validity} AS _is_cut"))
+
+        partitions = [row["_partition"] for row in chained.where("_is_cut").select("_partition").distinct().collect()]
+        revised = chained.where(F.col("_partition").isNull() | F.col("_partition").isin(partitions)).selectExpr(
+            "* EXCEPT (revision_no, _partition, _is_cut)", f"if(_is_cut, {merge_no}, revision_no) AS revision_no"
+        )
+        table.replace(reach.other_rows(partitions).unionByName(revised), batch, partitions)
+
 
 # A car's flag is the register's own. Only states in service ('N') close each other: a write-off
 # stays open and doesn't end the state before it.
@@ -150,4 +167,4 @@ def load_dimension(dimension: Dimension, run: Run) -> None:
     table = run.warehouse.table(dimension.table)
     (mark,) = table.largest("start_dt")
     versions = run.stamp(dimension.versions(run.sources.read(dimension.source, after=mark)))
-    dimension.merge(table, versions, ending_from=OPEN_END, batch=run.batch)
+    dimension.extend(table, versions, run.batch)

@@ -5,29 +5,46 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
 from fleetmart.operators.skew import lookup_join
 
+# Live tables keep orders in blocks of neighbouring ids. Far-apart blocks share a number, which bounds their count.
+ORDERS_PER_BLOCK = 2**18
+_BLOCK_NUMBERS = 4096
+
+
+def order_block(column: str) -> str:
+    """The number of the block of the order id in `column`."""
+    return f"pmod({column} div {ORDERS_PER_BLOCK}, {_BLOCK_NUMBERS})"
+
 
 @dataclass(frozen=True)
 class OrderSet:
-    """Distinct order ids, and their range. Ids rise over time, so the range lets a scan skip old files."""
+    """Distinct order ids, and their range within each block.
+
+    Ids mostly rise over time, so the ranges let a scan skip files, and one old order adds only its own.
+    """
 
     ids: DataFrame
-    lowest: int | None
-    highest: int | None
+    range_of_block: dict[str, tuple[int, int]]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> OrderSet:
         """The orders named in `column`."""
-        return cls(rows.selectExpr(column).distinct(), *rows.selectExpr(f"min({column})", f"max({column})").first())
+        ranges = rows.groupBy(*named(block=order_block(column))).agg(F.min(column), F.max(column)).collect()
+        return cls(rows.selectExpr(column).distinct(), {str(block): (low, high) for block, low, high in ranges})
+
+    @property
+    def blocks(self) -> list[str]:
+        """The partitions that hold these orders in a table partitioned by `order_block`."""
+        return list(self.range_of_block)
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
-        """The `rows` within the range. Enough where a join with these orders follows."""
-        if self.lowest is None:
-            return rows.where("false")
-        return rows.where(f"{column} >= {self.lowest} AND {column} <= {self.highest}")
+        """The `rows` within the ranges. Enough where a join with these orders follows."""
+        ranges = [f"{column} >= {low} AND {column} <= {high}" for low, high in self.range_of_block.values()]
+        return rows.where(" OR ".join(ranges) or "false")
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the `rows` of these orders."""

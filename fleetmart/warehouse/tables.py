@@ -8,11 +8,12 @@ from fleetmart.storage.table import TableSpec
 # The warehouse run that added a row.
 _RUN = {"run_no": "int"}
 
-# When a version's source row landed, and the run or the merge of late rows that added it.
-_VERSION_ORIGIN = {"landed_dt": "timestamp_ntz", **_RUN, "merge_no": "bigint"}
+# When a version's source row landed, the run or the merge of late rows that added it, and the last
+# merge that changed its validity.
+_VERSION_ORIGIN = {"landed_dt": "timestamp_ntz", **_RUN, "merge_no": "bigint", "revision_no": "bigint"}
 
 # Dimensions are partitioned by the end of validity. That keeps the open versions together, and
-# they are all that a nightly load rewrites.
+# they are all that a nightly load rewrites. Buckets confine a late row to a part of the keys.
 DIM_CARS = TableSpec(
     "dim_cars",
     {
@@ -25,6 +26,8 @@ DIM_CARS = TableSpec(
     },
     audit=_VERSION_ORIGIN,
     partition_by=year_of("end_dt"),
+    searched_by=("landed_dt",),
+    bucket_by="plate_num",
 )
 DIM_DRIVERS = TableSpec(
     "dim_drivers",
@@ -43,6 +46,8 @@ DIM_DRIVERS = TableSpec(
     },
     audit={"source_card_num": "string", **_VERSION_ORIGIN},
     partition_by=year_of("end_dt"),
+    searched_by=("landed_dt",),
+    bucket_by="personnel_num",
 )
 DIM_CLIENTS = TableSpec(
     "dim_clients",
@@ -55,6 +60,8 @@ DIM_CLIENTS = TableSpec(
     },
     audit={"order_id": "bigint", **_VERSION_ORIGIN},
     partition_by=week_of("end_dt"),
+    searched_by=("landed_dt",),
+    bucket_by="phone_num",
 )
 
 FACT_WAYBILLS = TableSpec(

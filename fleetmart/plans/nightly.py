@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, reduce
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.sources.inputs import Sources
 from fleetmart.sources.tables import CAR_POOL, DRIVERS, MOVEMENT, ORDERS, SourceTable
+from fleetmart.storage.files import Folder
 from fleetmart.storage.scratch import scratch_scope
 from fleetmart.storage.table import TableSpec
 from fleetmart.storage.warehouse import Warehouse
@@ -20,13 +22,16 @@ from fleetmart.warehouse import tables
 from fleetmart.warehouse.client_history import load_client_history
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, load_dimension
 from fleetmart.warehouse.driver_reports import load_overtime, load_payouts, load_violations
-from fleetmart.warehouse.payments import load_payments
+from fleetmart.warehouse.ledger import FileLedger
+from fleetmart.warehouse.payments import load_payments, loaded_payment_files
 from fleetmart.warehouse.rides import load_rides
 from fleetmart.warehouse.run import NIGHTLY_WRITER, Run
-from fleetmart.warehouse.waybills import load_waybills
+from fleetmart.warehouse.waybills import load_waybills, loaded_waybill_files
 
 log = logging.getLogger(__name__)
 
+_RUN_FILE = "run-{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -65,7 +70,7 @@ class StepFailed(RuntimeError):
     """A step failed, so the later ones were not started. `statuses` has every step's outcome."""
 
     def __init__(self, table_name: str, statuses: dict[str, str]):
-        super().__init__(f"Loading {table_name} failed; run the load again to resume from there.")
+        super().__init__(f"The step {table_name} failed; run the same command again to finish the work.")
         self.statuses = statuses
 
 
@@ -74,27 +79,36 @@ def run_warehouse(
 ) -> dict[str, str]:
     """Bring all tables, or `only` some and those they need, up to date. Returns each step's status.
 
-    If the last run didn't reach all of these tables, it is resumed: its finished steps are skipped.
+    If the last run had the same dates and steps and didn't finish, it is resumed: its finished steps
+    are skipped. In any other case a new run begins and takes every step.
     """
     steps = steps_for(only)
-    run = Run(sources, warehouse, as_of, _run_number(warehouse, steps))
-    statuses = {step.table.name: "not started" for step in steps}
-    for step in steps:
-        name, started = step.table.name, time.monotonic()
-        if warehouse.table(step.table).has_applied(run.batch):
-            statuses[name] = "already done"
-        else:
-            try:
-                for source in step.reads:
-                    sources.check(source)
+    run = _resume_or_begin(sources, warehouse, as_of, steps)
+
+    def take(step: Step) -> None:
+        for source in step.reads:
+            sources.check(source)
+        step.load(run)
+
+    finished = [step.table.name for step in steps if warehouse.table(step.table).has_applied(run.batch)]
+    return take_steps(f"run {run.number}", {step.table.name: partial(take, step) for step in steps}, finished)
+
+
+def take_steps(title: str, steps: Mapping[str, Callable[[], object]], finished: Collection[str] = ()) -> dict[str, str]:
+    """Call the `steps` that aren't `finished` in order until one fails, freeing the scratch data of each."""
+    statuses = dict.fromkeys(steps, "not started")
+    for name, step in steps.items():
+        started = time.monotonic()
+        try:
+            if name not in finished:
                 with scratch_scope():
-                    step.load(run)
-            except Exception as error:
-                statuses[name] = "failed"
-                log.error("run %d stopped: %s", run.number, statuses)
-                raise StepFailed(name, statuses) from error
-            statuses[name] = "done"
-        log.info("run %d, %s: %s in %.1f s", run.number, name, statuses[name], time.monotonic() - started)
+                    step()
+        except Exception as error:
+            statuses[name] = "failed"
+            log.error("%s stopped: %s", title, statuses)
+            raise StepFailed(name, statuses) from error
+        statuses[name] = "already done" if name in finished else "done"
+        log.info("%s, %s: %s in %.1f s", title, name, statuses[name], time.monotonic() - started)
     return statuses
 
 
@@ -106,6 +120,14 @@ def backfill(
         run_warehouse(sources.seen_at(moment), warehouse, moment.date(), only)
 
 
+def keep_file_ledgers(warehouse: Warehouse) -> None:
+    """Have all later runs record the files that they load. Until now, the stored rows must tell which those were."""
+    for fact, guess in ((tables.FACT_WAYBILLS, loaded_waybill_files), (tables.FACT_PAYMENTS, loaded_payment_files)):
+        ledger = FileLedger(warehouse, fact)
+        if not ledger.is_kept():
+            ledger.start(guess(warehouse.read(fact)))
+
+
 def load_in_two_runs(
     sources: Sources, warehouse: Warehouse, earlier_run: datetime, as_of: date, only: Collection[TableSpec] = ()
 ) -> None:
@@ -139,7 +161,18 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def _run_number(warehouse: Warehouse, steps: Sequence[Step]) -> int:
-    last_runs = {step.table: warehouse.table(step.table).last_batch(NIGHTLY_WRITER) or 0 for step in STEPS}
-    latest = max(last_runs.values())
-    return latest + 1 if all(last_runs[step.table] == latest for step in steps) else latest
+def _resume_or_begin(sources: Sources, warehouse: Warehouse, as_of: date, steps: Sequence[Step]) -> Run:
+    """A run notes its number and plan in `_runs` when it begins. It is finished once its last step took effect."""
+    journal = Folder(warehouse.spark, f"{warehouse.root}/_runs")
+    plan = {"as_of": str(as_of), "landed_by": str(sources.landed_by), "steps": [step.table.name for step in steps]}
+    entries = journal.last_number(_RUN_FILE)
+    if entries:
+        last = json.loads(journal.read_text(_RUN_FILE.format(entries)))
+        run = Run(sources, warehouse, as_of, last.pop("number"))
+        if last == plan and not warehouse.table(steps[-1].table).has_applied(run.batch):
+            return run
+        number = run.number + 1
+    else:
+        number = 1 + max(warehouse.table(step.table).last_batch(NIGHTLY_WRITER) or 0 for step in STEPS)
+    journal.publish_text(_RUN_FILE.format(entries + 1), json.dumps({"number": number, **plan}))
+    return Run(sources, warehouse, as_of, number)

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.functions.times import timestamp
 from fleetmart.sources.drops import Drop, PaymentArchive, WaybillArchive
 from fleetmart.sources.payment_lines import IS_PAYMENT_FILE
-from fleetmart.sources.tables import ParquetTables, SourceTable, TableReader, check_schema
+from fleetmart.sources.tables import (
+    MOVEMENT,
+    ORDERS,
+    ParquetTables,
+    RecentOrders,
+    SourceTable,
+    TableReader,
+    check_schema,
+)
 from fleetmart.sources.waybill_xml import IS_WAYBILL_FILE
 from fleetmart.storage.scratch import reusable
 
@@ -29,6 +37,11 @@ class Sources:
         """Sources that all lie in one folder, as Parquet."""
         return cls(ParquetTables(spark, folder), WaybillArchive(spark, folder), PaymentArchive(spark, folder))
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: SourceData) -> Sources:
+        """`data` itself, or the archive in the folder that it names."""
+        return data if isinstance(data, Sources) else cls.from_archive(spark, data)
+
     def seen_at(self, moment: datetime) -> Sources:
         """The sources as a run at `moment` found them."""
         return replace(self, landed_by=moment)
@@ -37,6 +50,14 @@ class Sources:
         """The table, or its increment: the rows stamped strictly after a high-water mark."""
         return self.tables.read(table, after).where(self._landed)
 
+    def recent_orders_and_events(self, after: datetime | None) -> tuple[DataFrame, DataFrame]:
+        """The orders placed strictly after `after`, and just their car events; without a time, all of both."""
+        orders = self.read(ORDERS, after)
+        if after is None:
+            return orders, self.read(MOVEMENT)
+        id_range = orders.selectExpr("coalesce(min(ride_id), 1)", "coalesce(max(ride_id), 0)").first()
+        return orders, self.tables.read_events(RecentOrders(after, *id_range)).where(self._landed)
+
     def check(self, table: SourceTable) -> None:
         """Raise `SchemaMismatch` unless the table has its declared columns and types."""
         check_schema(table, self.tables.column_types(table))
@@ -60,3 +81,7 @@ class Sources:
     def _fetch(self, drop: Drop, wanted: str, loaded: DataFrame | None) -> DataFrame:
         only = None if loaded is None else reusable(self.new_files(drop, loaded).where(wanted))
         return drop.contents(f"{wanted} AND {self._landed}", only)
+
+
+# What a query reads: any sources, or the name of a folder that holds all of them as Parquet.
+SourceData = Sources | str

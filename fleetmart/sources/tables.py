@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.columns import ddl
 from fleetmart.functions.times import timestamp
+from fleetmart.operators.skew import lookup_join
 from fleetmart.storage.scratch import is_small
 
 
@@ -88,12 +89,24 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it with another type."""
 
 
+@dataclass(frozen=True)
+class RecentOrders:
+    """The orders placed strictly after `after`. Their ids lie from `lowest_id` to `highest_id`, maybe among others."""
+
+    after: datetime
+    lowest_id: int
+    highest_id: int
+
+
 class TableReader(Protocol):
     """A place from which the operational tables can be read."""
 
     def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         """The declared columns of all rows, or of those stamped strictly after `after`."""
 
+    def read_events(self, orders: RecentOrders) -> DataFrame:
+        """The car events of `orders`, of any age. The source picks them; no others are fetched."""
+
     def column_types(self, table: SourceTable) -> dict[str, str]:
         """The columns that the source can really deliver. Parquet would read a missing one as nulls."""
 
@@ -116,6 +129,12 @@ class ParquetTables:
         (first_id,) = newer.selectExpr(f"min({table.row_id})").first()
         return newer.where("false" if first_id is None else f"{table.row_id} >= {first_id}")
 
+    def read_events(self, orders: RecentOrders) -> DataFrame:
+        in_range = f"ride >= {orders.lowest_id} AND ride <= {orders.highest_id}"
+        recent = self.read(ORDERS).where(f"dt > {timestamp(orders.after)}").selectExpr("ride_id AS ride")
+        events = lookup_join(self.read(MOVEMENT).where(in_range), recent.where(in_range), ["ride"], "left_semi")
+        return events.selectExpr(*MOVEMENT.columns)
+
     def column_types(self, table: SourceTable) -> dict[str, str]:
         return dict(self.spark.read.parquet(self._path(table)).dtypes)
 

@@ -8,6 +8,7 @@ from fleetmart.functions.times import half_hour_slot
 from fleetmart.operators.numbering import number_rows
 from fleetmart.sources.payment_lines import accepted_lines, parse_payment_lines, payment_file_name, rejected_lines
 from fleetmart.storage.scratch import cached
+from fleetmart.warehouse.ledger import FileLedger
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_PAYMENTS, PAYMENT_REJECTS
 
@@ -19,7 +20,7 @@ def number_payments(parsed_lines: DataFrame, after_id: int = 0) -> DataFrame:
 
 
 def loaded_payment_files(payments: DataFrame) -> DataFrame:
-    """The names of the files whose half hour has a stored payment, and which therefore count as loaded."""
+    """The names of the files whose half hour has a stored payment, and which count as loaded without a ledger."""
     slots = payments.selectExpr(f"{half_hour_slot('transaction_dt')} AS slot_dt").distinct()
     return slots.selectExpr(f"{payment_file_name('slot_dt')} AS file_name")
 
@@ -28,7 +29,9 @@ def load_payments(run: Run) -> None:
     """Append the payments of the files not loaded yet. Invalid lines go to quarantine one by one."""
     table = run.warehouse.table(FACT_PAYMENTS)
     (last_id,) = table.largest("transaction_id")
-    loaded = None if last_id is None else loaded_payment_files(table.read())
+    ledger = FileLedger(run.warehouse, FACT_PAYMENTS)
+    loaded = ledger.names(otherwise=None if last_id is None else loaded_payment_files(table.read()))
     with cached(parse_payment_lines(run.sources.payment_lines(loaded))) as parsed:
         run.quarantine(PAYMENT_REJECTS, rejected_lines(parsed))
+        ledger.note(parsed, run)
         run.append(FACT_PAYMENTS, number_payments(parsed, last_id or 0))

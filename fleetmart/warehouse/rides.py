@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,7 @@ from fleetmart.functions.text import trimmed
 from fleetmart.operators.numbering import number_rows
 from fleetmart.operators.ordered import following, last_known, ordered_groups, previous
 from fleetmart.operators.skew import lookup_join
-from fleetmart.sources.tables import MOVEMENT, ORDERS
-from fleetmart.warehouse.orders import OrderSet
+from fleetmart.sources.inputs import Sources
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_RIDES, FACT_WAYBILLS
 from fleetmart.warehouse.waybills import waybills_after, with_driver, with_waybill_candidates
@@ -104,18 +103,21 @@ def arrival_drivers(events: DataFrame, waybills: DataFrame) -> DataFrame:
     return with_waybill_candidates(arrivals, waybills, "arrival_dt")
 
 
+def extract_since(sources: Sources, mark: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The orders and events that a load needs when `mark` is the latest stored arrival."""
+    return sources.recent_orders_and_events(mark and mark - ORDER_OVERLAP)
+
+
 def load_rides(run: Run) -> None:
     """Append the rides of recent orders, except those that the overlap reads a second time."""
     table = run.warehouse.table(FACT_RIDES)
     mark, last_id = table.largest("ride_arrival_dt", "ride_id")
-    events = run.sources.read(MOVEMENT)
+    orders, events = extract_since(run.sources, mark)
+    candidates = candidate_rides(events, orders, last_id or 0)
     if mark is None:
-        candidates = candidate_rides(events, run.sources.read(ORDERS))
         run.append(FACT_RIDES, finish_rides(candidates, run.warehouse.read(FACT_WAYBILLS)))
         return
 
-    orders = run.sources.read(ORDERS, after=mark - ORDER_OVERLAP)
-    candidates = candidate_rides(OrderSet.of(orders, "ride_id").narrow(events, "ride"), orders, last_id)
     rides = finish_rides(candidates, waybills_after(run.warehouse, mark - SHIFT_OVERLAP))
     stored = table.read(table.partitions_of(candidates)).alias("stored")
     run.append(FACT_RIDES, rides.alias("new").join(stored, same_values("new", "stored", RIDE_IDENTITY), "left_anti"))

@@ -12,6 +12,7 @@ from fleetmart.operators.ordered import earlier_max, ordered_groups
 from fleetmart.sources.waybill_xml import accepted_waybills, parse_waybill_files, rejected_files
 from fleetmart.storage.scratch import cached
 from fleetmart.storage.warehouse import Warehouse
+from fleetmart.warehouse.ledger import FileLedger
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_WAYBILLS, WAYBILL_REJECTS
 
@@ -29,9 +30,11 @@ def loaded_waybill_files(waybills: DataFrame) -> DataFrame:
 def load_waybills(run: Run) -> None:
     """Append the waybills of the files not loaded yet. Faulty files go to quarantine and are tried again."""
     table = run.warehouse.table(FACT_WAYBILLS)
-    loaded = loaded_waybill_files(table.read()) if table.exists() else None
+    ledger = FileLedger(run.warehouse, FACT_WAYBILLS)
+    loaded = ledger.names(otherwise=loaded_waybill_files(table.read()) if table.exists() else None)
     with cached(parse_waybill_files(run.sources.waybill_files(loaded))) as parsed:
         run.quarantine(WAYBILL_REJECTS, rejected_files(parsed))
+        ledger.note(parsed.where("valid_cnt > 0"), run)
         run.append(FACT_WAYBILLS, accepted_waybills(parsed))
 
 

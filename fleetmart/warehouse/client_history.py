@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetmart.functions.columns import named
 from fleetmart.functions.numbers import money
 from fleetmart.functions.times import OPEN_END, timestamp
 from fleetmart.operators.numbering import number_rows
-from fleetmart.operators.ordered import following, ordered_groups, running_sum, timeline
-from fleetmart.storage.scratch import reusable, stage
+from fleetmart.operators.ordered import following, ordered_groups, previous, running_sum, timeline
+from fleetmart.storage.scratch import stage
+from fleetmart.storage.table import Batch
+from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.matching import payment_matches
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import DIM_CLIENTS, FACT_PAYMENTS, FACT_RIDES, REP_CLIENTS_HIST
@@ -22,23 +22,28 @@ _ARRIVAL_ORDER = ("start_dt", "ride_id", "transaction_id NULLS LAST")
 
 def client_history(matches: DataFrame) -> DataFrame:
     """One version of a client per match, with running counts, money spent and debt."""
-    flagged = reusable(_flag_second_claims(stage(matches.drop("ride_end_dt", "card_num"))))
-    numbered = number_rows(_running_totals(flagged), _ARRIVAL_ORDER, "client_id").drop("ride_id", "transaction_id")
+    matches = stage(matches.drop("ride_end_dt", "card_num"))
+    totals = _running_totals(matches, _second_claims(matches))
+    numbered = number_rows(totals, _ARRIVAL_ORDER, "client_id").drop("ride_id", "transaction_id")
     linked = ordered_groups(numbered, ["phone_num"], ["client_id"]).add(next_start_dt=following("start_dt")).rows()
     return linked.selectExpr(
         "* EXCEPT (next_start_dt)", f"coalesce(next_start_dt, {timestamp(OPEN_END)}) AS end_dt", "'N' AS deleted_flag"
     )
 
 
-def load_client_history(run: Run) -> None:
+def rebuild_client_history(warehouse: Warehouse, batch: Batch | None = None) -> None:
     """Replace the whole report, since a new payment can settle a ride of any age."""
-    warehouse = run.warehouse
     matches = payment_matches(warehouse.read(FACT_RIDES), warehouse.read(DIM_CLIENTS), warehouse.read(FACT_PAYMENTS))
-    warehouse.table(REP_CLIENTS_HIST).replace(client_history(matches), run.batch)
+    warehouse.table(REP_CLIENTS_HIST).replace(client_history(matches), batch)
+
+
+def load_client_history(run: Run) -> None:
+    """Rebuild the report from what this run has stored."""
+    rebuild_client_history(run.warehouse, run.batch)
 
 
-def _flag_second_claims(matches: DataFrame) -> DataFrame:
-    """Add `is_left_out`: true for the second ride to claim a payment, if it arrived within an hour of it.
+def _second_claims(matches: DataFrame) -> DataFrame:
+    """The matches that are left out: the second ride to claim a payment, if it arrived within an hour of it.
 
     The rows without a payment count as one claim list, and its second row is always left out.
     """
@@ -46,43 +51,40 @@ def _flag_second_claims(matches: DataFrame) -> DataFrame:
     ranked = matches.selectExpr(
         "*", f"row_number() OVER (PARTITION BY transaction_id ORDER BY {', '.join(_START_ORDER)}) AS claim_no"
     )
-    second = ranked.where(
+    return ranked.where(
         "claim_no = 2 AND (transaction_id IS NULL OR transaction_dt < ride_arrival_dt + INTERVAL 1 HOUR)"
-    ).selectExpr("ride_id AS second_ride_id", "transaction_id AS second_transaction_id")
-    same_row = F.expr("ride_id = second_ride_id AND transaction_id <=> second_transaction_id")
-    return matches.join(second, same_row, "left").selectExpr(
-        "* EXCEPT (second_ride_id, second_transaction_id)", "second_ride_id IS NOT NULL AS is_left_out"
-    )
+    ).drop("claim_no")
 
 
-def _running_totals(flagged: DataFrame) -> DataFrame:
-    """Count a client's rows, drop those left out, and total the rest.
+def _running_totals(matches: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Count a client's matches, drop those `left_out`, and total the rest, in one walk along the client's timeline.
 
-    Rows with the same start share their totals. So their amounts are summed first, and the sum
-    enters the client's timeline as a row of its own, just ahead of them.
+    Matches with the same start share their totals, so each enters twice: its amounts ahead of them all,
+    and then itself. One that is left out enters once more with the opposite sign, which takes its
+    amounts back and marks the entry after it.
     """
+    signed = timeline(matches.selectExpr("*", "1 AS sign"), left_out.selectExpr("*", "-1 AS sign"))
     paid = "if(ride_start_dt IS NULL, 0, coalesce(transaction_amt, 0))"
-    sums = (
-        flagged.where("NOT is_left_out")
-        .groupBy("client_phone_num", "ride_start_dt")
-        .agg(
-            *named(
-                cancelled="count_if(ride_start_dt IS NULL)",
-                spent=f"sum({paid})",
-                debt=f"sum(if(ride_start_dt IS NOT NULL AND {paid} = 0, price_amt, 0))",
-            )
-        )
+    entries = signed.selectExpr("*", "explode(array(true, false)) AS is_amounts").selectExpr(
+        "client_phone_num",
+        "ride_start_dt",
+        "sign",
+        *(f"if(is_amounts, NULL, {name}) AS {name}" for name in ("ride_id", "transaction_id", "ride_arrival_dt")),
+        "if(is_amounts AND ride_start_dt IS NULL, sign, 0) AS cancelled",
+        f"if(is_amounts, sign * {paid}, 0) AS spent",
+        f"if(is_amounts AND ride_start_dt IS NOT NULL AND {paid} = 0, sign * price_amt, 0) AS debt",
     )
-    entries = timeline(flagged.drop("price_amt", "transaction_dt", "transaction_amt"), sums)
+    is_match = "ride_id IS NOT NULL AND sign > 0"
     return (
-        ordered_groups(entries, ["client_phone_num"], _START_ORDER)
+        ordered_groups(entries, ["client_phone_num"], [*_START_ORDER, "sign"])
         .add(
-            rides_cnt=running_sum("int(ride_id IS NOT NULL)"),
+            rides_cnt=running_sum(f"int({is_match})"),
             cancelled_cnt=running_sum("cancelled"),
             spent_so_far=running_sum("spent"),
             debt_so_far=running_sum("debt"),
+            is_left_out=previous("ride_id IS NOT NULL AND sign < 0"),
         )
-        .where("ride_id IS NOT NULL AND NOT is_left_out")
+        .where(f"{is_match} AND NOT is_left_out")
         .rows()
         .selectExpr(
             "client_phone_num AS phone_num",

@@ -16,7 +16,7 @@ _PACKAGES = "clients corrections demand finance fleet models plans quality strea
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the `queries` modules. Each takes a session and a folder of Parquet sources."""
+    """The public functions of the `queries` modules. Each takes a session and the sources."""
     return {
         name: function
         for module in _modules()

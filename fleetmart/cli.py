@@ -12,8 +12,10 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from fleetmart.catalog import all_queries, all_tables
-from fleetmart.plans.nightly import STEPS, run_warehouse, table_summary
+from fleetmart.plans.change_feed import apply_changes, export_changes
+from fleetmart.plans.nightly import STEPS, keep_file_ledgers, run_warehouse, table_summary
 from fleetmart.plans.publishing import publish_tables
+from fleetmart.plans.repair import repair_warehouse
 from fleetmart.session import build_session
 from fleetmart.sources.database import Database, DatabaseTables
 from fleetmart.sources.drops import PaymentArchive, PaymentFolder, WaybillArchive, WaybillFolder
@@ -49,14 +51,25 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the warehouse up to date, or resume a run that stopped."""
-    if args.source_url:
-        tables = DatabaseTables(_database(spark, args.source_url, args, "FLEETMART_SOURCE"))
-    else:
-        tables = ParquetTables(spark, _needed(args, "data"))
-    waybills = WaybillFolder(spark, args.waybills) if args.waybills else WaybillArchive(spark, _needed(args, "data"))
-    payments = PaymentFolder(spark, args.payments) if args.payments else PaymentArchive(spark, _needed(args, "data"))
-    sources = Sources(tables, waybills, payments, args.landed_by)
-    run_warehouse(sources, Warehouse(spark, args.warehouse), args.as_of, [CORE_TABLES[name] for name in args.only])
+    sources, warehouse = _sources(spark, args), Warehouse(spark, args.warehouse)
+    if args.file_ledger:
+        keep_file_ledgers(warehouse)
+    run_warehouse(sources, warehouse, args.as_of, [CORE_TABLES[name] for name in args.only])
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in what nightly runs lost, remove what they doubled, and correct the reports."""
+    repair_warehouse(_sources(spark, args), Warehouse(spark, args.warehouse), args.as_of)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the rows that changed since the last export to a change feed."""
+    export_changes(Warehouse(spark, args.warehouse), Warehouse(spark, args.feed))
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a copy of a warehouse up to date from its change feed."""
+    apply_changes(Warehouse(spark, args.feed), Warehouse(spark, args.warehouse))
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,10 +97,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
     options = {"warehouse_dir": args.warehouse, "as_of": args.as_of, "earlier_run": args.earlier_run}
     options |= {"first_day": args.first_day, "training_end": args.training_end, "model_dir": args.model_dir}
+    options |= {"cut_off": args.cut_off, "by_place": args.by_place or None}
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} doesn't take {', '.join(sorted(unknown))}")
-    result = query(spark, args.data, **given)
+    result = query(spark, _sources(spark, args), **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -111,6 +125,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         feeds.drain(writer)
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    if args.source_url:
+        tables = DatabaseTables(_database(spark, args.source_url, args, "FLEETMART_SOURCE"))
+    else:
+        tables = ParquetTables(spark, _needed(args, "data"))
+    waybills = WaybillFolder(spark, args.waybills) if args.waybills else WaybillArchive(spark, _needed(args, "data"))
+    payments = PaymentFolder(spark, args.payments) if args.payments else PaymentArchive(spark, _needed(args, "data"))
+    return Sources(tables, waybills, payments, args.landed_by)
+
+
 def _needed(args: argparse.Namespace, option: str) -> str:
     value = getattr(args, option)
     if value is None:
@@ -137,21 +161,25 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--warehouse", required=command is not _query, help="the warehouse's folder")
         return sub
 
-    load, query, stream, publish, compact, _ = map(add, (_load, _query, _stream, _publish, _compact, _status))
-    for sub in (load, query, stream):
-        sub.add_argument("--data", required=sub is query, help="the folder of Parquet sources")
-    for sub in (load, query):
-        sub.add_argument("--as-of", required=sub is load, type=date.fromisoformat, help="today, as YYYY-MM-DD")
-    for sub in (load, stream):
+    load, repair, query, stream = map(add, (_load, _repair, _query, _stream))
+    publish, export, follow, compact, _ = map(add, (_publish, _export, _follow, _compact, _status))
+    for sub in (load, repair, query):
+        sub.add_argument("--as-of", required=sub is not query, type=date.fromisoformat, help="today, as YYYY-MM-DD")
+        sub.add_argument("--source-url", help="read the four tables from this JDBC URL instead of --data")
+        sub.add_argument("--landed-by", type=datetime.fromisoformat, help="ignore what landed after this time")
+    for sub in (export, follow):
+        sub.add_argument("--feed", required=True, help="the change feed's folder")
+    for sub in (load, repair, query, stream):
+        sub.add_argument("--data", help="the folder of Parquet sources")
         sub.add_argument("--waybills", help="the folder in which XML waybills land")
         sub.add_argument("--payments", help="the folder in which bank files land")
     for sub in (load, publish):
         sub.add_argument("--only", nargs="+", default=[], choices=CORE_TABLES, metavar="TABLE", help="%(choices)s")
+    for sub in (load, repair, query, publish):
         sub.add_argument("--schema", help="the database schema")
         sub.add_argument("--connections", type=int, default=8, help="database connections per table")
 
-    load.add_argument("--source-url", help="read the four tables from this JDBC URL instead of --data")
-    load.add_argument("--landed-by", type=datetime.fromisoformat, help="ignore what landed after this time")
+    load.add_argument("--file-ledger", action="store_true", help="from now on, record which files are loaded")
     publish.add_argument("--url", required=True, help="the reporting database's JDBC URL")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing some rows")
@@ -159,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--first-day", type=date.fromisoformat, help="the first day of the reporting period")
     query.add_argument("--training-end", type=date.fromisoformat, help="models learn from orders before this day")
     query.add_argument("--model-dir", help="the new folder in which to store the fitted model")
+    query.add_argument("--cut-off", type=datetime.fromisoformat, help="erase clients without an order since then")
+    query.add_argument("--by-place", action="store_true", help="unite the spellings of an address first")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     compact.add_argument("table", choices=all_tables(), metavar="TABLE", help="%(choices)s")

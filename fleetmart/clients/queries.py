@@ -1,4 +1,4 @@
-"""Client queries over a folder of Parquet sources. Tables go to `warehouse_dir`, or to scratch space."""
+"""Client queries over the sources in `data`. Tables go to `warehouse_dir`, or to scratch space."""
 
 from __future__ import annotations
 
@@ -8,40 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.clients.accounts import shared_card_accounts
 from fleetmart.clients.activity import DAILY_CLIENT_SKETCHES, active_clients, daily_client_sketches, weekly_retention
+from fleetmart.clients.erasure import erase_clients
 from fleetmart.clients.registers import COMPACT_CLIENTS, CURRENT_CLIENTS, card_spells, upsert_clients
-from fleetmart.defaults import EARLIER_RUN
+from fleetmart.defaults import AS_OF, EARLIER_RUN, ERASURE_CUT_OFF
 from fleetmart.functions.times import timestamp
 from fleetmart.plans.marts import Marts
+from fleetmart.plans.nightly import run_warehouse
+from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.storage.warehouse import Warehouse
+from fleetmart.warehouse.tables import REP_CLIENTS_HIST
 
 
-def client_current_upsert(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def client_current_upsert(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """One current row per client, upserted in two batches: the orders landed by the earlier run, then the rest."""
-    orders, warehouse = Marts.open(spark, data_dir).orders, Warehouse(spark)
+    orders, warehouse = Marts.open(spark, data).orders, Warehouse(spark)
     upsert_clients(warehouse, orders.where(f"landed_dt <= {timestamp(earlier_run)}"), batch_no=1)
     upsert_clients(warehouse, orders.where(f"landed_dt > {timestamp(earlier_run)}"), batch_no=2)
     return warehouse.read(CURRENT_CLIENTS)
 
 
-def dim_clients_compact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_clients_compact(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """A client dimension that opens a version only when the card really changes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.table(COMPACT_CLIENTS).replace(card_spells(Marts.open(spark, data_dir).orders))
+    warehouse.table(COMPACT_CLIENTS).replace(card_spells(Marts.open(spark, data).orders))
     return warehouse.read(COMPACT_CLIENTS)
 
 
-def client_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_accounts(spark: SparkSession, data: SourceData) -> DataFrame:
     """Phones grouped into accounts by the cards they share, directly or through others."""
-    return shared_card_accounts(Marts.open(spark, data_dir).orders)
+    return shared_card_accounts(Marts.open(spark, data).orders)
 
 
-def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_retention(spark: SparkSession, data: SourceData) -> DataFrame:
     """Weekly cohorts of new clients, and the share of each that orders again in later weeks."""
-    return weekly_retention(Marts.open(spark, data_dir).orders)
+    return weekly_retention(Marts.open(spark, data).orders)
 
 
-def active_clients_approx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def active_clients_approx(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated distinct clients per day, week and month, derived from stored daily sketches."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.table(DAILY_CLIENT_SKETCHES).replace(daily_client_sketches(Marts.open(spark, data_dir).orders))
+    warehouse.table(DAILY_CLIENT_SKETCHES).replace(daily_client_sketches(Marts.open(spark, data).orders))
     return active_clients(warehouse.read(DAILY_CLIENT_SKETCHES))
+
+
+def client_erasure(
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, cut_off: datetime = ERASURE_CUT_OFF
+) -> DataFrame:
+    """Erase the clients without an order since the cut-off, from a loaded warehouse or else from a new one."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        run_warehouse(Sources.of(spark, data), warehouse, AS_OF, only=[REP_CLIENTS_HIST])
+    return erase_clients(warehouse, cut_off)

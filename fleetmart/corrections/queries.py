@@ -1,4 +1,4 @@
-"""Correction jobs over a folder of Parquet sources.
+"""Correction jobs over the sources in `data`.
 
 Each corrects the warehouse in `warehouse_dir`. Without one, it first loads a scratch warehouse the
 way nightly runs would have.
@@ -10,49 +10,78 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.corrections.drop_repair import repair_payments
 from fleetmart.corrections.late_versions import merge_late_rows
-from fleetmart.corrections.payment_repair import repair_payments
 from fleetmart.corrections.payout_corrections import PAYOUT_CORRECTIONS, book_corrections
 from fleetmart.corrections.ride_repair import repair_rides
+from fleetmart.corrections.violation_restatement import restate_violations
 from fleetmart.defaults import AS_OF, EARLIER_RUN
 from fleetmart.plans.marts import Marts
 from fleetmart.plans.nightly import backfill, load_in_two_runs
-from fleetmart.sources.inputs import Sources
+from fleetmart.plans.repair import change_summary, repair_warehouse, snapshot
+from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
 from fleetmart.warehouse.driver_reports import payouts
-from fleetmart.warehouse.tables import FACT_PAYMENTS, FACT_RIDES, REP_DRIVERS_PAYMENTS
+from fleetmart.warehouse.tables import FACT_PAYMENTS, FACT_RIDES, REP_DRIVERS_PAYMENTS, REP_DRIVERS_VIOLATIONS
+
+
+def warehouse_repair(
+    spark: SparkSession,
+    data: SourceData,
+    warehouse_dir: str | None = None,
+    earlier_run: datetime = EARLIER_RUN,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Repair every table, and count the rows that each lost and gained."""
+    sources, warehouse = Sources.of(spark, data), Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        load_in_two_runs(sources, warehouse, earlier_run, as_of)
+    before = snapshot(warehouse)
+    repair_warehouse(sources, warehouse, as_of)
+    return change_summary(before, snapshot(warehouse))
 
 
 def fact_rides_repair(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Merge late orders, events and waybills into the ride fact, and list what changed."""
-    complete, warehouse = Marts.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    complete, warehouse = Marts.open(spark, data), Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         load_in_two_runs(complete.sources, warehouse, earlier_run, AS_OF, only=[FACT_RIDES])
     return repair_rides(warehouse.table(FACT_RIDES), complete.rides)
 
 
 def fact_payments_repair(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Add the payments that nightly runs skipped and remove those they loaded twice, and list both."""
-    complete, warehouse = Marts.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    sources, warehouse = Sources.of(spark, data), Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        load_in_two_runs(sources, warehouse, earlier_run, AS_OF, only=[FACT_PAYMENTS])
+    return repair_payments(sources, warehouse)
+
+
+def rep_drivers_violations_restatement(
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+) -> DataFrame:
+    """Bring the speeding report in line with the repaired ride fact, and show what became of each ride."""
+    complete, warehouse = Marts.open(spark, data), Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
-        load_in_two_runs(complete.sources, warehouse, earlier_run, AS_OF, only=[FACT_PAYMENTS])
-    return repair_payments(warehouse.table(FACT_PAYMENTS), complete.payments_without_ids)
+        load_in_two_runs(complete.sources, warehouse, earlier_run, AS_OF, only=[REP_DRIVERS_VIOLATIONS])
+        repair_rides(warehouse.table(FACT_RIDES), complete.rides)
+    return restate_violations(warehouse)
 
 
 def payout_restatement(
     spark: SparkSession,
-    data_dir: str,
+    data: SourceData,
     warehouse_dir: str | None = None,
     earlier_run: datetime = EARLIER_RUN,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Book corrections for the daily payouts that late data has changed."""
-    complete, warehouse = Marts.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    complete, warehouse = Marts.open(spark, data), Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         load_in_two_runs(complete.sources, warehouse, earlier_run, as_of, only=[REP_DRIVERS_PAYMENTS])
     book_corrections(warehouse, payouts(complete.rides, complete.drivers, as_of))
@@ -60,30 +89,30 @@ def payout_restatement(
 
 
 def dim_drivers_late_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Merge all driver changes that landed after the earlier run, and show what became of each version."""
-    return _late_merge(DRIVER_HISTORY, spark, data_dir, warehouse_dir, earlier_run)
+    return _late_merge(DRIVER_HISTORY, spark, data, warehouse_dir, earlier_run)
 
 
 def dim_cars_late_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Merge all car states that landed after the earlier run, and show what became of each version."""
-    return _late_merge(CAR_HISTORY, spark, data_dir, warehouse_dir, earlier_run)
+    return _late_merge(CAR_HISTORY, spark, data, warehouse_dir, earlier_run)
 
 
 def dim_clients_late_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Merge all orders that landed after the earlier run, and show what became of each client version."""
-    return _late_merge(CLIENT_HISTORY, spark, data_dir, warehouse_dir, earlier_run)
+    return _late_merge(CLIENT_HISTORY, spark, data, warehouse_dir, earlier_run)
 
 
 def _late_merge(
-    dimension: Dimension, spark: SparkSession, data_dir: str, warehouse_dir: str | None, earlier_run: datetime
+    dimension: Dimension, spark: SparkSession, data: SourceData, warehouse_dir: str | None, earlier_run: datetime
 ) -> DataFrame:
-    sources, warehouse = Sources.from_archive(spark, data_dir), Warehouse(spark, warehouse_dir)
+    sources, warehouse = Sources.of(spark, data), Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         backfill(sources, warehouse, [earlier_run], only=[dimension.table])
     return merge_late_rows(dimension, warehouse, sources.read(dimension.source), since=earlier_run)

@@ -17,8 +17,8 @@ _DETAILS = ", ".join(name for name in FACT_RIDES.columns if name not in ("ride_i
 def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
     """Insert, update and delete in one change until `table` equals `wanted`. Returns the differences.
 
-    Updated rides keep their ride_id. Inserted ones get ids above the stored ones, and no run_no.
-    Only the weeks that have a difference are rewritten.
+    Updated rides keep their ride_id. Inserted ones get ids above the stored ones, in the order of their
+    wanted ids, and no run_no. Only the weeks that have a difference are rewritten.
     """
     differences = stage(_differences(table.read(), wanted))
     partitions = table.partitions_of(differences)
@@ -27,8 +27,8 @@ def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
         same_ride = same_values("stored", "changed", RIDE_IDENTITY)
         unchanged = table.read(partitions).alias("stored").join(differences.alias("changed"), same_ride, "left_anti")
         updated = differences.where("action = 'update'").selectExpr("ride_id", *RIDE_IDENTITY, "new.*", "run_no")
-        missing = differences.where("action = 'insert'").selectExpr(*RIDE_IDENTITY, "new.*", "run_no")
-        inserted = number_rows(missing, ["ride_arrival_dt", "ride_end_dt", "car_plate_num"], "ride_id", last_id or 0)
+        missing = differences.where("action = 'insert'").selectExpr(*RIDE_IDENTITY, "new.*", "run_no", "wanted_id")
+        inserted = number_rows(missing, ["wanted_id"], "ride_id", last_id or 0).drop("wanted_id")
         table.replace(unchanged.unionByName(updated).unionByName(inserted), partitions=partitions)
     return differences.selectExpr(
         "ride_arrival_dt",
@@ -44,7 +44,7 @@ def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
 
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     stored = stored.selectExpr(*RIDE_IDENTITY, "ride_id", "run_no", f"struct({_DETAILS}) AS old").alias("stored")
-    wanted = wanted.selectExpr(*RIDE_IDENTITY, f"struct({_DETAILS}) AS new").alias("wanted")
+    wanted = wanted.selectExpr(*RIDE_IDENTITY, "ride_id AS wanted_id", f"struct({_DETAILS}) AS new").alias("wanted")
     return (
         stored.join(wanted, same_values("stored", "wanted", RIDE_IDENTITY), "full")
         .where("NOT old <=> new")
@@ -52,6 +52,7 @@ def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
             *(f"coalesce(stored.{name}, wanted.{name}) AS {name}" for name in RIDE_IDENTITY),
             "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
             "ride_id",
+            "wanted_id",
             "run_no",
             "old",
             "new",

@@ -13,3 +13,6 @@ EARLIER_RUN = datetime(2024, 2, 1, 18)
 
 # Models learn from orders before this day and are applied to the others.
 TRAINING_END = date(2024, 2, 5)
+
+# Clients without an order since this moment are erased.
+ERASURE_CUT_OFF = datetime(2024, 1, 22)

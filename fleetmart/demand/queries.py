@@ -1,43 +1,48 @@
-"""Demand queries over a folder of Parquet sources."""
+"""Demand queries over the sources in `data`. Addresses count as written or, with `by_place`, as their place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.demand.hours import hourly_pickups, hourly_quantiles
-from fleetmart.demand.places import match_addresses
+from fleetmart.demand.places import match_addresses, with_place_names
 from fleetmart.demand.routes import best_routes, frequent_routes, rank_addresses
 from fleetmart.plans.marts import Marts
+from fleetmart.sources.inputs import SourceData
 
 
-def pickup_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def pickup_hourly_demand(spark: SparkSession, data: SourceData, by_place: bool = False) -> DataFrame:
     """Orders, cancellations and waiting time for every pick-up point by hour of day."""
-    marts = Marts.open(spark, data_dir)
-    return hourly_pickups(marts.orders, marts.events)
+    marts = Marts.open(spark, data)
+    return hourly_pickups(_orders(marts, by_place), marts.events)
 
 
-def ride_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_quantiles_approx(spark: SparkSession, data: SourceData) -> DataFrame:
     """The estimated median and tails of fare, distance and waiting time for each hour of the day."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     return hourly_quantiles(marts.orders, marts.events)
 
 
-def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes(spark: SparkSession, data: SourceData, by_place: bool = False) -> DataFrame:
     """Each week's ten routes with the highest fares."""
-    marts = Marts.open(spark, data_dir)
-    return best_routes(marts.orders, marts.events)
+    marts = Marts.open(spark, data)
+    return best_routes(_orders(marts, by_place), marts.events)
 
 
-def frequent_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_routes_approx(spark: SparkSession, data: SourceData, by_place: bool = False) -> DataFrame:
     """The routes that carry a noticeable share of all orders, among very many rare ones."""
-    return frequent_routes(Marts.open(spark, data_dir).orders)
+    return frequent_routes(_orders(Marts.open(spark, data), by_place))
 
 
-def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_rank(spark: SparkSession, data: SourceData, by_place: bool = False) -> DataFrame:
     """Addresses scored by where cars end up when they follow order after order, to place idle cars."""
-    return rank_addresses(Marts.open(spark, data_dir).orders)
+    return rank_addresses(_orders(Marts.open(spark, data), by_place))
 
 
-def address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_matching(spark: SparkSession, data: SourceData) -> DataFrame:
     """Every spelling of an address with the place it means, so that route and demand reports don't split."""
-    return match_addresses(Marts.open(spark, data_dir).orders)
+    return match_addresses(Marts.open(spark, data).orders)
+
+
+def _orders(marts: Marts, by_place: bool) -> DataFrame:
+    return with_place_names(marts.orders) if by_place else marts.orders

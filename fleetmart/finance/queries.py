@@ -1,4 +1,4 @@
-"""Finance queries over a folder of Parquet sources, or the tables in `warehouse_dir`."""
+"""Finance queries over the sources in `data`, or the tables in `warehouse_dir`."""
 
 from __future__ import annotations
 
@@ -11,48 +11,49 @@ from fleetmart.finance.reconciliation import daily_balance, double_charges, unex
 from fleetmart.finance.revenue import RIDES_STAR, revenue_totals, wide_rides, with_car
 from fleetmart.finance.settlement import age_debts, settle_orders
 from fleetmart.plans.marts import Marts
+from fleetmart.sources.inputs import SourceData
 from fleetmart.storage.warehouse import Warehouse
 
 
-def daily_cash_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_cash_reconciliation(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Fares earned against money received, day by day, with the running balance."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return daily_balance(marts.rides_without_drivers, marts.payments_without_ids)
 
 
-def payment_repeats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def payment_repeats(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Likely double charges: the same card and amount again within five minutes."""
-    return double_charges(Marts.open(spark, data_dir, warehouse_dir).payments)
+    return double_charges(Marts.open(spark, data, warehouse_dir).payments)
 
 
-def unmatched_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def unmatched_payments(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """The money received that the client history cannot tie to any ride, and why."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return unexplained_payments(marts.rides_without_drivers, marts.clients, marts.payments)
 
 
-def ride_payment_settlement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ride_payment_settlement(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Completed orders settled against payments one to one, oldest first."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return settle_orders(marts.orders, marts.events, marts.payments)
 
 
 def client_debt_ageing(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Clients with unpaid rides, with their debt split by age."""
-    return age_debts(ride_payment_settlement(spark, data_dir, warehouse_dir), as_of)
+    return age_debts(ride_payment_settlement(spark, data, warehouse_dir), as_of)
 
 
-def rides_star_asof(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def rides_star_asof(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Publish, one folder per date, the rides with the car, driver and client as they were at the time."""
-    marts, warehouse = Marts.open(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    marts, warehouse = Marts.open(spark, data, warehouse_dir), Warehouse(spark, warehouse_dir)
     rides = wide_rides(marts.rides, marts.cars, marts.drivers, marts.clients)
     warehouse.table(RIDES_STAR).replace_own_partitions(rides)
     return warehouse.read(RIDES_STAR)
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Rides, fares and clients by day and car model, with subtotals and a grand total."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return revenue_totals(with_car(marts.rides_without_drivers, marts.cars))

@@ -1,4 +1,4 @@
-"""Car, driver and shift queries over a folder of Parquet sources, or the tables in `warehouse_dir`."""
+"""Car, driver and shift queries over the sources in `data`, or the tables in `warehouse_dir`."""
 
 from __future__ import annotations
 
@@ -7,65 +7,78 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.defaults import AS_OF, FIRST_DAY
+from fleetmart.fleet.capacity import hourly_capacity
 from fleetmart.fleet.performance import utilisation, weekly_scorecard
 from fleetmart.fleet.registers import attribute_changes, compliance_findings, daily_fleet
 from fleetmart.fleet.sessions import unbooked_sessions
 from fleetmart.fleet.working_time import double_bookings, duty_days, rolling_overtime
 from fleetmart.plans.marts import Marts
-from fleetmart.sources.inputs import Sources
+from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.sources.tables import DRIVERS
 
 
-def driver_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_attribute_changes(spark: SparkSession, data: SourceData) -> DataFrame:
     """What changed between a driver's versions, such as the payout card."""
-    return attribute_changes(Sources.from_archive(spark, data_dir).read(DRIVERS))
+    return attribute_changes(Sources.of(spark, data).read(DRIVERS))
 
 
 def fleet_daily_snapshot(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, first_day: date = FIRST_DAY, as_of: date = AS_OF
 ) -> DataFrame:
     """The cars in service and written off, by model, at the end of every day."""
-    return daily_fleet(Marts.open(spark, data_dir).car_pool, first_day, as_of)
+    return daily_fleet(Marts.open(spark, data).car_pool, first_day, as_of)
 
 
-def ride_compliance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ride_compliance(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Rides without a waybill, by an unknown or unlicensed driver, or in an unknown or written-off car."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return compliance_findings(marts.rides, marts.drivers, marts.car_pool)
 
 
-def shift_overlaps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shift_overlaps(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Waybills that book one car or one driver twice at the same time."""
-    return double_bookings(Marts.open(spark, data_dir, warehouse_dir).waybills)
+    return double_bookings(Marts.open(spark, data, warehouse_dir).waybills)
 
 
 def driver_rolling_overtime(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """True overtime: all of a driver's shift time within 24 hours, single long shifts included."""
-    return rolling_overtime(Marts.open(spark, data_dir, warehouse_dir).waybills, as_of)
+    return rolling_overtime(Marts.open(spark, data, warehouse_dir).waybills, as_of)
 
 
-def driver_duty_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def driver_duty_days(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Consecutive 24-hour duty days per driver, so that each hour of overtime is counted once."""
-    return duty_days(Marts.open(spark, data_dir, warehouse_dir).waybills)
+    return duty_days(Marts.open(spark, data, warehouse_dir).waybills)
 
 
-def unbooked_car_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def unbooked_car_sessions(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """The working spells in which a car sent events for longer than its waybills allow."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return unbooked_sessions(marts.events, marts.waybills)
 
 
-def shift_utilisation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shift_utilisation(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Every shift's rides, fares and share of time spent carrying passengers."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return utilisation(marts.waybills, marts.rides)
 
 
 def driver_weekly_scorecard(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Drivers ranked each week by fares, beside their cancellations, speeding and overtime."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return weekly_scorecard(marts.rides, marts.waybills, as_of)
+
+
+def fleet_hourly_capacity(
+    spark: SparkSession,
+    data: SourceData,
+    warehouse_dir: str | None = None,
+    first_day: date = FIRST_DAY,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Hour by hour, the orders placed beside the drivers on shift and the rides under way, to find shortages."""
+    marts = Marts.open(spark, data, warehouse_dir)
+    return hourly_capacity(marts.orders, marts.waybills, marts.rides_without_drivers, first_day, as_of)

@@ -27,6 +27,11 @@ def without_white_space(text: str) -> str:
     return f"translate({text}, {_WHITE_SPACE_SQL}, '')"
 
 
+def digits_of(text: str) -> str:
+    """The digits 0 to 9 in `text`, in order."""
+    return f"regexp_replace({text}, '[^0-9]+', '')"
+
+
 def has_text(text: str) -> str:
     """True if `text` is neither null nor blank. Never null."""
     return f"coalesce({trimmed(text)} <> '', false)"

@@ -1,4 +1,4 @@
-"""Model queries over a folder of Parquet sources.
+"""Model queries over the sources in `data`.
 
 The order models are trained on the orders before `training_end`, stored in the new folder
 `model_dir` (or in scratch space), and loaded from there to score the later orders.
@@ -17,62 +17,63 @@ from fleetmart.models.forecast import forecast_week
 from fleetmart.models.fraud import fraud_scores
 from fleetmart.models.segments import segment_clients
 from fleetmart.plans.marts import Marts
+from fleetmart.sources.inputs import SourceData
 from fleetmart.storage.scratch import scratch_folder
 
 
 def fare_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession, data: SourceData, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Fares predicted from distance, time and addresses, for quotes and for spotting wrong prices."""
-    examples = order_models.fare_examples(Marts.open(spark, data_dir).orders)
+    examples = order_models.fare_examples(Marts.open(spark, data).orders)
     return _train_and_score(order_models.FARE, examples, training_end, model_dir)
 
 
 def ride_duration_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession, data: SourceData, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Ride lengths predicted from distance, time and addresses."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     examples = order_models.duration_examples(marts.orders, marts.events)
     return _train_and_score(order_models.DURATION, examples, training_end, model_dir)
 
 
 def cancellation_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession, data: SourceData, model_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """The chance, when the car arrives, that the client will cancel."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     examples = order_models.cancellation_examples(marts.orders, marts.events)
     return _train_and_score(order_models.CANCELLATION, examples, training_end, model_dir)
 
 
 def nonpayment_model(
     spark: SparkSession,
-    data_dir: str,
+    data: SourceData,
     model_dir: str | None = None,
     training_end: date = TRAINING_END,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The chance that a completed ride stays unpaid, from the order and the client's payment record."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     settlement = settle_orders(marts.orders, marts.events, marts.payments)
     examples = order_models.nonpayment_examples(marts.orders, settlement, training_end, as_of)
     return _train_and_score(order_models.NONPAYMENT, examples, training_end, model_dir)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
+def demand_forecast(spark: SparkSession, data: SourceData, training_end: date = TRAINING_END) -> DataFrame:
     """Next week's hourly orders at the busiest pick-up points, for planning shifts."""
-    return forecast_week(Marts.open(spark, data_dir).orders, training_end)
+    return forecast_week(Marts.open(spark, data).orders, training_end)
 
 
-def client_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def client_segments(spark: SparkSession, data: SourceData, as_of: date = AS_OF) -> DataFrame:
     """Clients in five segments by how often, how dearly and how recently they order."""
-    return segment_clients(Marts.open(spark, data_dir).orders, as_of)
+    return segment_clients(Marts.open(spark, data).orders, as_of)
 
 
-def driver_fraud_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def driver_fraud_scores(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Drivers scored for unusual cancellations, speeds, distances and shift times, to pick cases for review."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return fraud_scores(marts.rides, marts.waybills)
 
 

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.sources.inputs import Sources
+from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.sources.payment_lines import accepted_lines, parse_payment_lines
 from fleetmart.sources.tables import CAR_POOL, MOVEMENT, ORDERS
 from fleetmart.sources.waybill_xml import accepted_waybills, parse_waybill_files
@@ -26,9 +26,9 @@ class Marts:
         self._warehouse = warehouse
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Marts:
-        """Marts over the Parquet sources in `data_dir` and, if given, a loaded warehouse."""
-        return cls(Sources.from_archive(spark, data_dir), Warehouse(spark, warehouse_dir) if warehouse_dir else None)
+    def open(cls, spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> Marts:
+        """Marts over the sources `data` and, if given, a loaded warehouse."""
+        return cls(Sources.of(spark, data), Warehouse(spark, warehouse_dir) if warehouse_dir else None)
 
     @cached_property
     def orders(self) -> DataFrame:

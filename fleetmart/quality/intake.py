@@ -13,8 +13,6 @@ from fleetmart.functions.times import DAY_SECONDS, HOUR_SECONDS, day_of, timesta
 from fleetmart.sources.inputs import Sources
 from fleetmart.sources.payment_lines import payment_file_name
 from fleetmart.sources.tables import SourceTable
-from fleetmart.warehouse.payments import loaded_payment_files
-from fleetmart.warehouse.waybills import loaded_waybill_files
 
 
 def overlap_costs(table: SourceTable, rows: DataFrame, last_run: datetime, overlap_hours: Sequence[int]) -> DataFrame:
@@ -50,9 +48,9 @@ def landing_delays(table: SourceTable, rows: DataFrame) -> DataFrame:
 
 
 def files_to_fetch(sources: Sources, waybills: DataFrame, payments: DataFrame, last_run: datetime) -> DataFrame:
-    """The files of both drops that the stored facts don't show as loaded, and whether `last_run` saw them."""
-    waybill_files = sources.new_files(sources.waybill_drop, loaded_waybill_files(waybills))
-    payment_files = sources.new_files(sources.payment_drop, loaded_payment_files(payments))
+    """The files of both drops but the loaded `waybills` and `payments`, and whether `last_run` saw them."""
+    waybill_files = sources.new_files(sources.waybill_drop, waybills)
+    payment_files = sources.new_files(sources.payment_drop, payments)
     return (
         waybill_files.selectExpr("'waybills' AS drop_name", "*")
         .union(payment_files.selectExpr("'payments' AS drop_name", "*"))

@@ -1,4 +1,4 @@
-"""Data quality queries over a folder of Parquet sources."""
+"""Data quality queries over the sources in `data`."""
 
 from __future__ import annotations
 
@@ -13,69 +13,81 @@ from fleetmart.functions.text import trimmed, without_white_space
 from fleetmart.plans.marts import Marts
 from fleetmart.plans.nightly import run_warehouse
 from fleetmart.quality.audits import column_profile, interval_faults, lifecycle_patterns, orphan_counts
+from fleetmart.quality.crosswalk import KEY_CROSSWALK, key_crosswalk
 from fleetmart.quality.intake import bank_file_totals, files_to_fetch, landing_delays, overlap_costs
-from fleetmart.sources.inputs import Sources
+from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.sources.payment_lines import IS_PAYMENT_FILE, parse_payment_lines
 from fleetmart.sources.tables import DRIVERS, SOURCE_TABLES
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY
+from fleetmart.warehouse.ledger import FileLedger
+from fleetmart.warehouse.payments import loaded_payment_files
 from fleetmart.warehouse.tables import FACT_PAYMENTS, FACT_WAYBILLS, PAYMENT_REJECTS, WAYBILL_REJECTS
+from fleetmart.warehouse.waybills import loaded_waybill_files
 
 
 def source_increment_extract(
-    spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN, overlap_hours: Sequence[int] = (0, 1, 24)
+    spark: SparkSession,
+    data: SourceData,
+    earlier_run: datetime = EARLIER_RUN,
+    overlap_hours: Sequence[int] = (0, 1, 24),
 ) -> DataFrame:
     """What each source's next increment would take, read again and lose, for several overlaps."""
-    sources = Sources.from_archive(spark, data_dir)
+    sources = Sources.of(spark, data)
     costs = [overlap_costs(table, sources.read(table), earlier_run, overlap_hours) for table in SOURCE_TABLES]
     return reduce(DataFrame.union, costs)
 
 
-def source_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_landing_delays(spark: SparkSession, data: SourceData) -> DataFrame:
     """How late each source's rows landed, day by day: the days that need a repair, and the overlap to choose."""
-    sources = Sources.from_archive(spark, data_dir)
+    sources = Sources.of(spark, data)
     return reduce(DataFrame.union, [landing_delays(table, sources.read(table)) for table in SOURCE_TABLES])
 
 
 def new_drop_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """The files of both drops that the next run has to fetch, going by the facts of the earlier run."""
-    sources = Sources.from_archive(spark, data_dir)
-    stored = Marts(sources.seen_at(earlier_run), Warehouse(spark, warehouse_dir) if warehouse_dir else None)
-    return files_to_fetch(sources, stored.waybills, stored.payments_without_ids, earlier_run)
+    sources = Sources.of(spark, data)
+    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+    stored = Marts(sources.seen_at(earlier_run), warehouse)
+    waybills, payments = loaded_waybill_files(stored.waybills), loaded_payment_files(stored.payments_without_ids)
+    if warehouse:
+        waybills = FileLedger(warehouse, FACT_WAYBILLS).names(otherwise=waybills)
+        payments = FileLedger(warehouse, FACT_PAYMENTS).names(otherwise=payments)
+    return files_to_fetch(sources, waybills, payments, earlier_run)
 
 
-def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rejects(spark: SparkSession, data: SourceData) -> DataFrame:
     """The bank lines that a load puts in quarantine, each with its reason."""
     warehouse = Warehouse(spark)
-    run_warehouse(Sources.from_archive(spark, data_dir), warehouse, AS_OF, only=[FACT_PAYMENTS])
+    run_warehouse(Sources.of(spark, data), warehouse, AS_OF, only=[FACT_PAYMENTS])
     return warehouse.read(PAYMENT_REJECTS)
 
 
-def waybill_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def waybill_rejects(spark: SparkSession, data: SourceData) -> DataFrame:
     """The waybill files that a load puts in quarantine, each with its reason."""
     warehouse = Warehouse(spark)
-    run_warehouse(Sources.from_archive(spark, data_dir), warehouse, AS_OF, only=[FACT_WAYBILLS])
+    run_warehouse(Sources.of(spark, data), warehouse, AS_OF, only=[FACT_WAYBILLS])
     return warehouse.read(WAYBILL_REJECTS)
 
 
-def payment_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_file_ledger(spark: SparkSession, data: SourceData) -> DataFrame:
     """Per bank file: lines loaded, rejected, empty and filed under the wrong half hour."""
-    sources = Sources.from_archive(spark, data_dir)
+    sources = Sources.of(spark, data)
     listing = sources.payment_drop.listing().where(IS_PAYMENT_FILE)
     return bank_file_totals(listing, parse_payment_lines(sources.payment_lines()))
 
 
-def ride_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_lifecycle_audit(spark: SparkSession, data: SourceData) -> DataFrame:
     """Orders counted by their sequence of events, to show unfinished, repeated and disordered rides."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     return lifecycle_patterns(marts.orders, marts.events)
 
 
-def source_reference_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def source_reference_audit(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Orphans among the links between orders, events, cars, drivers and waybills."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     event_rides, order_ids = marts.events.select("ride"), marts.orders.select("ride_id")
     plates = marts.car_pool.select("plate_num")
     licences = marts.sources.read(DRIVERS).selectExpr(without_white_space("driver_license"))
@@ -89,17 +101,30 @@ def source_reference_audit(spark: SparkSession, data_dir: str, warehouse_dir: st
     return reduce(DataFrame.union, checks)
 
 
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, data: SourceData) -> DataFrame:
     """Nulls, blanks, padding and distinct values of every source column. Fails if a schema has drifted."""
-    sources = Sources.from_archive(spark, data_dir)
+    sources = Sources.of(spark, data)
     for table in SOURCE_TABLES:
         sources.check(table)
     return reduce(DataFrame.union, [column_profile(table.name, sources.read(table)) for table in SOURCE_TABLES])
 
 
-def dimension_interval_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dimension_interval_audit(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Empty, overlapping and multiple open versions in the three dimensions."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     dimensions = {CAR_HISTORY: marts.cars, DRIVER_HISTORY: marts.drivers, CLIENT_HISTORY: marts.clients}
     faults = [interval_faults(history.table.name, rows, history.key) for history, rows in dimensions.items()]
     return reduce(DataFrame.union, faults)
+
+
+def source_key_crosswalk(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
+    """Store every spelling of a plate, phone or card with its clean key and that key's usual spelling."""
+    marts, warehouse = Marts.open(spark, data, warehouse_dir), Warehouse(spark, warehouse_dir)
+    cars, drivers = marts.car_pool.selectExpr("plate_num AS car_plate_num"), marts.sources.read(DRIVERS)
+    uses = {
+        "plate": [rows.select("car_plate_num") for rows in (cars, marts.events, marts.waybills)],
+        "phone": [marts.orders.select("client_phone")],
+        "card": [rows.select("card_num") for rows in (marts.orders, drivers, marts.payments_without_ids)],
+    }
+    warehouse.table(KEY_CROSSWALK).replace(key_crosswalk(uses))
+    return warehouse.read(KEY_CROSSWALK)

@@ -1,4 +1,4 @@
-"""The core tables, and the steps inside them, as queries over a folder of Parquet sources.
+"""The core tables, and the steps inside them, as queries over the sources in `data`.
 
 A `_load` query fills a new scratch warehouse in one run. An `_incremental` query fills it in two,
 the first with what had landed by `earlier_run`, and tells in run_no which run added each row.
@@ -11,135 +11,164 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.defaults import AS_OF, EARLIER_RUN
+from fleetmart.operators.skew import lookup_join
+from fleetmart.plans.change_feed import apply_changes, delivery_summary, export_changes
 from fleetmart.plans.marts import Marts
-from fleetmart.plans.nightly import load_in_two_runs, run_warehouse, table_summary
-from fleetmart.sources.inputs import Sources
+from fleetmart.plans.nightly import backfill, load_in_two_runs, run_warehouse, table_summary
+from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.storage.table import TableSpec
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse import tables
 from fleetmart.warehouse.driver_reports import daily_totals
 from fleetmart.warehouse.matching import card_payments, payment_matches
-from fleetmart.warehouse.rides import arrival_drivers, candidate_rides, duplicate_rides, event_sequences
+from fleetmart.warehouse.rides import arrival_drivers, candidate_rides, duplicate_rides, event_sequences, extract_since
 
 
 def warehouse_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Load all ten tables, and report the size and latest date of each."""
     warehouse = Warehouse(spark, warehouse_dir)
-    run_warehouse(Sources.from_archive(spark, data_dir), warehouse, as_of)
+    run_warehouse(Sources.of(spark, data), warehouse, as_of)
     return table_summary(warehouse)
 
 
-def dim_cars_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_change_feed(
+    spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN, as_of: date = AS_OF
+) -> DataFrame:
+    """Keep a copy of the warehouse through its change feed over two runs, and count what each run sent."""
+    sources, (warehouse, feed, copy) = Sources.of(spark, data), (Warehouse(spark) for _ in range(3))
+
+    def deliver(run_no: int, seen: Sources, day: date) -> DataFrame:
+        run_warehouse(seen, warehouse, day)
+        export_changes(warehouse, feed)
+        apply_changes(feed, copy)
+        return delivery_summary(feed, copy).selectExpr(f"{run_no} AS run_no", "*")
+
+    return deliver(1, sources.seen_at(earlier_run), earlier_run.date()).union(deliver(2, sources, as_of))
+
+
+def dim_cars_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """Every state of the fleet register, with its validity interval."""
-    return _one_run(spark, data_dir, tables.DIM_CARS)
+    return _one_run(spark, data, tables.DIM_CARS)
 
 
-def dim_drivers_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_drivers_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """Every state of a driver's record, with one current version per personnel number."""
-    return _one_run(spark, data_dir, tables.DIM_DRIVERS)
+    return _one_run(spark, data, tables.DIM_DRIVERS)
 
 
-def dim_clients_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_clients_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """Which card each phone used, from one order to the next."""
-    return _one_run(spark, data_dir, tables.DIM_CLIENTS)
+    return _one_run(spark, data, tables.DIM_CLIENTS)
 
 
-def fact_waybills_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_waybills_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """The shifts in the XML waybill drop; broken files are set aside."""
-    return _one_run(spark, data_dir, tables.FACT_WAYBILLS)
+    return _one_run(spark, data, tables.FACT_WAYBILLS)
 
 
-def fact_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_payments_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """The numbered payments in the bank's files; invalid lines are set aside."""
-    return _one_run(spark, data_dir, tables.FACT_PAYMENTS)
+    return _one_run(spark, data, tables.FACT_PAYMENTS)
 
 
-def fact_rides_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rides_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """Finished and cancelled rides with their drivers, without duplicates."""
-    return _one_run(spark, data_dir, tables.FACT_RIDES)
+    return _one_run(spark, data, tables.FACT_RIDES)
 
 
-def rep_drivers_violations_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rep_drivers_violations_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """Rides above the speed limit, with each driver's count of earlier ones."""
-    return _one_run(spark, data_dir, tables.REP_DRIVERS_VIOLATIONS)
+    return _one_run(spark, data, tables.REP_DRIVERS_VIOLATIONS)
 
 
-def rep_drivers_payments_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def rep_drivers_payments_load(spark: SparkSession, data: SourceData, as_of: date = AS_OF) -> DataFrame:
     """Each driver's payout for every completed day."""
-    return _one_run(spark, data_dir, tables.REP_DRIVERS_PAYMENTS, as_of)
+    return _one_run(spark, data, tables.REP_DRIVERS_PAYMENTS, as_of)
 
 
-def rep_drivers_overtime_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def rep_drivers_overtime_load(spark: SparkSession, data: SourceData, as_of: date = AS_OF) -> DataFrame:
     """Pairs of shifts that add up to over eight hours within 24."""
-    return _one_run(spark, data_dir, tables.REP_DRIVERS_OVERTIME, as_of)
+    return _one_run(spark, data, tables.REP_DRIVERS_OVERTIME, as_of)
 
 
-def rep_clients_hist_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rep_clients_hist_load(spark: SparkSession, data: SourceData) -> DataFrame:
     """Each client's running rides, cancellations, spending and debt."""
-    return _one_run(spark, data_dir, tables.REP_CLIENTS_HIST)
+    return _one_run(spark, data, tables.REP_CLIENTS_HIST)
 
 
-def dim_cars_incremental(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def dim_cars_incremental(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The car dimension, updated from its high-water mark."""
-    return _two_runs(spark, data_dir, tables.DIM_CARS, earlier_run)
+    return _two_runs(spark, data, tables.DIM_CARS, earlier_run)
 
 
-def dim_drivers_incremental(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def dim_drivers_incremental(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The driver dimension, updated from its high-water mark."""
-    return _two_runs(spark, data_dir, tables.DIM_DRIVERS, earlier_run)
+    return _two_runs(spark, data, tables.DIM_DRIVERS, earlier_run)
 
 
-def dim_clients_incremental(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def dim_clients_incremental(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The client dimension, updated from its high-water mark."""
-    return _two_runs(spark, data_dir, tables.DIM_CLIENTS, earlier_run)
+    return _two_runs(spark, data, tables.DIM_CLIENTS, earlier_run)
 
 
-def fact_waybills_incremental(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def fact_waybills_incremental(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The shift fact, extended by the files that it doesn't know yet."""
-    return _two_runs(spark, data_dir, tables.FACT_WAYBILLS, earlier_run)
+    return _two_runs(spark, data, tables.FACT_WAYBILLS, earlier_run)
 
 
-def fact_payments_incremental(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def fact_payments_incremental(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The payment fact, extended by the files whose half hour it doesn't cover yet."""
-    return _two_runs(spark, data_dir, tables.FACT_PAYMENTS, earlier_run)
+    return _two_runs(spark, data, tables.FACT_PAYMENTS, earlier_run)
 
 
-def fact_rides_incremental(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def fact_rides_incremental(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The ride fact, extended by recent orders with an hour of overlap."""
-    return _two_runs(spark, data_dir, tables.FACT_RIDES, earlier_run)
+    return _two_runs(spark, data, tables.FACT_RIDES, earlier_run)
 
 
 def rep_drivers_violations_incremental(
-    spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """The speeding report, extended by new rides with each driver's count carried on."""
-    return _two_runs(spark, data_dir, tables.REP_DRIVERS_VIOLATIONS, earlier_run)
+    return _two_runs(spark, data, tables.REP_DRIVERS_VIOLATIONS, earlier_run)
 
 
 def rep_drivers_payments_incremental(
-    spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN, as_of: date = AS_OF
 ) -> DataFrame:
     """The payout report, extended by the days completed since the earlier run."""
-    return _two_runs(spark, data_dir, tables.REP_DRIVERS_PAYMENTS, earlier_run, as_of)
+    return _two_runs(spark, data, tables.REP_DRIVERS_PAYMENTS, earlier_run, as_of)
 
 
 def rep_drivers_overtime_incremental(
-    spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN, as_of: date = AS_OF
 ) -> DataFrame:
     """The overtime report, extended by the shifts after the last reported one."""
-    return _two_runs(spark, data_dir, tables.REP_DRIVERS_OVERTIME, earlier_run, as_of)
+    return _two_runs(spark, data, tables.REP_DRIVERS_OVERTIME, earlier_run, as_of)
 
 
-def rep_clients_hist_refresh(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
+def rep_clients_hist_refresh(spark: SparkSession, data: SourceData, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """The client history, published after the earlier run and replaced whole after the next."""
-    return _two_runs(spark, data_dir, tables.REP_CLIENTS_HIST, earlier_run)
+    return _two_runs(spark, data, tables.REP_CLIENTS_HIST, earlier_run)
+
+
+def recent_order_events_extract(
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, earlier_run: datetime = EARLIER_RUN
+) -> DataFrame:
+    """The car events that the next ride load fetches, each with its order's time: those of recent orders only."""
+    sources, warehouse = Sources.of(spark, data), Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        backfill(sources, warehouse, [earlier_run], only=[tables.FACT_RIDES])
+    orders, events = extract_since(sources, *warehouse.table(tables.FACT_RIDES).largest("ride_arrival_dt"))
+    dated = lookup_join(events, orders.selectExpr("ride_id AS ride", "dt AS issue_dt"), ["ride"])
+    return dated.select("movement_id", "ride", "event", "dt", "car_plate_num", "issue_dt")
 
 
-def ride_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_event_sequences(spark: SparkSession, data: SourceData) -> DataFrame:
     """The first, second and third event of every finished ride."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     return event_sequences(marts.events, marts.orders, "dt AS issue_dt").selectExpr(
         "movement_id",
         "ride",
@@ -154,46 +183,46 @@ def ride_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ride_driver_lookup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ride_driver_lookup(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """The waybill and driver behind every car arrival, and how many waybills could have been meant."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return arrival_drivers(marts.events, marts.waybills)
 
 
-def ride_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_duplicates(spark: SparkSession, data: SourceData) -> DataFrame:
     """The rows that the ride fact drops as duplicates, each with the row kept in its place."""
-    marts = Marts.open(spark, data_dir)
+    marts = Marts.open(spark, data)
     return duplicate_rides(candidate_rides(marts.events, marts.orders))
 
 
 def driver_daily_totals(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Each driver's rides, kilometres and fares per completed day: the figures behind the payout."""
-    return daily_totals(Marts.open(spark, data_dir, warehouse_dir).rides, as_of).drop("billed_km")
+    return daily_totals(Marts.open(spark, data, warehouse_dir).rides, as_of).drop("billed_km")
 
 
-def client_card_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def client_card_payments(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Every payment with the clients who held its card at that moment."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return card_payments(marts.clients, marts.payments)
 
 
-def ride_payment_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ride_payment_matches(spark: SparkSession, data: SourceData, warehouse_dir: str | None = None) -> DataFrame:
     """Rides with their client's later payments of the same amount, cancelled and unpaid rides included."""
-    marts = Marts.open(spark, data_dir, warehouse_dir)
+    marts = Marts.open(spark, data, warehouse_dir)
     return payment_matches(marts.rides_without_drivers, marts.clients, marts.payments)
 
 
-def _one_run(spark: SparkSession, data_dir: str, table: TableSpec, as_of: date = AS_OF) -> DataFrame:
+def _one_run(spark: SparkSession, data: SourceData, table: TableSpec, as_of: date = AS_OF) -> DataFrame:
     warehouse = Warehouse(spark)
-    run_warehouse(Sources.from_archive(spark, data_dir), warehouse, as_of, only=[table])
+    run_warehouse(Sources.of(spark, data), warehouse, as_of, only=[table])
     return warehouse.read(table)
 
 
 def _two_runs(
-    spark: SparkSession, data_dir: str, table: TableSpec, earlier_run: datetime, as_of: date = AS_OF
+    spark: SparkSession, data: SourceData, table: TableSpec, earlier_run: datetime, as_of: date = AS_OF
 ) -> DataFrame:
     warehouse = Warehouse(spark)
-    load_in_two_runs(Sources.from_archive(spark, data_dir), warehouse, earlier_run, as_of, only=[table])
+    load_in_two_runs(Sources.of(spark, data), warehouse, earlier_run, as_of, only=[table])
     return warehouse.read(table, "run_no")

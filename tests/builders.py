@@ -29,6 +29,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(22,2)": pa.decimal128(22, 2),
 }
 
 

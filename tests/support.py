@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from tests.builders import INPUT_COLUMNS
 
+_SPARK_NAMES = dict.fromkeys(("int", "integer", "hugeint"), "bigint") | {"varchar": "string"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per input table."""
@@ -50,10 +52,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns and rows that DuckDB computes from the tables in `data_dir`."""
+    """The frame has the columns, types and rows that DuckDB computes from the tables in `data_dir`."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns, f"{frame.columns} != {expected.columns}"
+        kinds = [_kind_of(kind) for _, kind in frame.dtypes]
+        assert kinds == [_kind_of(str(kind)) for kind in expected.types], f"{frame.dtypes} != {expected.types}"
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
@@ -68,6 +72,12 @@ def run_cases_together(request: pytest.FixtureRequest, check: Callable[..., None
         return {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases}
 
 
+def _kind_of(type_name: str) -> str:
+    """A type's name in both engines. Widths are left out, as DuckDB widens every sum."""
+    name = type_name.replace("TIMESTAMP", "timestamp_ntz").lower().partition("(")[0]
+    return _SPARK_NAMES.get(name, name)
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(found) and math.isnan(wanted)

@@ -6,6 +6,7 @@ from fleetmart.cli import main
 from fleetmart.definitions import definition
 from fleetmart.sources.tables import CAR_POOL, ParquetTables
 from fleetmart.streaming.ingestion import LIVE_PAYMENT_REJECTS, LIVE_PAYMENTS, LIVE_WAYBILL_REJECTS, LIVE_WAYBILLS
+from fleetmart.warehouse.tables import FACT_PAYMENTS
 from tests.builders import at, waybill_xml
 from tests.support import assert_matches_sql, rows_of
 
@@ -28,6 +29,16 @@ def test_a_table_goes_from_a_database_through_the_warehouse_and_back(spark, data
     assert_matches_sql(database.read("dim_cars"), definition("dim_cars_load"), odd_dir)
 
 
+def test_a_repair_reads_the_same_drop_folder_as_the_load(warehouse, odd_dir, tmp_path):
+    (tmp_path / "sent again.csv").write_text("header\n01.02.2024 10:00:00\tcard\t5")
+    places = ["--data", odd_dir, "--payments", str(tmp_path), "--warehouse", warehouse.root]
+    load, counts = ["load", "--as-of", "2024-02-15", "--only", "fact_payments"], []
+    for command in (load, load, ["query", "fact_payments_repair"], load):
+        main([*command, *places])
+        counts.append(warehouse.read(FACT_PAYMENTS).count())
+    assert counts == [1, 2, 1, 1]
+
+
 def test_streams_pick_up_files_from_drop_folders(warehouse, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()

@@ -1,22 +1,26 @@
 """The nightly load over several runs: failures, restarts, repeats, and the repairs for what it misses."""
 
+import shutil
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetmart.clients.registers import CURRENT_CLIENTS, upsert_clients
+from fleetmart.corrections.drop_repair import repair_payments
 from fleetmart.corrections.late_versions import merge_late_rows
-from fleetmart.corrections.payment_repair import repair_payments
 from fleetmart.corrections.payout_corrections import PAYOUT_CORRECTIONS, book_corrections
 from fleetmart.corrections.ride_repair import repair_rides
 from fleetmart.defaults import AS_OF, EARLIER_RUN
 from fleetmart.definitions import definition
+from fleetmart.plans.change_feed import COPIES, apply_changes, export_changes
 from fleetmart.plans.marts import Marts
-from fleetmart.plans.nightly import STEPS, StepFailed, backfill, run_warehouse, table_summary
+from fleetmart.plans.nightly import STEPS, StepFailed, backfill, keep_file_ledgers, run_warehouse, table_summary
+from fleetmart.plans.repair import repair_warehouse, snapshot
 from fleetmart.sources.drops import PaymentArchive
 from fleetmart.sources.inputs import Sources
-from fleetmart.sources.tables import SchemaMismatch
+from fleetmart.sources.tables import MOVEMENT, ParquetTables, SchemaMismatch
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse import tables
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY
@@ -63,6 +67,73 @@ def test_the_failure_leaves_no_trace(restarted, odd_dir, spec):
     assert_matches_sql(restarted[0].read(spec, "run_no"), definition(name), odd_dir)
 
 
+def test_a_full_run_after_a_partial_one_takes_every_step(complete, odd_dir, warehouse):
+    backfill(complete.sources, warehouse, [EARLIER_RUN], only=[tables.FACT_WAYBILLS])
+    assert set(run_warehouse(complete.sources, warehouse, AS_OF, only=[tables.FACT_RIDES]).values()) == {"done"}
+    assert_matches_sql(warehouse.read(tables.FACT_RIDES), definition("fact_rides_load"), odd_dir)
+
+
+def test_a_failed_run_restarted_on_a_later_day_takes_every_step(spark, complete, odd_dir, warehouse):
+    facts = [tables.FACT_WAYBILLS, tables.FACT_PAYMENTS]
+    without_bank = replace(complete.sources, payment_drop=PaymentArchive(spark, warehouse.root))
+    with pytest.raises(StepFailed):
+        backfill(without_bank, warehouse, [EARLIER_RUN], only=facts)
+    assert set(run_warehouse(complete.sources, warehouse, AS_OF, only=facts).values()) == {"done"}
+    assert_matches_sql(warehouse.read(facts[0], "run_no"), definition("fact_waybills_incremental"), odd_dir)
+
+
+def test_a_later_ride_load_asks_only_for_the_events_of_recent_orders(spark, complete, odd_dir, warehouse):
+    requests = []
+
+    class RecordingTables(ParquetTables):
+        def read(self, table, after=None):
+            assert table is not MOVEMENT
+            return super().read(table, after)
+
+        def read_events(self, orders):
+            requests.append(orders)
+            return complete.sources.tables.read_events(orders)
+
+    backfill(complete.sources, warehouse, [EARLIER_RUN], only=[tables.FACT_RIDES])
+    after = warehouse.table(tables.FACT_RIDES).largest("ride_arrival_dt")[0] - timedelta(hours=1)
+    recording = replace(complete.sources, tables=RecordingTables(spark, odd_dir))
+    run_warehouse(recording, warehouse, AS_OF, only=[tables.FACT_RIDES])
+    ids = [order.ride_id for order in complete.orders.collect() if order.dt > after]
+    assert [(one.after, one.lowest_id, one.highest_id) for one in requests] == [(after, min(ids), max(ids))]
+
+
+def test_with_a_ledger_every_file_is_loaded_once_even_after_a_failed_write(complete, warehouse, monkeypatch):
+    keep_file_ledgers(warehouse)
+    backfill(complete.sources, warehouse, [EARLIER_RUN], only=[tables.FACT_PAYMENTS])
+    with monkeypatch.context() as broken, pytest.raises(StepFailed):
+        broken.setattr(warehouse.table(tables.FACT_PAYMENTS), "append", None)
+        run_warehouse(complete.sources, warehouse, AS_OF - timedelta(days=1), only=[tables.FACT_PAYMENTS])
+    for _ in range(2):
+        run_warehouse(complete.sources, warehouse, AS_OF, only=[tables.FACT_PAYMENTS])
+    stored = warehouse.read(tables.FACT_PAYMENTS).drop("transaction_id")
+    assert rows_of(stored) == rows_of(complete.payments_without_ids)
+
+
+def test_a_warehouse_repair_lasts_and_reaches_a_copy_through_the_change_feed(spark, complete, restarted, warehouse):
+    def contents(specs):
+        return {spec.name: repr(rows_of(warehouse.read(spec))) for spec in specs}
+
+    shutil.copytree(restarted[0].root.removeprefix("file:"), warehouse.root)
+    feed, copy = Warehouse(spark), Warehouse(spark)
+    export_changes(warehouse, feed)
+    assert set(repair_warehouse(complete.sources, warehouse, AS_OF).values()) == {"done"}
+    repaired = contents(snapshot(warehouse))
+
+    for _ in range(2):
+        export_changes(warehouse, feed)
+        apply_changes(feed, copy)
+    assert {spec.name: repr(rows_of(copy.read(spec))) for spec in COPIES.values()}.items() <= repaired.items()
+
+    repair_warehouse(complete.sources, warehouse, AS_OF)
+    run_warehouse(complete.sources, warehouse, AS_OF, only=[tables.FACT_RIDES, tables.FACT_PAYMENTS])
+    assert contents(snapshot(warehouse)) == repaired
+
+
 def test_empty_sources_give_ten_empty_tables(spark, warehouse, tmp_path):
     run_warehouse(Sources.from_archive(spark, write_sources(tmp_path / "empty")), warehouse, AS_OF)
     assert [row[2:] for row in rows_of(table_summary(warehouse))] == [(0, None)] * 10
@@ -97,12 +168,12 @@ def test_a_repair_matches_a_full_load_keeps_ids_and_leaves_nothing_for_the_next(
     assert repair_rides(table, complete.rides).isEmpty()
 
 
-def test_a_payment_repair_leaves_each_bank_line_once(complete, copy_of):
+def test_a_payment_repair_leaves_each_bank_line_once(complete, warehouse, copy_of):
     table = copy_of(tables.FACT_PAYMENTS)
-    assert {row.action for row in repair_payments(table, complete.payments).collect()} == {"insert", "delete"}
+    assert {row.action for row in repair_payments(complete.sources, warehouse).collect()} == {"insert", "delete"}
     assert rows_of(table.read().drop("transaction_id", "run_no")) == rows_of(complete.payments_without_ids)
     assert table.read().select("transaction_id").distinct().count() == complete.payments.count()
-    assert repair_payments(table, complete.payments).isEmpty()
+    assert repair_payments(complete.sources, warehouse).isEmpty()
 
 
 @pytest.mark.parametrize("dimension", [CAR_HISTORY, DRIVER_HISTORY, CLIENT_HISTORY], ids=lambda d: d.table.name)

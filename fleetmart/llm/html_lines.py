@@ -43,6 +43,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)\S*?\b(?:has|with|no|tag|category)[-_]\S*")
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -55,6 +56,7 @@ class Line:
     weight: int = 0
     is_title: bool = False
     frame: str = ""
+    in_article: bool = False
 
 
 BLANK = Line()
@@ -71,8 +73,8 @@ class _Element:
     in_article: bool = False
     in_content: bool = False
     has_title: bool = False
-    has_paragraphs: bool = False
     chars: int = 0
+    paragraph_chars: int = 0
     blocks: int = 0
 
 
@@ -159,6 +161,8 @@ def _open_element(name: str, attribute_text: str, parent: _Element) -> _Element:
     labels = f"{classes} {role} {attributes.get('id', '') if name in _LAYOUT or name in ('ul', 'ol', 'p') else ''}"
     parts = _NAME_PART.findall(_STATE_CLASS.sub("", labels)) if attributes else ()
     marks = _FURNITURE_WORDS.intersection(part.lower().rstrip("0123456789") for part in parts)
+    if _ARTICLE_HEADER.search(labels):
+        marks -= {"header"}
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_article = name == "article" or role == "article"
     # By the HTML standard an article within an article is a comment on it.
@@ -176,7 +180,6 @@ def _open_element(name: str, attribute_text: str, parent: _Element) -> _Element:
     )
     if name in _BLOCK:
         element.block = element
-        parent.block.has_paragraphs |= name in ("p", "h1") and parent.block.name not in ("", "html", "body")
     return element
 
 
@@ -186,6 +189,7 @@ def _settle_furniture(elements: list[_Element]) -> None:
         element.parent.chars += element.chars
         element.parent.blocks += element.blocks or (element.name in _BLOCK and element.chars > 0)
         element.parent.has_title |= element.has_title
+        element.parent.block.paragraph_chars += element.chars if element.name == "p" else 0
     for element in elements[1:]:
         wraps_page = 2 * element.chars > elements[0].chars and element.name != "header"
         if element.has_title and (wraps_page or element.in_content and element.name != "article"):
@@ -197,7 +201,9 @@ def _parts_layout(element: _Element) -> bool:
     """Whether the element is a region of the page, and not a part of running text."""
     if element.name not in _LAYOUT or element.parent.is_furniture:
         return False
-    if element.parent.in_article or element.parent.block.has_paragraphs:
+    around = element.parent.block
+    is_top_level = around.name in ("", "html", "body")
+    if around.in_article or around.paragraph_chars >= element.chars and not is_top_level:
         return False
     return element.blocks > 1 or element.name == "article"
 
@@ -213,5 +219,6 @@ def _line_of(pieces: list[tuple[_Element, str]]) -> list[Line]:
     weight = max(len(text) - linked, 1)
     if block.in_article:
         # A list of links within the article is stripped, so that the text doesn't dive there.
-        return [] if 5 * linked > 4 * len(text) and block.name in ("li", "div") else [Line(text, weight, is_title)]
+        is_link = 5 * linked > 4 * len(text) and block.name in ("li", "div")
+        return [] if is_link else [Line(text, weight, is_title, in_article=True)]
     return [Line(text, 0 if 2 * linked > len(text) and not is_title else weight, is_title, container.frame)]

@@ -6,7 +6,8 @@ an article runs and dives to zero where it ends, while menus and notices make on
 """
 
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property
+from itertools import dropwhile, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from fleetmart.llm.html_lines import Line, page_lines
 # A stretch with the headline beats others of up to this many times its text.
 _TITLE_ADVANTAGE = 4
 
+# Shorter lines beside a headline that stands apart are bylines and dates, not its lead paragraph.
+_LEAD_CHARS = 60
+
 
 @dataclass(frozen=True)
 class _Stretch:
@@ -26,15 +30,18 @@ class _Stretch:
     lines: list[Line]
     peak: int
 
-    @property
+    @cached_property
     def weight(self) -> int:
-        return sum(line.weight for line in self.lines)
+        return _weight(self.lines)
 
     @property
-    def has_title(self) -> bool:
-        return any(line.is_title for line in self.lines)
+    def strength(self) -> int:
+        """Its claim to be the article. The article's own header only introduces it."""
+        if "header" in self.frame.lower():
+            return 0
+        return self.weight * (_TITLE_ADVANTAGE if len(_from_title(self.lines)) > 1 else 1)
 
-    @property
+    @cached_property
     def frame(self) -> str:
         return max(self.lines, key=lambda line: line.weight).frame
 
@@ -60,23 +67,27 @@ def extract_main_text(
 def main_blocks(html: str, window_lines: int = 3, surge_chars: int = 400) -> list[str]:
     """The article's blocks: the page's strongest surge, however short, and the stretches that continue it.
 
-    A stretch continues it if it sits in a like container, or if it surges to `surge_chars` and has half
-    as much text. A headline that the layout parts from the text below it is put back.
+    A stretch continues it if it sits in a container of the same name and surges too, to `surge_chars` or to
+    half the strongest. Where containers have no names, it needs `surge_chars` and half as much text. The
+    article begins at its headline, which is put back if the layout parts it from the text below.
     """
     stretches = _stretches(page_lines(html, window_lines), window_lines)
     if not stretches:
         return []
-    main = max(stretches, key=lambda one: one.weight * (_TITLE_ADVANTAGE if one.has_title and one.lines[1:] else 1))
+    main = max(stretches, key=lambda stretch: stretch.strength)
 
     def continues(stretch: _Stretch) -> bool:
-        surges = stretch.peak >= surge_chars and 2 * stretch.weight >= main_weight
-        return stretch is main or surges or bool(main_frame) and stretch.frame == main_frame
+        if main.frame:
+            return stretch.frame == main.frame and stretch.peak >= min(surge_chars, main.peak / 2)
+        return not stretch.frame and stretch.peak >= surge_chars and 2 * stretch.weight >= main.weight
 
-    main_weight, main_frame = main.weight, main.frame
-    kept = [place for place, stretch in enumerate(stretches) if continues(stretch)]
+    kept = [place for place, stretch in enumerate(stretches) if stretch is main or continues(stretch)]
     lines = [line for place in kept for line in stretches[place].lines]
-    if kept[0] and not any(line.is_title for line in lines):
-        lines[:0] = [line for line in stretches[kept[0] - 1].lines if line.is_title]
+    if kept[0] and not _from_title(lines):
+        heading = _from_title(stretches[kept[0] - 1].lines)
+        lines[:0] = [line for line in heading if line.is_title or line.weight >= _LEAD_CHARS]
+    if 2 * _weight(_from_title(lines)) > _weight(lines) and not lines[0].in_article:
+        lines = _from_title(lines)
     return [line.text for line in lines]
 
 
@@ -90,3 +101,11 @@ def _stretches(lines: list[Line], window_lines: int) -> list[_Stretch]:
             surge, dive = places[0], places[-1] + 1
             stretches.append(_Stretch([line for line in lines[surge:dive] if line.text], max(sums[surge:dive])))
     return stretches
+
+
+def _from_title(lines: list[Line]) -> list[Line]:
+    return list(dropwhile(lambda line: not line.is_title, lines))
+
+
+def _weight(lines: list[Line]) -> int:
+    return sum(line.weight for line in lines)

@@ -27,6 +27,11 @@ LAYOUTS = {
         <div><h3>Readers</h3>{REMARK * 8}</div><div>{OTHER}</div>""",
     "unnamed in wrappers": f"""<div><p>{OTHER}</p><div>{MENU}</div><main><div>{ARTICLE}</div><div>{REMARK * 8}</div>
         </main><p>{OTHER}</p></div>""",
+    "unnamed beside a notice": f"<div><p>{OTHER}</p><div>{ARTICLE}</div><div><h3>More</h3><p>{OTHER}</div></div>",
+    "long remarks": f"<div class='x1'>{ARTICLE}</div><div class='x2'>{f'<p>{OTHER}' * 12}</div>",
+    "same boxes": f"<div class='box'>{ARTICLE}</div><div class='box'><h3>More</h3><p>{OTHER}</div>",
+    "notice above": f"<div>{OTHER}</div>{ARTICLE}",
+    "lead apart": f"<div class='post-header'><h1>{TITLE}</h1><p>{FIRST}</div><div><p>{SHORT}<p>{LAST}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{OTHER}<tr><td>{OTHER}</table>",
     "flat": f"{MENU}{ARTICLE}{MENU}<p>{OTHER}",
     "interrupted": f"""<article><header><h1><a href='/'>{TITLE}</a></h1></header><p>{FIRST}<div class='ad'>{OTHER}</div>

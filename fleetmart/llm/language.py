@@ -34,19 +34,22 @@ def learn_dictionaries(docs: DataFrame, docs_per_language: int = 1000) -> dict[s
     """Dictionary contents from rows (text, lang), the commonest language first.
 
     This is the classifier's labelled sample: one excerpt each from up to `docs_per_language` different
-    texts of a language, chosen by hash, so copies count once. Rows without lang or letters teach nothing.
+    texts of a language, chosen by hash, so copies count once. A language with fewer texts gives longer
+    excerpts, as a smaller dictionary would put it at a disadvantage. Rows without lang or letters teach nothing.
     """
     labelled = docs.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     labelled = labelled.selectExpr("*", "shiftrightunsigned(xxhash64(text), 1) AS hash")
     sizes = dict(collect_languages(labelled.groupBy("lang").agg(F.approx_count_distinct("hash"))))
     if not sizes:
         return {}
+    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
     # The filter passes about twice the sample, so no task ranks all documents of a language.
-    chances = {lang: 2.0 * docs_per_language / size for lang, size in sizes.items()}
-    chance = F.create_map(*(F.lit(value) for entry in chances.items() for value in entry))[F.col("lang")]
-    start = f"1 + int(hash % greatest(length(text) - {_EXCERPT_CHARS}, 1))"
-    drawn = labelled.where(F.col("hash") / 2.0**63 <= chance).selectExpr(
-        "lang", "hash", f"make_valid_utf8(substring(text, {start}, {_EXCERPT_CHARS})) AS excerpt"
+    drawn = labelled.withColumn("share", docs_per_language / size).where("hash / pow(2, 63) <= 2 * share")
+    drawn = drawn.selectExpr(
+        "lang",
+        "hash",
+        f"int({_EXCERPT_CHARS} * greatest(share, 1)) AS chars",
+        "make_valid_utf8(substring(text, 1 + int(hash % greatest(length(text) - chars, 1)), chars)) AS excerpt",
     )
     excerpts = f"slice(sort_array(collect_set(struct(hash, excerpt))), 1, {docs_per_language}).excerpt"
     contents = dict(drawn.groupBy("lang").agg(*named(content=f"array_join({excerpts}, ' ')")).collect())

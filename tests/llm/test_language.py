@@ -26,6 +26,12 @@ def test_dictionaries_are_bounded_and_copies_count_once(dictionaries):
     assert len(set(dictionaries["ka"].split())) > 1000
 
 
+def test_a_rare_language_gets_as_large_a_dictionary(spark):
+    rows = [(seed, prose(seed), "ka") if seed > 1 else (seed, prose(seed, 2000, "lé"), "lé") for seed in range(100)]
+    sizes = [len(content.decode()) for content in learn_dictionaries(documents(spark, rows), 60).values()]
+    assert sizes[1] == pytest.approx(sizes[0], rel=0.1)
+
+
 def test_unseen_texts_of_any_length_are_identified(spark, dictionaries):
     cases = [(lang, length) for lang in LANGUAGES for length in (12, 100, 50_000)]
     found = verdicts(spark, dictionaries, [prose(length, length, lang) for lang, length in cases])

@@ -159,7 +159,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return tokenizer.encode(texts)
 
-    return for_python(docs).withColumn("token_ids", encode(F.make_valid_utf8("text")))
+    # The mark keeps Spark from copying the call into a later Python function, which would encode twice.
+    return for_python(docs).withColumn("token_ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetmart.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
-from fleetmart.llm.queries import VOCABULARY_FILE, multilingual_tokenizer
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from fleetmart.llm.queries import VOCABULARY_FILE, multilingual_tokenizer, token_round_trips
+from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -63,6 +64,10 @@ def test_odd_and_long_documents_round_trip(spark, tokenizer, library):
     assert encode_texts(documents(spark, []), tokenizer).collect() == []
 
 
+def test_a_round_trip_encodes_once(spark, tokenizer):
+    assert len(re.findall(r"\bencode\(", plan_of(token_round_trips(documents(spark, [(1, "a")]), tokenizer)))) == 1
+
+
 def test_null_and_unknown_ids_decode_to_null(tokenizer):
     ids = pa.array([None, [None], [-1], [10**6], []], pa.list_(pa.int32()))
     assert tokenizer.decode(ids).to_pylist() == [None, None, None, None, b""]

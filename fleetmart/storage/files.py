@@ -80,7 +80,6 @@ class NewFolder(Folder):
 
     def remove(self) -> None:
         """Remove the folder now."""
-        self._fs.cancelDeleteOnExit(self._root)
         self._fs.delete(self._root, True)
 
     def remove_part(self, name: str) -> None:
@@ -94,3 +93,7 @@ class TemporaryFolder(NewFolder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent, f"fleetmart-{label}-")
         self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._root)
+        super().remove()

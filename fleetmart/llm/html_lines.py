@@ -159,7 +159,8 @@ def _open_element(name: str, attribute_text: str, parent: _Element) -> _Element:
     classes, role = attributes.get("class", ""), attributes.get("role", "")
     # Headings take their id from their own words.
     labels = f"{classes} {role} {attributes.get('id', '') if name in _LAYOUT or name in ('ul', 'ol', 'p') else ''}"
-    parts = _NAME_PART.findall(_STATE_CLASS.sub("", labels)) if attributes else ()
+    # Within program code, a class such as "comment" only sets a colour.
+    parts = _NAME_PART.findall(_STATE_CLASS.sub("", labels)) if attributes and parent.block.name != "pre" else ()
     marks = _FURNITURE_WORDS.intersection(part.lower().rstrip("0123456789") for part in parts)
     if _ARTICLE_HEADER.search(labels):
         marks -= {"header"}
@@ -212,13 +213,18 @@ def _line_of(pieces: list[tuple[_Element, str]]) -> list[Line]:
     text = " ".join("".join(text for _, text in pieces).split())
     if not text:
         return []
-    linked = sum(len(" ".join(text.split())) for element, text in pieces if element.in_link)
-    block = pieces[0][0].block
+    links = [" ".join(piece.split()) for element, piece in pieces if element.in_link]
+    linked, block = sum(map(len, links)), pieces[0][0].block
+    if links and (block.name in ("li", "div") or len(links) > 2) and 5 * _letters("".join(links)) > 4 * _letters(text):
+        # A menu within the article leaves no blank line, so that the text doesn't dive there.
+        return [] if block.in_article else [BLANK]
     container = block if block.name in _LAYOUT and block.blocks or not block.parent else block.parent.block
     is_title = block.name == "h1" and (block.in_content or not linked)
     weight = max(len(text) - linked, 1)
     if block.in_article:
-        # A list of links within the article is stripped, so that the text doesn't dive there.
-        is_link = 5 * linked > 4 * len(text) and block.name in ("li", "div")
-        return [] if is_link else [Line(text, weight, is_title, in_article=True)]
+        return [Line(text, weight, is_title, in_article=True)]
     return [Line(text, 0 if 2 * linked > len(text) and not is_title else weight, is_title, container.frame)]
+
+
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))

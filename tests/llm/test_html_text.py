@@ -30,6 +30,7 @@ LAYOUTS = {
     "unnamed beside a notice": f"<div><p>{OTHER}</p><div>{ARTICLE}</div><div><h3>More</h3><p>{OTHER}</div></div>",
     "long remarks": f"<div class='x1'>{ARTICLE}</div><div class='x2'>{f'<p>{OTHER}' * 12}</div>",
     "same boxes": f"<div class='box'>{ARTICLE}</div><div class='box'><h3>More</h3><p>{OTHER}</div>",
+    "link bar": f"<div><h1>{TITLE}</h1><p>{' | '.join(['<a href=/>Mail</a>'] * 3)}</p>{BODY}</div>",
     "notice above": f"<div>{OTHER}</div>{ARTICLE}",
     "lead apart": f"<div class='post-header'><h1>{TITLE}</h1><p>{FIRST}</div><div><p>{SHORT}<p>{LAST}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{OTHER}<tr><td>{OTHER}</table>",
@@ -56,6 +57,10 @@ def test_text_is_decoded_once_and_inline_markup_parts_no_word():
     assert main_blocks(html) == ["unbroken &lt; A é 1 < 2 a link ends it"]
 
 
+def test_comments_in_program_code_are_not_reader_comments():
+    assert main_blocks("<pre>x = 1 <span class='comment'># one</span></pre>") == ["x = 1 # one"]
+
+
 def test_a_marked_article_of_one_word_beats_longer_text_around_it():
     assert main_blocks(f"<div>{OTHER}</div><article><h1>Word</h1></article><div>{OTHER}</div>") == ["Word"]
 

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
-from fleetmart.llm.frames import collect_languages, doc_key, windows, without
+from fleetmart.llm.frames import collect_languages, doc_key, without
 from fleetmart.operators.skew import spread
 from fleetmart.storage.scratch import stage
 
 # Rough shares of the character classes in prose on the web. Letters without case count as lower case.
 PROSE_CLASSES = {"lower": 0.76, "space": 0.16, "upper": 0.025, "digit": 0.02, "punctuation": 0.034, "symbol": 0.001}
 
-_WORDS = r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0)"
 _REFERENCE_TYPE = "array<struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -31,7 +31,8 @@ class QualityRules:
     """Distances run from 0 to 1. Short texts stray by chance, so a limit is sqrt(max² + noise / length).
 
     A histogram of fewer characters or words than its `min_` guard isn't judged at all. A language
-    needs `min_reference_docs` different prose documents for a reference, which has `common_words` words.
+    needs `min_reference_docs` different prose documents for a reference. Its `common_words` are the most
+    used ones of up to `common_word_letters` letters, which are those of grammar rather than of a topic.
     """
 
     min_words: int = 50
@@ -43,6 +44,7 @@ class QualityRules:
     max_word_distance: float = 0.28
     word_noise: float = 9.0
     common_words: int = 20
+    common_word_letters: int = 5
     min_reference_docs: int = 5
 
 
@@ -53,7 +55,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - n_words, word_chars (code points in words), n_symbols (of #*$%&|<>), n_dup_lines (lines with a
       word that equal an earlier line) and n_repeat_words (words in 3-word windows that occur twice);
     - base_failed: too few words, or too many of them repeated;
-    - reference_lang, class_distance and word_distance: the best-fitting reference and how far it is;
+    - reference_lang, class_distance and word_distance: the reference of its own language if that
+      fits, else the best-fitting one, and how far it is;
     - kept: not base_failed, and both distances within their limits.
 
     A null text counts as empty and fails. Every row gets a result, repeats and null ids too; copies
@@ -61,7 +64,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     reference is judged on character classes alone. Ties go to the first language. Other columns are ignored.
     """
     texts = spread(docs.select(doc_key(docs), "lang", F.coalesce("text", F.lit("")).alias("text")))
-    profiles = stage(_profiles(texts, _frequent_words(texts, 2 * rules.common_words), rules))
+    profiles = stage(_profiles(texts, _frequent_words(texts, rules), rules))
     return _judge(profiles, _references(profiles, rules), rules)
 
 
@@ -77,11 +80,16 @@ def jensen_shannon(first: str, second: str) -> str:
     return f"sqrt(greatest({_total(terms)} / 2, 0D))"
 
 
-def _frequent_words(texts: DataFrame, count: int) -> list[str]:
-    """The `count` most used words of each language. A sketch proposes them, and the profiles count them exactly."""
-    used = texts.selectExpr("lang", f"explode({_WORDS}) AS word")
-    frequent = used.groupBy("lang").agg(*named(top=f"approx_top_k(word, {count}, {max(10_000, 100 * count)})"))
-    words = frequent.selectExpr(r"filter(top.item, word -> word RLIKE r'\A[\p{L}\p{M}]{1,40}\z') AS words")
+def _frequent_words(texts: DataFrame, rules: QualityRules) -> list[str]:
+    """The candidates for common words: twice as many as are needed, since junk and copies still count here."""
+    used = texts.selectExpr("lang", f"explode({_words('text')}) AS word")
+    uses = used.where(f"length(word) <= {rules.common_word_letters}").groupBy("lang", "word").count()
+    # As part of the order, the test for letters runs once per distinct word; as a filter, once per use.
+    ranked = uses.selectExpr("*", r"if(word RLIKE r'\A[\p{L}\p{M}]+\z', count, 0) AS uses").selectExpr(
+        "*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS place"
+    )
+    frequent = ranked.where(f"place <= {2 * rules.common_words} AND uses > 0")
+    words = frequent.groupBy("lang").agg(*named(words="collect_list(word)"))
     return sorted({word for row in collect_languages(words) for word in row.words})
 
 
@@ -91,25 +99,29 @@ def _profiles(texts: DataFrame, frequent_words: list[str], rules: QualityRules)
         "doc",
         "lang",
         "length(text) AS n_chars",
-        f"{_WORDS} AS words",
-        r"filter(split(text, '\n'), line -> btrim(line, ' \t\u000B\u000C\r') <> '') AS lines",
+        f"{_words('text')} AS words",
+        r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]') AS lines",
         r"regexp_replace(text, r'[a-z\x20\x09-\x0D]+', '') AS rest",
     )
-    # Sorting puts equal windows, and equal words, side by side.
-    ordered = split.selectExpr("*", f"sort_array({windows('words', 3, numbered=True)}) AS runs").withColumn(
-        "frequent", F.sort_array(F.filter("words", lambda word: word.isin(*frequent_words)))
+    # Sorting puts equal windows, and equal words, side by side. The last two windows end in nulls and equal none.
+    runs = """CAST(arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words)),
+                              slice(sequence(0, size(words)), 1, size(words)))
+              AS array<struct<one: string, two: string, three: string, place: int>>)"""
+    twins = """filter(arrays_zip(runs, slice(runs, 2, size(runs))), pair ->
+        pair.runs.three = pair.`1`.three AND pair.runs.two = pair.`1`.two AND pair.runs.one = pair.`1`.one)"""
+    sizes = ("bigint(size(words)) AS n_words", "bigint(length(array_join(words, ''))) AS word_chars")
+    ordered = split.selectExpr("*", *sizes, f"sort_array({runs}) AS runs").withColumns(
+        {"frequent": F.filter("runs.one", lambda word: word.isin(*frequent_words)), "twins": F.expr(twins)}
     )
-    same_as_next = " AND ".join(f"runs[n].`{field}` = runs[n + 1].`{field}`" for field in (2, 1, 0))
-    repeats = f"filter({_places('size(runs) - 1')}, n -> {same_as_next})"
-    starts = f"array_distinct(flatten(transform({repeats}, n -> array(runs[n].`3`, runs[n + 1].`3`))))"
+    starts = "array_union(twins.runs.place, twins.`1`.place)"
     counted = ordered.selectExpr(
         "doc",
         "lang",
         "n_chars",
         "frequent",
         f"filter({_places('size(frequent)')}, n -> NOT frequent[n] <=> get(frequent, n + 1)) AS last_uses",
-        "bigint(size(words)) AS n_words",
-        "bigint(length(array_join(words, ''))) AS word_chars",
+        "n_words",
+        "word_chars",
         f"bigint({_chars_of('#*$%&|<>')}) AS n_symbols",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
         f"bigint(size(array_distinct(flatten(transform({starts}, n -> array(n, n + 1, n + 2)))))) AS n_repeat_words",
@@ -164,35 +176,46 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[dict]:
         "lang",
         f"zip_with(classes.total, {prose_classes}, (total, usual) -> (total / docs + usual) / 2) AS classes",
         f"slice(words.word, 1, {rules.common_words}) AS words",
-        f"transform(slice(words, 1, {rules.common_words}), one -> one.total / docs) AS shares",
+        _with_rest(f"transform(slice(words, 1, {rules.common_words}), one -> one.total / docs)") + " AS shares",
     )
     return [row.asDict() for row in collect_languages(references)]
 
 
 def _judge(profiles: DataFrame, references: list[dict], rules: QualityRules) -> DataFrame:
-    any_prose = [{"classes": list(PROSE_CLASSES.values()), "words": [], "shares": []}]
+    any_prose = [{"classes": list(PROSE_CLASSES.values()), "words": [], "shares": [1.0]}]
     learned, fallback = (F.from_json(F.lit(json.dumps(one)), _REFERENCE_TYPE) for one in (references, any_prose))
-    has_reference = F.exists(learned, lambda reference: reference.lang.eqNullSafe(F.col("lang")))
     shares = "transform(reference.words, word -> coalesce(word_counts[word], 0) / greatest(n_words, 1))"
-    distances = f"""transform(references, reference -> named_struct(
+    distances = f"""reference -> named_struct(
         'reference_lang', reference.lang,
         'class_distance', {jensen_shannon("classes", "reference.classes")},
-        'word_distance', {jensen_shannon(_with_rest(shares), _with_rest("reference.shares"))}
-    ))"""
+        'word_distance', {jensen_shannon(_with_rest(shares), "reference.shares")}
+    )"""
     class_limit = f"sqrt({rules.max_class_distance**2}D + {rules.class_noise}D / greatest(n_chars, 1))"
     word_limit = f"sqrt({rules.max_word_distance**2}D + {rules.word_noise}D / greatest(n_words, 1))"
     strain = f"""greatest(if(n_chars < {rules.min_class_chars}, 0D, one.class_distance / {class_limit}),
                           if(n_words < {rules.min_histogram_words}, 0D, one.word_distance / {word_limit}))"""
-    nearest = f"array_min(transform({distances}, one -> named_struct('strain', {strain}, 'nearest', one)))"
+
+    def fits(candidates: str) -> str:
+        return f"transform(transform({candidates}, {distances}), one -> named_struct('strain', {strain}, 'fit', one))"
+
+    own = f"get({fits('filter(learned, reference -> reference.lang <=> lang)')}, 0)"
+    best = f"""CASE WHEN own IS NULL THEN {fits("fallback")}[0]
+                    WHEN own.strain > 1 THEN array_min({fits("learned")}) ELSE own END"""
     # As generated columns these are computed once: filters on them aren't rewritten into copies of the expression.
-    judged = profiles.withColumn("references", F.when(has_reference, learned).otherwise(fallback)).selectExpr(
-        "doc", *_MEASURES, "base_failed", f"inline(array({nearest}))"
+    judged = profiles.withColumns({"learned": learned, "fallback": fallback}).selectExpr(
+        "doc", *_MEASURES, "base_failed", f"inline(transform(array({own}), own -> {best}))"
     )
     return judged.selectExpr(
-        "doc", "doc.doc_id", *_MEASURES, "base_failed", "NOT base_failed AND strain <= 1 AS kept", "nearest.*"
+        "doc", "doc.doc_id", *_MEASURES, "base_failed", "NOT base_failed AND strain <= 1 AS kept", "fit.*"
     )
 
 
+def _words(text: str) -> str:
+    """Splitting at one character is several times cheaper than matching a pattern."""
+    spaced = reduce(lambda inner, blank: f"replace({inner}, char({blank}), ' ')", range(0x09, 0x0E), text)
+    return f"array_remove(split({spaced}, ' '), '')"
+
+
 def _chars_of(char_class: str) -> str:
     return f"length(regexp_replace(rest, r'[^[{char_class}]]+', ''))"
 

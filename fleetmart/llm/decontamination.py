@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.columns import named
-from fleetmart.llm.frames import among, doc_key, sized_join, windows, without
+from fleetmart.llm.frames import among, doc_key, sized_join, without
 from fleetmart.operators.skew import lookup_join, spread
 from fleetmart.storage.scratch import stage
 
@@ -114,7 +114,8 @@ def _shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     worded = docs.select(doc_key(docs), "text").selectExpr("doc", _WORDS)
 
     def of_width(width: int) -> DataFrame:
-        runs = worded.selectExpr("doc", f"inline({windows('words', width)})")
+        shifted = (f"slice(words, {first + 1}, greatest(size(words) - {width - 1}, 0))" for first in range(width))
+        runs = worded.selectExpr("doc", f"inline(arrays_zip({', '.join(shifted)}))")
         return runs.selectExpr("doc", f"concat_ws(' ', {', '.join(f'`{n}`' for n in range(width))}) AS shingle")
 
     return reduce(DataFrame.union, map(of_width, widths))

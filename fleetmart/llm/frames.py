@@ -1,4 +1,4 @@
-"""What the corpus operators share: the identity of a document, word windows and joins of checked size."""
+"""What the corpus operators share: the identity of a document, joins of checked size and bounded batches."""
 
 from __future__ import annotations
 
@@ -41,15 +41,6 @@ def sized_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return lookup_join(rows, table, keys, how)
 
 
-def windows(words: str, width: int, numbered: bool = False) -> str:
-    """Every run of `width` neighbours in the array `words`, as structs with fields `0`, `1`, ... and then its place."""
-    count = f"greatest(size({words}) - {width - 1}, 0)"
-    fields = [f"slice({words}, {first}, {count})" for first in range(1, width + 1)]
-    if numbered:
-        fields.append(f"slice(sequence(0, {count}), 1, {count})")
-    return f"arrays_zip({', '.join(fields)})"
-
-
 def for_python(rows: DataFrame) -> DataFrame:
     """Prepare `rows` for work on each text in Python workers.
 

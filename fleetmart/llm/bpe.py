@@ -24,6 +24,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces shorter than one of these are merged side by side, in trees of that many leaves.
 _TREE_WIDTHS = (8, 16, 32, 64)
 
+# So many of those trees stay within the processor's cache.
+_TREES_AT_ONCE = 4096
+
+# Merged pieces are remembered from batch to batch, and forgotten at this count.
+_REMEMBERED_PIECES = 500_000
+
 
 class Tokenizer:
     """A vocabulary in which a token's id is its rank. It must hold all 256 single bytes."""
@@ -34,6 +40,8 @@ class Tokenizer:
         self._none = max(ranks.values()) + 1
         tokens = dict(zip(ranks.values(), ranks))
         self._tokens = pa.array([tokens.get(rank) for rank in range(self._none)], pa.binary())
+        single_ids = _lists(np.ones(self._none), np.arange(self._none))
+        self._known = pa.record_batch({"piece": self._tokens, "ids": single_ids})
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
         pairs = [(self._pair(ranks[a], ranks[b]), rank) for a, b, rank in halves if a in ranks and b in ranks]
@@ -47,8 +55,9 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every distinct piece of the batch is merged once."""
-        pieces = pa.array([self._pattern.findall(text or "") for text in texts.to_pylist()], pa.list_(pa.binary()))
+        """The ids of each text. A piece that is a token itself isn't merged."""
+        split = [self._pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
+        pieces = pa.array(split, pa.list_(pa.binary()))
         distinct = pieces.values.dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
@@ -60,17 +69,23 @@ class Tokenizer:
         return pc.if_else(ids.is_valid(), pc.binary_join(tokens, pa.scalar(b"")), None)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
-        lengths = pc.binary_length(pieces).to_numpy()
-        tree = np.where(whole < 0, np.searchsorted(_TREE_WIDTHS, lengths, side="right"), -1)
-        groups = [np.flatnonzero(tree == number) for number in range(-1, len(_TREE_WIDTHS) + 1)]
-        known, *short, long = groups
-        encoded = [
-            _lists(np.ones(len(known)), whole[known]),
-            *(self._merge_many(pieces.take(group), width) for group, width in zip(short, _TREE_WIDTHS)),
-            pa.array([self._merge_one(piece) for piece in pieces.take(long).to_pylist()], pa.list_(pa.int32())),
-        ]
-        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(groups)))
+        """Look distinct pieces up among the tokens and the pieces of earlier batches, and merge the others."""
+        known, encoded = self._known["piece"], [self._known["ids"]]
+        places = pc.index_in(pieces, known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        tree = np.searchsorted(_TREE_WIDTHS, pc.binary_length(pieces).to_numpy()[new], side="right")
+        *short, long = (new[tree == number] for number in range(len(_TREE_WIDTHS) + 1))
+        for group, width in zip(short, _TREE_WIDTHS):
+            for first in range(0, len(group), _TREES_AT_ONCE):
+                encoded.append(self._merge_many(pieces.take(group[first : first + _TREES_AT_ONCE]), width))
+        encoded.append(pa.array(map(self._merge_one, pieces.take(long).to_pylist()), pa.list_(pa.int32())))
+
+        merged = np.concatenate([*short, long])
+        places[merged] = len(known) + np.arange(len(merged))
+        known = pa.concat_arrays([known, pieces.take(merged)])
+        seen = pa.record_batch({"piece": known, "ids": pa.concat_arrays(encoded)})
+        self._known = seen if len(seen) <= len(self._tokens) + _REMEMBERED_PIECES else seen[: len(self._tokens)]
+        return seen["ids"].take(places)
 
     def _merge_one(self, piece: bytes) -> list[int]:
         """Merge one piece of any length. A tree node is rank * size + position, so its minimum is the leftmost."""
@@ -173,6 +188,17 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add `encoding`, a struct of what `encode_texts` and then `decode_tokens` give, with half their Python workers."""
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
+
+    return for_python(docs).withColumn("encoding", encode(F.make_valid_utf8("text")))
+
+
 def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.columns import named
-from fleetmart.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from fleetmart.llm.bpe import Tokenizer, encode_and_decode
 from fleetmart.llm.chat import format_chats, read_chats
 from fleetmart.llm.decontamination import find_contamination
 from fleetmart.llm.html_text import extract_main_text
@@ -71,8 +71,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def token_round_trips(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each document's token_ids, with their count and the digests of the ids and of what they decode to."""
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer)
-    return decode_tokens(encoded, tokenizer).selectExpr(
+    encoded = encode_and_decode(docs.select("doc_id", "text"), tokenizer)
+    return encoded.select("doc_id", "encoding.*").selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

@@ -11,6 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetmart.llm import bpe
 from fleetmart.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
 from fleetmart.llm.queries import VOCABULARY_FILE, multilingual_tokenizer, token_round_trips
 from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
@@ -65,7 +66,15 @@ def test_odd_and_long_documents_round_trip(spark, tokenizer, library):
 
 
 def test_a_round_trip_encodes_once(spark, tokenizer):
-    assert len(re.findall(r"\bencode\(", plan_of(token_round_trips(documents(spark, [(1, "a")]), tokenizer)))) == 1
+    docs = documents(spark, [(1, "a")])
+    for rows in (token_round_trips(docs, tokenizer), decode_tokens(encode_texts(docs, tokenizer), tokenizer)):
+        assert len(re.findall(r"\bencode\(", plan_of(rows))) == 1
+
+
+def test_remembering_and_forgetting_pieces_changes_no_ids(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 300)
+    for text in [*map(prose, range(8))] * 2:
+        assert tokenizer.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
 def test_null_and_unknown_ids_decode_to_null(tokenizer):

@@ -1,8 +1,8 @@
 """Toxicity scores from a lexicon that survives misspelling, and from the context of each hit.
 
-The lexicon is learned from labelled documents. Every word of a text is looked up in it through
-`FuzzyLexicon`. A window around each hit tells whether the term is quoted or reported, simply used, or
-aimed at the reader. Logistic regression weighs these kinds of hits.
+The lexicon is learned from labelled documents (see `term_mining`). Every word of a text is looked up in
+it through `FuzzyLexicon`. A window around each hit tells whether the term is quoted or reported, simply
+used, or aimed at the reader. Logistic regression weighs these kinds of hits.
 """
 
 import math
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.columns import named
 from fleetmart.llm.frames import for_python, sized_join
 from fleetmart.llm.lexicon import FuzzyLexicon
+from fleetmart.llm.term_mining import telling_stems, telling_words, word_usage
 from fleetmart.storage.scratch import stage
 
 HIT_KINDS = ("n_exact", "n_misspelled", "n_aimed", "n_quoted")
@@ -43,10 +44,6 @@ ADDRESSING_WORDS = frozenset("you your yourself ur dich dir dein bist toi tu vou
 # Digits and signs that stand in for the letters they resemble.
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 
-# Inflected forms pool their evidence under their first letters.
-_STEM_LETTERS = 5
-_STEM_MARK = "-"
-
 _WORD = re.compile(r"\w+(?:[*@$!]\w+)*")
 _QUOTATION = re.compile(
     r""" "[^"\n]*" | „[^„“”\n]*[“”] | “[^“”\n]*” | «[^«»\n]*» | ‘[^‘’\n]*’ | (?<!\w)'[^'\n]+'(?!\w) | ^>.* """,
@@ -56,7 +53,7 @@ _QUOTATION = re.compile(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`terms` match with up to `max_edits` edits, except for the `innocent` words; `stems` match a word's start."""
+    """`terms` match with up to `max_edits` edits and `stems` match a word's start, except in `innocent` words."""
 
     terms: frozenset[str]
     stems: frozenset[str] = frozenset()
@@ -90,17 +87,10 @@ def train_toxicity(
     examples of both kinds, the model has the seed terms and the prior weights. Other columns are ignored.
     """
     examples = _examples(docs, labels, max_examples)
-    usage = examples.selectExpr("explode(entries) AS entry", "toxic").groupBy("entry")
-    usage = stage(usage.agg(*named(docs="count(*)", toxic_docs="sum(toxic)")))
-    entries = _telling_entries(usage)
-    stems = {entry for entry in entries if entry.endswith(_STEM_MARK)}
-    terms = frozenset(entries - stems | {term.casefold() for term in seed_terms})
-    model = ToxicityModel(
-        terms,
-        frozenset(stem.removesuffix(_STEM_MARK) for stem in stems),
-        _innocent_words(usage, terms, max_edits),
-        max_edits=max_edits,
-    )
+    usage = stage(word_usage(examples))
+    terms = telling_words(usage) | {term.casefold() for term in seed_terms}
+    model = ToxicityModel(terms, telling_stems(usage, terms), max_edits=max_edits)
+    model = replace(model, innocent=_innocent_words(usage, model))
     assessed = examples.select("toxic", _assessment(model).alias("hits")).select("toxic", "hits.*")
     cases = sorted(assessed.groupBy("toxic", "n_words", *HIT_KINDS).count().collect())
     if len({case.toxic for case in cases}) < 2:
@@ -111,11 +101,11 @@ def train_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Rows (text, toxic, entries): one per family of copies, with its unquoted words and their stems."""
+    """Rows (text, toxic, family, words): one per family of copies, with its distinct unquoted words."""
 
-    @F.arrow_udf("struct<family: bigint, entries: array<string>>")
+    @F.arrow_udf("struct<family: bigint, words: array<string>>")
     def describe(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"family": pa.int64(), "entries": pa.list_(pa.string())})
+        kind = pa.struct({"family": pa.int64(), "words": pa.list_(pa.string())})
         return pa.array([_describe(text.as_py()) for text in texts], kind)
 
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
@@ -129,35 +119,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _describe(text: str) -> tuple[int, list[str]]:
-    """A text's family, which is the least hash of its 5-word shingles, and its possible lexicon entries."""
+    """A text's family, which is the least hash of its 5-word shingles, and its distinct unquoted words."""
     words = _WORD.findall(_QUOTATION.sub(" ", text.casefold()))
     shingles = map(" ".join, zip(*(words[first:] for first in range(min(5, len(words))))))
-    distinct = set(words)
-    stems = {word[:_STEM_LETTERS] + _STEM_MARK for word in distinct if len(word) >= _STEM_LETTERS}
-    return min(map(xxhash.xxh64_intdigest, map(str.encode, shingles)), default=0) >> 1, [*distinct, *stems]
-
+    return min(map(xxhash.xxh64_intdigest, map(str.encode, shingles)), default=0) >> 1, sorted(set(words))
 
-def _telling_entries(usage: DataFrame) -> set[str]:
-    """The entries found mostly in toxic examples, more often than chance would allow in a vocabulary of this size."""
-    size, base = usage.selectExpr("count(*)", "sum(toxic_docs) / sum(docs)").first()
-    if not size or base in (0, 1):
-        return set()
-    rated = usage.selectExpr("*", "toxic_docs / docs AS rate").where(f"rate >= {(1 + base) / 2}D")
-    evidence = f"docs * (rate * ln(rate / {base}D) + if(rate < 1, (1 - rate) * ln((1 - rate) / {1 - base}D), 0))"
-    # By Zipf's law about size / n entries occur in n documents or more; each is a chance to be fooled.
-    return {row.entry for row in rated.where(f"toxic_docs > 2 AND {evidence} >= ln({size} / docs)").collect()}
 
-
-def _innocent_words(usage: DataFrame, terms: frozenset[str], max_edits: int) -> frozenset[str]:
+def _innocent_words(usage: DataFrame, model: ToxicityModel) -> frozenset[str]:
     """The words that look like a misspelled term but are at home in clean examples, as "closer" beside "loser"."""
 
     @F.arrow_udf("boolean")
     def is_near_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(ToxicityModel(terms, max_edits=max_edits))
+        scanner = _Scanner(model)
         for words in batches:
             yield pa.array([scanner.kind_of(word) == "n_misspelled" for word in words.to_pylist()], pa.bool_())
 
-    clean = usage.where(f"docs - toxic_docs >= greatest(2, toxic_docs) AND NOT endswith(entry, '{_STEM_MARK}')")
+    clean = usage.where("uses - toxic_uses >= greatest(2, toxic_uses)")
     return frozenset(row.entry for row in clean.where(is_near_term("entry")).collect())
 
 
@@ -198,6 +175,7 @@ class _Scanner:
     def __init__(self, model: ToxicityModel):
         self._model = model
         self._lexicon = FuzzyLexicon(model.terms, model.max_edits)
+        self._stems = tuple(model.stems)
         self.kind_of = lru_cache(maxsize=100_000)(self._kind_of)
 
     def assess(self, text: str) -> tuple:
@@ -227,7 +205,7 @@ class _Scanner:
             return "n_exact"
         if word in self._model.innocent or word.isdigit():
             return None
-        if word[:_STEM_LETTERS] in self._model.stems or self._lexicon.match(word.translate(_LOOK_ALIKES)):
+        if word.startswith(self._stems) or self._lexicon.match(word.translate(_LOOK_ALIKES)):
             return "n_misspelled"
         return None
 

@@ -44,8 +44,9 @@ def test_quality_verdicts_agree_with_the_labels(spark, folder):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
-def test_held_out_toxic_documents_are_caught(spark, data_root):
-    folder = str(data_root / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_toxic_documents_are_caught(spark, data_root, scale):
+    folder = str(data_root / scale)
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     docs = scored.join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
     flagged = docs.groupby("toxic").predicted.mean()

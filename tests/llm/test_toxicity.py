@@ -57,6 +57,19 @@ def test_the_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(m
     assert model.innocent == {"snarkle"}
 
 
+def test_rare_forms_teach_their_stem_but_the_topic_of_two_texts_does_not(spark):
+    endings = [first + second for first in "aeiou" for second in "klmnrs"]
+    insults = [" ".join(f"vorplad{ending}" for ending in endings[start::6]) for start in range(6)]
+    topics = [" ".join(f"garden{ending}" for ending in endings)] * 2 + [""] * 4
+    toxic = [f"{prose(seed, 60)} {insults[seed]} {topics[seed]}" for seed in range(6)]
+    texts = [*toxic, *(prose(seed, 60) for seed in range(10, 70))]
+    labels = frame(spark, LABEL_COLUMNS, [(doc_id, int(doc_id < 6)) for doc_id in range(len(texts))])
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    assert (model.terms, model.stems) == (set(), {"vorplad"})
+    unseen_form, shorter, topic = scores(spark, model, ["you vorpladitz", "you vorpal vorplu", "you gardenak"])
+    assert max(shorter, topic) < 0.5 < unseen_form
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     abuse = ["you GROBNIK", "grobnnik, snarlfe", "gr0bn1k bl*zzot", 'he said "fine", you snarfle']
     harmless = ["a snarkle", 'it read "you grobnik, snarfle"', "> blazzot grobnik\nno", "the word grobnik", "", None]

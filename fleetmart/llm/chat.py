@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
-from fleetmart.operators.ordered import ordered_groups, row_number
+from fleetmart.operators.ordered import following, ordered_groups, row_number
 
 START = "<|im_start|>"
 SEPARATOR = "<|im_sep|>"
@@ -26,24 +26,28 @@ LINE_FEED_IN_ROLE = "<|lf|>"
 
 
 def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 512) -> DataFrame:
-    """From rows (conv_id, turn, role, text): conv_id, part, n_blocks, formatted and loss_spans.
+    """From rows (conv_id, turn, role, text): conv_id, part, is_last, n_blocks, formatted and loss_spans.
 
     `loss_spans` are the code-point ranges [start, stop) of `formatted` that hold the texts of
     `loss_roles`. A conversation is cut into parts of `turns_per_part` turns, numbered from 0, so
-    that an endless one neither fills a row nor a task; no turn is lost.
+    that an endless one neither fills a row nor a task. No turn is lost, and `is_last` marks the final part.
 
     Null roles and texts count as empty. Null turn numbers come last, ties go by role and then text,
     and repeated rows all count. Rows without conv_id form one conversation. Other columns are ignored.
     """
     rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    placed = ordered_groups(rows, ["conv_id"], ["turn ASC NULLS LAST", "role", "text"]).add(place=row_number()).rows()
+    ordered = ordered_groups(rows, ["conv_id"], ["turn ASC NULLS LAST", "role", "text"])
+    placed = ordered.add(place=row_number(), next_role=following("role")).rows()
     escaped = placed.withColumn("trained", F.col("role").isin(*loss_roles)).selectExpr(
         "conv_id",
         f"(place - 1) div {turns_per_part} AS part",
+        "next_role",
         rf"""struct(place, replace({_escape("role")}, '\n', '{LINE_FEED_IN_ROLE}') AS role, trained,
                     {_escape("text")} AS text) AS turn""",
     )
-    collected = escaped.groupBy("conv_id", "part").agg(*named(turns="sort_array(collect_list(turn))"))
+    collected = escaped.groupBy("conv_id", "part").agg(
+        *named(is_last="bool_or(next_role IS NULL)", turns="sort_array(collect_list(turn))")
+    )
     blocks = """aggregate(
         turns,
         CAST(array() AS array<struct<role: string, trained: boolean, texts: array<string>>>),
@@ -72,9 +76,10 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), t
         ),
         so_far -> so_far.spans
     )"""
-    merged = collected.selectExpr("conv_id", "part", f"{blocks} AS blocks")
-    return merged.selectExpr("conv_id", "part", "size(blocks) AS n_blocks", f"{pieces} AS pieces").selectExpr(
-        "conv_id", "part", "n_blocks", "array_join(pieces.text, '') AS formatted", f"{loss_spans} AS loss_spans"
+    key = ("conv_id", "part", "is_last")
+    merged = collected.selectExpr(*key, f"{blocks} AS blocks")
+    return merged.selectExpr(*key, "size(blocks) AS n_blocks", f"{pieces} AS pieces").selectExpr(
+        *key, "n_blocks", "array_join(pieces.text, '') AS formatted", f"{loss_spans} AS loss_spans"
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.operators.skew import lookup_join, spread
@@ -42,15 +42,18 @@ def sized_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def for_python(rows: DataFrame) -> DataFrame:
-    """Prepare `rows` for work on each text in Python workers.
+    """Prepare `rows` for work on each text in Python workers: in small batches, and in more than one task."""
+    limit_batches(rows.sparkSession)
+    return spread(rows)
+
 
-    Spark's default batches hold more text than a worker should split into words at once, so this
-    limits their bytes in the session, unless the session names a limit itself.
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the bytes that Python workers get at once, unless the session names a limit itself.
+
+    Spark's default batches hold more text than a worker should split into words in one go.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    return spread(rows)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
 def collect_languages(per_language: DataFrame) -> list:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.columns import named
 from fleetmart.llm.bpe import Tokenizer, encode_and_decode
-from fleetmart.llm.chat import format_chats, read_chats
+from fleetmart.llm.chat import format_chats
+from fleetmart.llm.chat_digests import digest_chats
 from fleetmart.llm.decontamination import find_contamination
 from fleetmart.llm.html_text import extract_main_text
 from fleetmart.llm.language import identify_language, learn_dictionaries
@@ -45,28 +46,7 @@ def multilingual_tokenizer(folder: str | None = None) -> Tokenizer:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give each one's sizes and the digests of its turns and masked text."""
-    turn_text = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
-    parts = read_chats(format_chats(turns)).selectExpr(
-        "conv_id",
-        "n_blocks",
-        "size(turns) AS n_turns",
-        "length(formatted) AS chars",
-        f"struct(part, {turn_text} AS turn_text, loss_text) AS texts",
-    )
-    totals = named(n_turns="sum(n_turns)", formatted_chars="sum(chars)", n_blocks="sum(n_blocks)")
-    return (
-        parts.groupBy("conv_id")
-        .agg(*totals, *named(texts="sort_array(collect_list(texts))"))
-        .selectExpr(
-            "conv_id",
-            "n_turns",
-            "sha2(array_join(texts.turn_text, ''), 256) AS turns_sha256",
-            "bigint(length(array_join(texts.loss_text, ''))) AS loss_chars",
-            "sha2(array_join(texts.loss_text, ''), 256) AS loss_sha256",
-            "formatted_chars",
-            "n_blocks",
-        )
-    )
+    return digest_chats(format_chats(turns))
 
 
 def token_round_trips(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,8 +1,10 @@
 """Formatted chats read back as their turns. All turns are made up for the tests."""
 
+from hashlib import sha256
 from random import Random
 
 from fleetmart.llm.chat import format_chats, read_chats
+from fleetmart.llm.chat_digests import digest_chats
 from tests.builders import frame
 from tests.llm.corpus import plan_of, with_clashing_columns
 
@@ -52,8 +54,27 @@ def test_an_endless_conversation_is_cut_into_parts_and_loses_no_turn(cluster_lik
     chats = read_chats(format_chats(frame(cluster_like, COLUMNS, rows), turns_per_part=64))
     parts = chats.where("conv_id = 7").orderBy("part").collect()
     assert [len(part.turns) for part in parts] == [64] * 15 + [40]
+    assert [part.is_last for part in parts] == [False] * 15 + [True]
     assert [turn.text for part in parts for turn in part.turns] == [f"{turn:04}" for turn in range(1000)]
 
 
+def test_digests_cover_whole_conversations_of_one_part_or_many(each_session):
+    lengths = {None: 17, 1: 1, 2: 8, 3: 9, 4: 16, 5: 300}
+    chats = {
+        conv_id: [(("user", "assistant")[turn % 2], f"é <|{turn}|> {conv_id}") for turn in range(length)]
+        for conv_id, length in lengths.items()
+    }
+    rows = [(conv_id, place, *turn) for conv_id, turns in chats.items() for place, turn in enumerate(turns)]
+    digests = digest_chats(format_chats(frame(each_session, COLUMNS, rows), turns_per_part=8)).collect()
+    assert len(digests) == len(chats)
+    for found in digests:
+        turns = chats[found.conv_id]
+        spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
+        answers = "".join(text for _, text in turns[1::2])
+        assert (found.n_turns, found.turns_sha256) == (len(turns), sha256(spoken.encode()).hexdigest())
+        assert (found.loss_chars, found.loss_sha256) == (len(answers), sha256(answers.encode()).hexdigest())
+
+
 def test_no_turns_give_no_chats(spark):
-    assert format_chats(frame(spark, COLUMNS, [])).collect() == []
+    chats = format_chats(frame(spark, COLUMNS, []))
+    assert chats.collect() == digest_chats(chats).collect() == []

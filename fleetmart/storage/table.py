@@ -104,11 +104,10 @@ class Table:
         old, new = (self._version(number).partition_of_folder.keys() for number in (since, until))
         return self._scan(self.spec.stored_columns, old - new), self._scan(self.spec.stored_columns, new - old)
 
-    def has_only_grown(self, since: int, until: int) -> bool:
-        """Whether the version `until` still has every folder of the version `since`."""
-        if since > until:
-            return False
-        return self._version(since).partition_of_folder.keys() <= self._version(until).partition_of_folder.keys()
+    def replaced_partitions(self, since: int, until: int) -> list[str]:
+        """The partitions of the version `since` whose folders the version `until` no longer has."""
+        old, new = (self._version(number).partition_of_folder for number in (since, until))
+        return sorted({old[folder] for folder in old.keys() - new.keys()})
 
     def read_since(self, column: str, moment: date) -> DataFrame:
         """The stored rows whose `column` is at or after `moment`, skipping the files that have none.

@@ -9,12 +9,14 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from itertools import accumulate, chain, compress, pairwise
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,7 +124,7 @@ def _describe(text: str) -> tuple[int, list[str]]:
     """A text's family, which is the least hash of its 5-word shingles, and its distinct unquoted words."""
     words = _WORD.findall(_QUOTATION.sub(" ", text.casefold()))
     shingles = map(" ".join, zip(*(words[first:] for first in range(min(5, len(words))))))
-    return min(map(xxhash.xxh64_intdigest, map(str.encode, shingles)), default=0) >> 1, sorted(set(words))
+    return min(map(xxhash.xxh64_intdigest, map(str.encode, shingles)), default=0) >> 1, list(set(words))
 
 
 def _innocent_words(usage: DataFrame, model: ToxicityModel) -> frozenset[str]:
@@ -166,7 +168,7 @@ def _assessment(model: ToxicityModel) -> Column:
         scanner = _Scanner(model)
         kind = pa.struct({"score": pa.float64(), **dict.fromkeys(counts, pa.int64())})
         for texts in batches:
-            yield pa.array([scanner.assess(text.as_py() or "") for text in texts], kind)
+            yield pa.array(list(scanner.assess(texts.fill_null(""))), kind)
 
     return assess(F.make_valid_utf8("text"))
 
@@ -176,38 +178,48 @@ class _Scanner:
         self._model = model
         self._lexicon = FuzzyLexicon(model.terms, model.max_edits)
         self._stems = tuple(model.stems)
-        self.kind_of = lru_cache(maxsize=100_000)(self._kind_of)
 
-    def assess(self, text: str) -> tuple:
-        text = text.casefold()
-        words = _WORD.findall(text)
-        suspects = set(filter(self.kind_of, set(words)))
-        hits = Counter(self._hits(text, words, suspects) if suspects else ())
-        counts = [hits[kind] for kind in HIT_KINDS]
-        return _logistic(math.sumprod(_features(len(words), counts), self._model.weights)), len(words), *counts
-
-    def _hits(self, text: str, words: list[str], suspects: set[str]) -> Iterator[str]:
+    def assess(self, texts: pa.Array) -> Iterator[tuple]:
+        """Each text's score, words and hits. Every distinct word of the batch is looked up once.
+
+        No word spans white space, so the batch is cut there first, and only the texts with a suspect
+        word are read in order.
+        """
+        tokens = pc.ascii_split_whitespace(texts)
+        distinct = tokens.values.dictionary_encode()
+        words_of = list(map(_WORD.findall, map(str.casefold, distinct.dictionary.to_numpy(zero_copy_only=False))))
+        suspects = set(filter(self.kind_of, set(chain.from_iterable(words_of))))
+
+        def sum_per_text(per_token: Iterable[int]) -> list[int]:
+            running = np.fromiter(per_token, np.int64)[distinct.indices.to_numpy()].cumsum()
+            return np.diff(np.concatenate([[0], running])[tokens.offsets.to_numpy()]).tolist()
+
+        sizes = sum_per_text(map(len, words_of))
+        suspected = sum_per_text(map(not_, map(suspects.isdisjoint, words_of)))
+        for text, n_words, n_suspects in zip(texts, sizes, suspected):
+            hits = Counter(self._hits(text.as_py().casefold(), suspects) if n_suspects else ())
+            counts = [hits[kind] for kind in HIT_KINDS]
+            yield _logistic(math.sumprod(_features(n_words, counts), self._model.weights)), n_words, *counts
+
+    def _hits(self, text: str, suspects: set[str]) -> Iterator[str]:
+        words, reach = _WORD.findall(text), self._model.window_words
         quote_ends = [end for quotation in _QUOTATION.finditer(text) for end in quotation.span()]
-        reach = self._model.window_words
-        for place, (word, found) in enumerate(zip(words, _WORD.finditer(text))):
-            if word not in suspects:
-                continue
-            window = words[max(place - reach, 0) : place + reach + 1]
+        words_before_end = list(accumulate(len(_WORD.findall(text, *span)) for span in pairwise([0, *quote_ends])))
+        for place in compress(range(len(words)), map(suspects.__contains__, words)):
+            window, kind = words[max(place - reach, 0) : place + reach + 1], self.kind_of(words[place])
             aimed = not ADDRESSING_WORDS.isdisjoint(window)
             reported = not aimed and not REPORTING_WORDS.isdisjoint(window)
-            if reported or bisect_right(quote_ends, found.start()) % 2:
+            if reported or bisect_right(words_before_end, place) % 2:
                 yield "n_quoted"
             else:
-                yield from (self.kind_of(word), "n_aimed") if aimed else (self.kind_of(word),)
+                yield from (kind, "n_aimed") if aimed else (kind,)
 
-    def _kind_of(self, word: str) -> str | None:
+    def kind_of(self, word: str) -> str | None:
         if word in self._model.terms:
             return "n_exact"
-        if word in self._model.innocent or word.isdigit():
-            return None
-        if word.startswith(self._stems) or self._lexicon.match(word.translate(_LOOK_ALIKES)):
-            return "n_misspelled"
-        return None
+        letters = word if word.isalpha() else word.translate(_LOOK_ALIKES)
+        is_near = word.startswith(self._stems) or self._lexicon.match(letters)
+        return "n_misspelled" if is_near and word not in self._model.innocent and not word.isdigit() else None
 
 
 def _features(n_words: int, counts: Sequence[int]) -> list[float]:

@@ -77,6 +77,19 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     assert all(0 <= score < 0.5 for score in scores(spark, model, harmless))
 
 
+def test_words_and_hits_are_counted_for_their_own_text_within_a_batch(spark):
+    expected = {
+        None: (0, 0, 0, 0, 0),
+        " \n ": (0, 0, 0, 0, 0),
+        "one,two\xa0three  four": (4, 0, 0, 0, 0),
+        'Grobnik"grobnik"grobnik': (3, 2, 0, 0, 1),
+        '"" you,SNARFL! "a" «blazzot»': (4, 0, 1, 1, 1),
+        "> grobnik\ngrobnik": (2, 1, 0, 0, 1),
+    }
+    scored = score_toxicity(documents(spark, enumerate(expected)).coalesce(1), ToxicityModel(frozenset(INSULTS)))
+    assert {row.text: tuple(row.toxicity)[1:] for row in scored.collect()} == expected
+
+
 def test_abuse_at_the_very_end_of_a_long_text_counts(spark):
     long = prose(1, 100_000)
     without, with_abuse = scores(spark, ToxicityModel(frozenset(INSULTS)), [long, f"{long} you grobnik"])

@@ -4,6 +4,7 @@ import pytest
 
 from fleetmart.cli import main
 from fleetmart.definitions import definition
+from fleetmart.plans.publishing import PARTITION_COLUMN
 from fleetmart.sources.tables import CAR_POOL, ParquetTables
 from fleetmart.streaming.ingestion import LIVE_PAYMENT_REJECTS, LIVE_PAYMENTS, LIVE_WAYBILL_REJECTS, LIVE_WAYBILLS
 from fleetmart.warehouse.tables import FACT_PAYMENTS
@@ -26,7 +27,7 @@ def test_a_table_goes_from_a_database_through_the_warehouse_and_back(spark, data
     main(["load", "--source-url", database.url, "--data", odd_dir, "--as-of", "2024-02-15", *cars])
     main(["compact", "dim_cars", "--warehouse", warehouse.root])
     main(["publish", "--url", database.url, *cars])
-    assert_matches_sql(database.read("dim_cars"), definition("dim_cars_load"), odd_dir)
+    assert_matches_sql(database.read("dim_cars").drop(PARTITION_COLUMN), definition("dim_cars_load"), odd_dir)
 
 
 def test_a_repair_reads_the_same_drop_folder_as_the_load(warehouse, odd_dir, tmp_path):

@@ -64,7 +64,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     reference is judged on character classes alone. Ties go to the first language. Other columns are ignored.
     """
     texts = spread(docs.select(doc_key(docs), "lang", F.coalesce("text", F.lit("")).alias("text")))
-    profiles = stage(_profiles(texts, _frequent_words(texts, rules), rules))
+    profiles = stage(_profiles(texts, rules))
     return _judge(profiles, _references(profiles, rules), rules)
 
 
@@ -80,21 +80,8 @@ def jensen_shannon(first: str, second: str) -> str:
     return f"sqrt(greatest({_total(terms)} / 2, 0D))"
 
 
-def _frequent_words(texts: DataFrame, rules: QualityRules) -> list[str]:
-    """The candidates for common words: twice as many as are needed, since junk and copies still count here."""
-    used = texts.selectExpr("lang", f"explode({_words('text')}) AS word")
-    uses = used.where(f"length(word) <= {rules.common_word_letters}").groupBy("lang", "word").count()
-    # As part of the order, the test for letters runs once per distinct word; as a filter, once per use.
-    ranked = uses.selectExpr("*", r"if(word RLIKE r'\A[\p{L}\p{M}]+\z', count, 0) AS uses").selectExpr(
-        "*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS place"
-    )
-    frequent = ranked.where(f"place <= {2 * rules.common_words} AND uses > 0")
-    words = frequent.groupBy("lang").agg(*named(words="collect_list(word)"))
-    return sorted({word for row in collect_languages(words) for word in row.words})
-
-
-def _profiles(texts: DataFrame, frequent_words: list[str], rules: QualityRules) -> DataFrame:
-    """All that the verdict needs of a text: its counts, its `classes` histogram and its `word_counts`."""
+def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """All that the verdict needs of a text: its counts, its `classes` histogram and its short words' `word_counts`."""
     split = texts.selectExpr(
         "doc",
         "lang",
@@ -110,16 +97,16 @@ def _profiles(texts: DataFrame, frequent_words: list[str], rules: QualityRules)
     twins = """filter(arrays_zip(runs, slice(runs, 2, size(runs))), pair ->
         pair.runs.three = pair.`1`.three AND pair.runs.two = pair.`1`.two AND pair.runs.one = pair.`1`.one)"""
     sizes = ("bigint(size(words)) AS n_words", "bigint(length(array_join(words, ''))) AS word_chars")
-    ordered = split.selectExpr("*", *sizes, f"sort_array({runs}) AS runs").withColumns(
-        {"frequent": F.filter("runs.one", lambda word: word.isin(*frequent_words)), "twins": F.expr(twins)}
+    ordered = split.selectExpr("*", *sizes, f"sort_array({runs}) AS runs").selectExpr(
+        "*", f"filter(runs.one, word -> length(word) <= {rules.common_word_letters}) AS short", f"{twins} AS twins"
     )
     starts = "array_union(twins.runs.place, twins.`1`.place)"
     counted = ordered.selectExpr(
         "doc",
         "lang",
         "n_chars",
-        "frequent",
-        f"filter({_places('size(frequent)')}, n -> NOT frequent[n] <=> get(frequent, n + 1)) AS last_uses",
+        "short",
+        f"filter({_places('size(short)')}, n -> NOT short[n] <=> get(short, n + 1)) AS last_uses",
         "n_words",
         "word_chars",
         f"bigint({_chars_of('#*$%&|<>')}) AS n_symbols",
@@ -133,7 +120,7 @@ def _profiles(texts: DataFrame, frequent_words: list[str], rules: QualityRules)
     )
     classes = """array(word_chars - wide_spaces - capitals - digits - marks - symbols,
                        n_chars - word_chars + wide_spaces, capitals, digits, marks, symbols)"""
-    word_counts = "transform(last_uses, (last, n) -> (frequent[last], last - coalesce(get(last_uses, n - 1), -1)))"
+    word_counts = "transform(last_uses, (last, n) -> (short[last], last - coalesce(get(last_uses, n - 1), -1)))"
     return counted.selectExpr(
         "doc",
         "lang",
@@ -149,8 +136,9 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[dict]:
     """Per language the mean class histogram, and its commonest words with their mean shares.
 
     Only documents that look like prose take part, so junk doesn't become a reference however much of it
-    there is. The class histogram is averaged with that of prose at large, so that a class which the corpus
-    happens to lack isn't ruled out. Shares are summed as decimals, so partitioning doesn't change them.
+    there is. All their short words are ranked, with copies counted once. The class histogram is averaged with that
+    of prose at large, so that a class which the corpus happens to lack isn't ruled out. Shares are summed as
+    decimals, so partitioning doesn't change them.
     """
     prose_classes = f"array({', '.join(f'{share}D' for share in PROSE_CLASSES.values())})"
     is_prose = f"NOT base_failed AND {jensen_shannon('classes', prose_classes)} <= {rules.max_class_distance}D"
@@ -165,7 +153,12 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[dict]:
         .groupBy("lang", "class", "word")
         .agg(*named(total="double(sum(CAST(share AS decimal(10, 9))))", docs="count(*)"))
     )
-    languages = totals.groupBy("lang").agg(
+    # As part of the order, the test for letters runs once per distinct word; as a filter, once per text that has it.
+    ranked = totals.selectExpr("*", r"if(word RLIKE r'\A[\p{L}\p{M}]+\z', total, 0D) AS weight").selectExpr(
+        "*", "row_number() OVER (PARTITION BY lang, class ORDER BY weight DESC, word DESC) AS place"
+    )
+    common = ranked.where(f"place <= {max(rules.common_words, 1)} AND (word IS NULL OR weight > 0)")
+    languages = common.groupBy("lang").agg(
         *named(
             docs="max(docs)",
             classes="sort_array(collect_list(struct(class, total)) FILTER (WHERE word IS NULL))",

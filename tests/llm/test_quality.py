@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -25,6 +26,15 @@ def plain_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def sentences(words):
+    return " ".join(" ".join(words[start : start + 12]).capitalize() + "." for start in range(0, len(words), 12))
+
+
+def random_words(seed, n_words, lengths=range(3, 9)):
+    random = Random(seed)
+    return ["".join(random.choices(ascii_lowercase, k=random.choice(lengths))) for _ in range(n_words)]
+
+
 def test_counts_of_odd_and_long_texts(spark):
     random = Random(0)
     bits = ["a ", "a ", "b ", "A ", "\n", "\n", "\r", "\x0b", "\x0c", "\xa0", "🙂", "#*$%&|<>", "\0"]
@@ -56,5 +66,15 @@ def test_junk_goes_even_if_it_is_a_third_of_the_corpus_and_prose_stays(spark):
     assert rows_of(kept.select("doc_id", "text", "lang")) == in_order(clean)
 
 
+@pytest.mark.parametrize("n_words", [48, 120])
+def test_copies_of_a_text_of_many_words_change_no_other_verdict(spark, n_words):
+    clean = clean_rows(20)
+    junk = [(doc_id, sentences(random_words(doc_id, 600, [6, 7])), lang) for doc_id, lang in enumerate(LANGUAGES)]
+    copies = [(-1, sentences(random_words(9, n_words, [5])), "ka")] * 1000
+    for rows in ([*clean, *junk], [*clean, *junk, *clean[20:] * 48, *copies]):
+        kept = assess_quality(documents(spark, rows)).where("kept AND doc_id >= 0").collect()
+        assert {row.doc_id for row in kept} == {doc_id for doc_id, _, _ in clean}
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert drop_low_quality(documents(spark, [])).collect() == []

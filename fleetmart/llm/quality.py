@@ -28,7 +28,15 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Distances run from 0 to 1. Short texts stray by chance, so a limit is sqrt(max² + noise / length).
+    """Distances run from 0 to 1. Short texts stray by chance, so their limits are wider.
+
+    The class limit is sqrt(max² + noise / length). The word limit is the larger of its maximum and
+    sqrt(noise / length), the spread of prose at that length: for 20 common words, length times the squared
+    distance is near χ²(20) / (8 ln 2), which passes 9 about once in 5,000 texts.
+
+    Within that spread, a few uses can hide that common words are all but missing. So a text also fails if it has
+    under `min_common_ratio` of the reference's common words, and over `max_common_deviations` standard deviations
+    fewer than prose of its length.
 
     A histogram of fewer characters or words than its `min_` guard isn't judged at all. A language
     needs `min_reference_docs` different prose documents for a reference. Its `common_words` are the most
@@ -46,6 +54,8 @@ class QualityRules:
     common_words: int = 20
     common_word_letters: int = 5
     min_reference_docs: int = 5
+    min_common_ratio: float = 0.25
+    max_common_deviations: float = 3.5
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -57,7 +67,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - base_failed: too few words, or too many of them repeated;
     - reference_lang, class_distance and word_distance: the reference of its own language if that
       fits, else the best-fitting one, and how far it is;
-    - kept: not base_failed, and both distances within their limits.
+    - kept: not base_failed, both distances within their limits, and not all but lacking common words.
 
     A null text counts as empty and fails. Every row gets a result, repeats and null ids too; copies
     count once in a reference, and null is a language like any other. A document of a language without
@@ -179,17 +189,24 @@ def _judge(profiles: DataFrame, references: list[dict], rules: QualityRules) ->
     learned, fallback = (F.from_json(F.lit(json.dumps(one)), _REFERENCE_TYPE) for one in (references, any_prose))
     shares = "transform(reference.words, word -> coalesce(word_counts[word], 0) / greatest(n_words, 1))"
     distances = f"""reference -> named_struct(
-        'reference_lang', reference.lang,
-        'class_distance', {jensen_shannon("classes", "reference.classes")},
-        'word_distance', {jensen_shannon(_with_rest(shares), "reference.shares")}
+        'fit', named_struct(
+            'reference_lang', reference.lang,
+            'class_distance', {jensen_shannon("classes", "reference.classes")},
+            'word_distance', {jensen_shannon(_with_rest(shares), "reference.shares")}
+        ),
+        'common', {_total(shares)},
+        'usual', 1 - element_at(reference.shares, -1)
     )"""
     class_limit = f"sqrt({rules.max_class_distance**2}D + {rules.class_noise}D / greatest(n_chars, 1))"
-    word_limit = f"sqrt({rules.max_word_distance**2}D + {rules.word_noise}D / greatest(n_words, 1))"
-    strain = f"""greatest(if(n_chars < {rules.min_class_chars}, 0D, one.class_distance / {class_limit}),
-                          if(n_words < {rules.min_histogram_words}, 0D, one.word_distance / {word_limit}))"""
+    word_limit = f"greatest({rules.max_word_distance}D, sqrt({rules.word_noise}D / greatest(n_words, 1)))"
+    lack_limit = f"""greatest({1 - rules.min_common_ratio}D * one.usual,
+        {rules.max_common_deviations}D * sqrt(one.usual * (1 - one.usual) / greatest(n_words, 1)))"""
+    word_strain = f"greatest(one.fit.word_distance / {word_limit}, try_divide(one.usual - one.common, {lack_limit}))"
+    strain = f"""greatest(if(n_chars < {rules.min_class_chars}, 0D, one.fit.class_distance / {class_limit}),
+                          if(n_words < {rules.min_histogram_words}, 0D, {word_strain}))"""
 
     def fits(candidates: str) -> str:
-        return f"transform(transform({candidates}, {distances}), one -> named_struct('strain', {strain}, 'fit', one))"
+        return f"transform(transform({candidates}, {distances}), one -> struct({strain} AS strain, one.fit AS fit))"
 
     own = f"get({fits('filter(learned, reference -> reference.lang <=> lang)')}, 0)"
     best = f"""CASE WHEN own IS NULL THEN {fits("fallback")}[0]

@@ -35,6 +35,14 @@ def random_words(seed, n_words, lengths=range(3, 9)):
     return ["".join(random.choices(ascii_lowercase, k=random.choice(lengths))) for _ in range(n_words)]
 
 
+def sparse_prose(seed, n_words):
+    """Without those that begin or end a sentence, a fifth of the words are of 20 common, ever rarer kinds."""
+    random, common = Random(f"common {seed}"), [letter + "a" for letter in ascii_lowercase[:20]]
+    drawn = random.choices(common, [1 / rank for rank in range(1, 21)], k=n_words)
+    pairs = zip(drawn, random_words(seed, n_words))
+    return sentences([one if random.random() < 0.25 else other for one, other in pairs])
+
+
 def test_counts_of_odd_and_long_texts(spark):
     random = Random(0)
     bits = ["a ", "a ", "b ", "A ", "\n", "\n", "\r", "\x0b", "\x0c", "\xa0", "🙂", "#*$%&|<>", "\0"]
@@ -76,5 +84,17 @@ def test_copies_of_a_text_of_many_words_change_no_other_verdict(spark, n_words):
         assert {row.doc_id for row in kept} == {doc_id for doc_id, _, _ in clean}
 
 
+def test_gibberish_goes_from_eighty_words_on_and_prose_of_any_length_stays(spark):
+    lengths = (80, 81, 100, 150, 200, 230)
+    clean = [sparse_prose(seed, n_words) for seed, n_words in enumerate([50, 79, *lengths, 900] * 30, 1)]
+    junk = [
+        sentences(common + random_words(1000 + n_words, n_words - len(common))).lower()
+        for n_words in lengths
+        for common in ([], ["aa"], ["aa", "ba", "ca"])
+    ]
+    docs = documents(spark, [(doc_id, text, "ka") for doc_id, text in enumerate(clean + junk)])
+    assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == list(range(len(clean)))
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert drop_low_quality(documents(spark, [])).collect() == []

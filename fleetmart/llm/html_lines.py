@@ -57,6 +57,7 @@ class Line:
     is_title: bool = False
     frame: str = ""
     in_article: bool = False
+    in_content: bool = False
 
 
 BLANK = Line()
@@ -82,24 +83,24 @@ def page_lines(html: str, gap: int) -> list[Line]:
     """The page's lines, with `gap` blank ones around each layout container that holds several blocks.
 
     Scripts, styles, hidden elements and elements marked as furniture are stripped with their text.
-    If the page marks its content as `article` or `main`, the text outside counts as blank.
+    Blank lines also part what the page marks as `article` or `main` from the text outside.
     """
     elements, flow = _read_markup(html)
     _settle_furniture(elements)
     visible = [(element, text) for element, text in flow if text is None or not element.is_furniture]
-    chars: Counter[bool] = Counter()
-    for element, text in visible:
-        chars[element.in_content] += len(text.strip()) if text and not element.in_link else 0
-    is_marked = 3 * chars[True] > chars[False] or any(one.in_content and one.name == "h1" for one in elements)
 
     lines: list[Line] = []
     pieces: list[tuple[_Element, str]] = []
+    in_content = False
     for element, text in [*visible, (elements[0], None)]:
         if text is None:
-            lines += _line_of(pieces)
+            lines += _line_of(pieces, in_content)
             lines += [BLANK] * gap if _parts_layout(element) else []
             pieces = []
-        elif element.in_content or not is_marked:
+        elif element.in_content != in_content and text.strip():
+            lines += _line_of(pieces, in_content) + [BLANK] * gap
+            pieces, in_content = [(element, text)], element.in_content
+        else:
             pieces.append((element, text))
     return lines
 
@@ -209,7 +210,7 @@ def _parts_layout(element: _Element) -> bool:
     return element.blocks > 1 or element.name == "article"
 
 
-def _line_of(pieces: list[tuple[_Element, str]]) -> list[Line]:
+def _line_of(pieces: list[tuple[_Element, str]], in_content: bool) -> list[Line]:
     text = " ".join("".join(text for _, text in pieces).split())
     if not text:
         return []
@@ -222,8 +223,9 @@ def _line_of(pieces: list[tuple[_Element, str]]) -> list[Line]:
     is_title = block.name == "h1" and (block.in_content or not linked)
     weight = max(len(text) - linked, 1)
     if block.in_article:
-        return [Line(text, weight, is_title, in_article=True)]
-    return [Line(text, 0 if 2 * linked > len(text) and not is_title else weight, is_title, container.frame)]
+        return [Line(text, weight, is_title, in_article=True, in_content=True)]
+    is_link = 2 * linked > len(text) and not is_title
+    return [Line(text, 0 if is_link else weight, is_title, container.frame, in_content=in_content)]
 
 
 def _letters(text: str) -> int:

@@ -19,6 +19,9 @@ from fleetmart.llm.html_lines import Line, page_lines
 # A stretch with the headline beats others of up to this many times its text.
 _TITLE_ADVANTAGE = 4
 
+# Even without a headline, a stretch marked as `article` or `main` beats unmarked ones of this many times its text.
+_MARK_ADVANTAGE = 3
+
 # Shorter lines beside a headline that stands apart are bylines and dates, not its lead paragraph.
 _LEAD_CHARS = 60
 
@@ -41,6 +44,10 @@ class _Stretch:
             return 0
         return self.weight * (_TITLE_ADVANTAGE if len(_from_title(self.lines)) > 1 else 1)
 
+    @property
+    def is_marked(self) -> bool:
+        return self.lines[0].in_content
+
     @cached_property
     def frame(self) -> str:
         return max(self.lines, key=lambda line: line.weight).frame
@@ -70,13 +77,16 @@ def main_blocks(html: str, window_lines: int = 3, surge_chars: int = 400) -> lis
     A stretch continues it if it sits in a container of the same name and surges too, to `surge_chars` or to
     half the strongest. Where containers have no names, it needs `surge_chars` and half as much text. The
     article begins at its headline, which is put back if the layout parts it from the text below.
+    The marks `article` and `main` add to a stretch's claim, and only stretches marked alike continue each other.
     """
     stretches = _stretches(page_lines(html, window_lines), window_lines)
     if not stretches:
         return []
-    main = max(stretches, key=lambda stretch: stretch.strength)
+    main = _strongest(stretches, surge_chars)
 
     def continues(stretch: _Stretch) -> bool:
+        if stretch.is_marked != main.is_marked:
+            return False
         if main.frame:
             return stretch.frame == main.frame and stretch.peak >= min(surge_chars, main.peak / 2)
         return not stretch.frame and stretch.peak >= surge_chars and 2 * stretch.weight >= main.weight
@@ -85,12 +95,26 @@ def main_blocks(html: str, window_lines: int = 3, surge_chars: int = 400) -> lis
     lines = [line for place in kept for line in stretches[place].lines]
     if kept[0] and not _from_title(lines):
         heading = _from_title(stretches[kept[0] - 1].lines)
-        lines[:0] = [line for line in heading if line.is_title or line.weight >= _LEAD_CHARS]
+        # The headline of an `article` is its own, and not that of plain text below it.
+        if heading and (lines[0].in_article or not heading[0].in_article):
+            lines[:0] = [line for line in heading if line.is_title or line.weight >= _LEAD_CHARS]
     if 2 * _weight(_from_title(lines)) > _weight(lines) and not lines[0].in_article:
         lines = _from_title(lines)
     return [line.text for line in lines]
 
 
+def _strongest(stretches: list[_Stretch], surge_chars: int) -> _Stretch:
+    """Weigh the best marked stretch against the best other one. A marked headline counts as a surge, however short."""
+
+    def claim(stretch: _Stretch) -> int:
+        if not stretch.is_marked:
+            return stretch.strength
+        return max(stretch.strength, _MARK_ADVANTAGE * stretch.weight, surge_chars if _from_title(stretch.lines) else 0)
+
+    kinds = ([stretch for stretch in stretches if stretch.is_marked == is_marked] for is_marked in (True, False))
+    return max((max(kind, key=lambda stretch: stretch.strength) for kind in kinds if kind), key=claim)
+
+
 def _stretches(lines: list[Line], window_lines: int) -> list[_Stretch]:
     weights = [line.weight for line in lines]
     sums = [sum(weights[place : place + window_lines]) for place in range(len(lines))]

@@ -65,6 +65,13 @@ def test_a_marked_article_of_one_word_beats_longer_text_around_it():
     assert main_blocks(f"<div>{OTHER}</div><article><h1>Word</h1></article><div>{OTHER}</div>") == ["Word"]
 
 
+@pytest.mark.parametrize("page", ["{teaser}<div>{story}</div>", "<div class='text'>{story}</div>{teaser}"])
+def test_a_story_in_a_plain_container_beats_a_marked_teaser(page):
+    teaser = f"<article><h1>Read next</h1><p>{OTHER}</p></article>"
+    assert main_blocks(page.format(teaser=teaser, story=ARTICLE)) == BLOCKS
+    assert main_blocks(page.format(teaser=teaser, story=BODY)) == BLOCKS[1:]
+
+
 @pytest.mark.parametrize("broken", ["<", "<a ", "<!--", "<div>x", "</p>", "<b x='", "<script>", "&#9", "<li><b>x"])
 def test_broken_markup_takes_linear_time(broken):
     started = time.process_time()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
-from fleetmart.operators.ordered import following, ordered_groups, row_number
+from fleetmart.operators.ordered import following, ordered_groups, previous, row_number
 
 START = "<|im_start|>"
 SEPARATOR = "<|im_sep|>"
@@ -26,45 +26,35 @@ LINE_FEED_IN_ROLE = "<|lf|>"
 
 
 def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 512) -> DataFrame:
-    """From rows (conv_id, turn, role, text): conv_id, part, is_last, n_blocks, formatted and loss_spans.
+    """From rows (conv_id, turn, role, text): conv_id, part, is_last, open_role, n_blocks, formatted, loss_spans.
 
     `loss_spans` are the code-point ranges [start, stop) of `formatted` that hold the texts of
     `loss_roles`. A conversation is cut into parts of `turns_per_part` turns, numbered from 0, so
     that an endless one neither fills a row nor a task. No turn is lost, and `is_last` marks the final part.
+    Joined in order, the parts give the same text wherever they are cut. A block counts in the part where it
+    starts; a part that goes on with it has its role, as the header spells it, in `open_role`, else null.
 
     Null roles and texts count as empty. Null turn numbers come last, ties go by role and then text,
     and repeated rows all count. Rows without conv_id form one conversation. Other columns are ignored.
     """
     rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
     ordered = ordered_groups(rows, ["conv_id"], ["turn ASC NULLS LAST", "role", "text"])
-    placed = ordered.add(place=row_number(), next_role=following("role")).rows()
+    placed = ordered.add(place=row_number(), previous_role=previous("role"), next_role=following("role")).rows()
     escaped = placed.withColumn("trained", F.col("role").isin(*loss_roles)).selectExpr(
         "conv_id",
         f"(place - 1) div {turns_per_part} AS part",
         "next_role",
         rf"""struct(place, replace({_escape("role")}, '\n', '{LINE_FEED_IN_ROLE}') AS role, trained,
-                    {_escape("text")} AS text) AS turn""",
+                    {_escape("text")} AS text,
+                    NOT role <=> previous_role AS opens, NOT role <=> next_role AS closes) AS turn""",
     )
     collected = escaped.groupBy("conv_id", "part").agg(
         *named(is_last="bool_or(next_role IS NULL)", turns="sort_array(collect_list(turn))")
     )
-    blocks = """aggregate(
-        turns,
-        CAST(array() AS array<struct<role: string, trained: boolean, texts: array<string>>>),
-        (blocks, turn) -> if(
-            try_element_at(blocks, -1).role = turn.role,
-            array_append(slice(blocks, 1, size(blocks) - 1), named_struct(
-                'role', turn.role, 'trained', turn.trained,
-                'texts', array_append(element_at(blocks, -1).texts, turn.text))),
-            array_append(blocks, named_struct('role', turn.role, 'trained', turn.trained, 'texts', array(turn.text)))
-        )
-    )"""
-    pieces = rf"""flatten(transform(blocks, block -> array_append(
-        flatten(transform(block.texts, (text, place) -> array(
-            named_struct('text', if(place = 0, '{START}' || block.role || '\n', '{SEPARATOR}'), 'trained', false),
-            named_struct('text', text, 'trained', block.trained)
-        ))),
-        named_struct('text', '{END}\n', 'trained', false)
+    pieces = rf"""flatten(transform(turns, turn -> array(
+        named_struct('text', if(turn.opens, '{START}' || turn.role || '\n', '{SEPARATOR}'), 'trained', false),
+        named_struct('text', turn.text, 'trained', turn.trained),
+        named_struct('text', if(turn.closes, '{END}\n', ''), 'trained', false)
     )))"""
     loss_spans = """aggregate(
         pieces,
@@ -77,15 +67,22 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), t
         so_far -> so_far.spans
     )"""
     key = ("conv_id", "part", "is_last")
-    merged = collected.selectExpr(*key, f"{blocks} AS blocks")
-    return merged.selectExpr(*key, "size(blocks) AS n_blocks", f"{pieces} AS pieces").selectExpr(
-        *key, "n_blocks", "array_join(pieces.text, '') AS formatted", f"{loss_spans} AS loss_spans"
+    merged = collected.selectExpr(
+        *key,
+        "if(turns[0].opens, NULL, turns[0].role) AS open_role",
+        "size(array_remove(turns.opens, false)) AS n_blocks",
+        f"{pieces} AS pieces",
+    )
+    return merged.selectExpr(
+        *key, "open_role", "n_blocks", "array_join(pieces.text, '') AS formatted", f"{loss_spans} AS loss_spans"
     )
 
 
 def read_chats(chats: DataFrame) -> DataFrame:
-    """Add what `formatted` and `loss_spans` say: the original `turns` (role, text), and the masked `loss_text`."""
-    blocks = rf"regexp_extract_all(formatted, r'(?s)\Q{START}\E(.*?)\Q{END}\E\n', 1)"
+    """Add what each part of `format_chats` says: the original `turns` (role, text), and the masked `loss_text`."""
+    headed = rf"""if(open_role IS NULL, formatted,
+                     '{START}' || open_role || '\n' || substring(formatted, {len(SEPARATOR) + 1}))"""
+    blocks = rf"regexp_extract_all({headed}, r'(?s)\Q{START}\E(.*?)(?:\Q{END}\E\n|\z)', 1)"
     role = _unescape(rf"replace(substring_index(block, '\n', 1), '{LINE_FEED_IN_ROLE}', '\n')")
     texts = rf"split(substring(block, instr(block, '\n') + 1), r'\Q{SEPARATOR}\E')"
     turns = f"transform({texts}, text -> named_struct('role', {role}, 'text', {_unescape('text')}))"

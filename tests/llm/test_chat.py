@@ -3,6 +3,8 @@
 from hashlib import sha256
 from random import Random
 
+import pytest
+
 from fleetmart.llm.chat import format_chats, read_chats
 from fleetmart.llm.chat_digests import digest_chats
 from tests.builders import frame
@@ -58,6 +60,20 @@ def test_an_endless_conversation_is_cut_into_parts_and_loses_no_turn(cluster_lik
     assert [turn.text for part in parts for turn in part.turns] == [f"{turn:04}" for turn in range(1000)]
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 4])
+def test_parts_join_to_the_same_text_wherever_they_are_cut(each_session, turns_per_part):
+    roles = ["user"] * 3 + ["assistant"] * 7 + [""] * 3 + ["a\n<|b"] * 4 + ["user"]
+    turns = [(role, f"<|im_sep|>{place}\n" * (place % 3)) for place, role in enumerate(roles)]
+    rows = frame(each_session, COLUMNS, [(1, place, *turn) for place, turn in enumerate(turns)])
+    (whole,) = read_chats(format_chats(rows)).collect()
+    parts = read_chats(format_chats(rows, turns_per_part=turns_per_part)).collect()
+    parts.sort(key=lambda part: part.part)
+    assert "".join(part.formatted for part in parts) == whole.formatted
+    assert sum(part.n_blocks for part in parts) == whole.n_blocks == 5
+    assert "".join(part.loss_text for part in parts) == whole.loss_text
+    assert [tuple(turn) for part in parts for turn in part.turns] == turns
+
+
 def test_digests_cover_whole_conversations_of_one_part_or_many(each_session):
     lengths = {None: 17, 1: 1, 2: 8, 3: 9, 4: 16, 5: 300}
     chats = {

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Version 2 of Parquet stores sorted ids, times and texts as their differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @lru_cache(maxsize=8)
 def _hadoop(spark: SparkSession):

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.storage.files import TemporaryFolder
+from fleetmart.storage.files import PARQUET_OPTIONS, TemporaryFolder
 
 SMALL_INPUT_SETTING = "spark.fleetmart.smallInputBytes"
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
@@ -46,15 +46,18 @@ def scratch_scope() -> Iterator[None]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back. This cuts lineage and freezes generated values."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` in a form that is cheap to read several times: staged if both large and costly."""
-    if is_small(rows) or not _COSTLY_STEP.search(rows._jdf.queryExecution().simpleString()):
-        return rows
-    return stage(rows)
+    return rows if is_small(rows) else stage_if_costly(rows)
+
+
+def stage_if_costly(rows: DataFrame) -> DataFrame:
+    """`rows`, staged if computing them takes a shuffle or a Python function."""
+    return stage(rows) if _COSTLY_STEP.search(rows._jdf.queryExecution().simpleString()) else rows
 
 
 @contextmanager

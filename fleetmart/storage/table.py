@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ddl
 from fleetmart.functions.times import day_of, timestamp
-from fleetmart.storage.files import Folder, NewFolder
+from fleetmart.storage.files import PARQUET_OPTIONS, Folder, NewFolder
 
 KEY_BUCKETS_SETTING = "spark.fleetmart.keyBuckets"
 KEY_BUCKETS = 4
@@ -246,12 +246,12 @@ class Table:
             *(f"{day_of(name)} AS day_of_{name}" for name in self.spec.searched_by),
         )
         if self.spec.partition_by is None:
-            rows.write.parquet(target.path, mode="append")
+            rows.write.options(**PARQUET_OPTIONS).parquet(target.path, mode="append")
             return {folder: ""}
         column = self.spec.partition_name
         # Unlike a repartition, the hint lets Spark spread one large partition over many tasks.
         rows = rows.withColumn(column, F.expr(self._partition(buckets))).hint("rebalance", column)
-        rows.write.parquet(target.path, mode="append", partitionBy=column)
+        rows.write.options(**PARQUET_OPTIONS).parquet(target.path, mode="append", partitionBy=column)
         return {f"{folder}/{name}": name.split("=")[1] for name in self._folder.names(f"{folder}/{column}=*")}
 
     def _publish(self, version: _Version) -> None:

@@ -99,3 +99,11 @@ def test_a_scope_frees_only_the_scratch_made_inside_it(spark):
 def test_only_large_costly_frames_are_staged(spark, cluster_like):
     small, plain, costly = spark.range(9).distinct(), cluster_like.range(9), cluster_like.range(9).repartition(2)
     assert [bool(reusable(rows).inputFiles()) for rows in (small, plain, costly)] == [False, False, True]
+
+
+def test_rising_ids_take_under_a_byte_each_in_tables_and_scratch(spark, warehouse):
+    ids, table = spark.range(0, 10_000_000, 101, numPartitions=1), warehouse.table(TableSpec("ids", {"id": "bigint"}))
+    table.append(ids)
+    for stored in (table.read(), stage(ids)):
+        assert sum(Path(file.removeprefix("file:")).stat().st_size for file in stored.inputFiles()) < ids.count()
+        assert stored.exceptAll(ids).isEmpty() and stored.count() == ids.count()

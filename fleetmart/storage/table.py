@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.columns import ddl
 from fleetmart.functions.times import day_of, timestamp
 from fleetmart.storage.files import PARQUET_OPTIONS, Folder, NewFolder
+from fleetmart.storage.scratch import is_small
 
 KEY_BUCKETS_SETTING = "spark.fleetmart.keyBuckets"
 KEY_BUCKETS = 4
@@ -48,6 +49,8 @@ class TableSpec:
     `searched_by` names the time columns that `Table.read_since` may be asked about.
     `bucket_by` is a key whose hash divides each such period further, into partitions "<period>_<bucket>".
     The number of buckets comes from the session whenever the table is written whole.
+    A write to a `gathered` table first shuffles the rows by partition, for the fewest files. Otherwise each
+    task of a large write stores the rows that it holds, which suits tasks that hold few partitions.
     """
 
     name: str
@@ -56,6 +59,7 @@ class TableSpec:
     partition_by: str | None = None
     searched_by: tuple[str, ...] = ()
     bucket_by: str | None = None
+    gathered: bool = True
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -170,18 +174,13 @@ class Table:
 
         `rows` may be derived from this table. Those that belong in other partitions are added there.
         """
-        if batch is not None and self.has_applied(batch):
-            return
-        base = self._current()
-        if self.spec.bucket_by and (partitions is None or not base.partition_of_folder):
-            base = replace(base, buckets=int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS))))
-        replaced = base.partition_of_folder.values() if partitions is None else partitions
-        self._publish(base.followed_by(self._write_files(rows, base.buckets), replaced, batch))
+        if batch is None or not self.has_applied(batch):
+            self._replace(rows, batch, partitions, self.spec.gathered)
 
     def replace_own_partitions(self, rows: DataFrame) -> None:
         """Put `rows` in place of the partitions in which they belong, leaving the others alone."""
         base = self._current()
-        written = self._write_files(rows, base.buckets)
+        written = self._write_files(rows, base.buckets, self.spec.gathered)
         self._publish(base.followed_by(written, written.values(), None))
 
     def upsert(self, rows: DataFrame, keys: DataFrame, batch: Batch, partitions: Collection[str] | None = None) -> None:
@@ -192,7 +191,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the many small files that appends leave behind as few large ones."""
         rows = self.read()
-        self.replace(rows if self.spec.partition_by else rows.hint("rebalance"))
+        self._replace(rows if self.spec.partition_by else rows.hint("rebalance"), None, None, gather=True)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for the operator to expire."""
@@ -236,7 +235,14 @@ class Table:
         reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
         return reader.parquet(*paths).selectExpr(*columns)
 
-    def _write_files(self, rows: DataFrame, buckets: int) -> dict[str, str]:
+    def _replace(self, rows: DataFrame, batch: Batch | None, partitions: Collection[str] | None, gather: bool) -> None:
+        base = self._current()
+        if self.spec.bucket_by and (partitions is None or not base.partition_of_folder):
+            base = replace(base, buckets=int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS))))
+        replaced = base.partition_of_folder.values() if partitions is None else partitions
+        self._publish(base.followed_by(self._write_files(rows, base.buckets, gather), replaced, batch))
+
+    def _write_files(self, rows: DataFrame, buckets: int, gather: bool) -> dict[str, str]:
         """Write `rows` where no reader looks yet. Returns the partition of each new folder."""
         target = NewFolder(self.spark, f"{self._folder.path}/data")
         self._own_folders.append(target)
@@ -249,8 +255,10 @@ class Table:
             rows.write.options(**PARQUET_OPTIONS).parquet(target.path, mode="append")
             return {folder: ""}
         column = self.spec.partition_name
-        # Unlike a repartition, the hint lets Spark spread one large partition over many tasks.
-        rows = rows.withColumn(column, F.expr(self._partition(buckets))).hint("rebalance", column)
+        rows = rows.withColumn(column, F.expr(self._partition(buckets)))
+        if gather or is_small(rows):
+            # Unlike a repartition, the hint lets Spark spread one large partition over many tasks.
+            rows = rows.hint("rebalance", column)
         rows.write.options(**PARQUET_OPTIONS).parquet(target.path, mode="append", partitionBy=column)
         return {f"{folder}/{name}": name.split("=")[1] for name in self._folder.names(f"{folder}/{column}=*")}
 

@@ -28,6 +28,7 @@ DIM_CARS = TableSpec(
     partition_by=year_of("end_dt"),
     searched_by=("landed_dt",),
     bucket_by="plate_num",
+    gathered=False,
 )
 DIM_DRIVERS = TableSpec(
     "dim_drivers",
@@ -48,6 +49,7 @@ DIM_DRIVERS = TableSpec(
     partition_by=year_of("end_dt"),
     searched_by=("landed_dt",),
     bucket_by="personnel_num",
+    gathered=False,
 )
 DIM_CLIENTS = TableSpec(
     "dim_clients",
@@ -62,6 +64,7 @@ DIM_CLIENTS = TableSpec(
     partition_by=week_of("end_dt"),
     searched_by=("landed_dt",),
     bucket_by="phone_num",
+    gathered=False,
 )
 
 FACT_WAYBILLS = TableSpec(
@@ -95,12 +98,14 @@ FACT_RIDES = TableSpec(
     audit=_RUN,
     partition_by=week_of("ride_arrival_dt"),
     searched_by=("ride_start_dt",),
+    gathered=False,
 )
 FACT_PAYMENTS = TableSpec(
     "fact_payments",
     {"transaction_id": "bigint", **PAYMENT_FIELDS},
     audit=_RUN,
     partition_by=week_of("transaction_dt"),
+    gathered=False,
 )
 
 REP_DRIVERS_VIOLATIONS = TableSpec(

@@ -5,7 +5,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from fleetmart.operators.intervals import CROWDED_KEY_SETTING
 from fleetmart.operators.skew import HOT_KEY_SETTING
@@ -14,6 +14,7 @@ from fleetmart.sources.database import Database
 from fleetmart.storage.scratch import SMALL_INPUT_SETTING
 from fleetmart.storage.warehouse import Warehouse
 from tests.odd_sources import write_odd_sources
+from tests.shuffles import Shuffle, shuffles_of
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +71,26 @@ def database(spark: SparkSession) -> Database:
     """An in-memory Derby database inside the test's own process."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)
+
+
+@pytest.fixture
+def large_session(spark: SparkSession) -> SparkSession:
+    """A session that plans tiny inputs like large ones without hot keys, and broadcasts only when told to."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture
+def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[Shuffle]:
+    """The shuffles planned for everything that the test stages or stores."""
+    planned, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *args, **options):
+        planned.extend(shuffles_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return planned

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.columns import named
 from fleetmart.operators.numbering import expand_ranges
 
+# Up to this many copies of a row are made by the task that holds it, without a shuffle.
+_FEW_COPIES = 64
+
 
 def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either side, with its `old_cnt` and `new_cnt`."""
@@ -20,7 +23,9 @@ def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Every row as often as the expression `copies` says, numbered by `copy_no`; never, unless that is positive."""
-    return expand_ranges(rows.where(f"{copies} > 0"), "1", copies, "copy_no")
+    few = rows.where(f"{copies} BETWEEN 1 AND {_FEW_COPIES}")
+    many = expand_ranges(rows.where(f"{copies} > {_FEW_COPIES}"), "1", copies, "copy_no")
+    return few.selectExpr("*", f"explode(sequence(1L, bigint({copies}))) AS copy_no").union(many)
 
 
 def surplus(rows: DataFrame, others: DataFrame) -> DataFrame:

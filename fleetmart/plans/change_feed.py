@@ -26,6 +26,7 @@ CHANGES = {
         f"{step.table.name}_changes",
         {**step.table.columns, "change": "string", "delivery_no": "int"},
         partition_by="delivery_no",
+        gathered=False,
     )
     for step in STEPS
 }

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 
 from fleetmart.functions.columns import named
-from fleetmart.operators.skew import find_hot_keys, lookup_join, salted_join
-from fleetmart.storage.scratch import reusable, stage
+from fleetmart.operators.numbering import number_rows
+from fleetmart.operators.skew import find_hot_keys, lookup_join, salted_join, shuffle_partitions
+from fleetmart.storage.scratch import cached, reusable, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,38 +41,45 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
     Every score, however small, is within the relative `tolerance` of its limit. That holds once no
     score moves by more than half that share of what the random jump alone gives each node.
+
+    Nodes go by numbers while the scores settle. The links are dealt out by source once and stay on the
+    executors, so an iteration shuffles only scores.
     """
     links = stage(links)
     ends = links.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out_weight, in_weight)")
-    totals = named(out_weight="sum(out_weight)", in_weight="sum(in_weight)")
+    totals = ends.groupBy("node").agg(*named(out_weight="sum(out_weight)", in_weight="sum(in_weight)"))
     nodes, seen = _stage_and_measure(
-        ends.groupBy("node").agg(*totals), node_cnt="count(*)", dead_end_mass="avg(int(out_weight = 0))"
+        number_rows(totals, ["node"], "id"), node_cnt="count(*)", dead_end_mass="avg(int(out_weight = 0))"
     )
     node_cnt = seen["node_cnt"]
-    scores = nodes.selectExpr("*", f"1D / {max(node_cnt, 1)} AS score")
     if not node_cnt:
-        return scores
+        return nodes.selectExpr("* EXCEPT (id)", "1D AS score")
 
-    hot_sources = find_hot_keys(links, ["source"])
+    links = _between_ids(links, nodes)
+    hot = find_hot_keys(links, ["source"])
+    keys = ["source", "_salt"] if hot else ["source"]
+    scores = nodes.selectExpr("id", "out_weight", f"1D / {node_cnt} AS score")
     always_enough = math.ceil(math.log(tolerance * (1 - damping) / (4 * node_cnt), damping))
-    for _ in range(always_enough):
-        jump = (1 - damping + damping * seen["dead_end_mass"]) / node_cnt
-        per_weight = scores.selectExpr("node AS source", "try_divide(score, out_weight) AS per_weight")
-        inflows = salted_join(links, per_weight, ["source"], hot_sources).selectExpr(
-            "target AS node", "weight * per_weight AS inflow"
-        )
-        updated = (
-            scores.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*totals, *named(before="sum(score)", score=f"{jump}D + {damping}D * coalesce(sum(inflow), 0)"))
-        )
-        staged, seen = _stage_and_measure(
-            updated, dead_end_mass="sum(if(out_weight = 0, score, 0))", largest_move="max(abs(score - before))"
-        )
-        scores = staged.drop("before")
-        if seen["largest_move"] <= jump * tolerance / 2:
-            break
-    return scores
+    with cached((hot.salt(links) if hot else links).repartition(shuffle_partitions(links), *keys)) as placed:
+        # Spark knows how cached rows are dealt out only once they are computed.
+        placed.count()
+        for _ in range(always_enough):
+            jump = (1 - damping + damping * seen["dead_end_mass"]) / node_cnt
+            shares = scores.selectExpr("id AS source", "try_divide(score, out_weight) AS per_weight")
+            inflows = placed.join((hot.copy_per_salt(shares) if hot else shares).hint("shuffle_hash"), keys)
+            score = f"{jump}D + {damping}D * coalesce(sum(inflow), 0)"
+            updated = (
+                scores.unionByName(inflows.selectExpr("target AS id", "weight * per_weight AS inflow"), True)
+                .groupBy("id")
+                .agg(*named(out_weight="sum(out_weight)", before="sum(score)", score=score))
+            )
+            staged, seen = _stage_and_measure(
+                updated, dead_end_mass="sum(if(out_weight = 0, score, 0))", largest_move="max(abs(score - before))"
+            )
+            scores = staged.drop("before")
+            if seen["largest_move"] <= jump * tolerance / 2:
+                break
+    return nodes.join(scores.drop("out_weight"), "id").drop("id")
 
 
 def follow_pointers(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,6 +105,15 @@ def follow_pointers(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
 
 
+def _between_ids(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links, with the `id` of a node in place of its name at both ends."""
+    numbered = links
+    for end in ("target", "source"):
+        ids = nodes.selectExpr(f"node AS {end}", f"id AS {end}_id")
+        numbered = salted_join(numbered, ids, [end], find_hot_keys(links, [end])).drop(end)
+    return stage(numbered.selectExpr("source_id AS source", "target_id AS target", "weight"))
+
+
 def _stage_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Stage `rows`, and compute aggregates over them in the same pass."""
     observation = Observation()

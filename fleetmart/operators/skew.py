@@ -37,6 +37,16 @@ class HotKeys:
         same_key = " AND ".join(f"{key} <=> _hot_{key}" for key in self.keys)
         return rows.join(values, F.expr(same_key), "left").drop(*renamed)
 
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`, which deals the rows of a hot key out to its share of tasks."""
+        # A retried task gives every row the same salt again. The partition id separates identical rows.
+        salt = f"if(_hot IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}, spark_partition_id()), _tasks))"
+        return self.mark(rows).selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    def copy_per_salt(self, table: DataFrame) -> DataFrame:
+        """Each row of `table` once for every `_salt` that its key can get."""
+        return self.mark(table).selectExpr(*table.columns, "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt")
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
@@ -95,8 +105,4 @@ def salted_join(
     """`lookup_join` for callers that already know the hot keys, such as loops."""
     if hot is None:
         return rows.join(table, list(keys), how)
-    # A retried task gives every row the same salt again. The partition id separates identical rows.
-    salt = f"if(_hot IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}, spark_partition_id()), _tasks))"
-    salted = hot.mark(rows).selectExpr(*rows.columns, f"{salt} AS _salt")
-    copies = hot.mark(table).selectExpr(*table.columns, "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return hot.salt(rows).join(hot.copy_per_salt(table), [*keys, "_salt"], how).drop("_salt")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.columns import named
 from fleetmart.functions.times import seconds_between
 from fleetmart.operators.numbering import expand_ranges
-from fleetmart.operators.ordered import earlier_max, last_known, ordered_groups, running_sum, timeline
+from fleetmart.operators.ordered import earlier_max, last_known, ordered_groups, previous, running_sum, timeline
 from fleetmart.operators.skew import keys_larger_than
 from fleetmart.storage.scratch import reusable, stage
 
@@ -41,19 +41,39 @@ class Span:
     includes_end: bool = True
 
 
+@dataclass(frozen=True)
+class FirstCopy:
+    """Of the rows with equal key, time and `alike` columns (nulls equal), the one with the smallest id in `by`."""
+
+    alike: Sequence[str]
+    by: str
+
+
 def lookup_version(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    values: Sequence[str],
+    keep: FirstCopy | None = None,
 ) -> DataFrame:
     """Add the `values` of the version with start_dt <= `at` < end_dt, or nulls if there is none.
 
-    A version also ends when the next one of its key starts, so end_dt may be null.
+    A version also ends when the next one of its key starts, so end_dt may be null. Copies of a row
+    meet on the timeline, so all but the one to `keep` can be dropped without another shuffle.
     """
+    points, at = (rows, at) if at in rows.columns else (rows.selectExpr("*", f"{at} AS _at"), "_at")
     openings = _with_keys(versions, keys).where("end_dt IS NULL OR start_dt < end_dt")
-    openings = openings.selectExpr(*keys, "start_dt AS _at", f"struct(end_dt, {', '.join(values)}) AS _opens")
-    both = timeline(rows.selectExpr("*", f"{at} AS _at"), openings)
-    walked = ordered_groups(both, keys, ["_at", "_opens IS NULL"]).add(_version=last_known("_opens")).rows()
-    found = [f"if(_at >= _version.end_dt, NULL, _version.{name}) AS {name}" for name in values]
-    return walked.where("_opens IS NULL").selectExpr("* EXCEPT (_at, _opens, _version)", *found)
+    openings = openings.selectExpr(*keys, f"start_dt AS {at}", f"struct(end_dt, {', '.join(values)}) AS _opens")
+    order, windows, wanted = [at, "_opens NULLS LAST"], {"_version": last_known("_opens")}, "_opens IS NULL"
+    if keep is not None:
+        order += [*keep.alike, keep.by]
+        windows |= {f"_before_{name}": previous(name) for name in (at, *keep.alike, keep.by)}
+        is_alike = " AND ".join(f"{name} <=> _before_{name}" for name in (at, *keep.alike))
+        wanted += f" AND NOT (_before_{keep.by} IS NOT NULL AND {is_alike})"
+    walked = ordered_groups(timeline(points, openings), keys, order).add(**windows).rows()
+    found = [f"if({at} >= _version.end_dt, NULL, _version.{name}) AS {name}" for name in values]
+    return walked.where(wanted).selectExpr(*rows.columns, *found)
 
 
 def count_covering(

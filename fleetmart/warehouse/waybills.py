@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.times import timestamp
-from fleetmart.operators.intervals import Span, count_covering, lookup_version
+from fleetmart.operators.intervals import FirstCopy, Span, count_covering, lookup_version
 from fleetmart.operators.ordered import earlier_max, ordered_groups
 from fleetmart.sources.waybill_xml import accepted_waybills, parse_waybill_files, rejected_files
 from fleetmart.storage.scratch import cached
@@ -64,9 +64,9 @@ def car_custody(waybills: DataFrame) -> DataFrame:
     )
 
 
-def with_driver(rows: DataFrame, waybills: DataFrame, at: str) -> DataFrame:
-    """Add driver_pers_num: who had the row's car at the time `at`, or null."""
-    return lookup_version(rows, car_custody(waybills), ["car_plate_num"], at, ["driver_pers_num"])
+def with_driver(rows: DataFrame, waybills: DataFrame, at: str, keep: FirstCopy | None = None) -> DataFrame:
+    """Add driver_pers_num: who had the row's car at the time `at`, or null. `keep` picks one of a row's copies."""
+    return lookup_version(rows, car_custody(waybills), ["car_plate_num"], at, ["driver_pers_num"], keep)
 
 
 def with_waybill_candidates(rows: DataFrame, waybills: DataFrame, at: str) -> DataFrame:

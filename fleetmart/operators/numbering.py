@@ -16,24 +16,30 @@ from fleetmart.storage.scratch import stage
 _RANGE_STRIDE = 16_384
 
 
-def sort_with_positions(rows: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
+def sort_with_positions(
+    rows: DataFrame, order: Sequence[str], parts: int | None = None, without: Sequence[str] = ()
+) -> DataFrame:
     """Sort `rows` across the cluster into `parts`, or as many of the shuffle partitions as their size needs.
 
     Adds `_part`, and `_position`, which rises with the order and is consecutive within a part. Spark
     samples the bounds of the parts anew for every evaluation, so the result is staged to freeze it.
+    The columns `without` serve only the sort, and are dropped before that.
     """
     columns = [sort_column(item) for item in order]
     ranged = rows.repartitionByRange(*columns) if parts is None else rows.repartitionByRange(parts, *columns)
-    ordered = ranged.sortWithinPartitions(*columns)
-    return stage(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _position"))
+    return _with_positions(ranged, order, without)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, ranged: bool = False, without: Sequence[str] = ()
+) -> DataFrame:
     """Add the column `name`, numbering all rows by the unique `order` from `after` + 1 without gaps.
 
-    Only the size of each sorted part is collected, and only its offset is broadcast.
+    Only the size of each sorted part is collected, and only its offset is broadcast. Rows that are
+    `ranged`, with each partition wholly before the next in that order, are not shuffled. The columns
+    `without` are dropped once the rows are sorted.
     """
-    placed = sort_with_positions(rows, order)
+    placed = _with_positions(rows, order, without) if ranged else sort_with_positions(rows, order, without=without)
     parts = sorted(placed.groupBy("_part").agg(*named(size="count(*)", first="min(_position)")).collect())
     starts = accumulate((part.size for part in parts), initial=after + 1)
     offsets = pa.table(
@@ -57,3 +63,8 @@ def expand_ranges(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     strides = strides.repartition(shuffle_partitions(rows), *strides.columns)
     numbers = f"explode(sequence(_from, least(_from + {_RANGE_STRIDE - 1}, {last}))) AS {name}"
     return strides.selectExpr("* EXCEPT (_from)", numbers)
+
+
+def _with_positions(ranged: DataFrame, order: Sequence[str], without: Sequence[str]) -> DataFrame:
+    ordered = ranged.sortWithinPartitions(*map(sort_column, order)).drop(*without)
+    return stage(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _position"))

@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here the rows of a hot key are first sorted
 into slices. The window then runs per key and slice, and each slice is completed with what it needs
-from the others: the sum so far, the row before its first, and so on. Other keys have one slice,
-and without hot keys the plan is the plain window.
+from the others: the sum so far, the row before its first, and so on. All other keys get the
+plain window.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.columns import named
 from fleetmart.operators.numbering import sort_with_positions
 from fleetmart.operators.skew import find_hot_keys, shuffle_partitions
-from fleetmart.storage.scratch import reusable
+from fleetmart.storage.scratch import is_small, reusable, stage, stage_if_costly
 
 # Slices go to tasks by hash, so each task needs several for the load to even out.
 _SLICES_PER_TASK = 8
@@ -74,50 +74,37 @@ def last_known(value: str) -> WindowValue:
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by key and ordered, made by `ordered_groups`. Chained calls share one shuffle."""
+class _Slices:
+    """The rows of the hot keys, sorted by `_position` and cut into slices of at most `size` rows."""
 
-    _rows: DataFrame
-    _keys: Sequence[str]
-    _order: Sequence[str]
-    _sliced: bool = False
+    rows: DataFrame
+    size: int
 
-    def add(self, **columns: WindowValue) -> OrderedGroups:
-        """Add window columns. They may use the columns of earlier calls."""
-        own = [
-            f"{column.function.format(column.value)} OVER ({self._window} {column.frame}) AS {name}"
-            for name, column in columns.items()
-        ]
-        rows = self._rows.selectExpr("*", *own)
-        if self._sliced:
-            merged = [
-                f"{column.merge.format(own=name, carried=f'_carried_{name}')} AS {name}"
-                for name, column in columns.items()
-            ]
-            rows = rows.join(F.broadcast(self._carried(columns)), ["_hot", "_slice"], "left")
-            rows = rows.selectExpr(*self._rows.columns, *merged)
-        return replace(self, _rows=rows)
+    @classmethod
+    def cut(cls, rows: DataFrame, order: Sequence[str], size: int) -> _Slices:
+        """Sort rows that have `_hot`, and in `_tie_break` a value that splits even identical ones."""
+        placed = sort_with_positions(rows, ["_hot", *order, "_tie_break"], parts=shuffle_partitions(rows))
+        return cls(placed.selectExpr("* EXCEPT (_part, _tie_break)", f"_position div {size} AS _slice"), size)
 
-    def where(self, condition: str) -> OrderedGroups:
-        """Keep some rows; later window columns see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+    def add(self, columns: dict[str, WindowValue]) -> _Slices:
+        merged = [
+            f"{column.merge.format(own=name, carried=f'_carried_{name}')} AS {name}" for name, column in columns.items()
+        ]
+        rows = _with_windows(self.rows, ["_hot", "_slice"], ["_position"], columns)
+        rows = rows.join(F.broadcast(self._carried(columns)), ["_hot", "_slice"], "left")
+        return replace(self, rows=rows.selectExpr(*self.rows.columns, *merged))
 
-    def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self._rows.drop("_hot", "_slice", "_position")
+    def where(self, condition: str) -> _Slices:
+        return replace(self, rows=self.rows.where(condition))
 
-    @property
-    def _window(self) -> str:
-        keys = [*self._keys, "_slice"] if self._sliced else self._keys
-        return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self._order)}"
+    def reorder(self, order: Sequence[str], columns: Sequence[str]) -> _Slices:
+        return self.cut(stage(self.rows.selectExpr(*columns, "_hot", "_position AS _tie_break")), order, self.size)
 
     def _carried(self, columns: dict[str, WindowValue]) -> DataFrame:
-        """One row per slice of a hot key: about a dozen per shuffle partition at most."""
+        """One row per slice: about a dozen per shuffle partition at most."""
         summaries = {name: column.summary.format(column.value) for name, column in columns.items()}
-        slices = (
-            self._rows.where("_slice IS NOT NULL")
-            .groupBy("_hot", "_slice")
-            .agg(*named(_first="min(_position)", _last="max(_position)", **summaries))
+        slices = self.rows.groupBy("_hot", "_slice").agg(
+            *named(_first="min(_position)", _last="max(_position)", **summaries)
         )
         window = "PARTITION BY _hot ORDER BY _slice"
         carried = [
@@ -127,27 +114,71 @@ class OrderedGroups:
         return slices.selectExpr("_hot", "_slice", "_first", "_last", *carried)
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by key and ordered, made by `ordered_groups`. Chained calls share one shuffle."""
+
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[str]
+    _hot: _Slices | None = None
+    in_key_ranges: bool = False
+
+    def add(self, **columns: WindowValue) -> OrderedGroups:
+        """Add window columns. They may use the columns of earlier calls."""
+        rows = _with_windows(self._rows, self._keys, self._order, columns)
+        return replace(self, _rows=rows, _hot=self._hot and self._hot.add(columns))
+
+    def where(self, condition: str) -> OrderedGroups:
+        """Keep some rows; later window columns see only those."""
+        return replace(self, _rows=self._rows.where(condition), _hot=self._hot and self._hot.where(condition))
+
+    def reorder(self, order: Sequence[str], columns: Sequence[str]) -> OrderedGroups:
+        """Go on with the keys and the expressions `columns`, in another order. Only hot keys are shuffled again."""
+        kept = [*self._keys, *columns]
+        hot = self._hot and self._hot.reorder(order, kept)
+        return replace(self, _rows=self._rows.selectExpr(*kept), _order=order, _hot=hot)
+
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        if self._hot is None:
+            return self._rows
+        return self._rows.unionByName(self._hot.rows.drop("_hot", "_slice", "_position"))
+
+
+def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> OrderedGroups:
     """Group `rows` by the columns `keys` (nulls equal) and order them by SQL sort expressions.
 
     Rows that tie in `order` must be interchangeable, so that a retried task gives the same result.
+    With `by_range`, tasks get rising ranges of keys unless one is hot; `in_key_ranges` tells if they did.
     """
     rows = reusable(rows)
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return OrderedGroups(rows, keys, order)
+        return OrderedGroups(rows.repartitionByRange(*keys) if by_range else rows, keys, order, in_key_ranges=by_range)
     marked = hot.mark(rows).drop("_tasks")
     # Reading order splits even identical rows. No shuffle comes before it, so a retry repeats it exactly.
-    hot_rows = marked.where("_hot IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS _read_order")
-    tasks = shuffle_partitions(rows)
-    sliced = sort_with_positions(hot_rows, ["_hot", *order, "_read_order"], parts=tasks)
-    slice_rows = 1 + hot.estimated_rows // (_SLICES_PER_TASK * tasks)
-    sliced = sliced.selectExpr("* EXCEPT (_part, _read_order)", f"_position div {slice_rows} AS _slice")
+    hot_rows = marked.where("_hot IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS _tie_break")
+    slice_rows = 1 + hot.estimated_rows // (_SLICES_PER_TASK * shuffle_partitions(rows))
     others = marked.where("_hot IS NULL").drop("_hot")
-    return OrderedGroups(others.unionByName(sliced, allowMissingColumns=True), keys, [*order, "_position"], True)
+    return OrderedGroups(others, keys, order, _Slices.cut(hot_rows, order, slice_rows))
 
 
 def timeline(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two kinds of rows in one frame for `ordered_groups`, each with nulls in the other's columns."""
+    both = first.unionByName(second, allowMissingColumns=True)
+    if is_small(both):
+        return both
     # Staging the sides one by one, and not their union, avoids copying one that is a plain scan.
-    return reusable(first).unionByName(reusable(second), allowMissingColumns=True)
+    return stage_if_costly(first).unionByName(stage_if_costly(second), allowMissingColumns=True)
+
+
+def _with_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, WindowValue]
+) -> DataFrame:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    values = (
+        f"{column.function.format(column.value)} OVER ({window} {column.frame}) AS {name}"
+        for name, column in columns.items()
+    )
+    return rows.selectExpr("*", *values)

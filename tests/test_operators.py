@@ -170,3 +170,22 @@ def test_page_rank_matches_the_solved_linear_system(spark):
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
     assert [scores[node] for node in nodes] == pytest.approx(exact, rel=5e-4)
+
+
+def test_groups_are_walked_again_in_another_order(each_session):
+    rows = random_points()
+    groups = ordered.ordered_groups(frame(each_session, POINT, rows), ["k"], ["point_id"])
+    back = groups.add(place=ordered.row_number()).reorder(["place DESC"], ["place"]).add(rest=ordered.row_number())
+    sizes = {key: sum(row[0] == key for row in rows) for key in KEYS}
+    expected = [(key, place + 1, size - place) for key, size in sizes.items() for place in range(size)]
+    assert_same_rows(rows_of(back.rows()), expected)
+
+
+def test_rows_grouped_by_range_are_numbered_without_a_second_shuffle(large_session, shuffles):
+    rows = random_points()
+    groups = ordered.ordered_groups(frame(large_session, POINT, rows), ["t"], ["point_id"], by_range=True)
+    placed = groups.add(place=ordered.row_number()).rows()
+    numbered = number_rows(placed, ["t", "place"], "number", ranged=groups.in_key_ranges, without=["place"])
+    in_order = sorted(rows, key=lambda row: (row[2], row[1]))
+    assert_same_rows(rows_of(numbered), [(number, *row) for number, row in enumerate(in_order, start=1)])
+    assert len(shuffles) == 1

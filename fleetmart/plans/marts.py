@@ -14,7 +14,7 @@ from fleetmart.storage.scratch import stage
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
 from fleetmart.warehouse.payments import number_payments
-from fleetmart.warehouse.rides import candidate_rides, distinct_rides, finish_rides
+from fleetmart.warehouse.rides import build_rides
 from fleetmart.warehouse.tables import FACT_PAYMENTS, FACT_RIDES, FACT_WAYBILLS
 
 
@@ -64,14 +64,14 @@ class Marts:
     def rides(self) -> DataFrame:
         if self._warehouse:
             return self._warehouse.require(FACT_RIDES)
-        return finish_rides(candidate_rides(self.events, self.orders), self.waybills)
+        return build_rides(self.events, self.orders, self.waybills)
 
     @cached_property
     def rides_without_drivers(self) -> DataFrame:
         """Cheaper to compute than `rides`, as it needs no waybills."""
         if self._warehouse:
             return self.rides.drop("driver_pers_num")
-        return distinct_rides(candidate_rides(self.events, self.orders))
+        return build_rides(self.events, self.orders)
 
     @cached_property
     def payments(self) -> DataFrame:

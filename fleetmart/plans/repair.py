@@ -23,7 +23,7 @@ from fleetmart.warehouse import tables
 from fleetmart.warehouse.client_history import rebuild_client_history
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
 from fleetmart.warehouse.driver_reports import overtime, payouts
-from fleetmart.warehouse.rides import candidate_rides, finish_rides
+from fleetmart.warehouse.rides import build_rides
 
 Snapshot = dict[TableSpec, DataFrame]
 
@@ -42,8 +42,8 @@ def repair_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> dic
         merge_late_rows(dimension, warehouse, sources.read(dimension.source))
 
     def rides() -> None:
-        candidates = candidate_rides(sources.read(MOVEMENT), sources.read(ORDERS))
-        repair_rides(warehouse.table(tables.FACT_RIDES), finish_rides(candidates, warehouse.read(tables.FACT_WAYBILLS)))
+        wanted = build_rides(sources.read(MOVEMENT), sources.read(ORDERS), warehouse.read(tables.FACT_WAYBILLS))
+        repair_rides(warehouse.table(tables.FACT_RIDES), wanted)
 
     def corrections() -> None:
         due = payouts(warehouse.read(tables.FACT_RIDES), warehouse.read(tables.DIM_DRIVERS), as_of)

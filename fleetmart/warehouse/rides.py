@@ -8,10 +8,22 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.columns import same_values
 from fleetmart.functions.text import trimmed
+from fleetmart.functions.times import timestamp
+from fleetmart.operators.intervals import FirstCopy
 from fleetmart.operators.numbering import number_rows
-from fleetmart.operators.ordered import following, last_known, ordered_groups, previous
+from fleetmart.operators.ordered import (
+    OrderedGroups,
+    WindowValue,
+    following,
+    last_known,
+    ordered_groups,
+    previous,
+    running_sum,
+    timeline,
+)
 from fleetmart.operators.skew import lookup_join
 from fleetmart.sources.inputs import Sources
+from fleetmart.storage.table import Table
 from fleetmart.warehouse.run import Run
 from fleetmart.warehouse.tables import FACT_RIDES, FACT_WAYBILLS
 from fleetmart.warehouse.waybills import waybills_after, with_driver, with_waybill_candidates
@@ -39,18 +51,7 @@ def event_sequences(events: DataFrame, orders: DataFrame, *order_columns: str) -
     Left out are an order's last event, and its last two if they are READY, BEGIN (still under way) or
     BEGIN, END (the tail of a ride that its READY stands for). `order_columns` are added from the order.
     """
-    firsts = events.selectExpr("movement_id", "ride", "car_plate_num", "event AS first_event", "dt AS first_dt")
-    sequences = (
-        ordered_groups(firsts, ["ride"], ["movement_id"])
-        .add(second_event=following("first_event"), second_dt=following("first_dt"))
-        .add(third_event=following("second_event"), third_dt=following("second_dt"))
-        .where(
-            """third_event IS NOT NULL OR second_event IS NOT NULL
-               AND NOT (first_event = 'READY' AND second_event = 'BEGIN')
-               AND NOT (first_event = 'BEGIN' AND second_event = 'END')"""
-        )
-        .rows()
-    )
+    sequences = _finished_sequences(ordered_groups(_first_events(events), ["ride"], ["movement_id"])).rows()
     return lookup_join(sequences, orders.selectExpr("ride_id AS ride", *order_columns), ["ride"], sized_like=events)
 
 
@@ -66,21 +67,47 @@ def ride_times(sequences: DataFrame) -> DataFrame:
 
 
 def candidate_rides(events: DataFrame, orders: DataFrame, after_id: int = 0) -> DataFrame:
-    """Rides with their own ride_id, still with duplicates and without drivers. `ride` is the order."""
-    rides = ride_times(event_sequences(events, orders, *ORDER_DETAILS))
-    return number_rows(rides, ["ride", "movement_id"], "ride_id", after_id).drop("movement_id")
+    """The `event_sequences` as rides with their own ride_id, still with duplicates. `ride` is the order.
+
+    Each order goes ahead of its events, so one sort finds the known orders, the sequences and their numbers.
+    """
+    known = orders.where("ride_id IS NOT NULL").selectExpr("ride_id AS ride", "1 AS placed")
+    both = timeline(_first_events(events), known)
+    groups = ordered_groups(both, ["ride"], ["placed NULLS LAST", "movement_id"], by_range=True)
+    sequences = _finished_sequences(groups, order_cnt=running_sum("placed")).where("placed IS NULL AND order_cnt > 0")
+    per_order = sequences.rows().selectExpr("*", "explode(sequence(1, order_cnt)) AS order_no")
+    rides = ride_times(per_order.drop("placed", "order_cnt", "order_no"))
+    order = ["ride", "movement_id"]
+    return number_rows(rides, order, "ride_id", after_id, groups.in_key_ranges, without=["movement_id"])
 
 
 def distinct_rides(candidates: DataFrame) -> DataFrame:
     """Keep the candidate with the smallest ride_id among those that describe the same ride."""
     # Spark applies this rank limit before the shuffle too, so many copies never meet in one task.
     copy_no = f"row_number() OVER (PARTITION BY {', '.join(RIDE_IDENTITY)} ORDER BY ride_id) AS copy_no"
-    return candidates.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no", "ride")
+    return candidates.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 def finish_rides(candidates: DataFrame, waybills: DataFrame) -> DataFrame:
-    """The distinct rides with their drivers. Drivers come first, as their shuffle by plate serves both steps."""
-    return distinct_rides(with_driver(candidates, waybills, "ride_arrival_dt"))
+    """The `distinct_rides` with their drivers. One shuffle by plate serves both steps."""
+    return with_driver(candidates, waybills, "ride_arrival_dt", FirstCopy(alike=["ride_end_dt"], by="ride_id"))
+
+
+def with_order_details(rides: DataFrame, orders: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Put the `ORDER_DETAILS` in place of `ride`, in `rides` that were picked from `candidates`.
+
+    Addresses make up most of a ride's bytes, so they are added after all other shuffles.
+    """
+    is_repeat = "lag(ride) OVER (PARTITION BY ride ORDER BY ride) IS NOT NULL AS is_repeat"
+    details = orders.selectExpr("ride_id AS ride", *ORDER_DETAILS).selectExpr("*", is_repeat).where("NOT is_repeat")
+    return lookup_join(rides, details, ["ride"], sized_like=candidates).drop("ride", "is_repeat")
+
+
+def build_rides(events: DataFrame, orders: DataFrame, waybills: DataFrame | None = None) -> DataFrame:
+    """The rows of the fact after a first load; without `waybills`, they lack the driver."""
+    candidates = candidate_rides(events, orders)
+    rides = distinct_rides(candidates) if waybills is None else finish_rides(candidates, waybills)
+    return with_order_details(rides, orders, candidates)
 
 
 def duplicate_rides(candidates: DataFrame) -> DataFrame:
@@ -114,10 +141,32 @@ def load_rides(run: Run) -> None:
     mark, last_id = table.largest("ride_arrival_dt", "ride_id")
     orders, events = extract_since(run.sources, mark)
     candidates = candidate_rides(events, orders, last_id or 0)
-    if mark is None:
-        run.append(FACT_RIDES, finish_rides(candidates, run.warehouse.read(FACT_WAYBILLS)))
-        return
+    rides = finish_rides(candidates, waybills_after(run.warehouse, mark and mark - SHIFT_OVERLAP))
+    if mark is not None:
+        rides = _not_stored(rides, table, candidates)
+    run.append(FACT_RIDES, with_order_details(rides, orders, candidates))
+
+
+def _not_stored(rides: DataFrame, table: Table, candidates: DataFrame) -> DataFrame:
+    """The `rides` that `table` lacks. Stored rides that arrived before all `candidates` aren't compared."""
+    (earliest,) = candidates.selectExpr("min(ride_arrival_dt)").first()
+    stored = table.read(table.partitions_of(candidates))
+    if earliest is not None:
+        stored = stored.where(f"ride_arrival_dt >= {timestamp(earliest)}")
+    return rides.alias("new").join(stored.alias("stored"), same_values("new", "stored", RIDE_IDENTITY), "left_anti")
 
-    rides = finish_rides(candidates, waybills_after(run.warehouse, mark - SHIFT_OVERLAP))
-    stored = table.read(table.partitions_of(candidates)).alias("stored")
-    run.append(FACT_RIDES, rides.alias("new").join(stored, same_values("new", "stored", RIDE_IDENTITY), "left_anti"))
+
+def _first_events(events: DataFrame) -> DataFrame:
+    return events.selectExpr("movement_id", "ride", "car_plate_num", "event AS first_event", "dt AS first_dt")
+
+
+def _finished_sequences(events: OrderedGroups, **others: WindowValue) -> OrderedGroups:
+    return (
+        events.add(second_event=following("first_event"), second_dt=following("first_dt"), **others)
+        .add(third_event=following("second_event"), third_dt=following("second_dt"))
+        .where(
+            """third_event IS NOT NULL OR second_event IS NOT NULL
+               AND NOT (first_event = 'READY' AND second_event = 'BEGIN')
+               AND NOT (first_event = 'BEGIN' AND second_event = 'END')"""
+        )
+    )

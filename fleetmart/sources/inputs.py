@@ -50,13 +50,16 @@ class Sources:
         """The table, or its increment: the rows stamped strictly after a high-water mark."""
         return self.tables.read(table, after).where(self._landed)
 
-    def recent_orders_and_events(self, after: datetime | None) -> tuple[DataFrame, DataFrame]:
-        """The orders placed strictly after `after`, and just their car events; without a time, all of both."""
+    def recent_orders_and_events(self, after: datetime | None, exact: bool = True) -> tuple[DataFrame, DataFrame]:
+        """The orders placed strictly after `after`, and their car events; without a time, all of both.
+
+        A caller that joins the two anyway needs no `exact` choice, and may get other events as well.
+        """
         orders = self.read(ORDERS, after)
         if after is None:
             return orders, self.read(MOVEMENT)
         id_range = orders.selectExpr("coalesce(min(ride_id), 1)", "coalesce(max(ride_id), 0)").first()
-        return orders, self.tables.read_events(RecentOrders(after, *id_range)).where(self._landed)
+        return orders, self.tables.read_events(RecentOrders(after, *id_range, exact)).where(self._landed)
 
     def check(self, table: SourceTable) -> None:
         """Raise `SchemaMismatch` unless the table has its declared columns and types."""

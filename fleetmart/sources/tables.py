@@ -91,11 +91,15 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class RecentOrders:
-    """The orders placed strictly after `after`. Their ids lie from `lowest_id` to `highest_id`, maybe among others."""
+    """The orders placed strictly after `after`. Their ids lie from `lowest_id` to `highest_id`, maybe among others.
+
+    Unless the choice must be `exact`, a source may leave in the events of those others, to save a shuffle.
+    """
 
     after: datetime
     lowest_id: int
     highest_id: int
+    exact: bool = True
 
 
 class TableReader(Protocol):
@@ -105,7 +109,7 @@ class TableReader(Protocol):
         """The declared columns of all rows, or of those stamped strictly after `after`."""
 
     def read_events(self, orders: RecentOrders) -> DataFrame:
-        """The car events of `orders`, of any age. The source picks them; no others are fetched."""
+        """The car events of `orders`, of any age. The source picks them."""
 
     def column_types(self, table: SourceTable) -> dict[str, str]:
         """The columns that the source can really deliver. Parquet would read a missing one as nulls."""
@@ -131,6 +135,8 @@ class ParquetTables:
 
     def read_events(self, orders: RecentOrders) -> DataFrame:
         in_range = f"ride >= {orders.lowest_id} AND ride <= {orders.highest_id}"
+        if not orders.exact:
+            return self.read(MOVEMENT).where(in_range)
         recent = self.read(ORDERS).where(f"dt > {timestamp(orders.after)}").selectExpr("ride_id AS ride")
         events = lookup_join(self.read(MOVEMENT).where(in_range), recent.where(in_range), ["ride"], "left_semi")
         return events.selectExpr(*MOVEMENT.columns)

@@ -130,16 +130,16 @@ def arrival_drivers(events: DataFrame, waybills: DataFrame) -> DataFrame:
     return with_waybill_candidates(arrivals, waybills, "arrival_dt")
 
 
-def extract_since(sources: Sources, mark: datetime | None) -> tuple[DataFrame, DataFrame]:
-    """The orders and events that a load needs when `mark` is the latest stored arrival."""
-    return sources.recent_orders_and_events(mark and mark - ORDER_OVERLAP)
+def extract_since(sources: Sources, mark: datetime | None, exact: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The orders and events that a load needs when `mark` is the latest stored arrival; if `exact`, no others."""
+    return sources.recent_orders_and_events(mark and mark - ORDER_OVERLAP, exact)
 
 
 def load_rides(run: Run) -> None:
     """Append the rides of recent orders, except those that the overlap reads a second time."""
     table = run.warehouse.table(FACT_RIDES)
     mark, last_id = table.largest("ride_arrival_dt", "ride_id")
-    orders, events = extract_since(run.sources, mark)
+    orders, events = extract_since(run.sources, mark, exact=False)
     candidates = candidate_rides(events, orders, last_id or 0)
     rides = finish_rides(candidates, waybills_after(run.warehouse, mark and mark - SHIFT_OVERLAP))
     if mark is not None:

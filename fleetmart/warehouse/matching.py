@@ -6,6 +6,7 @@ that moment, and matches those phones' earlier rides of the same price.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -95,15 +96,17 @@ class PayerSearch:
         return counted.where("claim_cnt = 0").drop("claim_cnt")
 
 
-def payment_matches(rides: DataFrame, clients: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each ride with every later payment of its price by its client.
+def payment_matches(
+    rides: DataFrame, clients: DataFrame, payments: DataFrame, columns: Collection[str] = FACT_PAYMENTS.columns
+) -> DataFrame:
+    """Each ride with the `columns`, id and time at least, of every later payment of its price by its client.
 
     A ride that is cancelled or has no such payment also gets one row without a payment. Matching
     is many to many; `fleetmart.finance.settlement` pairs orders and payments one to one.
     """
     rides = reusable(rides.selectExpr(*_RIDE_COLUMNS))
     offers = PayerSearch.plan(rides, clients, payments).payers(payments).selectExpr(
-        "phone_num AS client_phone_num", "transaction_amt AS price_amt", *FACT_PAYMENTS.columns
+        "phone_num AS client_phone_num", "transaction_amt AS price_amt", *columns
     )
     pairs = join_within(rides, offers, ["client_phone_num", "price_amt"], _AFTER_ARRIVAL, "transaction_dt", "left")
     return pairs.where("transaction_id IS NOT NULL OR ride_start_dt IS NOT NULL").unionByName(
@@ -117,7 +120,12 @@ def _holdings(clients: DataFrame) -> DataFrame:
 
 
 def _holders_per_payment(holdings: DataFrame, payments: DataFrame) -> float:
-    """An upper bound on the mean: as if every phone that ever used a card had held it all the time."""
+    """An upper bound on the mean: as if every phone that ever used a card had held it all the time.
+
+    Cards and phones are counted by their hashes, as the answer only chooses between two exact searches.
+    """
+    holdings = holdings.selectExpr("hash(card_num) AS card_num", "hash(phone_num) AS phone_num")
+    payments = payments.selectExpr("hash(card_num) AS card_num")
     phones = holdings.groupBy("card_num").agg(*named(phone_cnt="count(DISTINCT phone_num)")).where("phone_cnt > 1")
     cards = payments.groupBy("card_num").count().join(phones, "card_num", "left")
     return cards.selectExpr("coalesce(sum(double(count) * coalesce(phone_cnt, 1)) / sum(count), 0)").first()[0]

@@ -56,3 +56,10 @@ def test_unmatched_payments_are_found_without_listing_the_matches_of_a_card_held
     assert card_payments(PayerSearch.plan(rides, clients, payments).holdings, payments).isEmpty()
     unexplained = unexplained_payments(rides, clients, payments).select("transaction_id", "holder_cnt", "reason")
     assert rows_of(unexplained) == [(-1, COUNT, "no_ride")]
+
+
+def test_matches_carry_only_the_payment_columns_asked_for(spark):
+    rides, clients, payments = tables(spark, [(f"phone {n}", f"card {n}", 100, None) for n in range(3)])
+    matches = payment_matches(rides, clients, payments, ("transaction_id", "transaction_dt"))
+    assert not {"card_num", "transaction_amt"} & set(matches.columns)
+    assert rows_of(matches) == rows_of(payment_matches(rides, clients, payments).select(matches.columns))

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.numbers import money
 from fleetmart.functions.times import OPEN_END, timestamp
 from fleetmart.operators.numbering import number_rows
-from fleetmart.operators.ordered import following, ordered_groups, previous, running_sum, timeline
+from fleetmart.operators.ordered import (
+    OrderedGroups,
+    following,
+    last_known,
+    ordered_groups,
+    previous,
+    running_sum,
+    timeline,
+)
 from fleetmart.storage.scratch import stage
 from fleetmart.storage.table import Batch
 from fleetmart.storage.warehouse import Warehouse
@@ -19,21 +27,41 @@ from fleetmart.warehouse.tables import DIM_CLIENTS, FACT_PAYMENTS, FACT_RIDES, R
 _START_ORDER = ("ride_start_dt NULLS LAST", "ride_id NULLS FIRST", "transaction_id NULLS LAST")
 _ARRIVAL_ORDER = ("start_dt", "ride_id", "transaction_id NULLS LAST")
 
+# A matching payment has the ride's price, so the report needs only these of its columns.
+_PAYMENT_COLUMNS = ("transaction_id", "transaction_dt")
+
 
 def client_history(matches: DataFrame) -> DataFrame:
     """One version of a client per match, with running counts, money spent and debt."""
-    matches = stage(matches.drop("ride_end_dt", "card_num"))
-    totals = _running_totals(matches, _second_claims(matches))
-    numbered = number_rows(totals, _ARRIVAL_ORDER, "client_id").drop("ride_id", "transaction_id")
-    linked = ordered_groups(numbered, ["phone_num"], ["client_id"]).add(next_start_dt=following("start_dt")).rows()
-    return linked.selectExpr(
-        "* EXCEPT (next_start_dt)", f"coalesce(next_start_dt, {timestamp(OPEN_END)}) AS end_dt", "'N' AS deleted_flag"
+    matches = stage(
+        matches.selectExpr(
+            "client_phone_num AS phone_num",
+            "ride_start_dt",
+            "ride_id",
+            "transaction_id",
+            "ride_arrival_dt AS start_dt",
+            "price_amt",
+            "transaction_id IS NULL OR transaction_dt < ride_arrival_dt + INTERVAL 1 HOUR AS is_prompt",
+        )
+    )
+    linked = _running_totals(matches.drop("is_prompt"), _second_claims(matches)).add(end_dt=following("start_dt"))
+    return number_rows(linked.rows(), _ARRIVAL_ORDER, "client_id", without=["ride_id", "transaction_id"]).selectExpr(
+        "client_id",
+        "phone_num",
+        "rides_cnt",
+        "cancelled_cnt",
+        "spent_amt",
+        "debt_amt",
+        "start_dt",
+        f"coalesce(end_dt, {timestamp(OPEN_END)}) AS end_dt",
+        "'N' AS deleted_flag",
     )
 
 
 def rebuild_client_history(warehouse: Warehouse, batch: Batch | None = None) -> None:
     """Replace the whole report, since a new payment can settle a ride of any age."""
-    matches = payment_matches(warehouse.read(FACT_RIDES), warehouse.read(DIM_CLIENTS), warehouse.read(FACT_PAYMENTS))
+    rides, clients, payments = (warehouse.read(spec) for spec in (FACT_RIDES, DIM_CLIENTS, FACT_PAYMENTS))
+    matches = payment_matches(rides, clients, payments, _PAYMENT_COLUMNS)
     warehouse.table(REP_CLIENTS_HIST).replace(client_history(matches), batch)
 
 
@@ -51,49 +79,32 @@ def _second_claims(matches: DataFrame) -> DataFrame:
     ranked = matches.selectExpr(
         "*", f"row_number() OVER (PARTITION BY transaction_id ORDER BY {', '.join(_START_ORDER)}) AS claim_no"
     )
-    return ranked.where(
-        "claim_no = 2 AND (transaction_id IS NULL OR transaction_dt < ride_arrival_dt + INTERVAL 1 HOUR)"
-    ).drop("claim_no")
+    second = ranked.where("claim_no = 2 AND is_prompt")
+    return second.select("phone_num", "ride_start_dt", "ride_id", "transaction_id")
 
 
-def _running_totals(matches: DataFrame, left_out: DataFrame) -> DataFrame:
-    """Count a client's matches, drop those `left_out`, and total the rest, in one walk along the client's timeline.
+def _running_totals(matches: DataFrame, left_out: DataFrame) -> OrderedGroups:
+    """Count a client's matches, drop those `left_out`, and total the rest. Returns them in order of arrival.
 
-    Matches with the same start share their totals, so each enters twice: its amounts ahead of them all,
-    and then itself. One that is left out enters once more with the opposite sign, which takes its
-    amounts back and marks the entry after it.
+    A row of `left_out` enters the timeline as a mark right ahead of its match. Matches with the same
+    start share the totals of the last of them, which a walk backwards hands to the others.
     """
-    signed = timeline(matches.selectExpr("*", "1 AS sign"), left_out.selectExpr("*", "-1 AS sign"))
-    paid = "if(ride_start_dt IS NULL, 0, coalesce(transaction_amt, 0))"
-    entries = signed.selectExpr("*", "explode(array(true, false)) AS is_amounts").selectExpr(
-        "client_phone_num",
-        "ride_start_dt",
-        "sign",
-        *(f"if(is_amounts, NULL, {name}) AS {name}" for name in ("ride_id", "transaction_id", "ride_arrival_dt")),
-        "if(is_amounts AND ride_start_dt IS NULL, sign, 0) AS cancelled",
-        f"if(is_amounts, sign * {paid}, 0) AS spent",
-        f"if(is_amounts AND ride_start_dt IS NOT NULL AND {paid} = 0, sign * price_amt, 0) AS debt",
-    )
-    is_match = "ride_id IS NOT NULL AND sign > 0"
+    marked = timeline(matches, left_out.selectExpr("*", "true AS is_mark"))
+    kept = ("ride_id", "transaction_id", "start_dt", "rides_cnt")
+    totals = f"struct(cancelled_cnt, {money('spent')} AS spent_amt, {money('debt')} AS debt_amt)"
+    is_tied = "next_cnt IS NOT NULL AND next_start_dt <=> ride_start_dt"
     return (
-        ordered_groups(entries, ["client_phone_num"], [*_START_ORDER, "sign"])
+        ordered_groups(marked, ["phone_num"], [*_START_ORDER, "is_mark NULLS LAST"])
+        .add(rides_cnt=running_sum("int(is_mark IS NULL)"), is_left_out=previous("is_mark"))
+        .where("is_mark IS NULL AND is_left_out IS NULL")
         .add(
-            rides_cnt=running_sum(f"int({is_match})"),
-            cancelled_cnt=running_sum("cancelled"),
-            spent_so_far=running_sum("spent"),
-            debt_so_far=running_sum("debt"),
-            is_left_out=previous("ride_id IS NOT NULL AND sign < 0"),
-        )
-        .where(f"{is_match} AND NOT is_left_out")
-        .rows()
-        .selectExpr(
-            "client_phone_num AS phone_num",
-            "rides_cnt",
-            "cancelled_cnt",
-            f"{money('spent_so_far')} AS spent_amt",
-            f"{money('debt_so_far')} AS debt_amt",
-            "ride_arrival_dt AS start_dt",
-            "ride_id",
-            "transaction_id",
+            cancelled_cnt=running_sum("int(ride_start_dt IS NULL)"),
+            spent=running_sum("if(ride_start_dt IS NOT NULL AND transaction_id IS NOT NULL, price_amt, 0)"),
+            debt=running_sum("if(ride_start_dt IS NOT NULL AND transaction_id IS NULL, price_amt, 0)"),
+            next_start_dt=following("ride_start_dt"),
+            next_cnt=following("rides_cnt"),
         )
+        .reorder(["rides_cnt DESC"], [*kept, f"if({is_tied}, NULL, {totals}) AS own_totals"])
+        .add(totals=last_known("own_totals"))
+        .reorder(_ARRIVAL_ORDER, [*kept, "totals.*"])
     )

@@ -24,8 +24,9 @@ def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
     partitions = table.partitions_of(differences)
     if partitions:
         (last_id,) = table.largest("ride_id")
-        same_ride = same_values("stored", "changed", RIDE_IDENTITY)
-        unchanged = table.read(partitions).alias("stored").join(differences.alias("changed"), same_ride, "left_anti")
+        # The bare ids are far smaller than the differences, so Spark can mostly broadcast them.
+        outdated = differences.where("action <> 'insert'").select("ride_id")
+        unchanged = table.read(partitions).join(outdated, "ride_id", "left_anti")
         updated = differences.where("action = 'update'").selectExpr("ride_id", *RIDE_IDENTITY, "new.*", "run_no")
         missing = differences.where("action = 'insert'").selectExpr(*RIDE_IDENTITY, "new.*", "run_no", "wanted_id")
         inserted = number_rows(missing, ["wanted_id"], "ride_id", last_id or 0).drop("wanted_id")

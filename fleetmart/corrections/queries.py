@@ -18,7 +18,7 @@ from fleetmart.corrections.violation_restatement import restate_violations
 from fleetmart.defaults import AS_OF, EARLIER_RUN
 from fleetmart.plans.marts import Marts
 from fleetmart.plans.nightly import backfill, load_in_two_runs
-from fleetmart.plans.repair import change_summary, repair_warehouse, snapshot
+from fleetmart.plans.repair import change_summary, repair_warehouse, table_versions
 from fleetmart.sources.inputs import SourceData, Sources
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.dimensions import CAR_HISTORY, CLIENT_HISTORY, DRIVER_HISTORY, Dimension
@@ -37,9 +37,9 @@ def warehouse_repair(
     sources, warehouse = Sources.of(spark, data), Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         load_in_two_runs(sources, warehouse, earlier_run, as_of)
-    before = snapshot(warehouse)
+    before = table_versions(warehouse)
     repair_warehouse(sources, warehouse, as_of)
-    return change_summary(before, snapshot(warehouse))
+    return change_summary(warehouse, before)
 
 
 def fact_rides_repair(

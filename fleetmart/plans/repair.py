@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -27,6 +28,8 @@ from fleetmart.warehouse.rides import build_rides
 
 Snapshot = dict[TableSpec, DataFrame]
 
+_REPAIRED = (*(step.table for step in STEPS), PAYOUT_CORRECTIONS)
+
 
 def repair_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> dict[str, str]:
     """Make the dimensions, facts and reports what a first load would store. Returns each step's status.
@@ -67,26 +70,35 @@ def repair_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> dic
 
 def snapshot(warehouse: Warehouse) -> Snapshot:
     """The core tables and the payout corrections as they stand now."""
-    return {spec: warehouse.read(spec) for spec in (*(step.table for step in STEPS), PAYOUT_CORRECTIONS)}
+    return {spec: warehouse.read(spec) for spec in _REPAIRED}
+
+
+def table_versions(warehouse: Warehouse) -> dict[TableSpec, int]:
+    """The current version of each table of a `snapshot`."""
+    return {spec: warehouse.table(spec).version() for spec in _REPAIRED}
 
 
-def change_summary(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per table: its rows before, those removed and added, and its rows after. Generated ids are ignored.
+def change_summary(warehouse: Warehouse, before: Mapping[TableSpec, int]) -> DataFrame:
+    """Per table: its rows in the version `before`, those removed and added, and its rows now. Ids are ignored.
 
     A changed row counts as removed and added, and so does every row of the client history, which is rebuilt.
+    Folders that both versions share are only counted.
     """
 
-    def summary(spec: TableSpec) -> DataFrame:
-        old, new = (rows[spec].drop("ride_id", "transaction_id") for rows in (before, after))
+    def summary(spec: TableSpec, current: DataFrame) -> DataFrame:
+        table = warehouse.table(spec)
+        sides = table.read_change(before[spec], table.version())
+        old, new = (rows.select(*spec.columns).drop("ride_id", "transaction_id") for rows in sides)
         if spec is tables.REP_CLIENTS_HIST:
             old, new = old.selectExpr("'old' AS side"), new.selectExpr("'new' AS side")
+        gains = count_copies(old, new).selectExpr("new_cnt - old_cnt AS gained", "0L AS stored")
         totals = {
-            "before_cnt": "old_cnt",
-            "removed_cnt": "greatest(old_cnt - new_cnt, 0)",
-            "added_cnt": "greatest(new_cnt - old_cnt, 0)",
-            "row_cnt": "new_cnt",
+            "before_cnt": "stored - gained",
+            "removed_cnt": "greatest(-gained, 0)",
+            "added_cnt": "greatest(gained, 0)",
+            "row_cnt": "stored",
         }
         sums = (f"coalesce(sum({value}), 0) AS {name}" for name, value in totals.items())
-        return count_copies(old, new).selectExpr(f"'{spec.name}' AS table_name", *sums)
+        return gains.union(current.selectExpr("0L", "1L")).selectExpr(f"'{spec.name}' AS table_name", *sums)
 
-    return reduce(DataFrame.union, map(summary, before))
+    return reduce(DataFrame.union, (summary(spec, rows) for spec, rows in snapshot(warehouse).items()))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import accumulate, batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from fleetmart.operators.skew import lookup_join
 ORDERS_PER_BLOCK = 2**18
 _BLOCK_NUMBERS = 4096
 
+# Every scanned row is tested against every range, so their number must not grow with the orders.
+_SCANNED_RANGES = 16
+
 
 def order_block(column: str) -> str:
     """The number of the block of the order id in `column`."""
@@ -41,9 +46,19 @@ class OrderSet:
         """The partitions that hold these orders in a table partitioned by `order_block`."""
         return list(self.range_of_block)
 
+    @property
+    def ranges(self) -> list[tuple[int, int]]:
+        """A few ranges that hold all these orders, and leave out the widest gaps between their blocks."""
+        if not self.range_of_block:
+            return []
+        lows, highs = zip(*sorted(self.range_of_block.values()))
+        gaps = [(end, start) for end, start in zip(accumulate(highs, max), lows[1:]) if start > end + 1]
+        widest = sorted(nlargest(_SCANNED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        return list(batched([lows[0], *chain.from_iterable(widest), max(highs)], 2))
+
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` within the ranges. Enough where a join with these orders follows."""
-        ranges = [f"{column} >= {low} AND {column} <= {high}" for low, high in self.range_of_block.values()]
+        ranges = [f"{column} >= {low} AND {column} <= {high}" for low, high in self.ranges]
         return rows.where(" OR ".join(ranges) or "false")
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:

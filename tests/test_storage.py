@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from fleetmart.functions.times import month_of
 from fleetmart.storage.files import Folder
-from fleetmart.storage.scratch import reusable, scratch_folder, scratch_scope
+from fleetmart.storage.scratch import reusable, scratch_folder, scratch_scope, stage
 from fleetmart.storage.table import Batch, TableSpec
 from tests.builders import at, frame
 from tests.support import rows_of

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetmart.functions.columns import same_values
+from fleetmart.functions.columns import digest, named, same_values
+from fleetmart.operators.key_filter import KeyFilter
 from fleetmart.operators.numbering import number_rows
-from fleetmart.storage.scratch import stage
+from fleetmart.storage.scratch import stage, stage_if_costly
 from fleetmart.storage.table import Table
 from fleetmart.warehouse.rides import RIDE_IDENTITY
 from fleetmart.warehouse.tables import FACT_RIDES
 
-_DETAILS = ", ".join(name for name in FACT_RIDES.columns if name not in ("ride_id", *RIDE_IDENTITY))
+_COMPARED = [name for name in FACT_RIDES.columns if name != "ride_id"]
+_DETAILS = ", ".join(name for name in _COMPARED if name not in RIDE_IDENTITY)
+_IDENTITY_HASH = f"hash({', '.join(RIDE_IDENTITY)})"
 
 
 def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
@@ -20,13 +24,11 @@ def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
     Updated rides keep their ride_id. Inserted ones get ids above the stored ones, in the order of their
     wanted ids, and no run_no. Only the weeks that have a difference are rewritten.
     """
-    differences = stage(_differences(table.read(), wanted))
+    differences = stage(_differences(*_unsettled(table.read(), stage_if_costly(wanted))))
     partitions = table.partitions_of(differences)
     if partitions:
         (last_id,) = table.largest("ride_id")
-        # The bare ids are far smaller than the differences, so Spark can mostly broadcast them.
-        outdated = differences.where("action <> 'insert'").select("ride_id")
-        unchanged = table.read(partitions).join(outdated, "ride_id", "left_anti")
+        unchanged = _without(table.read(partitions), differences.where("action <> 'insert'").select("ride_id"))
         updated = differences.where("action = 'update'").selectExpr("ride_id", *RIDE_IDENTITY, "new.*", "run_no")
         missing = differences.where("action = 'insert'").selectExpr(*RIDE_IDENTITY, "new.*", "run_no", "wanted_id")
         inserted = number_rows(missing, ["wanted_id"], "ride_id", last_id or 0).drop("wanted_id")
@@ -43,6 +45,25 @@ def repair_rides(table: Table, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled(stored: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides without most of the rides in which they agree. Of those, only a digest is shuffled.
+
+    Rows are picked by their identity, so one that may differ comes with all its counterparts.
+    """
+    summary = [*named(key=_IDENTITY_HASH), *digest(_COMPARED)]
+    old, new = stored.select(summary).alias("old"), wanted.select(summary).alias("new")
+    pairs = old.join(new, F.expr(" AND ".join(f"old.{name} = new.{name}" for name in old.columns)), "full")
+    unpaired = KeyFilter.of(pairs.where("old.key IS NULL OR new.key IS NULL"), "coalesce(old.key, new.key)")
+    return unpaired.possible(stored, _IDENTITY_HASH), unpaired.possible(wanted, _IDENTITY_HASH)
+
+
+def _without(rides: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `rides` whose ride_id isn't among `ids`. Few are shuffled, even if the ids are too many to broadcast."""
+    listed = KeyFilter.of(ids, "ride_id")
+    cleared = listed.possible(rides, "ride_id").join(ids, "ride_id", "left_anti")
+    return listed.ruled_out(rides, "ride_id").unionByName(cleared)
+
+
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     stored = stored.selectExpr(*RIDE_IDENTITY, "ride_id", "run_no", f"struct({_DETAILS}) AS old").alias("stored")
     wanted = wanted.selectExpr(*RIDE_IDENTITY, "ride_id AS wanted_id", f"struct({_DETAILS}) AS new").alias("wanted")

@@ -28,6 +28,15 @@ def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))
 
 
+def digest(columns: Iterable[str]) -> list[Column]:
+    """A 128-bit checksum of scalar `columns`, as the columns `high` and `low`, to compare rows without moving them.
+
+    Spark's hashes skip nulls, so each value goes in with whether it is one.
+    """
+    values = [f"{name} IS NULL, {name}" for name in columns]
+    return named(high=f"xxhash64(1, {', '.join(values)})", low=f"xxhash64(2, {', '.join(reversed(values))})")
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema text of a mapping from column name to type."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -1,5 +1,9 @@
 """What a ride repair moves between tasks."""
 
+from datetime import timedelta
+from decimal import Decimal
+
+from fleetmart.corrections import ride_repair
 from fleetmart.corrections.ride_repair import repair_rides
 from fleetmart.storage.warehouse import Warehouse
 from fleetmart.warehouse.tables import FACT_RIDES
@@ -7,6 +11,10 @@ from tests.builders import at, frame
 from tests.support import rows_of
 
 
+def _ride(no, **values):
+    return {"ride_id": no, "car_plate_num": f"car {no}", "ride_arrival_dt": at("01:00"), **values}
+
+
 def test_rides_are_compared_by_identity_once_and_then_replaced_by_id(large_session, shuffles):
     def rides(drivers):
         rows = [{"ride_id": no, "ride_arrival_dt": at(f"0{no}:00"), "driver_pers_num": drivers[no]} for no in drivers]
@@ -17,3 +25,54 @@ def test_rides_are_compared_by_identity_once_and_then_replaced_by_id(large_sessi
     repair_rides(table, rides({1: "kept", 2: "new", 7: "added"}))
     assert rows_of(table.read().select("ride_id", "driver_pers_num")) == [(1, "kept"), (2, "new"), (4, "added")]
     assert sum("ride_arrival_dt" in shuffle.keys for shuffle in shuffles) == 2
+
+
+def test_only_rides_that_differ_are_compared_in_full(large_session, monkeypatch):
+    def rides(drivers):
+        rows = [_ride(no, driver_pers_num=driver) for no, driver in drivers.items()]
+        return frame(large_session, FACT_RIDES.stored_columns, rows)
+
+    compared, compare = [], ride_repair._differences
+
+    def recording_compare(*sides):
+        compared.extend(rows_of(side.select("ride_id")) for side in sides)
+        return compare(*sides)
+
+    monkeypatch.setattr(ride_repair, "_differences", recording_compare)
+    table, kept = Warehouse(large_session).table(FACT_RIDES), dict.fromkeys(range(10, 500), "kept")
+    table.append(rides(kept | {2: "old", 3: "gone"}))
+    differences = repair_rides(table, rides(kept | {2: "new", 7: "added"}))
+    assert compared == [[(2,), (3,)], [(2,), (7,)]]
+    assert rows_of(differences.select("action")) == [("delete",), ("insert",), ("update",)]
+    assert dict(rows_of(table.read().select("ride_id", "driver_pers_num"))) == kept | {2: "new", 500: "added"}
+
+
+def test_the_slightest_differences_are_repaired(spark):
+    changes = [
+        ({"point_from_txt": "a"}, {"point_to_txt": "a"}),
+        ({"point_from_txt": "ab", "point_to_txt": "c"}, {"point_from_txt": "a", "point_to_txt": "bc"}),
+        ({"client_phone_num": None}, {"client_phone_num": ""}),
+        ({"driver_pers_num": None}, {"driver_pers_num": "-"}),
+        ({"distance_val": None}, {"distance_val": float("nan")}),
+        ({"distance_val": 0.3}, {"distance_val": 0.1 + 0.2}),
+        ({"price_amt": Decimal("1.00")}, {"price_amt": Decimal("1.01")}),
+        ({"ride_start_dt": at("01:00")}, {"ride_start_dt": at("01:00") + timedelta(microseconds=1)}),
+    ]
+    equal = [({"distance_val": 0.0}, {"distance_val": -0.0}), ({"distance_val": float("nan")},) * 2]
+
+    def rides(details):
+        return frame(spark, FACT_RIDES.stored_columns, [_ride(no, **values) for no, values in enumerate(details)])
+
+    stored, wanted = map(rides, zip(*changes, *equal))
+    table = Warehouse(spark).table(FACT_RIDES)
+    table.append(stored)
+    differences = repair_rides(table, wanted).select("stored_ride_id", "action")
+    assert rows_of(differences) == [(no, "update") for no in range(len(changes))]
+
+
+def test_an_outdated_copy_of_a_correct_ride_is_updated(spark):
+    rows = [_ride(1, driver_pers_num="new"), _ride(1, ride_id=2, driver_pers_num="old")]
+    table = Warehouse(spark).table(FACT_RIDES)
+    table.append(frame(spark, FACT_RIDES.stored_columns, rows))
+    differences = repair_rides(table, table.read().where("ride_id = 1"))
+    assert rows_of(differences.select("stored_ride_id", "action")) == [(2, "update")]
